@@ -1,0 +1,88 @@
+"""The bridge between a `vector` column and NumPy: batch functions, sums over rows and samples."""
+
+from collections.abc import Callable, Iterator, Sequence
+
+import numpy as np
+import pyarrow as pa
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+# Up to this many partitions hand in their own partial sums. More are first added up in a shuffle.
+_DIRECT_PARTITIONS = 64
+
+
+def as_matrix(vectors: pa.Array | pa.ChunkedArray) -> np.ndarray:
+    """View a non-empty column of equally long lists as a matrix."""
+    if isinstance(vectors, pa.ChunkedArray):
+        vectors = vectors.combine_chunks()
+    return vectors.flatten().to_numpy().reshape(len(vectors), -1)
+
+
+def as_lists(values: np.ndarray, lengths: np.ndarray | None = None) -> pa.ListArray:
+    """Turn a matrix's rows into lists, or cut flat values into lists of the given lengths."""
+    if lengths is None:
+        lengths = np.full(len(values), values.shape[1])
+    offsets = np.concatenate([[0], np.cumsum(lengths)]).astype(np.int32)
+    return pa.ListArray.from_arrays(offsets, values.ravel())
+
+
+def map_vectors(function: Callable[[np.ndarray], pa.Array], return_type: str) -> Column:
+    """Apply a function to the `vector` column, one matrix of rows at a time."""
+
+    def apply(vectors: pa.Array) -> pa.Array:
+        return function(as_matrix(vectors))
+
+    return F.arrow_udf(apply, return_type)("vector")
+
+
+def sum_over_rows(
+    rows: DataFrame, shape: Sequence[int], summarize: Callable[[pa.RecordBatch], np.ndarray]
+) -> np.ndarray:
+    """Add up the arrays that `summarize` gives for each batch of rows, in one pass."""
+    size = int(np.prod(shape))
+
+    def partial_sum(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        total = sum(map(summarize, batches), np.zeros(shape))
+        yield pa.record_batch({"slot": np.arange(size), "value": total.ravel()})
+
+    sums = rows.mapInArrow(partial_sum, "slot bigint, value double")
+    if rows.rdd.getNumPartitions() > _DIRECT_PARTITIONS:
+        sums = sums.groupBy("slot").agg(F.sum("value").alias("value"))
+    table = sums.toArrow()
+    total = np.bincount(table["slot"].to_numpy(), table["value"].to_numpy(), size)
+    return total.astype(float).reshape(shape)
+
+
+def uniform(keys: Sequence[str], seed: int) -> Column:
+    """Draw a number in [0, 1) from a row's key, so retries and repartitioning draw the same."""
+    return F.shiftrightunsigned(F.xxhash64(F.lit(seed), *keys), 11) / float(2**53)
+
+
+def squared_norms(vectors: np.ndarray) -> np.ndarray:
+    """Return each row's squared length."""
+    return np.einsum("ij,ij->i", vectors, vectors)
+
+
+def squared_distances(left: np.ndarray, right: np.ndarray) -> np.ndarray:
+    """Return all squared distances by one matrix product, exact to within `rounding_error`."""
+    distances = (-2.0 * left) @ right.T
+    distances += squared_norms(left)[:, None]
+    distances += squared_norms(right)
+    return np.maximum(distances, 0.0, out=distances)
+
+
+def rounding_error(left: np.ndarray, right: np.ndarray) -> np.ndarray:
+    """Bound the error in each row of `squared_distances`."""
+    relative = 4 * (left.shape[1] + 2) * np.finfo(float).eps
+    return relative * (squared_norms(left) + squared_norms(right).max())
+
+
+def nearest_centre(vectors: np.ndarray, centres: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Return each row's nearest centre, the lowest on a tie, and its squared distance."""
+    distances = squared_distances(vectors, centres)
+    close = distances <= (distances.min(axis=1) + 2 * rounding_error(vectors, centres))[:, None]
+    doubtful = np.flatnonzero(close.sum(axis=1) > 1)
+    if len(doubtful):
+        for index, centre in enumerate(centres):
+            distances[doubtful, index] = squared_norms(vectors[doubtful] - centre)
+    return distances.argmin(axis=1), distances.min(axis=1)
