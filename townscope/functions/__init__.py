@@ -1 +1 @@
-"""Column expressions. Everything here runs inside the JVM."""
+"""Column expressions. All but `vectors` are built-in functions, which run inside the JVM."""

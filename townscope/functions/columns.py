@@ -4,6 +4,7 @@ import json
 import operator
 from collections.abc import Iterable, Mapping
 from functools import reduce
+from itertools import starmap
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -37,9 +38,18 @@ def as_doubles(names: Iterable[str]) -> Column:
 
 
 def matches(equalities: Mapping[str, object]) -> Column:
-    """True where every named column equals its value. A value of None matches null."""
-    tests = (F.col(quoted(name)).eqNullSafe(value) for name, value in equalities.items())
-    return reduce(operator.and_, tests, F.lit(True))
+    """True where every named column equals its value, and never null.
+
+    A value of None matches null, and a list matches any of its items.
+    """
+
+    def test(name: str, value: object) -> Column:
+        column = F.col(quoted(name))
+        if isinstance(value, list):
+            return column.isNotNull() & column.isin(value)
+        return column.eqNullSafe(value)
+
+    return reduce(operator.and_, starmap(test, equalities.items()), F.lit(True))
 
 
 def matches_any(alternatives: Iterable[Mapping[str, object]]) -> Column:

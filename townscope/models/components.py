@@ -8,7 +8,8 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 
-from townscope.models.vectors import as_lists, as_matrix, map_vectors, sum_over_rows
+from townscope.functions.vectors import as_lists, as_matrix, map_vectors
+from townscope.models.passes import sum_over_rows
 from townscope.operators.features import FeatureMatrix
 from townscope.sources.local import local_frame
 

@@ -9,7 +9,7 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from townscope.functions.columns import first_that_applies
+from townscope.functions.columns import array_literal, first_that_applies
 from townscope.operators.numbering import rank_descending
 from townscope.operators.relational import top_per_key, union_all
 from townscope.operators.releases import with_year
@@ -136,21 +136,32 @@ def size_sample(estimates: DataFrame, count: int = 35) -> DataFrame:
 
 
 def year_over_year_change(estimates: DataFrame, years: DataFrame) -> DataFrame:
-    """Compare each figure with the latest earlier usable one of its dataset, area and variable."""
+    """Compare each figure with the latest earlier usable one of its dataset, area and variable.
+
+    A series is folded into one row with a slot per stored year, so one grouping both removes
+    repeats and lines up the years, where a window would need a second shuffle and a sort.
+    """
     series = ["dataset_id", *AREA, "variable_id"]
-    # With repeats removed first, a series holds one row per release.
-    figures = with_year(estimates.where("estimate >= 0"), years)
-    figures = figures.select(*series, "year", "estimate").distinct()
-    by_year = Window.partitionBy(*reversed(series)).orderBy("year")
+    stored_scopes = with_year(estimates.select(*SCOPE).distinct(), years)
+    stored_years = sorted({row.year for row in stored_scopes.collect()})
+    slots = ", ".join(f"max(if(year = {year}, estimate, NULL))" for year in stored_years)
+    history = F.arrays_zip(
+        array_literal(stored_years, "int").alias("year"),
+        F.col("slots").cast("array<double>").alias("estimate"),
+    )
     return (
-        figures.select(
+        with_year(estimates.where("estimate >= 0"), years)
+        .groupBy(*series)
+        .agg(F.expr(f"array({slots})").alias("slots"))
+        .withColumn("history", F.filter(history, lambda entry: entry["estimate"].isNotNull()))
+        .selectExpr("*", "posexplode(slice(history, 2, size(history))) AS (earlier, entry)")
+        .selectExpr(
             *series,
-            "year",
-            F.lag("year").over(by_year).alias("previous_year"),
-            "estimate",
-            F.lag("estimate").over(by_year).alias("previous_estimate"),
+            "entry.year",
+            "history[earlier].year AS previous_year",
+            "entry.estimate",
+            "history[earlier].estimate AS previous_estimate",
         )
-        .where("previous_year IS NOT NULL")
         .withColumn("change", F.col("estimate") - F.col("previous_estimate"))
         .withColumn("relative_change", F.try_divide("change", "previous_estimate"))
     )

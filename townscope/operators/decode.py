@@ -161,11 +161,13 @@ def cells(rows: DataFrame) -> DataFrame:
 
     `raw` is the item's text and `estimate` its number, or null if it is not numeric.
     """
+    # Behind a generator the text is parsed once; a filter on a plain column would parse it again.
+    estimate = F.explode(F.array(parse_number(F.col("raw"))))
     return (
         rows.select("*", F.posexplode_outer("variable_ids").alias("position", "variable_id"))
         .where("variable_id IS NOT NULL")
         .withColumns({"raw": F.expr("get(items, position)"), "position": F.col("position") + 1})
-        .withColumn("estimate", parse_number(F.col("raw")))
+        .withColumn("estimate", estimate)
     )
 
 
@@ -184,18 +186,22 @@ def rejected_cells(rows: DataFrame) -> DataFrame:
     return rejected.select(*CELL_KEY, "variable_id", "raw", reason.alias("reason")).distinct()
 
 
-def winning_figures(
-    numeric: DataFrame, latest: bool = False, carry: Sequence[str] = ()
-) -> DataFrame:
-    """Reduce cells to one `estimate` per release, area and variable.
+def precedence(latest: bool = False) -> Column:
+    """Order the cells of one key: the earliest response, or the `latest`, then the earliest cell.
 
-    The earliest response wins, or the `latest`; within a response the earliest cell wins. `carry`
-    names further columns of the winner to keep.
+    It is one number because a struct would turn the hash aggregate that uses it into a sort.
     """
-    response = F.bitwise_not("response_id") if latest else F.col("response_id")
-    order = F.struct(response, "row_no", "position")
-    winners = (F.min_by(name, order).alias(name) for name in ("estimate", *carry))
-    return numeric.groupBy(*FIGURE_KEY).agg(*winners)
+    response = "~response_id" if latest else "response_id"
+    return F.expr(f"CAST({response} AS decimal(19)) * {10**18} + (row_no * {10**9}L + position)")
+
+
+def winning_figures(numeric: DataFrame, *extra: Column, latest: bool = False) -> DataFrame:
+    """Reduce cells to one `estimate` per release, area and variable, beside `extra` aggregates."""
+    return (
+        numeric.withColumn("precedence", precedence(latest))
+        .groupBy(*FIGURE_KEY)
+        .agg(F.min_by("estimate", "precedence").alias("estimate"), *extra)
+    )
 
 
 def decode_estimates(rows: DataFrame) -> DataFrame:

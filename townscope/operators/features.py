@@ -1,8 +1,9 @@
 """The feature matrix: pivoting, cleaning, per-capita rates and z-scores.
 
-A row keeps its features in one array and each preparation step is one expression on a cell. Plans
-therefore stay the same size however many features there are, and in long form the steps run inside
-generated code, which Spark gives up on for rows of more than a hundred columns.
+A row keeps its features in one array, so plans stay the same size however many features there are;
+Spark gives up on generated code for rows of more than a hundred columns. Preparation steps are
+recorded, and applied in the form that suits the output: as a built-in expression on each cell of the
+long form, or as array arithmetic on the vectors that the models read.
 """
 
 from __future__ import annotations
@@ -10,21 +11,35 @@ from __future__ import annotations
 from collections.abc import Callable, Iterator, Sequence
 from contextlib import contextmanager
 from dataclasses import dataclass, replace
+from functools import partial
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from townscope.functions.columns import array_literal, as_doubles, quoted, unique_names
-from townscope.functions.numbers import is_finite
+from townscope.functions.numbers import is_finite, ratio_or_zero
+from townscope.functions.vectors import as_lists, map_vectors
 from townscope.operators.relational import cached
 from townscope.sources.folders import materialize
+from townscope.sources.local import local_frame
 from townscope.variables import COUNT_FEATURES, POPULATION, SENTINEL
 
 # Feature names, and statistics per feature, are held by the job, so their number is checked.
 MAX_FEATURES = 10_000
 
-# Maps a cell's value and the index of its feature to the new value.
-CellStep = Callable[[Column, Column], Column]
+# A pivot aggregates runs of this many features: narrow enough for generated code, and wide enough to
+# shrink the rows as many times before the shuffle. `DataFrame.pivot` shuffles every cell.
+_RUN = 16
+
+
+@dataclass(frozen=True)
+class Step:
+    """One preparation step: `on_cell` takes a value and its feature's index, `on_rows` a matrix."""
+
+    on_cell: Callable[[Column, Column], Column]
+    on_rows: Callable[[np.ndarray], np.ndarray]
 
 
 @dataclass(frozen=True)
@@ -42,7 +57,7 @@ class FeatureMatrix:
     rows: DataFrame
     keys: tuple[str, ...]
     features: tuple[str, ...]
-    steps: tuple[CellStep, ...] = ()
+    steps: tuple[Step, ...] = ()
 
     @classmethod
     def from_wide(
@@ -66,32 +81,56 @@ class FeatureMatrix:
         Without `features` there is one for each variable found, in ascending order.
         """
         features = distinct_variables(estimates) if features is None else tuple(features)
-        cells = estimates.groupBy(*keys, "variable_id").agg(F.max("estimate").alias("estimate"))
-        held = cells.groupBy(*keys).agg(
-            F.map_from_entries(F.collect_list(F.struct("variable_id", "estimate"))).alias("held")
+        slots = local_frame(
+            estimates.sparkSession,
+            [(name, *divmod(index, _RUN)) for index, name in enumerate(features)],
+            "variable_id string, run int, slot int",
         )
-        raw = F.transform(array_literal(features, "string"), lambda name: F.col("held")[name])
-        return cls(held.select(*keys, raw.alias("raw")), tuple(keys), features)
+        largest = ", ".join(f"max(if(slot = {slot}, estimate, NULL))" for slot in range(_RUN))
+        runs = (
+            estimates.join(slots, "variable_id", "left")
+            .groupBy(*keys, F.expr("coalesce(run, -1) AS run"))
+            .agg(F.expr(f"array({largest}) AS cells"))
+            .groupBy(*keys)
+            .agg(F.expr("map_from_entries(collect_list(struct(run, cells))) AS runs"))
+        )
+        filled = F.transform(
+            F.sequence(F.lit(0), F.lit(len(features) // _RUN)),
+            lambda run: F.coalesce(F.col("runs")[run], F.array_repeat(F.expr("double(NULL)"), _RUN)),
+        )
+        raw = F.slice(F.flatten(filled), 1, len(features))
+        return cls(runs.select(*keys, raw.alias("raw")), tuple(keys), features)
 
     def clean(self, sentinels: Sequence[float] = (SENTINEL,), fill: float = 0.0) -> FeatureMatrix:
         """Replace null, NaN, both infinities and the `sentinels` by `fill`."""
 
-        def step(value: Column, _: Column) -> Column:
+        def on_cell(value: Column, _: Column) -> Column:
             return F.when(is_finite(value) & ~value.isin(list(sentinels)), value).otherwise(fill)
 
-        return self._then(step)
+        def on_rows(values: np.ndarray) -> np.ndarray:
+            return np.where(np.isfinite(values) & ~np.isin(values, sentinels), values, fill)
+
+        return self._then(Step(on_cell, on_rows))
 
     def per_capita(
         self, counts: Sequence[str] = COUNT_FEATURES, population: str = POPULATION
     ) -> FeatureMatrix:
         """Divide those `counts` that the matrix has by the population, or give 0 without one."""
-        is_count = array_literal((name in counts for name in self.features), "boolean")
+        is_count = [name in counts for name in self.features]
+        is_population = [name == population for name in self.features]
+        counted = array_literal(is_count, "boolean")
 
-        def step(value: Column, index: Column) -> Column:
+        def on_cell(value: Column, index: Column) -> Column:
             rate = F.try_divide(value, F.col("_population"))
-            return F.when(~is_count[index], value).when(is_finite(rate), rate).otherwise(0.0)
+            return F.when(~counted[index], value).when(is_finite(rate), rate).otherwise(0.0)
+
+        def on_rows(values: np.ndarray) -> np.ndarray:
+            with np.errstate(all="ignore"):
+                rates = values / values[:, is_population].sum(axis=1, keepdims=True)
+            return np.where(is_count, np.where(np.isfinite(rates), rates, 0.0), values)
 
-        return self._then(step, self.rows.withColumn("_population", self.column(population)))
+        rows = self.rows.withColumn("_population", self.column(population))
+        return replace(self, rows=rows)._then(Step(on_cell, on_rows))
 
     def scaling(self) -> Scaling:
         """Measure each feature over all rows, in one pass."""
@@ -104,8 +143,14 @@ class FeatureMatrix:
     def standardize(self, scaling: Scaling | None = None) -> FeatureMatrix:
         """Turn cells into z-scores, by the matrix's own scaling unless another is given."""
         scaling = scaling or self.scaling()
-        means = array_literal(scaling.means, "double")
-        return self._then(_z_score(means, array_literal(scaling.deviations, "double")))
+        means, deviations = list(scaling.means), list(scaling.deviations)
+        on_cell = partial(_z_score, array_literal(means, "double"), array_literal(deviations, "double"))
+
+        def on_rows(values: np.ndarray) -> np.ndarray:
+            varies = np.not_equal(deviations, 0.0)
+            return np.divide(values - means, deviations, out=np.zeros_like(values), where=varies)
+
+        return self._then(Step(on_cell, on_rows))
 
     def standardize_within(self, group: Sequence[str]) -> FeatureMatrix:
         """Turn cells into z-scores among the rows that share some key columns."""
@@ -113,10 +158,13 @@ class FeatureMatrix:
         scalings = (
             self._moments(group)
             .groupBy(*group)
-            .agg(ordered["mean"].alias("_means"), ordered["deviation"].alias("_deviations"))
+            .agg(ordered["mean"].alias("means"), ordered["deviation"].alias("deviations"))
         )
-        step = _z_score(F.col("_means"), F.col("_deviations"))
-        return self._then(step, self.rows.join(scalings, list(group)))
+        raw = F.transform(
+            "vector", lambda value, index: _z_score(F.col("means"), F.col("deviations"), value, index)
+        )
+        rows = self.vectors().join(scalings, list(group)).select(*self.keys, raw.alias("raw"))
+        return FeatureMatrix(rows, self.keys, self.features)
 
     def z_scores(self) -> FeatureMatrix:
         """Apply the study's whole preparation: clean, per capita, standardize."""
@@ -139,7 +187,7 @@ class FeatureMatrix:
         index = F.lit(self.features.index(feature))
         value = F.col("raw")[index]
         for step in self.steps:
-            value = step(value, index)
+            value = step.on_cell(value, index)
         return value
 
     def feature_name(self) -> Column:
@@ -151,7 +199,7 @@ class FeatureMatrix:
         # The outer form keeps Spark from building the array a second time to test its size.
         cells = self.rows.select("*", F.posexplode_outer("raw").alias("index", "value"))
         for step in self.steps:
-            cells = cells.withColumn("value", step(F.col("value"), F.col("index")))
+            cells = cells.withColumn("value", step.on_cell(F.col("value"), F.col("index")))
         return cells.where("index IS NOT NULL").select(*self.keys, "index", "value")
 
     def melt(self, value: str = "value") -> DataFrame:
@@ -160,9 +208,14 @@ class FeatureMatrix:
 
     def vectors(self, *extra: Column) -> DataFrame:
         """Return the keys, each row's cells as one `vector`, and any expressions on `rows`."""
-        vector = F.col("raw")
-        for step in self.steps:
-            vector = F.transform(vector, step)
+        functions = [step.on_rows for step in self.steps]
+
+        def prepare(values: np.ndarray) -> pa.Array:
+            for function in functions:
+                values = function(values)
+            return as_lists(values)
+
+        vector = map_vectors(prepare, "array<double>", "raw") if functions else F.col("raw")
         return self.rows.select(*self.keys, vector.alias("vector"), *extra)
 
     def to_wide(
@@ -175,8 +228,8 @@ class FeatureMatrix:
         columns = (f"vector[{indexes[f]}] AS {quoted(name)}" for f, name in zip(features, names))
         return self.vectors().selectExpr(*self.keys, *columns)
 
-    def _then(self, step: CellStep, rows: DataFrame | None = None) -> FeatureMatrix:
-        return replace(self, rows=self.rows if rows is None else rows, steps=(*self.steps, step))
+    def _then(self, step: Step) -> FeatureMatrix:
+        return replace(self, steps=(*self.steps, step))
 
     def _moments(self, group: Sequence[str] = ()) -> DataFrame:
         # Rounding can leave a constant with a tiny deviation, so constants are found by their range.
@@ -184,11 +237,8 @@ class FeatureMatrix:
         return self.cells().groupBy(*group, "index").agg(F.avg("value").alias("mean"), deviation)
 
 
-def _z_score(means: Column, deviations: Column) -> CellStep:
-    def step(value: Column, index: Column) -> Column:
-        return F.coalesce(F.try_divide(value - means[index], deviations[index]), F.lit(0.0))
-
-    return step
+def _z_score(means: Column, deviations: Column, value: Column, index: Column) -> Column:
+    return ratio_or_zero(value - means[index], deviations[index])
 
 
 def distinct_variables(estimates: DataFrame) -> tuple[str, ...]:

@@ -37,23 +37,24 @@ def join_on(
     on: Sequence[str],
     how: str = "inner",
     optional: Sequence[str] = (),
+    unique: bool = False,
 ) -> DataFrame:
     """Join on shared columns, where null matches null in the `optional` ones.
 
-    The right side of a semi or anti join is first reduced to its distinct keys. Spark can split a
-    hot key on the left of such a join, but not on the right.
+    The right side of a semi or anti join is first reduced to its distinct keys, unless they are
+    `unique` already. Spark can split a hot key on the left of such a join, but not on the right.
     """
     nullable = [name for name in on if name in optional]
     keys = [name for name in on if name not in optional]
     if nullable:
-        # Structs compare their null fields as equal and, unlike `<=>`, keep the partitioning.
-        packed = F.struct(*nullable)
-        left = left.withColumn("_nullable", packed)
-        right = right.withColumn("_nullable", packed).drop(*nullable)
-        keys.append("_nullable")
-    if how in ("semi", "anti"):
+        # Structs compare their null fields as equal and, unlike `<=>`, keep the partitioning. The
+        # hash in front lets a sort order nearly all rows by that one number.
+        helpers = {"_hash": F.xxhash64(*on), "_nullable": F.struct(*nullable)}
+        left, right = left.withColumns(helpers), right.withColumns(helpers).drop(*nullable)
+        keys = [*helpers, *keys]
+    if how in ("semi", "anti") and not unique:
         right = right.select(*keys).distinct()
-    return left.join(right, keys, how).drop("_nullable")
+    return left.join(right, keys, how).drop("_hash", "_nullable")
 
 
 def flag_matches(rows: DataFrame, unique_keys: DataFrame, flag: str) -> DataFrame:
@@ -99,17 +100,3 @@ def select_where(
     if distinct:
         selected = selected.distinct()
     return selected.orderBy(*map(quoted, order_by)) if order_by else selected
-
-
-def set_where(
-    rows: DataFrame, conditions: Mapping[str, object], values: Mapping[str, object]
-) -> DataFrame:
-    """Return all rows, with `values` set on those that met the conditions before the change."""
-    require_columns(rows, [*conditions, *values])
-    hit, schema = matches(conditions), rows.schema
-    return rows.withColumns(
-        {
-            name: F.when(hit, F.lit(value).cast(schema[name].dataType)).otherwise(rows[name])
-            for name, value in values.items()
-        }
-    )

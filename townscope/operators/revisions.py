@@ -8,11 +8,11 @@ from pyspark.sql import functions as F
 from townscope.functions.columns import first_that_applies
 from townscope.functions.text import estimate_id_of, group_of
 from townscope.operators import constraints
-from townscope.operators.decode import data_rows, numeric_cells, winning_figures
+from townscope.operators.decode import data_rows, numeric_cells, precedence, winning_figures
 from townscope.operators.relational import flag_matches, join_on, top_per_key, union_all
 from townscope.operators.releases import with_year_id
 from townscope.sources.folders import materialize
-from townscope.tables import AREA, ESTIMATES, SCOPE, Table
+from townscope.tables import AREA, ESTIMATES, OPTIONAL_CODES, PLACES, SCOPE, Table
 
 FIGURE = (*SCOPE, *AREA, "variable_id")
 
@@ -36,33 +36,31 @@ def latest_figures(numeric: DataFrame, years: DataFrame) -> DataFrame:
     return with_year_id(winning_figures(numeric, latest=True), years).drop("year")
 
 
-def compare_revisions(estimates: DataFrame, parsed: DataFrame, years: DataFrame) -> DataFrame:
-    """Return the fetched figures that are new or differ from the store, with their `action`."""
-    fetched = latest_figures(numeric_cells(data_rows(parsed)), years)
-    stored = estimates.selectExpr(*FIGURE, "estimate AS old_estimate")
-    compared = join_on(fetched, stored, FIGURE, "left", ESTIMATES.optional)
-    return (
-        compared.where("old_estimate IS NULL OR old_estimate != estimate")
-        .selectExpr(
-            *FIGURE,
-            "if(old_estimate IS NULL, 'inserted', 'updated') AS action",
-            "old_estimate",
-            "estimate AS new_estimate",
-        )
-        .distinct()
-    )
-
+def revise(estimates: DataFrame, parsed: DataFrame, years: DataFrame) -> DataFrame:
+    """Merge the latest fetched figures into estimates, giving one row per key.
 
-def apply_revisions(estimates: DataFrame, revisions: DataFrame) -> DataFrame:
-    """Return the estimate table with revisions merged in and one row per key."""
-    changes = revisions.select(*FIGURE, "action", "new_estimate")
-    updates = changes.where("action = 'updated'").drop("action")
-    revised = join_on(estimates.distinct(), updates, FIGURE, "left", ESTIMATES.optional)
-    inserted = changes.where("action = 'inserted'").select(
-        *FIGURE, "new_estimate", group_of(F.col("variable_id")).alias("group_id")
+    Beside the merged row are `old_estimate` and the `action`: inserted, updated or null. Stored rows
+    and fetched cells meet in a single grouping, which also absorbs the repeats of both.
+    """
+    fetched = with_year_id(numeric_cells(data_rows(parsed)), years).select(
+        *FIGURE, F.col("estimate").alias("fetched"), precedence(latest=True).alias("precedence")
+    )
+    # A stored row keeps its group, in the rare case that its id starts with another one.
+    own_group = group_of(F.col("variable_id"))
+    regrouped = estimates.where(F.col("group_id") != own_group).select(*FIGURE, "group_id")
+    fetched = join_on(fetched, materialize(regrouped.distinct()), FIGURE, "left", OPTIONAL_CODES)
+    merged = (
+        union_all([estimates, fetched.withColumn("group_id", F.coalesce("group_id", own_group))])
+        .groupBy(*FIGURE, "group_id")
+        .agg(
+            F.max("estimate").alias("old_estimate"),
+            F.coalesce(F.min_by("fetched", "precedence"), F.max("estimate")).alias("estimate"),
+            F.max("margin_of_error").alias("margin_of_error"),
+        )
     )
-    merged = union_all([revised, inserted])
-    return merged.withColumn("estimate", F.coalesce("new_estimate", "estimate")).drop("new_estimate")
+    old = F.col("old_estimate")
+    action = first_that_applies({"inserted": old.isNull(), "updated": old != F.col("estimate")})
+    return merged.withColumn("action", action)
 
 
 def decode_margins(parsed: DataFrame, years: DataFrame) -> DataFrame:
@@ -74,7 +72,7 @@ def decode_margins(parsed: DataFrame, years: DataFrame) -> DataFrame:
 
 def apply_margins(estimates: DataFrame, margins: DataFrame) -> DataFrame:
     """Set `margin_of_error` on the estimates that have a new `margin`, and keep all other rows."""
-    joined = join_on(estimates, margins, FIGURE, "left", ESTIMATES.optional)
+    joined = join_on(estimates, margins, FIGURE, "left", OPTIONAL_CODES)
     return joined.withColumn("margin_of_error", F.coalesce("margin", "margin_of_error"))
 
 
@@ -125,7 +123,10 @@ def judge_batches(batches: DataFrame, read: Callable[[Table], DataFrame]) -> Dat
         F.sort_array(F.collect_set("variable_id")).alias("variables"),
         F.bool_and(F.expr(" AND ".join(each.table.name for each in parents))).alias("has_parents"),
     )
-    stored_cells = join_on(cells, read(ESTIMATES), FIGURE, "semi", ESTIMATES.optional)
+    # Only the estimates of the batches' own places can clash, and only those are shuffled.
+    places = materialize(batches.select(*PLACES.key).distinct())
+    nearby = read(ESTIMATES).join(places, list(PLACES.key), "semi")
+    stored_cells = join_on(cells, nearby, FIGURE, "semi", OPTIONAL_CODES)
     summaries = flag_matches(summaries, stored_cells.select("response_id").distinct(), "stored")
     refusal = first_that_applies(
         {

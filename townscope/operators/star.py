@@ -76,8 +76,11 @@ FACTS = replace(
         "margin_of_error": DOUBLE,
         "load_no": INT,
     },
+    has_copies=False,
 )
 
+# Not partitioned: its files follow the facts' release folders, so their statistics prune as well, and
+# the wide rows need no sort on the way out.
 DENORMALIZED = Table(
     "full_estimate",
     {
@@ -101,7 +104,6 @@ DENORMALIZED = Table(
     },
     key=ESTIMATES.key,
     optional=(*ESTIMATES.optional, "county_name", "place_name"),
-    partition_by=ESTIMATES.partition_by,
 )
 
 # The column that each dimension adds to the denormalized table, and how it is joined.
@@ -154,10 +156,17 @@ def listed_place_rows(estimates: DataFrame, read: Callable[[Table], DataFrame])
 
     This works straight on the base tables that `read` supplies, and on a stream of estimates.
     """
-    rows = estimates.where("place_fips IS NOT NULL")
-    for parent in (constraints.VARIABLE, constraints.GROUP, constraints.YEAR, constraints.DATASET):
-        rows = rows.join(parent.keys(read(parent.table)), list(parent.columns), "semi")
-    return rows.join(read(STATES), list(STATES.key))
+
+    def having(rows: DataFrame, *parents: constraints.Parent) -> DataFrame:
+        for parent in parents:
+            rows = rows.join(parent.keys(read(parent.table)), list(parent.columns), "semi")
+        return rows
+
+    # A state shares its rows' scope, so dataset and year are checked once per state.
+    states = having(read(STATES), constraints.YEAR, constraints.DATASET)
+    place_rows = estimates.where("place_fips IS NOT NULL")
+    catalogued = having(place_rows, constraints.VARIABLE, constraints.GROUP)
+    return catalogued.join(states, list(STATES.key))
 
 
 def place_facts(read: Callable[[Table], DataFrame], place_names: bool = False) -> DataFrame:

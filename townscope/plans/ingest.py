@@ -5,24 +5,24 @@ estimates. A stage asks only about what the store already holds, appends only ab
 flagged in the ledger afterwards. So the job can stop anywhere and be started again.
 """
 
-from collections.abc import Iterable, Mapping, Sequence
-from contextlib import ExitStack
+import logging
+from collections.abc import Container, Iterable, Mapping, Sequence
 from dataclasses import dataclass
-from functools import partial
 from itertools import product
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
 from townscope.functions.bodies import is_good
 from townscope.operators import decode, ledger
 from townscope.operators.constraints import VARIABLE
-from townscope.operators.relational import cached, flag_matches, union_all
+from townscope.operators.relational import flag_matches, union_all
 from townscope.operators.releases import FREQUENCIES, new_years, scopes, with_year, with_year_id
 from townscope.operators.requests import estimate_requests, request_areas
 from townscope.plans.loads import side_writes
 from townscope.plans.parallel import together
 from townscope.plans.writes import insert_absent
+from townscope.sources.folders import materialize
 from townscope.sources.local import local_frame
 from townscope.sources.service import SurveyService
 from townscope.sources.store import Store
@@ -42,6 +42,8 @@ from townscope.tables import (
 )
 from townscope.variables import WANTED_VARIABLES
 
+logger = logging.getLogger(__name__)
+
 DEFAULT_DATASETS = ("acs5",)
 DEFAULT_YEARS = (2019, 2024)
 
@@ -76,8 +78,8 @@ def register_offered_years(store: Store, service: SurveyService) -> DataFrame:
     """Register every year that a stored dataset's release page offers; return the added rows."""
     responses = service.answer("years", store.read(DATASETS).selectExpr("id AS dataset_id"))
     pages = decode.release_pages(decode.parse_responses(responses, "years"))
-    ranges = pages.select("dataset_id", "years").distinct()
-    return register_years(store, ranges.select("dataset_id", F.explode("years").alias("year")))
+    offered = pages.select("dataset_id", F.explode_outer("years").alias("year"))
+    return register_years(store, offered.where("year IS NOT NULL"))
 
 
 def update_ledger(store: Store, log: DataFrame) -> DataFrame:
@@ -97,6 +99,43 @@ def update_ledger(store: Store, log: DataFrame) -> DataFrame:
     )
 
 
+@dataclass(frozen=True)
+class IngestRun:
+    """The ledger rows and the tables as a run found them, and the rows that it added."""
+
+    flags: DataFrame
+    before: Mapping[str, DataFrame]
+    added: Mapping[str, DataFrame]
+
+    def report(self) -> DataFrame:
+        """Return per release and table whether it was `skipped`, `keys_before` and `keys_added`."""
+
+        def tagged(rows: DataFrame, kind: str, is_new: bool) -> DataFrame:
+            return rows.selectExpr(*SCOPE, f"'{kind}' AS table_name", f"{is_new} AS is_new")
+
+        keys = [tagged(rows, kind, True) for kind, rows in self.added.items()]
+        for kind, rows in self.before.items():
+            table = TABLES[kind]
+            once = rows.select(*table.key).distinct() if table.has_copies else rows
+            keys.append(tagged(once, kind, False))
+        counts = (
+            union_all(keys)
+            .groupBy(*SCOPE, "table_name")
+            .agg(F.expr("count_if(NOT is_new) keys_before"), F.expr("count_if(is_new) keys_added"))
+        )
+        tables = ", ".join(
+            f"'{kind}', {ledger.flag_of(stage)}"
+            for stage, kinds in ledger.STAGE_KINDS.items()
+            for kind in kinds
+        )
+        return (
+            self.flags.selectExpr("*", f"stack({len(TABLES)}, {tables}) AS (table_name, skipped)")
+            .join(counts, [*SCOPE, "table_name"], "left")
+            .select(*RELEASE, "table_name", "skipped", "keys_before", "keys_added")
+            .fillna(0)
+        )
+
+
 @dataclass(frozen=True)
 class Ingest:
     """Loads the groups of the `wanted_variables` for all places and, if asked, all counties."""
@@ -108,114 +147,92 @@ class Ingest:
 
     def run(
         self, datasets: Sequence[str] = DEFAULT_DATASETS, years: Sequence[int] = DEFAULT_YEARS
-    ) -> DataFrame:
-        """Register some datasets and years, load them, and return the report of `resume`."""
-        releases = local_frame(
-            self.store.spark, product(datasets, years), "dataset_id string, year int"
-        )
+    ) -> IngestRun:
+        """Register some datasets and years, and load them."""
+        spark, releases = self.store.spark, set(product(datasets, years))
+        wanted = local_frame(spark, releases, "dataset_id string, year int")
         register_datasets(self.store, datasets)
-        register_years(self.store, releases)
+        register_years(self.store, wanted)
         return self.resume(releases)
 
-    def resume(self, releases: DataFrame | None = None) -> DataFrame:
-        """Run the open stages of some registered releases, or of all.
+    def resume(self, releases: Container[tuple[str, int]] | None = None) -> IngestRun:
+        """Run the open stages of some registered `(dataset_id, year)` pairs, or of all."""
+        # The year table and the ledger steer the job. Each has one row per dataset and year.
+        chosen = [
+            row
+            for row in self.store.read(YEARS).collect()
+            if releases is None or (row.dataset_id, row.year) in releases
+        ]
+        years = local_frame(self.store.spark, chosen, YEARS.schema)
+        flags = self.store.replace(LEDGER, ledger.record(self.store.read_or_empty(LEDGER), years))
+        state = {(row.dataset_id, row.year): row for row in flags.collect()}
 
-        Returns a row per release and table: whether its stage was `skipped`, and its `keys_before`
-        and `keys_added`.
-        """
-        chosen = scopes(self.store.read(YEARS))
-        if releases is not None:
-            chosen = chosen.join(releases, list(RELEASE), "semi")
-        flags = self.store.replace(LEDGER, ledger.record(self.store.read_or_empty(LEDGER), chosen))
         before = {kind: self.store.read_or_empty(table) for kind, table in TABLES.items()}
         added: dict[str, DataFrame] = {}
         for stage in ledger.STAGE_KINDS:
-            added |= self._run_stage(stage, chosen)
-        return _report(chosen.join(flags, list(RELEASE)), before, added)
-
-    def _run_stage(self, stage: str, chosen: DataFrame) -> dict[str, DataFrame]:
-        """Load a stage's tables for the releases that need it, and return the rows added."""
-        flags = self.store.read(LEDGER)
-        pending = chosen.join(flags, list(RELEASE)).where(~F.col(ledger.flag_of(stage)))
-        # As constants, the ids of the open releases prune every scan of the store.
-        year_ids = [row.year_id for row in pending.collect()]
-        if not year_ids:
-            return {}
-
-        added, judged = {}, []
-        with ExitStack() as caches:
-            for kind in ledger.STAGE_KINDS[stage]:
-                responses = self.service.answer(kind, self._requests(kind, year_ids))
-                parsed = caches.enter_context(cached(decode.parse_responses(responses, kind)))
-                judged.append(parsed.drop("content"))
-                insert = partial(self._insert, kind, parsed, year_ids)
-                rejects = side_writes(self.store, {kind: parsed})
-                added[kind] = together(self.store.spark, [insert, *rejects])[0]
-
-            for earlier in _BUILDS_ON.get(stage, ()):
-                pending = pending.where(ledger.flag_of(earlier))
-            outcomes = ledger.stage_outcomes(union_all(judged)).join(pending, list(RELEASE), "semi")
-            self.store.replace(LEDGER, ledger.record(flags, outcomes))
+            flag = ledger.flag_of(stage)
+            pending = [row for row in chosen if not state[row.dataset_id, row.year][flag]]
+            logger.info("%s: %d of %d releases are open", stage, len(pending), len(chosen))
+            if pending:
+                added |= _Stage(self, stage, pending).run()
+        return IngestRun(scopes(years).join(flags, list(RELEASE)), before, added)
+
+
+class _Stage:
+    """One stage of an ingest, for the releases that still need it."""
+
+    def __init__(self, ingest: Ingest, name: str, year_rows: Sequence[Row]) -> None:
+        self.ingest, self.store, self.name = ingest, ingest.store, name
+        self.years = local_frame(self.store.spark, year_rows, YEARS.schema)
+        self.in_scope = F.col("year_id").isin([row.id for row in year_rows])
+
+    def run(self) -> dict[str, DataFrame]:
+        """Load the stage's tables, record what could not be loaded, and only then flag it."""
+        parsed: dict[str, DataFrame] = {}
+        added: dict[str, DataFrame] = {}
+        for kind in ledger.STAGE_KINDS[self.name]:
+            responses = self.ingest.service.answer(kind, self._requests(kind))
+            parsed[kind] = materialize(decode.parse_responses(responses, kind))
+            added[kind] = insert_absent(
+                self.store, TABLES[kind], self._rows(kind, parsed[kind]), among=self.in_scope
+            )
+        together(self.store.spark, side_writes(self.store, parsed))
+        judged = union_all(responses.drop("content") for responses in parsed.values())
+        self.store.replace(LEDGER, self._flags(judged))
         return added
 
-    def _stored(self, table: Table, year_ids: list[int]) -> DataFrame:
-        year_id = F.col("id" if table is YEARS else "year_id")
-        return self.store.read_or_empty(table).where(year_id.isin(year_ids))
+    def _stored(self, table: Table) -> DataFrame:
+        return self.store.read_or_empty(table).where(self.in_scope)
 
-    def _requests(self, kind: str, year_ids: list[int]) -> DataFrame:
-        """Plan the requests of one kind from what the store holds for some releases."""
-        stored = partial(self._stored, year_ids=year_ids)
+    def _requests(self, kind: str) -> DataFrame:
+        """Plan the requests of one kind from what the store holds."""
         if kind == "variables":
-            return with_year(stored(GROUPS), stored(YEARS)).withColumnRenamed("id", "group_id")
+            return with_year(self._stored(GROUPS), self.years).withColumnRenamed("id", "group_id")
         if kind in ("counties", "places"):
-            return with_year(stored(STATES), stored(YEARS))
+            return with_year(self._stored(STATES), self.years)
         if kind == "estimates":
-            areas = request_areas(stored(PLACES), None if self.places_only else stored(COUNTIES))
-            return estimate_requests(areas, stored(VARIABLES), stored(YEARS))
-        return stored(YEARS)
+            counties = None if self.ingest.places_only else self._stored(COUNTIES)
+            areas = request_areas(self._stored(PLACES), counties)
+            return estimate_requests(areas, self._stored(VARIABLES), self.years)
+        return self.years
 
-    def _insert(self, kind: str, parsed: DataFrame, year_ids: list[int]) -> DataFrame:
-        """Append the keys that responses of one kind offer and the store lacks."""
+    def _rows(self, kind: str, parsed: DataFrame) -> DataFrame:
+        """Return the table rows that responses of one kind offer."""
+        if kind == "estimates":
+            figures = with_year_id(decode.decode_estimates(decode.data_rows(parsed)), self.years)
+            catalogued = VARIABLE.keys(self._stored(VARIABLES))
+            return figures.join(catalogued, catalogued.columns, "semi")
         if kind == "groups":
-            rows = decode.decode_groups(parsed, self.wanted_variables)
+            rows = decode.decode_groups(parsed, self.ingest.wanted_variables)
         elif kind == "variables":
             rows = decode.decode_variables(parsed, unique_in=RELEASE)
-        elif kind == "estimates":
-            rows = decode.decode_estimates(decode.data_rows(parsed))
         else:
             rows = decode.decode_areas(parsed, kind)
-        rows = with_year_id(rows, self._stored(YEARS, year_ids))
-        if kind == "estimates":
-            known = VARIABLE.keys(self._stored(VARIABLES, year_ids))
-            rows = rows.join(known, known.columns, "semi")
-        return insert_absent(self.store, TABLES[kind], rows, F.col("year_id").isin(year_ids))
-
-
-def _report(
-    flags: DataFrame, before: Mapping[str, DataFrame], added: Mapping[str, DataFrame]
-) -> DataFrame:
-    def keys(kind: str, rows: DataFrame) -> DataFrame:
-        return rows.select(*TABLES[kind].key, F.lit(kind).alias("table_name"))
-
-    old = [keys(kind, rows).distinct() for kind, rows in before.items()]
-    new = [keys(kind, rows) for kind, rows in added.items()]
-    counts = (
-        union_all(
-            rows.select(*SCOPE, "table_name", F.lit(is_new).alias("new"))
-            for is_new, frames in ((False, old), (True, new))
-            for rows in frames
-        )
-        .groupBy(*SCOPE, "table_name")
-        .agg(F.count_if(~F.col("new")).alias("keys_before"), F.count_if("new").alias("keys_added"))
-    )
-    tables = ", ".join(
-        f"'{kind}', {ledger.flag_of(stage)}"
-        for stage, kinds in ledger.STAGE_KINDS.items()
-        for kind in kinds
-    )
-    return (
-        flags.selectExpr("*", f"stack({len(TABLES)}, {tables}) AS (table_name, skipped)")
-        .join(counts, [*SCOPE, "table_name"], "left")
-        .select(*RELEASE, "table_name", "skipped", "keys_before", "keys_added")
-        .fillna(0)
-    )
+        return with_year_id(rows, self.years)
+
+    def _flags(self, judged: DataFrame) -> DataFrame:
+        """Return the ledger with this stage flagged where all its calls succeeded."""
+        flags = ready = self.store.read(LEDGER)
+        for earlier in _BUILDS_ON.get(self.name, ()):
+            ready = ready.where(ledger.flag_of(earlier))
+        return ledger.record(flags, ledger.stage_outcomes(judged).join(ready, list(RELEASE), "semi"))

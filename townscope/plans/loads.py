@@ -19,26 +19,59 @@ from townscope.operators.relational import cached, union_all
 from townscope.plans.parallel import together
 from townscope.plans.writes import insert_absent, partitions_of
 from townscope.sources.store import Store
-from townscope.tables import DOUBLE, INT, LONG, OPTIONAL_CODES, RELEASE, TEXT, Table
+from townscope.tables import (
+    AREA_COLUMNS,
+    DOUBLE,
+    INT,
+    LONG,
+    OPTIONAL_CODES,
+    RELEASE,
+    RELEASE_COLUMNS,
+    RESPONSES,
+    TEXT,
+    TEXTS,
+    Table,
+)
 from townscope.variables import WANTED_VARIABLES
 
-FAILED_CALLS = Table("failed_calls", key=("call_id",))
-INVALID_ENTRIES = Table("invalid_entries", key=decode.ENTRY_KEY)
-REJECTED_CELLS = Table("rejected_cells", key=decode.CELL_KEY)
-REJECTED_ROWS = Table("rejected_rows", key=("response_id", "row_no"))
-
-RELEASE_ESTIMATES = Table(
-    "release_estimates",
+FAILED_CALLS = Table(
+    "failed_calls",
+    {name: kind for name, kind in RESPONSES.columns.items() if name not in ("fetched_at", "body")},
+    key=("call_id",),
+)
+INVALID_ENTRIES = Table(
+    "invalid_entries",
     {
-        "dataset_id": TEXT,
-        "year": INT,
-        "state_fips": LONG,
-        "county_fips": LONG,
-        "place_fips": LONG,
+        "response_id": LONG,
+        "position": INT,
+        "kind": TEXT,
+        **RELEASE_COLUMNS,
+        "id": TEXT,
+        "text": TEXT,
+    },
+    key=decode.ENTRY_KEY,
+)
+REJECTED_CELLS = Table(
+    "rejected_cells",
+    {
+        "response_id": LONG,
+        "row_no": INT,
+        "position": INT,
         "variable_id": TEXT,
-        "group_id": TEXT,
-        "estimate": DOUBLE,
+        "raw": TEXT,
+        "reason": TEXT,
     },
+    key=decode.CELL_KEY,
+)
+REJECTED_ROWS = Table(
+    "rejected_rows",
+    {"response_id": LONG, "row_no": INT, "items": TEXTS},
+    key=("response_id", "row_no"),
+)
+
+RELEASE_ESTIMATES = Table(
+    "release_estimates",
+    {**RELEASE_COLUMNS, **AREA_COLUMNS, "variable_id": TEXT, "group_id": TEXT, "estimate": DOUBLE},
     key=decode.FIGURE_KEY,
     optional=OPTIONAL_CODES,
     partition_by=RELEASE,
@@ -80,7 +113,7 @@ def load_catalog(
     groups = decode.decode_groups(parsed["groups"], wanted_variables)
     kept = groups.selectExpr(*RELEASE, "id AS group_id")
     variables = decode.decode_variables(parsed["variables"]).join(kept, kept.columns, "semi")
-    return _write_tables(store, parsed, {"groups": groups, "variables": variables.drop("offered_at")})
+    return _write_tables(store, parsed, {"groups": groups, "variables": variables})
 
 
 def load_geography(store: Store, log: DataFrame) -> list[DataFrame]:
@@ -106,7 +139,7 @@ def load_estimates(store: Store, log: DataFrame, statewide: bool = False) -> Dat
     with cached(decode.parse_responses(log, kind)) as parsed:
         releases = partitions_of(table, parsed.where("good"))
         figures = decode.decode_estimates(rows_of(parsed))
-        write = partial(store.replace_partitions, table, figures, releases)
+        write = partial(store.replace_where, table, figures, releases)
         together(store.spark, [write, *side_writes(store, {kind: parsed})])
     return store.read(table)
 

@@ -1,18 +1,20 @@
 """Keep a store right between ingests: audit it, and merge batches, revisions and margins into it."""
 
-from functools import partial
+from dataclasses import replace
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+from pyspark.sql.types import DataType
 
+from townscope.functions.columns import matches
 from townscope.operators import revisions
 from townscope.operators.constraints import all_violations, check_schema
 from townscope.operators.decode import parse_responses
 from townscope.operators.relational import join_on
 from townscope.operators.releases import with_year_id
-from townscope.plans.writes import partitions_of
 from townscope.sources.folders import materialize
 from townscope.sources.store import Store
-from townscope.tables import AREA, BASE_TABLES, ESTIMATES, SCOPE, YEARS
+from townscope.tables import AREA, BASE_TABLES, DOUBLE, ESTIMATES, SCOPE, TEXT, YEARS, Table
 
 
 def audit(store: Store, output: Store) -> DataFrame:
@@ -40,29 +42,35 @@ def append_batches(store: Store, log: DataFrame) -> DataFrame:
     return outcomes
 
 
+def _with_notes(**notes: DataType) -> Table:
+    """Return the estimate table with extra columns, which its writer gets back and readers skip."""
+    return replace(ESTIMATES, columns={**ESTIMATES.columns, **notes})
+
+
 def merge_revisions(store: Store, log: DataFrame) -> DataFrame:
-    """Insert new figures and overwrite revised ones, leaving one row per key; return the changes."""
-    estimates = store.read(ESTIMATES)
+    """Insert new figures and overwrite revised ones, one row per key; return the changes."""
     parsed = parse_responses(log, "estimates")
-    changes = store.replace(
-        "revisions", revisions.compare_revisions(estimates, parsed, store.read(YEARS))
+    merged = revisions.revise(store.read(ESTIMATES), parsed, store.read(YEARS))
+    written = store.replace(_with_notes(action=TEXT, old_estimate=DOUBLE), merged)
+    return written.where("action IS NOT NULL").selectExpr(
+        *revisions.FIGURE, "action", "old_estimate", "estimate AS new_estimate"
     )
-    store.replace(ESTIMATES, revisions.apply_revisions(estimates, changes))
-    return changes
 
 
 def merge_margins(store: Store, log: DataFrame) -> DataFrame:
     """Set fetched margins of error on their stored estimates, and return those estimates.
 
-    Only releases with a margin are rewritten. Margins without an estimate go to a side table.
+    Only the releases and variables with a margin are rewritten. Margins without an estimate go to
+    a side table.
     """
-    join = partial(join_on, on=revisions.FIGURE, optional=ESTIMATES.optional)
     parsed = parse_responses(log, "margins")
     margins = materialize(revisions.decode_margins(parsed, store.read(YEARS)))
-    updated = revisions.apply_margins(store.read(ESTIMATES), margins)
-    rewritten = store.replace_partitions(ESTIMATES, updated, partitions_of(ESTIMATES, margins))
+    touched = margins.agg(*(F.collect_set(name).alias(name) for name in ("year_id", "variable_id")))
+    where = touched.first().asDict()
+    updated = revisions.apply_margins(store.read(ESTIMATES).where(matches(where)), margins)
+    written = store.replace_where(_with_notes(margin=DOUBLE), updated, [where])
 
-    matched = join(rewritten, margins, how="semi")
-    matched = materialize(matched.select(*revisions.FIGURE, "estimate", "margin_of_error").distinct())
-    store.replace("unmatched_margins", join(margins, matched, how="anti"))
-    return matched
+    matched = written.where("margin IS NOT NULL")
+    unmatched = join_on(margins, matched, revisions.FIGURE, "anti", ESTIMATES.optional)
+    store.replace("unmatched_margins", unmatched)
+    return matched.select(*revisions.FIGURE, "estimate", "margin_of_error").distinct()

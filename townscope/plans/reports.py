@@ -2,7 +2,7 @@
 
 from functools import partial
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from townscope.operators import reports
@@ -25,15 +25,16 @@ _SUMMARIES = {
 }
 
 
-def write_reports(facts: DataFrame, output: Store) -> dict[str, DataFrame]:
-    """Write each report on some named place facts as its own table, and return them by name.
+def extract_variables(facts: DataFrame, wanted: Column) -> DataFrame:
+    """Scan named facts once for some variables, for reports that read them several times."""
+    return materialize(facts.where(wanted).select(*ESTIMATES.key, *reports.BY_NAME, "estimate"))
+
 
-    Five of the reports read only a few variables, which are extracted once for all of them.
-    """
+def write_reports(facts: DataFrame, output: Store) -> dict[str, DataFrame]:
+    """Write each report on some named place facts as its own table, and return them by name."""
     variable = F.col("variable_id")
     used = variable.isin(POPULATION, HIGH_SCHOOL_GRADUATES, MEDIAN_RENT, MEDIAN_HOME_VALUE)
-    extract = facts.where(used | variable.like(reports.DEGREE_PATTERN))
-    extract = materialize(extract.select(*ESTIMATES.key, *reports.BY_NAME, "estimate"))
+    extract = extract_variables(facts, used | variable.like(reports.DEGREE_PATTERN))
     results = {
         "places": reports.places_per_state(facts),
         "population": reports.population_by_state(extract),

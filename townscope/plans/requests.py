@@ -7,6 +7,7 @@ from townscope.functions.bodies import is_good
 from townscope.functions.columns import first_that_applies
 from townscope.functions.urls import Endpoints
 from townscope.operators import requests
+from townscope.operators.relational import spread
 from townscope.sources.service import SurveyService
 from townscope.sources.store import Store
 from townscope.tables import COUNTIES, ESTIMATES, PLACE, PLACES, RELEASE, SCOPE, VARIABLES, YEARS
@@ -16,7 +17,8 @@ def plan_estimate_requests(
     store: Store, output: Store, places_only: bool = False, endpoints: Endpoints = Endpoints()
 ) -> DataFrame:
     """Write and return an address for every place, or county, and every batch of variables."""
-    areas = requests.request_areas(store.read(PLACES), None if places_only else store.read(COUNTIES))
+    counties = None if places_only else store.read(COUNTIES)
+    areas = spread(requests.request_areas(store.read(PLACES), counties))
     plan = requests.estimate_requests(areas, store.read(VARIABLES), store.read(YEARS)).select(
         *RELEASE,
         F.expr("if(place_fips IS NULL, 'county', 'place')").alias("level"),
@@ -47,7 +49,8 @@ def plan_statewide_requests(
 
 def plan_backfill(store: Store, output: Store, per_day: int = requests.REQUESTS_PER_DAY) -> DataFrame:
     """Write and return requests for the figures that stored places lack, spread over days."""
-    missing = requests.missing_batches(*map(store.read, (PLACES, VARIABLES, YEARS, ESTIMATES)))
+    places = spread(store.read(PLACES))
+    missing = requests.missing_batches(places, *map(store.read, (VARIABLES, YEARS, ESTIMATES)))
     return output.replace("backfill_requests", requests.spread_over_days(missing, per_day))
 
 
@@ -56,13 +59,13 @@ def fetch_place_estimates(store: Store, service: SurveyService) -> DataFrame:
 
     A call is `fetched`, has `failed` so far, or is `waiting` for another day's quota.
     """
-    areas = requests.request_areas(store.read(PLACES))
+    areas = requests.request_areas(spread(store.read(PLACES)))
     plan = requests.estimate_requests(areas, store.read(VARIABLES), store.read(YEARS))
     outcome = first_that_applies(
         {"fetched": F.bool_or(is_good()), "failed": F.count("response_id") > 0}, otherwise="waiting"
     )
     return (
         service.answer("estimates", plan)
-        .groupBy("call_id", *RELEASE, *PLACE, "group_id")
+        .groupBy("call_id", *RELEASE, *PLACE, "variable_ids")
         .agg(F.count("response_id").alias("attempts"), outcome.alias("outcome"))
     )

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from townscope.functions.columns import matches, matches_any
 from townscope.operators.constraints import check_schema, violations
-from townscope.operators.relational import join_on, require_columns, set_where
+from townscope.operators.relational import join_on, require_columns
 from townscope.sources.folders import materialize
 from townscope.sources.store import Store, conform
 from townscope.tables import Table
@@ -28,7 +28,8 @@ def absent_rows(
     """Return the rows whose key the table lacks. `among` narrows the stored rows to search."""
     if not store.has(table):
         return rows
-    return join_on(rows, store.read(table).where(among), table.key, "anti", table.optional)
+    stored = store.read(table).where(among)
+    return join_on(rows, stored, table.key, "anti", table.optional, unique=not table.has_copies)
 
 
 def insert_absent(
@@ -53,19 +54,13 @@ def insert_checked(store: Store, table: Table, rows: DataFrame) -> DataFrame:
 def update_where(
     store: Store, table: Table, conditions: Mapping[str, object], values: Mapping[str, object]
 ) -> DataFrame:
-    """Set values on the rows that meet all conditions, and return those rows as they now are.
-
-    Only partitions that hold such a row are rewritten.
-    """
-    before = store.read(table)
-    require_columns(before, [*conditions, *values])
-    hits = before.where(matches(conditions))
-    changed = set_where(hits, {}, values)
-    moved = not values.keys().isdisjoint(table.partition_by)
-    partitions = partitions_of(table, hits.unionByName(changed) if moved else hits)
-    if partitions:
-        store.replace_partitions(table, set_where(before, conditions, values), partitions)
-    return changed
+    """Set values on the rows that meet all conditions, and return those rows as they now are."""
+    stored = store.read(table)
+    require_columns(stored, [*conditions, *values])
+    types = dict(stored.dtypes)
+    new_values = {name: F.lit(value).cast(types[name]) for name, value in values.items()}
+    changed = stored.where(matches(conditions)).withColumns(new_values)
+    return store.replace_where(table, changed, [conditions])
 
 
 def upsert(store: Store, table: Table, rows: DataFrame, replaces: Column | bool = True) -> None:
@@ -87,8 +82,8 @@ def upsert(store: Store, table: Table, rows: DataFrame, replaces: Column | bool
     updates = changes.where("NOT new").drop("new")
     partitions = partitions_of(table, updates)
     if partitions:
-        kept = join(stored, updates, how="anti")
-        store.replace_partitions(table, kept.unionByName(updates), partitions)
+        kept = join(stored.where(matches_any(partitions)), updates, how="anti", unique=True)
+        store.replace_where(table, kept.unionByName(updates), partitions)
     store.append(table, changes.where("new"))
     if len(store.versions(table)) > _MAX_VERSIONS:
         store.compact(table)

@@ -53,7 +53,7 @@ def ingest_survey(spark: SparkSession, data_dir: str) -> DataFrame:
 def resume_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     """Finish a stopped ingest on a copy of the store; count the keys it found and added."""
     store = Store(spark, data_dir).writable_copy()
-    return ingest.Ingest(store, RecordedService(response_log(spark, data_dir))).resume()
+    return ingest.Ingest(store, RecordedService(response_log(spark, data_dir))).resume().report()
 
 
 def load_catalog(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,16 +1,22 @@
 """Queries that report on population, education and housing, and compare areas and releases."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from townscope.operators import comparisons, reports
 from townscope.operators.star import place_facts
-from townscope.plans.reports import summarize, write_reports
+from townscope.plans.reports import extract_variables, summarize, write_reports
 from townscope.sources.store import Store
 from townscope.tables import COUNTIES, ESTIMATES, YEARS
+from townscope.variables import HIGH_SCHOOL_GRADUATES, MEDIAN_HOME_VALUE, MEDIAN_RENT, POPULATION
 
 
-def _facts(spark: SparkSession, data_dir: str, place_names: bool = False) -> DataFrame:
-    return place_facts(Store(spark, data_dir).read, place_names)
+def _facts(spark: SparkSession, data_dir: str) -> DataFrame:
+    return place_facts(Store(spark, data_dir).read)
+
+
+def _named_facts(spark: SparkSession, data_dir: str) -> DataFrame:
+    return place_facts(Store(spark, data_dir).read, place_names=True)
 
 
 def _estimates(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -19,7 +25,7 @@ def _estimates(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def run_reports(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write all six standard reports in one run; return their main figures stacked."""
-    return summarize(write_reports(_facts(spark, data_dir, place_names=True), Store.scratch(spark)))
+    return summarize(write_reports(_named_facts(spark, data_dir), Store.scratch(spark)))
 
 
 def places_per_state(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -39,17 +45,20 @@ def degree_share_by_state(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def rent_home_top25(spark: SparkSession, data_dir: str) -> DataFrame:
     """List the first 25 places in ascending order of median rent and home value."""
-    return reports.rent_and_home_value(_facts(spark, data_dir, place_names=True))
+    paired = F.col("variable_id").isin(MEDIAN_RENT, MEDIAN_HOME_VALUE)
+    return reports.rent_and_home_value(extract_variables(_named_facts(spark, data_dir), paired))
 
 
 def hs_share_by_place(spark: SparkSession, data_dir: str) -> DataFrame:
     """Give high-school graduates as a share of the population, place by place."""
-    return reports.high_school_share_by_place(_facts(spark, data_dir, place_names=True))
+    paired = F.col("variable_id").isin(POPULATION, HIGH_SCHOOL_GRADUATES)
+    facts = extract_variables(_named_facts(spark, data_dir), paired)
+    return reports.high_school_share_by_place(facts)
 
 
 def hs_share_by_state(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rank the states by their share of high-school graduates, lowest first."""
-    return reports.high_school_share_by_state(_facts(spark, data_dir, place_names=True))
+    return reports.high_school_share_by_state(_named_facts(spark, data_dir))
 
 
 def costliest_counties(spark: SparkSession, data_dir: str) -> DataFrame:

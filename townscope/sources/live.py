@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from townscope.functions.bodies import is_good
+from townscope.functions.bodies import NEEDS, is_good
 from townscope.functions.numbers import utc_day
 from townscope.functions.urls import Endpoints
 from townscope.operators.calls import RetryPolicy
@@ -25,8 +25,9 @@ from townscope.operators.numbering import number_rows
 from townscope.operators.relational import union_all
 from townscope.operators.requests import REQUESTS_PER_DAY
 from townscope.sources.folders import materialize
+from townscope.sources.service import SUBJECTS
 from townscope.sources.store import Store
-from townscope.tables import REQUEST_COLUMNS, RESPONSES, TEXT
+from townscope.tables import RESPONSES, TEXT
 
 # Fetches one address and returns its status and body, both None if nothing came back.
 Transport = Callable[[str], tuple[int | None, str | None]]
@@ -77,11 +78,11 @@ class LiveService:
         A request that the quota has not yet allowed gives one row with attempt 0 and no status.
         """
         addressed = requests.withColumns({"kind": F.lit(kind), "url": self.endpoints.url(kind)})
-        columns = [name for name in REQUEST_COLUMNS if name in addressed.columns]
+        columns = dict.fromkeys(["kind", *SUBJECTS[kind], *NEEDS[kind]])
         calls = materialize(
             addressed.select(*columns, "url", F.xxhash64("url").alias("call_id"))
             .where("url IS NOT NULL")
-            .dropDuplicates(["url"])
+            .distinct()
         )
         for attempt in range(1, self.retry.tries + 1):
             if not self._try_open_calls(calls, attempt):

@@ -20,7 +20,7 @@ from pyspark.sql.types import StructType
 from townscope.functions.columns import matches_any
 from townscope.sources import folders
 from townscope.sources.local import local_frame
-from townscope.tables import Table
+from townscope.tables import TEXT, Table
 
 _MARKER = "_COMMITTED"
 _REPLACE, _APPEND, _PATCH = "replace", "append", "patch"
@@ -47,6 +47,13 @@ def conform(rows: DataFrame, table: Table) -> DataFrame:
     )
 
 
+def _restore(rows: DataFrame, table: Table) -> DataFrame:
+    """Undo what partition folders do to rows: they reorder columns and turn empty text to null."""
+    texts = [name for name in table.partition_by if table.columns[name] == TEXT]
+    columns = [f"ifnull({name}, '') AS {name}" if name in texts else name for name in table.columns]
+    return rows.selectExpr(*columns) if columns else rows
+
+
 @dataclass(frozen=True)
 class Store:
     """The tables under `root`. A store with a `base` starts out with the base's tables."""
@@ -96,14 +103,17 @@ class Store:
         """Add `rows` to the table and return them as written."""
         return self._write(_as_table(table), rows, _APPEND)
 
-    def replace_partitions(
-        self, table: Table, rows: DataFrame, partitions: Sequence[Mapping[str, object]]
+    def replace_where(
+        self, table: Table, rows: DataFrame, where: Sequence[Mapping[str, object]]
     ) -> DataFrame:
-        """Replace the named partitions by the part of `rows` that lies in them, and return it."""
-        return self._write(table, rows.where(matches_any(partitions)), _PATCH, partitions)
+        """Put `rows` in place of those that match any set of equalities, and return them.
+
+        Nothing else is rewritten: readers filter the older versions, by folder if they can.
+        """
+        return self._write(table, rows, _PATCH, where)
 
     def compact(self, table: Table | str) -> None:
-        """Rewrite a table that has had many appends as a single version."""
+        """Rewrite a table that has had many small writes as a single version."""
         self.replace(table, self.read(table))
 
     def versions(self, table: Table | str) -> list[str]:
@@ -125,7 +135,7 @@ class Store:
         reader = self.spark.read.schema(table.schema)
         if base_path:
             reader = reader.option("basePath", base_path)
-        return reader.parquet(*paths).selectExpr(*table.columns)
+        return _restore(reader.parquet(*paths), table)
 
     def _initial(self, table: Table) -> DataFrame | None:
         if folders.exists(self.spark, self._delivery(table)):
@@ -145,7 +155,7 @@ class Store:
         return rows
 
     def _write(
-        self, table: Table, rows: DataFrame, mode: str, partitions: Sequence[Mapping] = ()
+        self, table: Table, rows: DataFrame, mode: str, replaces: Sequence[Mapping] = ()
     ) -> DataFrame:
         folder = self._folder(table)
         attempts = folders.matching(self.spark, f"{folder}/version=*")
@@ -154,8 +164,9 @@ class Store:
 
         rows = conform(rows, table)
         rows.write.partitionBy(*table.partition_by).parquet(version)
-        written = conform(self.spark.read.schema(rows.schema).parquet(version), table)
+        written = _restore(self.spark.read.schema(rows.schema).parquet(version), table)
         changes_nothing = mode == _APPEND and self.has(table) and written.isEmpty()
         if not changes_nothing:
-            folders.write_text(self.spark, f"{version}/{_MARKER}", json.dumps(list(partitions)))
+            marker = json.dumps([dict(each) for each in replaces], default=str)
+            folders.write_text(self.spark, f"{version}/{_MARKER}", marker)
         return written

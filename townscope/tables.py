@@ -33,7 +33,8 @@ OPTIONAL_CODES = ("county_fips", "place_fips")
 class Table:
     """A table's name, columns and key. Columns are required unless listed as `optional`.
 
-    A table without declared columns takes the schema of whatever is written to it.
+    A table without declared columns takes the schema of whatever is written to it. In a table that
+    `has_copies`, a row may come more than once.
     """
 
     name: str
@@ -41,6 +42,7 @@ class Table:
     key: tuple[str, ...] = ()
     optional: tuple[str, ...] = ()
     partition_by: tuple[str, ...] = ()
+    has_copies: bool = False
 
     @property
     def schema(self) -> T.StructType:
@@ -48,35 +50,35 @@ class Table:
         return T.StructType([T.StructField(name, kind) for name, kind in self.columns.items()])
 
 
-_SCOPE_COLUMNS = {"dataset_id": TEXT, "year_id": LONG}
-_RELEASE_COLUMNS = {"dataset_id": TEXT, "year": INT}
-_AREA_COLUMNS = {"state_fips": LONG, "county_fips": LONG, "place_fips": LONG}
+SCOPE_COLUMNS = {"dataset_id": TEXT, "year_id": LONG}
+RELEASE_COLUMNS = {"dataset_id": TEXT, "year": INT}
+AREA_COLUMNS = {"state_fips": LONG, "county_fips": LONG, "place_fips": LONG}
 
 DATASETS = Table("survey_datasets", {"id": TEXT, "code": TEXT, "frequency": TEXT}, key=("id",))
-YEARS = Table("survey_years", {"id": LONG, **_RELEASE_COLUMNS}, key=("id",))
+YEARS = Table("survey_years", {"id": LONG, **RELEASE_COLUMNS}, key=("id",))
 GROUPS = Table(
     "survey_groups",
-    {"id": TEXT, "description": TEXT, "variables_count": INT, **_SCOPE_COLUMNS},
+    {"id": TEXT, "description": TEXT, "variables_count": INT, **SCOPE_COLUMNS},
     key=("id", *SCOPE),
 )
 VARIABLES = Table(
     "survey_variables",
-    {"id": TEXT, "description": TEXT, "group_id": TEXT, **_SCOPE_COLUMNS},
+    {"id": TEXT, "description": TEXT, "group_id": TEXT, **SCOPE_COLUMNS},
     key=("id", *SCOPE),
 )
 STATES = Table(
     "geo_states",
-    {"state_fips": LONG, "state_name": TEXT, **_SCOPE_COLUMNS},
+    {"state_fips": LONG, "state_name": TEXT, **SCOPE_COLUMNS},
     key=("state_fips", *SCOPE),
 )
 COUNTIES = Table(
     "geo_counties",
-    {"county_fips": LONG, "county_name": TEXT, "state_fips": LONG, **_SCOPE_COLUMNS},
+    {"county_fips": LONG, "county_name": TEXT, "state_fips": LONG, **SCOPE_COLUMNS},
     key=("county_fips", "state_fips", *SCOPE),
 )
 PLACES = Table(
     "geo_places",
-    {"place_fips": LONG, "place_name": TEXT, "state_fips": LONG, **_SCOPE_COLUMNS},
+    {"place_fips": LONG, "place_name": TEXT, "state_fips": LONG, **SCOPE_COLUMNS},
     key=("place_fips", "state_fips", *SCOPE),
 )
 ESTIMATES = Table(
@@ -89,18 +91,19 @@ ESTIMATES = Table(
         "group_id": TEXT,
         "estimate": DOUBLE,
         "margin_of_error": DOUBLE,
-        **_SCOPE_COLUMNS,
+        **SCOPE_COLUMNS,
     },
     key=("place_fips", "state_fips", "county_fips", "variable_id", *SCOPE),
     optional=(*OPTIONAL_CODES, "margin_of_error"),
     partition_by=("year_id",),
+    has_copies=True,
 )
 BASE_TABLES = (DATASETS, YEARS, GROUPS, VARIABLES, STATES, COUNTIES, PLACES, ESTIMATES)
 
 LEDGER = Table(
     "ingest_checkpoints",
     {
-        **_RELEASE_COLUMNS,
+        **RELEASE_COLUMNS,
         "groups_ingested": FLAG,
         "variables_ingested": FLAG,
         "geography_ingested": FLAG,
@@ -118,15 +121,16 @@ RESPONSES = Table(
         "attempt": INT,
         "fetched_at": TIME,
         "kind": TEXT,
-        **_RELEASE_COLUMNS,
+        **RELEASE_COLUMNS,
         "group_id": TEXT,
-        **_AREA_COLUMNS,
+        **AREA_COLUMNS,
         "variable_ids": TEXTS,
         "status": INT,
         "body": TEXT,
     },
     key=("response_id",),
     optional=("year", "group_id", *AREA, "variable_ids", "status", "body"),
+    has_copies=True,
 )
 REQUEST_COLUMNS = ("kind", *RELEASE, "group_id", *AREA, "variable_ids")
 
@@ -137,11 +141,11 @@ LOOKUP_REQUESTS = Table(
         "request_id": LONG,
         "requested_at": TIME,
         "route": TEXT,
-        **_RELEASE_COLUMNS,
+        **RELEASE_COLUMNS,
         "group_id": TEXT,
         "state_text": TEXT,
         "area_name": TEXT,
-        **_AREA_COLUMNS,
+        **AREA_COLUMNS,
         "variable_ids": TEXTS,
         "code": TEXT,
         "frequency": TEXT,
@@ -157,6 +161,7 @@ LOOKUP_REQUESTS = Table(
         "code",
         "frequency",
     ),
+    has_copies=True,
 )
 
 # One row per place: its two codes, then one column per variable.
