@@ -2,7 +2,9 @@
 
 import math
 from collections.abc import Iterable
+from contextlib import redirect_stdout
 from datetime import datetime
+from io import StringIO
 from pathlib import Path
 
 import duckdb
@@ -66,3 +68,11 @@ def assert_matches_sql(actual: DataFrame, statement: str, data_dir: str) -> None
     expected = ask_duckdb(statement, data_dir)
     assert actual.columns == expected.column_names
     assert_rows(actual, rows_of(expected))
+
+
+def assert_scalable(result: DataFrame) -> None:
+    """Check that a plan has no cross join, row-at-a-time Python or single-partition exchange."""
+    with redirect_stdout(StringIO()) as plan:
+        result.explain()
+    for operator in ("CartesianProduct", "NestedLoopJoin", "BatchEvalPython", "SinglePartition"):
+        assert operator not in plan.getvalue(), f"the plan has a {operator}"

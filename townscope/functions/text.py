@@ -45,6 +45,6 @@ def first_non_empty(preferred: Column, fallback: Column) -> Column:
 
 def short_label(description: Column) -> Column:
     """Shorten a variable's description to its last two levels, which `!!` or `:` divide."""
-    levels = F.split(description, "!!|:")
+    levels = F.split(F.regexp_replace(description, ":", "!!"), "!!")
     last_two = F.slice(levels, F.greatest(F.size(levels) - 1, F.lit(1)), 2)
     return F.regexp_replace(F.array_join(last_two, " - "), r"(?U)\A\s+|\s+\z", "")

@@ -20,7 +20,7 @@ from townscope.operators.relational import flag_matches, union_all
 from townscope.operators.releases import FREQUENCIES, new_years, scopes, with_year, with_year_id
 from townscope.operators.requests import estimate_requests, request_areas
 from townscope.plans.loads import side_writes
-from townscope.plans.parallel import together
+from townscope.plans.parallel import background, together
 from townscope.plans.writes import insert_absent
 from townscope.sources.folders import materialize
 from townscope.sources.local import local_frame
@@ -169,12 +169,16 @@ class Ingest:
 
         before = {kind: self.store.read_or_empty(table) for kind, table in TABLES.items()}
         added: dict[str, DataFrame] = {}
-        for stage in ledger.STAGE_KINDS:
-            flag = ledger.flag_of(stage)
-            pending = [row for row in chosen if not state[row.dataset_id, row.year][flag]]
-            logger.info("%s: %d of %d releases are open", stage, len(pending), len(chosen))
-            if pending:
-                added |= _Stage(self, stage, pending).run()
+        # Stages are closed in order, each while the next one already loads.
+        with background(self.store.spark) as start:
+            for name in ledger.STAGE_KINDS:
+                flag = ledger.flag_of(name)
+                pending = [row for row in chosen if not state[row.dataset_id, row.year][flag]]
+                logger.info("%s: %d of %d releases are open", name, len(pending), len(chosen))
+                if pending:
+                    stage = _Stage(self, name, pending)
+                    added |= {kind: stage.load(kind) for kind in ledger.STAGE_KINDS[name]}
+                    start(stage.close)
         return IngestRun(scopes(years).join(flags, list(RELEASE)), before, added)
 
 
@@ -185,21 +189,24 @@ class _Stage:
         self.ingest, self.store, self.name = ingest, ingest.store, name
         self.years = local_frame(self.store.spark, year_rows, YEARS.schema)
         self.in_scope = F.col("year_id").isin([row.id for row in year_rows])
-
-    def run(self) -> dict[str, DataFrame]:
-        """Load the stage's tables, record what could not be loaded, and only then flag it."""
-        parsed: dict[str, DataFrame] = {}
-        added: dict[str, DataFrame] = {}
-        for kind in ledger.STAGE_KINDS[self.name]:
-            responses = self.ingest.service.answer(kind, self._requests(kind))
-            parsed[kind] = materialize(decode.parse_responses(responses, kind))
-            added[kind] = insert_absent(
-                self.store, TABLES[kind], self._rows(kind, parsed[kind]), among=self.in_scope
-            )
-        together(self.store.spark, side_writes(self.store, parsed))
-        judged = union_all(responses.drop("content") for responses in parsed.values())
-        self.store.replace(LEDGER, self._flags(judged))
-        return added
+        self.parsed: dict[str, DataFrame] = {}
+
+    def load(self, kind: str) -> DataFrame:
+        """Ask for one kind of response, append the keys that are absent, and return those rows."""
+        responses = self.ingest.service.answer(kind, self._requests(kind))
+        self.parsed[kind] = materialize(decode.parse_responses(responses, kind))
+        rows = self._rows(kind, self.parsed[kind])
+        return insert_absent(self.store, TABLES[kind], rows, among=self.in_scope)
+
+    def close(self) -> None:
+        """Record what could not be loaded, then flag the releases whose calls all succeeded."""
+        together(self.store.spark, side_writes(self.store, self.parsed))
+        flags = ready = self.store.read(LEDGER)
+        for earlier in _BUILDS_ON.get(self.name, ()):
+            ready = ready.where(ledger.flag_of(earlier))
+        judged = union_all(responses.drop("content") for responses in self.parsed.values())
+        outcomes = ledger.stage_outcomes(judged).join(ready, list(RELEASE), "semi")
+        self.store.replace(LEDGER, ledger.record(flags, outcomes))
 
     def _stored(self, table: Table) -> DataFrame:
         return self.store.read_or_empty(table).where(self.in_scope)
@@ -229,10 +236,3 @@ class _Stage:
         else:
             rows = decode.decode_areas(parsed, kind)
         return with_year_id(rows, self.years)
-
-    def _flags(self, judged: DataFrame) -> DataFrame:
-        """Return the ledger with this stage flagged where all its calls succeeded."""
-        flags = ready = self.store.read(LEDGER)
-        for earlier in _BUILDS_ON.get(self.name, ()):
-            ready = ready.where(ledger.flag_of(earlier))
-        return ledger.record(flags, ledger.stage_outcomes(judged).join(ready, list(RELEASE), "semi"))

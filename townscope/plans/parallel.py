@@ -1,7 +1,8 @@
-"""Submit independent Spark actions together, so that small writes do not leave the cluster idle."""
+"""Overlap independent Spark actions, so that small writes do not leave the cluster idle."""
 
-from collections.abc import Callable, Iterable
-from concurrent.futures import ThreadPoolExecutor
+from collections.abc import Callable, Iterable, Iterator
+from concurrent.futures import Future, ThreadPoolExecutor
+from contextlib import contextmanager
 from typing import TypeVar
 
 from pyspark import inheritable_thread_target
@@ -12,8 +13,26 @@ Result = TypeVar("Result")
 _MAX_ACTIONS = 8
 
 
+@contextmanager
+def background(spark: SparkSession, at_once: int = 1) -> Iterator[Callable[[Callable], Future]]:
+    """Yield a function that starts actions, in order and in the caller's job group.
+
+    The block ends when they all have, and raises the first error among them.
+    """
+    futures: list[Future] = []
+    with ThreadPoolExecutor(at_once) as pool:
+
+        def start(action: Callable) -> Future:
+            futures.append(pool.submit(inheritable_thread_target(spark)(action)))
+            return futures[-1]
+
+        yield start
+    for future in futures:
+        future.result()
+
+
 def together(spark: SparkSession, actions: Iterable[Callable[[], Result]]) -> list[Result]:
-    """Run actions at the same time, in the caller's job group, and return their results in order."""
-    with ThreadPoolExecutor(_MAX_ACTIONS) as pool:
-        futures = [pool.submit(inheritable_thread_target(spark)(action)) for action in actions]
+    """Run actions at the same time and return their results in order."""
+    with background(spark, _MAX_ACTIONS) as start:
+        futures = [start(action) for action in actions]
     return [future.result() for future in futures]

@@ -15,8 +15,9 @@ DECODED_LOG = r"""
                 AND json_type(doc, '$.variables') = 'OBJECT'
                 AND list_has_all(['OBJECT'], json_type(doc, '$.variables.*'))
             WHEN kind != 'states' AND state_fips IS NULL THEN false
-            WHEN kind IN ('estimates', 'margins', 'statewide') AND variable_ids IS NULL THEN false
-            ELSE json_type(doc) = 'ARRAY'
+            WHEN kind IN ('states', 'counties', 'places')
+              OR kind IN ('estimates', 'margins', 'statewide') AND variable_ids IS NOT NULL
+            THEN json_type(doc) = 'ARRAY'
                 AND list_has_all(['ARRAY'], json_type(doc, '$[*]'))
                 AND NOT list_has_any(['ARRAY', 'OBJECT', 'BOOLEAN'], json_type(doc, '$[*][*]'))
             END, false) AS good
