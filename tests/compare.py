@@ -58,7 +58,7 @@ def assert_rows(actual: DataFrame | pa.Table, expected: Iterable[tuple]) -> None
     found = sorted(rows_of(actual), key=_order)
     wanted = sorted(expected, key=_order)
     for row, wanted_row in zip(found, wanted):
-        same = row == wanted_row or (len(row) == len(wanted_row) and all(map(_same, row, wanted_row)))
+        same = row == wanted_row or all(_same(*pair) for pair in zip(row, wanted_row, strict=True))
         assert same, f"found {row}, expected {wanted_row}"
     assert len(found) == len(wanted), f"found {len(found)} rows, expected {len(wanted)}"
 

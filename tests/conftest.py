@@ -52,9 +52,21 @@ def store(spark, tmp_path) -> Store:
 
 
 @pytest.fixture
-def many_partitions(spark):
+def configure(spark):
+    """Return a function that changes SQL settings for the length of a test."""
+    changed = []
+
+    def change(settings: dict[str, str]) -> None:
+        for name, value in settings.items():
+            changed.append(name)
+            spark.conf.set(name, value)
+
+    yield change
+    for name in changed:
+        spark.conf.unset(name)
+
+
+@pytest.fixture
+def many_partitions(configure):
     """Keep small shuffles in several partitions, as large ones would be."""
-    setting = "spark.sql.adaptive.coalescePartitions.enabled"
-    spark.conf.set(setting, "false")
-    yield
-    spark.conf.unset(setting)
+    configure({"spark.sql.adaptive.coalescePartitions.enabled": "false"})

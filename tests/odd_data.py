@@ -19,6 +19,7 @@ from townscope.variables import (
 )
 
 HUGE = 10**17
+BEFORE_THE_EPOCH = datetime(1969, 1, 1, 0, 30, tzinfo=UTC)
 STATE = {"state_fips": 777}
 # The dataset and the year id both exist, but not together.
 MISMATCHED = {"dataset_id": "acs1", "year_id": 1}
@@ -78,6 +79,7 @@ def _estimates() -> list[dict]:
 
 def _responses() -> list[dict]:
     first, unloaded = 9_000_000, {"dataset_id": "acs1", "year": 2022}
+    places = [[], ["A", 0, 5], ["B", 0, "05"], [None, 0, 6], ["C", 0, -7]]
     rows = [
         figures(-5, 0, PAIR, [12, 1.50], ["13", "14"]),
         figures(first + 1, 0, [POPULATION, None, POPULATION], ["x", "1", " +.5e1 "]),
@@ -94,11 +96,11 @@ def _responses() -> list[dict]:
         figures(first + 12, 2, [], ["1"], attempt=7),
         figures(first + 13, 2, PAIR, ["1", "2"], kind="other", year=1999),
         figures(first + 14, 2, PAIR, ["1", "2"], variable_ids=None),
-        figures(2**63 - 1, 0, [MEDIAN_INCOME], ["3"], fetched_at=datetime(1969, 1, 1, 0, 30, 0, 0, UTC)),
+        figures(2**63 - 1, 0, [MEDIAN_INCOME], ["3"], fetched_at=BEFORE_THE_EPOCH),
         figures(first + 15, 1, ["B19013_001M", POPULATION, "X1_009M"], [6, 7, 8], kind="margins"),
         figures(first + 16, 1, ["B19013_001M"], ["-5"], kind="margins"),
         figures(first + 17, 9, PAIR, [1, 2, 0, 7], [3, 4, 0, "007"], [5], kind="statewide"),
-        response(first + 18, "places", [[], ["A", 0, 5], ["B", 0, "05"], [None, 0, 6], ["C", 0, -7]]),
+        response(first + 18, "places", places),
         response(first + 19, "counties", [[], [], ["9"], ["D", "1" * 19]]),
         response(first + 20, "states", [[], ["Odd", "0777"], ["Other", 777]], **unloaded),
         response(first + 21, "groups", {"groups": [{"name": "X1"}, 5]}),

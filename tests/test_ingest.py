@@ -6,10 +6,15 @@ import pytest
 
 from tests.builders import figures, frame, response
 from tests.compare import assert_rows, rows_of
-from townscope.operators import ledger
 from townscope.operators.geography import flatten_geography, nest_geography
 from townscope.plans import loads
-from townscope.plans.ingest import TABLES, Ingest, register_datasets, register_offered_years
+from townscope.plans.ingest import (
+    TABLES,
+    Ingest,
+    mark_finished,
+    register_datasets,
+    register_offered_years,
+)
 from townscope.sources.service import RecordedService
 from townscope.sources.store import Store
 from townscope.tables import COUNTIES, ESTIMATES, LEDGER, PLACES, RESPONSES, STATES, YEARS
@@ -66,7 +71,7 @@ def test_an_ingest_goes_on_after_a_stop_and_after_a_failed_call(spark, store):
 
     Ingest(store, service).resume()
     assert service.asked == ["estimates"]
-    assert [store.read(table).count() for table in (YEARS, *TABLES.values())] == [1, 1, 1, 1, 1, 2, 3]
+    assert [store.read(table).count() for table in (YEARS, *TABLES.values())] == [1] * 5 + [2, 3]
     assert_rows(
         store.read(ESTIMATES).select("county_fips", "place_fips", "estimate"),
         [(None, 100, 1000.0), (None, 200, 500.0), (3, None, 9000.0)],
@@ -84,16 +89,22 @@ def test_estimates_stay_open_while_geography_is(spark, store):
     assert store.read(ESTIMATES).count() == 2
 
 
-def test_unknown_stages_and_frequencies_are_refused(store):
+def test_a_stage_can_be_flagged_by_its_name_only(store):
+    mark_finished(store, "acs5", 2019, "geography")
     with pytest.raises(ValueError, match="unknown stage"):
-        ledger.flag_of("margins")
+        mark_finished(store, "acs5", 2019, "margins")
+    assert flags(store) == (False, False, True, False)
+
+
+def test_unknown_frequencies_are_refused(store):
     with pytest.raises(ValueError, match="must end in"):
         register_datasets(store, ["acs3"])
 
 
 def test_registering_years_again_keeps_all_ids(spark, store):
     register_datasets(store, ["acs5"])
-    service = RecordedService(frame(spark, RESPONSES, [response(1, "years", "<h1>(2020-2021)</h1>")]))
+    page = response(1, "years", "<h1>(2020-2021)</h1>")
+    service = RecordedService(frame(spark, RESPONSES, [page]))
     assert [register_offered_years(store, service).count() for _ in range(2)] == [2, 0]
     assert_rows(store.read(YEARS), [(1, "acs5", 2020), (2, "acs5", 2021)])
 

@@ -14,7 +14,8 @@ NO_WAIT = RetryPolicy(tries=3, first_wait=0.0)
 
 
 def place_lists(spark, states: int):
-    return spark.range(states).selectExpr("'acs5' AS dataset_id", "2019 AS year", "id AS state_fips")
+    columns = "'acs5' AS dataset_id", "2019 AS year", "id AS state_fips"
+    return spark.range(states).selectExpr(*columns)
 
 
 def test_waits_double():
@@ -58,13 +59,18 @@ def test_no_more_calls_run_at_once_than_allowed(spark, store):
 
 
 def test_the_access_key_is_sent_but_never_returned(monkeypatch):
+    sent = []
+
     class Echo(io.BytesIO):
         status = 200
 
+        def __init__(self, url, timeout):
+            super().__init__(url.encode())
+            sent.append(url)
+
     # The key is made up for the test.
     monkeypatch.setenv("SURVEY_API_KEY", "not-a-real-key")
-    sent = []
-    monkeypatch.setattr(live, "urlopen", lambda url, timeout: sent.append(url) or Echo(url.encode()))
+    monkeypatch.setattr(live, "urlopen", Echo)
     assert HttpTransport()("u?get=A") == (200, "u?get=A&key=")
     assert sent == ["u?get=A&key=not-a-real-key"]
 

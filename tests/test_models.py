@@ -66,7 +66,7 @@ def test_principal_components(spark, small_dir, z):
     heaviest = [pd.Series(abs(axis), z.columns).nlargest(15).items() for axis in axes[:2]]
     assert_rows(
         models.top_loadings(spark, small_dir),
-        [(n, rank, *item) for n, items in enumerate(heaviest, 1) for rank, item in enumerate(items, 1)],
+        [(n, rank, *item) for n in (1, 2) for rank, item in enumerate(heaviest[n - 1], start=1)],
     )
 
 
@@ -124,13 +124,16 @@ def test_six_points_by_hand(spark):
     fitted = fit_kmeans(matrix, [1, 3, 7], seed=42)
     assert [each.inertia for each in fitted.values()] == pytest.approx([102.833333, 1.5, 0])
     assert sorted(fitted[7].sizes) == [0, 1, 1, 1, 1, 1, 1]
-    assert exact_silhouettes(matrix, [fitted[3], fitted[7]]) == pytest.approx([0.780684, 0], abs=1e-6)
+    scores = exact_silhouettes(matrix, [fitted[3], fitted[7]])
+    assert scores == pytest.approx([0.780684, 0], abs=1e-6)
 
 
 def test_clusters_do_not_depend_on_partitioning(spark):
     matrix = points(spark, np.random.default_rng(1).lognormal(size=(6000, 4)))
     shuffled = FeatureMatrix(matrix.rows.repartition(3), matrix.keys, matrix.features)
-    first, second = (fit_kmeans(each, [4], seed=7, tolerance=0.04)[4] for each in (matrix, shuffled))
+    first, second = (
+        fit_kmeans(each, [4], seed=7, tolerance=0.04)[4] for each in (matrix, shuffled)
+    )
     assert np.allclose(first.centres, second.centres)
 
 

@@ -21,6 +21,7 @@ from townscope.queries import (
     warehouse,
     warehouse_sql,
 )
+from townscope.tables import PLACE
 
 STATEMENTS = {
     ingest.ingest_survey: ingest_sql.INGESTED_FIGURES,
@@ -38,6 +39,7 @@ STATEMENTS = {
     ingest.update_checkpoints: ingest_sql.UPDATED_LEDGER,
     ingest.build_estimate_requests: ingest_sql.ESTIMATE_REQUESTS,
     ingest.build_statewide_requests: ingest_sql.STATEWIDE_REQUESTS,
+    ingest.run_backfill: ingest_sql.BACKFILLED_FIGURES,
     ingest.schedule_backfill: ingest_sql.BACKFILL_SCHEDULE,
     lookups.create_datasets: lookups_sql.DATASET_REQUEST_OUTCOMES,
     lookups.lookup_years: lookups_sql.YEAR_ANSWERS,
@@ -65,6 +67,8 @@ STATEMENTS = {
     reports.hs_share_by_place: reports_sql.HIGH_SCHOOL_SHARES_OF_PLACES,
     reports.hs_share_by_state: reports_sql.HIGH_SCHOOL_SHARES_OF_STATES,
     reports.costliest_counties: reports_sql.COSTLIEST_COUNTIES,
+    reports.counties_per_state: reports_sql.AREA_COUNTS,
+    reports.lowest_high_school_places: reports_sql.LOWEST_HIGH_SCHOOL_SHARES,
     reports.area_statistics: reports_sql.AREA_STATISTICS,
     reports.place_standings: reports_sql.PLACE_STANDINGS,
     reports.city_size_sample: reports_sql.SIZE_SAMPLE,
@@ -77,6 +81,7 @@ STATEMENTS = {
     features.select_feature_sets: features_sql.THEMED_Z_SCORES,
     features.melt_and_describe: features_sql.DESCRIBED_Z_SCORES,
     features.state_profile: features_sql.STATE_PROFILES,
+    features.state_highlights: features_sql.STATE_HIGHLIGHTS,
     features.pair_histograms: features_sql.PAIR_HISTOGRAMS,
     models.correlation_matrix: models_sql.CORRELATIONS,
     models.top_correlations: models_sql.RANKED_CORRELATIONS,
@@ -103,7 +108,7 @@ def test_query_agrees_with_sql(spark, odd_dir, query):
     [
         (reports.places_per_state, ["state_name"]),
         (reports.population_by_state, ["state_name"]),
-        (maintenance.select_estimates_where, ["year_id", "state_fips", "place_fips", "variable_id"]),
+        (maintenance.select_estimates_where, ["year_id", *PLACE, "variable_id"]),
     ],
 )
 def test_rows_come_in_order(spark, odd_dir, query, columns):

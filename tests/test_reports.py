@@ -5,9 +5,9 @@ import pytest
 from tests.compare import assert_rows, rows_of
 from townscope.operators import reports
 from townscope.sources.local import local_frame
-from townscope.variables import SENTINEL
+from townscope.variables import MEDIAN_HOME_VALUE, MEDIAN_RENT, POPULATION, SENTINEL, lines
 
-VARIABLES = ("B01003_001E", "B15003_017E", "B15003_021E", "B15003_022E", "B25064_001E", "B25077_001E")
+VARIABLES = (POPULATION, *lines("B15003", (17, 21, 22)), MEDIAN_RENT, MEDIAN_HOME_VALUE)
 PLACES = {
     (1, "Alpha", 100, "Ash"): (1000, 300, 50, 200, 900, 200_000),
     (1, "Alpha", 200, "Birch"): (500, 200, 25, 25, SENTINEL, 90_000),

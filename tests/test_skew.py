@@ -3,12 +3,14 @@
 from itertools import product
 
 import numpy as np
+import pytest
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from tests.compare import assert_rows, assert_scalable, rows_of
 from townscope.operators.numbering import number_rows, rank_descending
 from townscope.operators.quantiles import with_coarse_values
+from townscope.operators.relational import join_on
 from townscope.operators.tiles import TILE, split_into_tiles
 
 
@@ -58,3 +60,20 @@ def test_every_pair_meets_in_exactly_one_bounded_tile(spark):
     expected = [*product(range(80), range(30, 80)), *((n, n) for n in range(80, 90))]
     assert_rows(pairs.select("id", "other"), expected)
     assert pairs.groupBy("key", *TILE).count().agg(F.max("count")).first()[0] < 750
+
+
+@pytest.mark.parametrize(("how", "count"), [("semi", 60_000), ("anti", 40_000)])
+def test_a_hot_key_is_split_when_nothing_can_be_broadcast(spark, configure, capsys, how, count):
+    configure(
+        {
+            "spark.sql.autoBroadcastJoinThreshold": "-1",
+            "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "10k",
+            "spark.sql.adaptive.advisoryPartitionSizeInBytes": "10k",
+        }
+    )
+    left = spark.range(100_000).selectExpr("if(id < 50000, 0, id) AS key", "md5(string(id)) AS text")
+    right = spark.range(120_000).selectExpr("id div 2 AS key")
+    joined = join_on(left, right, ["key"], how)
+    assert len(joined.collect()) == count
+    joined.explain()
+    assert "skew=true" in capsys.readouterr().out

@@ -112,7 +112,8 @@ def test_select_refuses_unknown_columns(spark):
 
 
 def test_sql_parameters_are_data(spark, odd_dir):
-    statement, store = "SELECT place_fips FROM geo_places WHERE place_name = :name", Store(spark, odd_dir)
+    store = Store(spark, odd_dir)
+    statement = "SELECT place_fips FROM geo_places WHERE place_name = :name"
     assert_rows(run_sql(store, statement, {"name": "Twin's"}), [(1,), (2,)])
     assert_rows(run_sql(store, statement, {"name": "x' OR '1' = '1"}), [])
 

@@ -87,10 +87,12 @@ def _query(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
 
 
 def _parser() -> argparse.ArgumentParser:
-    parser = argparse.ArgumentParser("townscope", description="Household-survey analytics on Spark.")
+    parser = argparse.ArgumentParser("townscope", description="Household-survey analytics.")
     commands = parser.add_subparsers(required=True, metavar="command")
 
-    def add(name: str, run: Command, *folders: str, fetches: bool = False) -> argparse.ArgumentParser:
+    def add(
+        name: str, run: Command, *folders: str, fetches: bool = False
+    ) -> argparse.ArgumentParser:
         summary = inspect.getdoc(run)
         command = commands.add_parser(name, help=summary, description=summary)
         command.set_defaults(run=run)
@@ -111,7 +113,7 @@ def _parser() -> argparse.ArgumentParser:
     add("warehouse", _warehouse, "store", "warehouse")
     reports = add("reports", _reports, "warehouse", "output")
     reports.add_argument("--year-id", type=int, help="report on one release only")
-    reports.add_argument("--drop-negative", action="store_true", help="leave out missing-value codes")
+    reports.add_argument("--drop-negative", action="store_true", help="skip missing-value codes")
     tier_study = add("study", _study, "matrix", "store", "output")
     tier_study.add_argument("--sweeps", action="store_true", help="also score other values of k")
     add("refresh", _refresh, "folder", fetches=True)

@@ -1,4 +1,4 @@
-"""Correlations and principal components. Both come from one pass that sums the covariance matrix."""
+"""Correlations and principal components. Both come from one pass that sums the covariances."""
 
 from __future__ import annotations
 

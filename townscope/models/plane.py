@@ -62,7 +62,8 @@ class PlaneModel:
     def load(cls, store: Store) -> PlaneModel:
         """Read the model that a store holds."""
         row = store.read(PLANE_MODEL).first()
-        components = Components(tuple(row.features), np.array(row.axes), np.array(row.variance_ratios))
+        axes, ratios = np.array(row.axes), np.array(row.variance_ratios)
+        components = Components(tuple(row.features), axes, ratios)
         return cls(tuple(row.count_features), Scaling(row.means, row.deviations), components)
 
     def score(self, estimates: DataFrame) -> DataFrame:

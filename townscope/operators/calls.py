@@ -67,21 +67,15 @@ def failed_calls(judged: DataFrame) -> DataFrame:
     return first_per_key(unanswered, ["call_id"], [F.bitwise_not("attempt"), "response_id"])
 
 
-def hourly_health(responses: DataFrame, policy: RetryPolicy = RetryPolicy()) -> DataFrame:
-    """Count attempts, retries and failures per UTC hour and kind. Also works on a stream."""
+def hourly_health(attempts: DataFrame, policy: RetryPolicy = RetryPolicy()) -> DataFrame:
+    """Count distinct attempts, and the retries and failures among them, per UTC hour and kind."""
     status, attempt = F.col("status"), F.col("attempt")
     failed = ~status.eqNullSafe(200)
-    hour = utc_hour(F.col("fetched_at")).alias("hour_start")
-    return (
-        responses.select("response_id", hour, "kind", "attempt", "status")
-        .dropDuplicates(["response_id"])
-        .groupBy("hour_start", "kind")
-        .agg(
-            F.count("*").alias("n_attempts"),
-            F.count_if(attempt > 1).alias("n_retries"),
-            F.count_if(failed).alias("n_failed"),
-            F.count_if(status == 429).alias("n_throttled"),
-            F.count_if(status.isNull()).alias("n_timeouts"),
-            F.count_if(failed & (attempt >= policy.tries)).alias("n_exhausted"),
-        )
+    return attempts.groupBy(utc_hour(F.col("fetched_at")).alias("hour_start"), "kind").agg(
+        F.count("*").alias("n_attempts"),
+        F.count_if(attempt > 1).alias("n_retries"),
+        F.count_if(failed).alias("n_failed"),
+        F.count_if(status == 429).alias("n_throttled"),
+        F.count_if(status.isNull()).alias("n_timeouts"),
+        F.count_if(failed & (attempt >= policy.tries)).alias("n_exhausted"),
     )

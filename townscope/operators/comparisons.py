@@ -14,7 +14,18 @@ from townscope.operators.numbering import rank_descending
 from townscope.operators.relational import top_per_key, union_all
 from townscope.operators.releases import with_year
 from townscope.operators.star import DIMENSIONS, Dimension
-from townscope.tables import AREA, COUNTIES, COUNTY, ESTIMATES, PLACE, SCOPE, YEARS, Table
+from townscope.tables import (
+    AREA,
+    COUNTIES,
+    COUNTY,
+    ESTIMATES,
+    PLACE,
+    PLACES,
+    SCOPE,
+    STATES,
+    YEARS,
+    Table,
+)
 from townscope.variables import (
     DEGREES,
     HIGH_SCHOOL_GRADUATES,
@@ -52,6 +63,37 @@ def costliest_counties(estimates: DataFrame, counties: DataFrame, count: int = 2
     return named.select(*SCOPE, "position", *COUNTY, "county_name", rent, home)
 
 
+def counties_per_state(estimates: DataFrame, states: DataFrame) -> DataFrame:
+    """Count, for every state of every release, the counties and the places that have figures."""
+    counts = (
+        estimates.selectExpr(*SCOPE, *PLACE, f"if({COUNTY_ROW}, county_fips, NULL) AS county_fips")
+        .distinct()
+        .groupBy(*STATES.key)
+        .agg(F.count("county_fips").alias("n_counties"), F.count("place_fips").alias("n_places"))
+    )
+    counted = states.join(counts, list(STATES.key), "left").fillna(0)
+    return counted.select(*SCOPE, "state_fips", "state_name", "n_counties", "n_places")
+
+
+def lowest_high_school_shares(
+    estimates: DataFrame, places: DataFrame, count: int = 25
+) -> DataFrame:
+    """Return each release's inhabited places with the lowest share of high-school graduates."""
+    shares = (
+        _usable(estimates.where(PLACE_ROW), [POPULATION, HIGH_SCHOOL_GRADUATES])
+        .groupBy(*SCOPE, *PLACE)
+        .agg(
+            F.max(_figure(POPULATION)).alias("population"),
+            F.max(_figure(HIGH_SCHOOL_GRADUATES)).alias("graduates"),
+        )
+        .withColumn("hs_share", F.try_divide("graduates", "population"))
+        .where("hs_share IS NOT NULL")
+    )
+    lowest = top_per_key(shares, SCOPE, ["hs_share", *PLACE], count)
+    named = lowest.join(places, list(PLACES.key), "left")
+    return named.select(*SCOPE, "position", *PLACE, "place_name", "population", "hs_share")
+
+
 def area_statistics(estimates: DataFrame) -> DataFrame:
     """Return population and shares of graduates, degree holders and the poor for every area.
 
@@ -188,11 +230,12 @@ def dimension_changes(
 
     members = with_year(union_all(members_of(DIMENSIONS[name]) for name in dimensions), read(YEARS))
     series = ["dimension", "dataset_id"]
+    by_year = Window.partitionBy(*series).orderBy("year")
     # Each step between two releases needs the members of both: one row per step and side.
     sides = (
         members.select(*series, "year")
         .distinct()
-        .withColumn("previous_year", F.lag("year").over(Window.partitionBy(*series).orderBy("year")))
+        .withColumn("previous_year", F.lag("year").over(by_year))
         .where("previous_year IS NOT NULL")
         .withColumn("side", F.explode(F.array("year", "previous_year")))
     )

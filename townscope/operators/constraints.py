@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from townscope.operators.relational import flag_matches, union_all
+from townscope.operators.relational import flag_matches, one_per_key, union_all
 from townscope.tables import (
     COUNTIES,
     DATASETS,
@@ -86,7 +86,8 @@ def violations(table: Table, rows: DataFrame, read: Callable[[Table], DataFrame]
         rules["duplicate_release"] = "shares_release"
     for parent in PARENTS.get(table, ()):
         found = f"in_{parent.table.name}"
-        rows = flag_matches(rows, parent.keys(read(parent.table)).distinct(), found)
+        parent_keys = one_per_key(parent.keys(read(parent.table)), parent.columns)
+        rows = flag_matches(rows, parent_keys, found)
         filled = (f"{name} IS NOT NULL" for name in parent.columns)
         rules[parent.rule] = " AND ".join([f"NOT {found}", *filled])
 

@@ -2,8 +2,8 @@
 
 A row keeps its features in one array, so plans stay the same size however many features there are;
 Spark gives up on generated code for rows of more than a hundred columns. Preparation steps are
-recorded, and applied in the form that suits the output: as a built-in expression on each cell of the
-long form, or as array arithmetic on the vectors that the models read.
+recorded, and applied in the form that suits the output: as a built-in expression on each cell of
+the long form, or as array arithmetic on the vectors that the models read.
 """
 
 from __future__ import annotations
@@ -29,8 +29,8 @@ from townscope.variables import COUNT_FEATURES, POPULATION, SENTINEL
 # Feature names, and statistics per feature, are held by the job, so their number is checked.
 MAX_FEATURES = 10_000
 
-# A pivot aggregates runs of this many features: narrow enough for generated code, and wide enough to
-# shrink the rows as many times before the shuffle. `DataFrame.pivot` shuffles every cell.
+# A pivot aggregates runs of this many features: narrow enough for generated code, and wide enough
+# to shrink the rows as many times before the shuffle. `DataFrame.pivot` shuffles every cell.
 _RUN = 16
 
 
@@ -96,7 +96,7 @@ class FeatureMatrix:
         )
         filled = F.transform(
             F.sequence(F.lit(0), F.lit(len(features) // _RUN)),
-            lambda run: F.coalesce(F.col("runs")[run], F.array_repeat(F.expr("double(NULL)"), _RUN)),
+            lambda run: F.coalesce(F.col("runs")[run], array_literal([None] * _RUN, "double")),
         )
         raw = F.slice(F.flatten(filled), 1, len(features))
         return cls(runs.select(*keys, raw.alias("raw")), tuple(keys), features)
@@ -144,7 +144,9 @@ class FeatureMatrix:
         """Turn cells into z-scores, by the matrix's own scaling unless another is given."""
         scaling = scaling or self.scaling()
         means, deviations = list(scaling.means), list(scaling.deviations)
-        on_cell = partial(_z_score, array_literal(means, "double"), array_literal(deviations, "double"))
+        on_cell = partial(
+            _z_score, array_literal(means, "double"), array_literal(deviations, "double")
+        )
 
         def on_rows(values: np.ndarray) -> np.ndarray:
             varies = np.not_equal(deviations, 0.0)
@@ -160,9 +162,7 @@ class FeatureMatrix:
             .groupBy(*group)
             .agg(ordered["mean"].alias("means"), ordered["deviation"].alias("deviations"))
         )
-        raw = F.transform(
-            "vector", lambda value, index: _z_score(F.col("means"), F.col("deviations"), value, index)
-        )
+        raw = F.transform("vector", partial(_z_score, F.col("means"), F.col("deviations")))
         rows = self.vectors().join(scalings, list(group)).select(*self.keys, raw.alias("raw"))
         return FeatureMatrix(rows, self.keys, self.features)
 
@@ -232,7 +232,7 @@ class FeatureMatrix:
         return replace(self, steps=(*self.steps, step))
 
     def _moments(self, group: Sequence[str] = ()) -> DataFrame:
-        # Rounding can leave a constant with a tiny deviation, so constants are found by their range.
+        # Rounding can leave a constant with a tiny deviation, so its range is what tells.
         deviation = F.expr("if(min(value) = max(value), 0D, stddev_pop(value))").alias("deviation")
         return self.cells().groupBy(*group, "index").agg(F.avg("value").alias("mean"), deviation)
 

@@ -37,7 +37,7 @@ def nest_geography(
 
 
 def flatten_geography(nested: DataFrame) -> tuple[DataFrame, DataFrame, DataFrame]:
-    """Return the states, counties and places of nested records. Children take their state's code."""
+    """Return the states, counties and places of nested records, each under its state's code."""
     return (
         nested.select(*_STATE, "state_name").distinct(),
         nested.select(*_STATE, F.inline("counties")),

@@ -42,6 +42,6 @@ def readable_names(
         if labels.get(feature) and uses[name.lower()] > 1
     }
     # Names that need no change claim theirs first.
-    wished = {feature: name for feature, name in plain.items() if feature not in clashing} | clashing
+    wished = {feature: plain[feature] for feature in features if feature not in clashing} | clashing
     granted = dict(zip(wished, unique_names([*keys, *wished.values()])[len(keys) :]))
     return {feature: granted[feature] for feature in features}

@@ -43,7 +43,8 @@ def stage_outcomes(judged: DataFrame) -> DataFrame:
 def record(ledger: DataFrame, outcomes: DataFrame) -> DataFrame:
     """Return the ledger with a row for each release in `outcomes` and their stages flagged.
 
-    An outcome is a release, with or without `stage` and `finished`. Flags never turn false.
+    An outcome is a release, alone or with `stage` and `finished` or with flags of its own. No flag
+    ever turns false.
     """
     stored = ledger.selectExpr("*", "string(NULL) AS stage", "boolean(NULL) AS finished")
     flags = (

@@ -14,7 +14,13 @@ from pyspark.sql import functions as F
 from townscope.functions.columns import first_that_applies
 from townscope.functions.text import group_of, parse_code
 from townscope.operators import decode
-from townscope.operators.relational import first_per_key, flag_matches, join_on, union_all
+from townscope.operators.relational import (
+    first_per_key,
+    flag_matches,
+    join_on,
+    rows_for_keys,
+    union_all,
+)
 from townscope.operators.releases import with_list_size, with_year, with_year_id
 from townscope.operators.requests import batch_ids
 from townscope.sources.folders import materialize
@@ -201,15 +207,12 @@ class Lookups:
             *AREA,
             F.explode(requested_variables()).alias("variable_id"),
         )
-        key = ESTIMATES.key
-        place_rows = self.read(ESTIMATES).where("place_fips IS NOT NULL").select(*key, "estimate")
-        held = join_on(place_rows, asked, key, "semi", OPTIONAL_CODES).distinct()
+        key = [*PLACES.key, "variable_id"]
+        place_rows = self.read(ESTIMATES).where("county_fips IS NULL").select(*key, "estimate")
+        held = rows_for_keys(place_rows, asked.select(*key)).distinct()
         any_held = F.count("estimate").over(Window.partitionBy("request_id")) > 0
-        probed = materialize(
-            join_on(asked, held, key, "left", OPTIONAL_CODES).withColumn(
-                "source", F.when(any_held, "stored").otherwise("fetched")
-            )
-        )
+        source = F.when(any_held, "stored").otherwise("fetched")
+        probed = materialize(asked.join(held, key, "left").withColumn("source", source))
 
         misses = probed.where("source = 'fetched'").drop("estimate")
         calls = batch_ids(misses, [*RELEASE, *AREA], "variable_id")
@@ -239,7 +242,7 @@ def summarize_matches(requests: DataFrame, matches: DataFrame, kind: str) -> Dat
         F.count("*").alias("n_matches"), F.min(code).alias(f"first_{code}")
     )
     return _attach(requests, answers, question).selectExpr(
-        "request_id", "outcome", "state_fips", "coalesce(n_matches, 0) AS n_matches", f"first_{code}"
+        "request_id", "outcome", "state_fips", "ifnull(n_matches, 0) AS n_matches", f"first_{code}"
     )
 
 

@@ -7,6 +7,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from townscope.functions.columns import array_literal
+from townscope.operators.relational import one_per_key
 from townscope.sources.folders import materialize
 
 # `monotonically_increasing_id` holds the partition above this many bits and the row below them.
@@ -50,11 +51,10 @@ def rank_descending(
     The group columns and the value must not be null.
     """
     numbered = number_rows(rows, "_row", [*group, F.desc(value), *tie_break])
-    groups = numbered.groupBy(*group).agg(
-        F.min("_row").alias("_first"), F.count("*").alias("group_size")
-    )
+    extent = F.min("_row").alias("_first"), F.count("*").alias("group_size")
+    groups = one_per_key(numbered, group, *extent)
     if share_ties:
-        ties = numbered.groupBy(*group, value).agg(F.min("_row").alias("_row"))
+        ties = one_per_key(numbered, [*group, value], F.min("_row").alias("_row"))
         numbered = numbered.drop("_row").join(ties, [*group, value])
     ranked = numbered.join(groups, list(group))
     return ranked.withColumn("rank", F.col("_row") - F.col("_first") + 1).drop("_row", "_first")

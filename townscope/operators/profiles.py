@@ -10,6 +10,7 @@ from townscope.functions.columns import array_literal, as_doubles
 from townscope.functions.numbers import is_infinite
 from townscope.operators.features import FeatureMatrix
 from townscope.operators.quantiles import with_coarse_values
+from townscope.operators.relational import top_per_key
 from townscope.sources.local import local_frame
 from townscope.variables import FEATURE_SETS, SENTINEL
 
@@ -93,6 +94,16 @@ def group_profile(
     )
 
 
+def group_highlights(
+    z_scores: FeatureMatrix, group: str = "state_fips", count: int = 5
+) -> DataFrame:
+    """Return the features on which each group's mean z-score lies farthest from zero."""
+    means = z_scores.cells().groupBy(group, "index").agg(F.avg("value").alias("mean_z"))
+    # Rounded, so that features which differ only by rounding noise keep their order by id.
+    farthest = top_per_key(means, [group], [F.round(F.abs("mean_z"), 9).desc(), "index"], count)
+    return farthest.select(group, "position", z_scores.feature_name(), "mean_z")
+
+
 def approximate_group_quartiles(
     matrix: FeatureMatrix, group: str = "state_fips", accuracy: int = 1000
 ) -> DataFrame:

@@ -8,6 +8,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from townscope.functions.columns import matches, quoted
+from townscope.sources.folders import materialize
 
 
 def union_all(frames: Iterable[DataFrame]) -> DataFrame:
@@ -31,6 +32,16 @@ def cached(rows: DataFrame) -> Iterator[DataFrame]:
         rows.unpersist()
 
 
+def one_per_key(rows: DataFrame, key: Sequence[str], *aggregates: Column) -> DataFrame:
+    """Reduce rows to one per key, as the right side of a join whose left side may have hot keys.
+
+    Adaptive execution splits a hot key only if both sides come straight from a shuffle. The extra
+    grouping column keeps the join from reusing the grouping's partitions, which would prevent that.
+    """
+    grouped = rows.groupBy(F.hash(*key).alias("_extra"), *key)
+    return grouped.agg(F.count("*").alias("_extra"), *aggregates).drop("_extra")
+
+
 def join_on(
     left: DataFrame,
     right: DataFrame,
@@ -53,10 +64,19 @@ def join_on(
         left, right = left.withColumns(helpers), right.withColumns(helpers).drop(*nullable)
         keys = [*helpers, *keys]
     if how in ("semi", "anti") and not unique:
-        right = right.select(*keys).distinct()
+        right = one_per_key(right, keys)
     return left.join(right, keys, how).drop("_hash", "_nullable")
 
 
+def rows_for_keys(table: DataFrame, keys: DataFrame) -> DataFrame:
+    """Return the rows of a large table that have one of some keys.
+
+    The distinct keys are written out first. The planner then knows their true size, and broadcasts
+    them if they are few, instead of shuffling the table before it finds that out.
+    """
+    return table.join(materialize(keys.distinct()), keys.columns, "semi")
+
+
 def flag_matches(rows: DataFrame, unique_keys: DataFrame, flag: str) -> DataFrame:
     """Add a column that tells whether `unique_keys` holds a row's values of its columns."""
     joined = rows.join(unique_keys.withColumn(flag, F.lit(True)), unique_keys.columns, "left")

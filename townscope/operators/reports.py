@@ -11,7 +11,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from townscope.functions.numbers import ratio_or_zero
-from townscope.operators.relational import top_per_key
+from townscope.operators.relational import one_per_key, top_per_key
 from townscope.operators.tiles import TILE, split_into_tiles
 from townscope.tables import ESTIMATES, PLACE, SCOPE
 from townscope.variables import HIGH_SCHOOL_GRADUATES, MEDIAN_HOME_VALUE, MEDIAN_RENT, POPULATION
@@ -89,7 +89,7 @@ def rent_and_home_value(
     order = [direction(rent), direction(home), "place_name", "state_name"]
 
     homes = _figures(facts, MEDIAN_HOME_VALUE, home, on)
-    best_homes = homes.groupBy(*on).agg(best(home).alias(home))
+    best_homes = one_per_key(homes, on, best(home).alias(home))
     rents = _figures(facts, MEDIAN_RENT, rent, on)
     leading_rents = rents.join(best_homes, list(on)).orderBy(*order).limit(count).drop(home)
     pairs = leading_rents.join(top_per_key(homes, on, [direction(home)], count), list(on))

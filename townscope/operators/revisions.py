@@ -9,7 +9,13 @@ from townscope.functions.columns import first_that_applies
 from townscope.functions.text import estimate_id_of, group_of
 from townscope.operators import constraints
 from townscope.operators.decode import data_rows, numeric_cells, precedence, winning_figures
-from townscope.operators.relational import flag_matches, join_on, top_per_key, union_all
+from townscope.operators.relational import (
+    flag_matches,
+    join_on,
+    rows_for_keys,
+    top_per_key,
+    union_all,
+)
 from townscope.operators.releases import with_year_id
 from townscope.sources.folders import materialize
 from townscope.tables import AREA, ESTIMATES, OPTIONAL_CODES, PLACES, SCOPE, Table
@@ -39,8 +45,8 @@ def latest_figures(numeric: DataFrame, years: DataFrame) -> DataFrame:
 def revise(estimates: DataFrame, parsed: DataFrame, years: DataFrame) -> DataFrame:
     """Merge the latest fetched figures into estimates, giving one row per key.
 
-    Beside the merged row are `old_estimate` and the `action`: inserted, updated or null. Stored rows
-    and fetched cells meet in a single grouping, which also absorbs the repeats of both.
+    Beside the merged row are `old_estimate` and the `action`: inserted, updated or null. Stored
+    rows and fetched cells meet in a single grouping, which also absorbs the repeats of both.
     """
     fetched = with_year_id(numeric_cells(data_rows(parsed)), years).select(
         *FIGURE, F.col("estimate").alias("fetched"), precedence(latest=True).alias("precedence")
@@ -124,8 +130,7 @@ def judge_batches(batches: DataFrame, read: Callable[[Table], DataFrame]) -> Dat
         F.bool_and(F.expr(" AND ".join(each.table.name for each in parents))).alias("has_parents"),
     )
     # Only the estimates of the batches' own places can clash, and only those are shuffled.
-    places = materialize(batches.select(*PLACES.key).distinct())
-    nearby = read(ESTIMATES).join(places, list(PLACES.key), "semi")
+    nearby = rows_for_keys(read(ESTIMATES), batches.select(*PLACES.key))
     stored_cells = join_on(cells, nearby, FIGURE, "semi", OPTIONAL_CODES)
     summaries = flag_matches(summaries, stored_cells.select("response_id").distinct(), "stored")
     refusal = first_that_applies(

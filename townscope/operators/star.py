@@ -4,6 +4,7 @@ from collections.abc import Callable
 from dataclasses import dataclass, replace
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from townscope.operators import constraints
 from townscope.operators.relational import union_all
@@ -16,6 +17,7 @@ from townscope.tables import (
     INT,
     LONG,
     PLACES,
+    SCOPE,
     STATES,
     TEXT,
     VARIABLES,
@@ -79,8 +81,8 @@ FACTS = replace(
     has_copies=False,
 )
 
-# Not partitioned: its files follow the facts' release folders, so their statistics prune as well, and
-# the wide rows need no sort on the way out.
+# Not partitioned: its files follow the facts' release folders, so their statistics prune as well,
+# and the wide rows need no sort on the way out.
 DENORMALIZED = Table(
     "full_estimate",
     {
@@ -132,12 +134,27 @@ def denormalize(facts: DataFrame, read: Callable[[Table], DataFrame]) -> DataFra
     return facts.select(*DENORMALIZED.columns)
 
 
+def absent_facts(staged: DataFrame, facts: DataFrame) -> DataFrame:
+    """Return, once each, the staged estimates whose area, scope, group and variable no fact has.
+
+    One grouping stands in for a distinct and an anti join: one shuffle and no sort.
+    """
+    key = [*ESTIMATES.key, "group_id"]
+    return (
+        union_all([staged, facts.select(*key, F.lit(True).alias("loaded"))])
+        .groupBy(*key)
+        .agg(*(F.max(name).alias(name) for name in ("estimate", "margin_of_error", "loaded")))
+        .where("loaded IS NULL")
+        .drop("loaded")
+    )
+
+
 def list_members(read: Callable[[Table], DataFrame]) -> DataFrame:
     """List the members of all dimensions in one frame, with their labels and loads."""
 
     def members(dimension: Dimension) -> DataFrame:
         table = dimension.table
-        context = (name for name in ("dataset_id", "year_id", "state_fips") if name in table.columns)
+        context = (name for name in (*SCOPE, "state_fips") if name in table.columns)
         return read(table).selectExpr(
             f"'{dimension.name}' AS dimension",
             *context,

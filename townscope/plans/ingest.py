@@ -82,6 +82,13 @@ def register_offered_years(store: Store, service: SurveyService) -> DataFrame:
     return register_years(store, offered.where("year IS NOT NULL"))
 
 
+def mark_finished(store: Store, dataset_id: str, year: int, stage: str) -> None:
+    """Flag one stage of one release by hand, such as to accept calls that can never succeed."""
+    schema = f"dataset_id string, year int, {ledger.flag_of(stage)} boolean"
+    flagged = local_frame(store.spark, [(dataset_id, year, True)], schema)
+    store.replace(LEDGER, ledger.record(store.read_or_empty(LEDGER), flagged))
+
+
 def update_ledger(store: Store, log: DataFrame) -> DataFrame:
     """Bring the ledger in line with a response log, and return it with `created` and `next_stage`.
 

@@ -91,7 +91,7 @@ def side_writes(store: Store, parsed: Mapping[str, DataFrame]) -> list[Callable[
             rejects[REJECTED_CELLS].append(decode.rejected_cells(decode.data_rows(responses)))
         else:
             rejects[INVALID_ENTRIES].append(decode.invalid_entries(responses, kind))
-    return [partial(insert_absent, store, table, union_all(rows)) for table, rows in rejects.items()]
+    return [partial(insert_absent, store, table, union_all(rejects[table])) for table in rejects]
 
 
 def _write_tables(

@@ -1,4 +1,4 @@
-"""Keep a store right between ingests: audit it, and merge batches, revisions and margins into it."""
+"""Keep a store right between ingests: audit it and merge in batches, revisions and margins."""
 
 from dataclasses import replace
 

@@ -6,8 +6,10 @@ from pyspark.sql import functions as F
 from townscope.functions.bodies import is_good
 from townscope.functions.columns import first_that_applies
 from townscope.functions.urls import Endpoints
-from townscope.operators import requests
+from townscope.operators import decode, requests
 from townscope.operators.relational import spread
+from townscope.operators.releases import with_year_id
+from townscope.sources.folders import materialize
 from townscope.sources.service import SurveyService
 from townscope.sources.store import Store
 from townscope.tables import COUNTIES, ESTIMATES, PLACE, PLACES, RELEASE, SCOPE, VARIABLES, YEARS
@@ -47,11 +49,29 @@ def plan_statewide_requests(
     return output.replace("statewide_requests", plan)
 
 
-def plan_backfill(store: Store, output: Store, per_day: int = requests.REQUESTS_PER_DAY) -> DataFrame:
-    """Write and return requests for the figures that stored places lack, spread over days."""
+def _missing_batches(store: Store) -> DataFrame:
     places = spread(store.read(PLACES))
-    missing = requests.missing_batches(places, *map(store.read, (VARIABLES, YEARS, ESTIMATES)))
-    return output.replace("backfill_requests", requests.spread_over_days(missing, per_day))
+    return requests.missing_batches(places, *map(store.read, (VARIABLES, YEARS, ESTIMATES)))
+
+
+def plan_backfill(
+    store: Store, output: Store, per_day: int = requests.REQUESTS_PER_DAY
+) -> DataFrame:
+    """Write and return requests for the figures that stored places lack, spread over days."""
+    plan = requests.spread_over_days(_missing_batches(store), per_day)
+    return output.replace("backfill_requests", plan)
+
+
+def run_backfill(store: Store, service: SurveyService) -> DataFrame:
+    """Ask the service for the figures that stored places lack; append and return those it has.
+
+    Unlike an ingest, this also mends releases that the ledger has flagged as finished.
+    """
+    missing = materialize(_missing_batches(store).withColumn("county_fips", F.expr("bigint(NULL)")))
+    parsed = decode.parse_responses(service.answer("estimates", missing), "estimates")
+    wanted = missing.select(*PLACE, *RELEASE, F.explode("variable_ids").alias("variable_id"))
+    found = decode.decode_estimates(decode.data_rows(parsed)).join(wanted, wanted.columns, "semi")
+    return store.append(ESTIMATES, with_year_id(found, store.read(YEARS)))
 
 
 def fetch_place_estimates(store: Store, service: SurveyService) -> DataFrame:

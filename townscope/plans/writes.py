@@ -77,7 +77,8 @@ def upsert(store: Store, table: Table, rows: DataFrame, replaces: Column | bool
     stored = store.read(table).where(matches_any(partitions_of(table, rows)))
     compared = join(rows, stored.select(*table.key, F.struct("*").alias("stored")), how="left")
     is_new = F.col("stored").isNull()
-    changes = materialize(compared.where(is_new | replaces).select(*rows.columns, is_new.alias("new")))
+    changing = compared.where(is_new | replaces)
+    changes = materialize(changing.withColumn("new", is_new).drop("stored"))
 
     updates = changes.where("NOT new").drop("new")
     partitions = partitions_of(table, updates)

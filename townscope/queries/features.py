@@ -44,8 +44,8 @@ def select_feature_sets(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def melt_and_describe(spark: SparkSession, data_dir: str) -> DataFrame:
     """Give every z-score with its variable's description and short label."""
-    matrix = z_scores(spark, data_dir)
-    return with_descriptions(matrix.melt("z"), matrix.features, Store(spark, data_dir).read(VARIABLES))
+    matrix, variables = z_scores(spark, data_dir), Store(spark, data_dir).read(VARIABLES)
+    return with_descriptions(matrix.melt("z"), matrix.features, variables)
 
 
 def relabel_columns(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -59,6 +59,12 @@ def state_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     return profiles.group_profile(z_scores(spark, data_dir))
 
 
+def state_highlights(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Name the five features on which each state's places differ most from the nation's."""
+    matrix, variables = z_scores(spark, data_dir), Store(spark, data_dir).read(VARIABLES)
+    return with_descriptions(profiles.group_highlights(matrix), matrix.features, variables)
+
+
 def approx_state_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """Give each state's quartiles of every z-scored feature from a sketch, in one pass."""
     return profiles.approximate_group_quartiles(z_scores(spark, data_dir))

@@ -39,11 +39,8 @@ THEMED_Z_SCORES = f"""
     FROM z_scores WHERE feature_set IS NOT NULL
 """
 
-DESCRIBED_Z_SCORES = f"""
-    WITH {MATRIX_CELLS}
-    SELECT state_fips, place_fips, feature, z, description, short_label
-    FROM z_scores
-    NATURAL LEFT JOIN (
+_LABELS = """
+    labels AS (
         SELECT id AS feature, description, split(replace(description, ':', '!!'), '!!') AS levels,
                trim(array_to_string(levels[greatest(len(levels) - 1, 1):], ' - ')) AS short_label
         FROM survey_variables
@@ -51,6 +48,24 @@ DESCRIBED_Z_SCORES = f"""
     )
 """
 
+DESCRIBED_Z_SCORES = f"""
+    WITH {MATRIX_CELLS}, {_LABELS}
+    SELECT state_fips, place_fips, feature, z, description, short_label
+    FROM z_scores NATURAL LEFT JOIN labels
+"""
+
+STATE_HIGHLIGHTS = f"""
+    WITH {MATRIX_CELLS}, {_LABELS}
+    SELECT state_fips,
+           row_number() OVER (
+               PARTITION BY state_fips ORDER BY round(abs(mean_z), 9) DESC, feature
+           )::INT AS position,
+           feature, mean_z, description, short_label
+    FROM (SELECT state_fips, feature, avg(z) AS mean_z FROM z_scores GROUP BY ALL)
+    NATURAL LEFT JOIN labels
+    QUALIFY position <= 5
+"""
+
 STATE_PROFILES = f"""
     WITH {MATRIX_CELLS}
     SELECT state_fips, feature, count(*) AS n_places, avg(z) AS mean, stddev_samp(z) AS std,

@@ -60,7 +60,9 @@ def load_catalog(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load the wanted groups of every logged release; return each with its variables."""
     groups, variables = loads.load_catalog(Store.scratch(spark), response_log(spark, data_dir))
     named = groups.withColumnsRenamed({"id": "group_id", "description": "group_description"})
-    members = variables.withColumnsRenamed({"id": "variable_id", "description": "variable_description"})
+    members = variables.withColumnsRenamed(
+        {"id": "variable_id", "description": "variable_description"}
+    )
     return named.join(members, [*RELEASE, "group_id"], "left")
 
 
@@ -86,7 +88,8 @@ def load_estimates(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def load_statewide_estimates(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load the figures of responses that cover all places of a state at once."""
-    table = loads.load_estimates(Store.scratch(spark), response_log(spark, data_dir), statewide=True)
+    log = response_log(spark, data_dir)
+    table = loads.load_estimates(Store.scratch(spark), log, statewide=True)
     return table.select(*RELEASE, *PLACE, "variable_id", "estimate")
 
 
@@ -106,7 +109,7 @@ def fetch_with_retries(spark: SparkSession, data_dir: str) -> DataFrame:
 def extract_years(spark: SparkSession, data_dir: str) -> DataFrame:
     """Read the survey years from the heading of every fetched release page."""
     pages = decode.release_pages(decode.parse_responses(response_log(spark, data_dir), "years"))
-    return pages.selectExpr("response_id", "outcome", "coalesce(years, array()) AS years").distinct()
+    return pages.selectExpr("response_id", "outcome", "ifnull(years, array()) AS years").distinct()
 
 
 def register_years(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -154,3 +157,9 @@ def build_statewide_requests(spark: SparkSession, data_dir: str) -> DataFrame:
 def schedule_backfill(spark: SparkSession, data_dir: str) -> DataFrame:
     """Plan requests for the figures that stored places lack, spread over days by the quota."""
     return requests.plan_backfill(Store(spark, data_dir), Store.scratch(spark))
+
+
+def run_backfill(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Fill the gaps of a copy of the store from the log; return the figures that were added."""
+    store = Store(spark, data_dir).writable_copy()
+    return requests.run_backfill(store, RecordedService(response_log(spark, data_dir)))

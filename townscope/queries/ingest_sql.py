@@ -98,7 +98,8 @@ RESUMED_KEY_COUNTS = f"""
         UNION ALL SELECT dataset_id, year_id, 'states', true FROM geo_states
         UNION ALL SELECT dataset_id, year_id, 'counties', true FROM geo_counties
         UNION ALL SELECT dataset_id, year_id, 'places', true FROM geo_places
-        UNION ALL SELECT dataset_id, year_id, 'estimates', true FROM (SELECT DISTINCT * FROM estimates)
+        UNION ALL SELECT dataset_id, year_id, 'estimates', true
+        FROM (SELECT DISTINCT * FROM estimates)
         UNION ALL SELECT dataset_id, year_id, 'groups', false FROM groups_after
         UNION ALL SELECT dataset_id, year_id, 'variables', false FROM variables_after
         UNION ALL SELECT dataset_id, year_id, 'states', false FROM states_after
@@ -111,7 +112,8 @@ RESUMED_KEY_COUNTS = f"""
            count(*) FILTER (NOT earlier) - keys_before AS keys_added
     FROM (
         SELECT *,
-            unnest(['groups', 'variables', 'states', 'counties', 'places', 'estimates']) AS table_name,
+            unnest(['groups', 'variables', 'states', 'counties', 'places', 'estimates'])
+                AS table_name,
             unnest([groups_ingested, variables_ingested, geography_ingested, geography_ingested,
                     geography_ingested, estimates_ingested]) AS skipped
         FROM releases
@@ -168,7 +170,8 @@ REPLAYED_CALLS = f"""
         QUALIFY row_number() OVER (PARTITION BY call_id, attempt ORDER BY response_id) = 1
     ),
     calls AS (
-        SELECT call_id, coalesce(min(attempt) FILTER (good AND attempt BETWEEN 1 AND 5), 5) AS attempt
+        SELECT call_id,
+               coalesce(min(attempt) FILTER (good AND attempt BETWEEN 1 AND 5), 5) AS attempt
         FROM tries GROUP BY call_id
     )
     SELECT call_id, coalesce(good, false) AS ok, attempt AS attempts, response_id, status, body,
@@ -194,7 +197,8 @@ REGISTERED_YEARS = f"""
     )
     SELECT *, false AS added FROM survey_years
     UNION ALL
-    SELECT (SELECT max(id) FROM survey_years) + row_number() OVER (ORDER BY dataset_id, year), *, true
+    SELECT (SELECT max(id) FROM survey_years) + row_number() OVER (ORDER BY dataset_id, year),
+           dataset_id, year, true
     FROM fresh
 """
 
@@ -227,7 +231,8 @@ UPDATED_LEDGER = f"""
         FROM judged WHERE year IS NOT NULL GROUP BY ALL
     ),
     stages AS (
-        SELECT dataset_id, year, stage, bool_and(good) AS done, false AS stored FROM calls GROUP BY ALL
+        SELECT dataset_id, year, stage, bool_and(good) AS done, false AS stored
+        FROM calls GROUP BY ALL
         UNION ALL SELECT dataset_id, year, '', false, false FROM survey_years
         UNION ALL SELECT dataset_id, year, replace(flag, '_ingested', ''), done, true
         FROM ingest_checkpoints UNPIVOT (done FOR flag IN (COLUMNS('_ingested')))
@@ -298,3 +303,13 @@ BACKFILL_SCHEDULE = """
     FROM batches
     WINDOW whole AS (ORDER BY dataset_id, year, state_fips, place_fips, group_id, batch_no)
 """
+
+BACKFILLED_FIGURES = f"""
+    WITH {_OFFERS}
+    SELECT place_fips, state_fips, county_fips, variable_id,
+           split_part(variable_id, '_', 1) AS group_id,
+           estimate, NULL::DOUBLE AS margin_of_error, dataset_id, year_id
+    FROM offered_estimates NATURAL JOIN scopes NATURAL JOIN geo_places
+    NATURAL JOIN (SELECT id AS variable_id, dataset_id, year_id FROM survey_variables)
+    ANTI JOIN estimates USING (dataset_id, year_id, state_fips, place_fips, variable_id)
+"""

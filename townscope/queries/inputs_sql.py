@@ -36,7 +36,8 @@ DECODED_LOG = r"""
     ),
     pages AS (
         SELECT *, CASE WHEN good THEN
-            generate_series(try_cast(span.low AS INT), try_cast(span.high AS INT))::INT[] END AS years
+            generate_series(try_cast(span.low AS INT), try_cast(span.high AS INT))::INT[]
+        END AS years
         FROM page_ranges
     ),
     grids AS (
@@ -65,7 +66,8 @@ DECODED_LOG = r"""
         UNION ALL BY NAME
         SELECT * EXCLUDE (object), object ->> 'label' AS text FROM objects WHERE kind = 'variables'
         UNION ALL BY NAME
-        SELECT response_id, row_no AS position, kind, dataset_id, year, state_fips, items[1] AS text,
+        SELECT response_id, row_no AS position, kind, dataset_id, year, state_fips,
+               items[1] AS text,
                items[CASE kind WHEN 'states' THEN 2 WHEN 'places' THEN 3 ELSE -1 END] AS digits
         FROM data_rows WHERE kind IN ('states', 'counties', 'places')
     ),

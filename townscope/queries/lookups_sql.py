@@ -14,7 +14,8 @@ _REQUESTS = f"""
     stored(kind, dataset_id, year_id, state_fips, code, text) AS (
         SELECT 'states', dataset_id, year_id, NULL, state_fips, state_name FROM geo_states
         UNION ALL
-        SELECT 'counties', dataset_id, year_id, state_fips, county_fips, county_name FROM geo_counties
+        SELECT 'counties', dataset_id, year_id, state_fips, county_fips, county_name
+        FROM geo_counties
         UNION ALL
         SELECT 'places', dataset_id, year_id, state_fips, place_fips, place_name FROM geo_places
     ),
@@ -121,7 +122,8 @@ _AREA_ANSWERS = f"""
     ),
     answers AS (
         SELECT request_id, route, r.state_fips, code,
-               coalesce(error, source, if(r.state_fips IS NULL, 'unknown_state', 'not_found')) AS outcome
+               coalesce(error, source,
+                        if(r.state_fips IS NULL, 'unknown_state', 'not_found')) AS outcome
         FROM resolved r
         LEFT JOIN known k ON kind = route AND coalesce(area_name, text) = text
                          AND k.dataset_id = r.dataset_id AND k.year = r.year
@@ -185,7 +187,8 @@ CATALOG_MEMBERS = """
         FROM survey_datasets d
         LEFT JOIN survey_years y ON y.dataset_id = d.id
         LEFT JOIN survey_groups g ON g.dataset_id = d.id AND g.year_id = y.id
-        LEFT JOIN survey_variables v ON v.dataset_id = d.id AND v.year_id = y.id AND v.group_id = g.id
+        LEFT JOIN survey_variables v
+               ON v.dataset_id = d.id AND v.year_id = y.id AND v.group_id = g.id
     ),
     edges(level, dataset_id, code, year, group_id, member) AS (
         SELECT 'dataset', dataset_id, code, NULL, NULL, year::VARCHAR FROM tree

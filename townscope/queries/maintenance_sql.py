@@ -25,12 +25,14 @@ VIOLATIONS = """
             FROM geo_places
             UNION ALL BY NAME
             SELECT 'estimates' AS table_name, *,
-                   concat(place_fips, '|', state_fips, '|', county_fips, '|', variable_id) AS row_key
+                   concat(place_fips, '|', state_fips, '|', county_fips, '|', variable_id)
+                       AS row_key
             FROM estimates
         )
     ),
     broken AS (
-        SELECT table_name, row_key, 'duplicate_key' AS rule FROM keyed GROUP BY ALL HAVING count(*) > 1
+        SELECT table_name, row_key, 'duplicate_key' AS rule FROM keyed
+        GROUP BY ALL HAVING count(*) > 1
         UNION SELECT table_name, row_key, 'too_long' FROM keyed
         WHERE list_max([length(t) FOR t IN list_concat(
             texts, [dataset_id, group_id, variable_id, state_name, county_name, place_name])]) > 255
@@ -39,7 +41,8 @@ VIOLATIONS = """
         UNION SELECT table_name, row_key, 'missing_year' FROM keyed
         WHERE year_id NOT IN (SELECT id FROM survey_years)
         UNION SELECT table_name, row_key, 'missing_group' FROM keyed
-        ANTI JOIN (SELECT *, id AS group_id FROM survey_groups) USING (dataset_id, year_id, group_id)
+        ANTI JOIN (SELECT *, id AS group_id FROM survey_groups)
+             USING (dataset_id, year_id, group_id)
         WHERE group_id IS NOT NULL
         UNION SELECT table_name, row_key, 'missing_variable' FROM keyed
         ANTI JOIN (SELECT *, id AS variable_id FROM survey_variables)

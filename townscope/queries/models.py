@@ -62,7 +62,7 @@ def project_years_on_saved_model(spark: SparkSession, data_dir: str) -> DataFram
 
 
 def kmeans_centroids(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Describe the three socioeconomic clusters by their centres, ordered by the centres' income."""
+    """Describe the three socioeconomic clusters by their centres, in order of income."""
     with z_scores(spark, data_dir).cached() as matrix:
         clustering = tiers.fit_tiers(matrix)
     by_centre = clustering.ordered_by(tiers.income_of(clustering.centres, matrix.features))

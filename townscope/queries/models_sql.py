@@ -19,14 +19,18 @@ CORRELATIONS = f"WITH {_CORRELATIONS} SELECT * FROM correlations"
 
 RANKED_CORRELATIONS = f"""
     WITH {_CORRELATIONS}
-    SELECT row_number() OVER (ORDER BY round(abs(r), 9) DESC, feature_a, feature_b)::INT AS position,
+    SELECT row_number() OVER (
+               ORDER BY round(abs(r), 9) DESC, feature_a, feature_b
+           )::INT AS position,
            feature_a, feature_b, abs(r) AS abs_r
     FROM correlations WHERE feature_a != feature_b AND r IS NOT NULL
 """
 
 NEAREST_PLACES = f"""
     WITH {MATRIX_CELLS},
-    points AS (SELECT state_fips, place_fips, list(z ORDER BY feature) AS z FROM z_scores GROUP BY ALL)
+    points AS (
+        SELECT state_fips, place_fips, list(z ORDER BY feature) AS z FROM z_scores GROUP BY ALL
+    )
     SELECT a.state_fips, a.place_fips,
            row_number() OVER (
                PARTITION BY a.state_fips, a.place_fips
@@ -54,7 +58,8 @@ NEAREST_STATES = f"""
 
 NEAREST_COUNTIES = f"""
     WITH county_rows AS (
-        SELECT DISTINCT dataset_id, year_id, state_fips, county_fips, variable_id AS feature, estimate
+        SELECT DISTINCT dataset_id, year_id, state_fips, county_fips,
+               variable_id AS feature, estimate
         FROM estimates WHERE county_fips IS NOT NULL AND place_fips IS NULL
     ),
     clean_cells AS (
@@ -66,7 +71,8 @@ NEAREST_COUNTIES = f"""
     rates AS (
         SELECT *, sum(if(feature = 'B01003_001E', value, 0)) OVER county AS population,
                if({IS_COUNT_FEATURE}, coalesce(value / nullif(population, 0), 0), value) AS rate
-        FROM clean_cells WINDOW county AS (PARTITION BY dataset_id, year_id, state_fips, county_fips)
+        FROM clean_cells
+        WINDOW county AS (PARTITION BY dataset_id, year_id, state_fips, county_fips)
     ),
     z_scores AS (
         SELECT *, if(min(rate) OVER whole = max(rate) OVER whole, 0,

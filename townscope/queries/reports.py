@@ -7,7 +7,7 @@ from townscope.operators import comparisons, reports
 from townscope.operators.star import place_facts
 from townscope.plans.reports import extract_variables, summarize, write_reports
 from townscope.sources.store import Store
-from townscope.tables import COUNTIES, ESTIMATES, YEARS
+from townscope.tables import COUNTIES, ESTIMATES, PLACES, STATES, YEARS
 from townscope.variables import HIGH_SCHOOL_GRADUATES, MEDIAN_HOME_VALUE, MEDIAN_RENT, POPULATION
 
 
@@ -66,8 +66,19 @@ def costliest_counties(spark: SparkSession, data_dir: str) -> DataFrame:
     return comparisons.costliest_counties(*map(Store(spark, data_dir).read, (ESTIMATES, COUNTIES)))
 
 
+def counties_per_state(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Count the counties and places with figures in each state, release by release."""
+    return comparisons.counties_per_state(*map(Store(spark, data_dir).read, (ESTIMATES, STATES)))
+
+
+def lowest_high_school_places(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Name each release's 25 places with the lowest share of high-school graduates."""
+    store = Store(spark, data_dir)
+    return comparisons.lowest_high_school_shares(store.read(ESTIMATES), store.read(PLACES))
+
+
 def area_statistics(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Write and return population, schooling and poverty shares of every place, county and state."""
+    """Write and return population, schooling and poverty for every place, county and state."""
     statistics = comparisons.area_statistics(_estimates(spark, data_dir))
     return Store.scratch(spark).replace("area_statistics", statistics)
 

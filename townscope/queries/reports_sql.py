@@ -79,6 +79,31 @@ COSTLIEST_COUNTIES = """
     QUALIFY position <= 25
 """
 
+AREA_COUNTS = """
+    SELECT dataset_id, year_id, state_fips, state_name,
+           count(DISTINCT county_fips) FILTER (place_fips IS NULL) AS n_counties,
+           count(DISTINCT place_fips) AS n_places
+    FROM geo_states NATURAL LEFT JOIN estimates GROUP BY ALL
+"""
+
+LOWEST_HIGH_SCHOOL_SHARES = """
+    SELECT dataset_id, year_id,
+           row_number() OVER (
+               PARTITION BY dataset_id, year_id ORDER BY hs_share, state_fips, place_fips
+           )::INT AS position,
+           state_fips, place_fips, place_name, population, hs_share
+    FROM (
+        SELECT dataset_id, year_id, state_fips, place_fips,
+               max(estimate) FILTER (variable_id = 'B01003_001E' AND estimate > 0) AS population,
+               max(estimate) FILTER (variable_id = 'B15003_017E') / population AS hs_share
+        FROM estimates WHERE place_fips IS NOT NULL AND estimate >= 0
+        GROUP BY dataset_id, year_id, state_fips, place_fips
+    )
+    NATURAL LEFT JOIN geo_places
+    WHERE hs_share IS NOT NULL
+    QUALIFY position <= 25
+"""
+
 AREA_STATISTICS = """
     WITH areas AS (
         SELECT dataset_id, year_id, if(place_fips IS NULL, 'county', 'place') AS level, state_fips,
@@ -126,11 +151,13 @@ SIZE_SAMPLE = f"""
     WITH {_PLACE_FIGURES},
     ranked AS (
         SELECT *, count(*) OVER in_scope AS n,
-               row_number() OVER (in_scope ORDER BY estimate DESC, state_fips, place_fips) AS size_rank
+               row_number() OVER (
+                   in_scope ORDER BY estimate DESC, state_fips, place_fips) AS size_rank
         FROM figures WHERE variable_id = 'B01003_001E'
         WINDOW in_scope AS (PARTITION BY dataset_id, year_id)
     )
-    SELECT dataset_id, year_id, size_class, size_rank, state_fips, place_fips, estimate AS population
+    SELECT dataset_id, year_id, size_class, size_rank, state_fips, place_fips,
+           estimate AS population
     FROM (
         SELECT *, 'largest' AS size_class FROM ranked WHERE size_rank <= 35
         UNION ALL SELECT *, 'middle' FROM ranked WHERE abs(size_rank - ceil(n / 2)) <= 17
@@ -156,7 +183,8 @@ DIMENSION_CHANGES = """
         SELECT 'variable', dataset_id, year_id, NULL, id, description FROM survey_variables
         UNION ALL SELECT 'state', dataset_id, year_id, state_fips, state_fips::VARCHAR, state_name
         FROM geo_states
-        UNION ALL SELECT 'county', dataset_id, year_id, state_fips, county_fips::VARCHAR, county_name
+        UNION ALL
+        SELECT 'county', dataset_id, year_id, state_fips, county_fips::VARCHAR, county_name
         FROM geo_counties
         UNION ALL SELECT 'place', dataset_id, year_id, state_fips, place_fips::VARCHAR, place_name
         FROM geo_places
@@ -175,7 +203,8 @@ DIMENSION_CHANGES = """
         NATURAL JOIN (SELECT * RENAME (year AS previous_year, text AS old_text) FROM members)
     ),
     newer AS (FROM steps NATURAL JOIN (SELECT * RENAME (text AS new_text) FROM members))
-    SELECT dimension, dataset_id, year, previous_year, try_cast(state AS BIGINT) AS state_fips, member,
+    SELECT dimension, dataset_id, year, previous_year,
+           try_cast(state AS BIGINT) AS state_fips, member,
            CASE WHEN old_text IS NULL THEN 'added' WHEN new_text IS NULL THEN 'removed'
                 ELSE 'renamed' END AS change,
            old_text, new_text

@@ -19,10 +19,12 @@ DIMENSION_MEMBERS = f"""
         SELECT 'dataset', id, NULL, NULL, id, code FROM survey_datasets
         UNION ALL SELECT 'year', dataset_id, id, NULL, id::VARCHAR, year::VARCHAR FROM survey_years
         UNION ALL SELECT 'group', dataset_id, year_id, NULL, id, description FROM survey_groups
-        UNION ALL SELECT 'variable', dataset_id, year_id, NULL, id, description FROM survey_variables
+        UNION ALL SELECT 'variable', dataset_id, year_id, NULL, id, description
+        FROM survey_variables
         UNION ALL SELECT 'state', dataset_id, year_id, state_fips, state_fips::VARCHAR, state_name
         FROM geo_states
-        UNION ALL SELECT 'county', dataset_id, year_id, state_fips, county_fips::VARCHAR, county_name
+        UNION ALL
+        SELECT 'county', dataset_id, year_id, state_fips, county_fips::VARCHAR, county_name
         FROM geo_counties
         UNION ALL SELECT 'place', dataset_id, year_id, state_fips, place_fips::VARCHAR, place_name
         FROM geo_places

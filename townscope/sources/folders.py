@@ -70,7 +70,7 @@ def scratch_folder(spark: SparkSession, purpose: str) -> str:
 def materialize(rows: DataFrame) -> DataFrame:
     """Write rows to scratch space and read them back.
 
-    The result has no lineage, survives the loss of executors, and has a size that the planner knows.
+    The result has no lineage, survives the loss of executors, and has a size the planner knows.
     """
     spark = rows.sparkSession
     path = f"{scratch_folder(spark, 'rows')}/rows"

@@ -1,4 +1,4 @@
-"""The place-by-variable matrix as CSV files with a header, the form in which it is handed around."""
+"""The place-by-variable matrix as CSV files with a header, for handing it to other tools."""
 
 from collections.abc import Sequence
 
@@ -37,7 +37,7 @@ def read_matrix_csv(
     codes = PLACE_MATRIX.key
     if features is None:
         features = spark.read.csv(path, header=True).columns[len(codes) :]
-    schema = StructType(
-        [StructField(name, LONG) for name in codes] + [StructField(name, DOUBLE) for name in features]
-    )
+    schema = StructType([StructField(name, LONG) for name in codes])
+    for name in features:
+        schema.add(name, DOUBLE)
     return spark.read.csv(path, schema, header=True, enforceSchema=False, mode="FAILFAST")

@@ -1,4 +1,4 @@
-"""The survey service as jobs see it: a table of requests goes in, a table of responses comes out."""
+"""The survey service as jobs see it: a table of requests goes in, one of responses comes out."""
 
 from dataclasses import dataclass
 from typing import Protocol
