@@ -71,7 +71,7 @@ def test_a_hot_key_is_split_when_nothing_can_be_broadcast(spark, configure, caps
             "spark.sql.adaptive.advisoryPartitionSizeInBytes": "10k",
         }
     )
-    left = spark.range(100_000).selectExpr("if(id < 50000, 0, id) AS key", "md5(string(id)) AS text")
+    left = spark.range(100_000).selectExpr("if(id < 50000, 0, id) AS key", "md5(string(id)) AS v")
     right = spark.range(120_000).selectExpr("id div 2 AS key")
     joined = join_on(left, right, ["key"], how)
     assert len(joined.collect()) == count

@@ -123,7 +123,10 @@ def _parser() -> argparse.ArgumentParser:
     sql.add_argument("statement")
     sql.add_argument("--parameters", type=json.loads, metavar="JSON", help="values for each :name")
     query = add("query", _query, "data")
-    query.add_argument("name", choices=sorted(ready_made_queries()), metavar="name")
+    queries = ready_made_queries()
+    query.add_argument("name", choices=sorted(queries), metavar="name")
+    query.formatter_class = argparse.RawDescriptionHelpFormatter
+    query.epilog = "\n".join(f"{name}: {inspect.getdoc(run)}" for name, run in queries.items())
     return parser
 
 

@@ -10,6 +10,12 @@ SETTINGS = {
     "spark.sql.adaptive.enabled": "true",
     # Split a hot join key even where that costs one more shuffle afterwards.
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    # Estimates compress to a few bytes a row, so even a small file is worth splitting.
+    "spark.sql.files.openCostInBytes": "256k",
+    # A job runs hundreds of small, similar stages: keep their compiled code, and do not render a
+    # long description of each plan every time it adapts.
+    "spark.sql.codegen.cache.maxEntries": "4000",
+    "spark.sql.ui.explainMode": "simple",
     # Recording the Python call site of each column expression slows planning severalfold.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
