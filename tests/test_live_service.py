@@ -1,14 +1,18 @@
 """The live fetcher with stand-in transports. No test opens a connection."""
 
 import io
+import json
 import time
 from dataclasses import replace
 from urllib.error import HTTPError
 
 from tests.compare import assert_rows
 from townscope.operators.calls import RetryPolicy
+from townscope.plans.ingest import Ingest
 from townscope.sources import live
 from townscope.sources.live import CALL_LOG, HttpTransport, LiveService
+from townscope.tables import ESTIMATES, LEDGER
+from townscope.variables import POPULATION
 
 NO_WAIT = RetryPolicy(tries=3, first_wait=0.0)
 
@@ -47,6 +51,27 @@ def test_calls_beyond_the_quota_wait_for_a_later_run(spark, store):
         assert (answers.count(), answers.where("attempt = 0").count()) == (10, waiting)
 
 
+def test_an_ingest_by_state_takes_two_days_of_quota(spark, store):
+    bodies = {
+        "/groups": {"groups": [{"name": "B01003", "description": "People"}]},
+        "/groups/B01003.json": {"variables": {POPULATION: {"label": "All"}}},
+        "?get=NAME&for=state:*": [[], ["Alpha", "01"]],
+        "?get=NAME&for=county:*&in=state:01": [[]],
+        "?get=NAME&for=place:*&in=state:01": [[], ["Ash", "01", "00100"]],
+        f"?get={POPULATION}&for=place:*&in=state:01": [[], [7, "01", "00100"], [8, "01", "00999"]],
+    }
+
+    def transport(url):
+        return 200, json.dumps(bodies[url.partition("acs5")[2]])
+
+    for quota, finished in ((5, False), (10, True)):
+        service = LiveService(store, transport, retry=NO_WAIT, daily_quota=quota)
+        Ingest(store, service, by_state=True).run(years=[2019])
+        assert_rows(store.read(LEDGER), [("acs5", 2019, True, True, True, finished)])
+    assert_rows(store.read(ESTIMATES).select("place_fips", "estimate"), [(100, 7.0)])
+    assert store.read(CALL_LOG).count() == len(bodies)
+
+
 def test_no_more_calls_run_at_once_than_allowed(spark, store):
     def transport(url):
         start = time.time()

@@ -36,7 +36,7 @@ def _service(spark: SparkSession, options: argparse.Namespace) -> SurveyService:
 def _ingest(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
     """Load releases into a store, skipping the stages that are finished."""
     store, service = Store(spark, options.store), _service(spark, options)
-    job = Ingest(store, service, places_only=not options.counties)
+    job = Ingest(store, service, places_only=not options.counties, by_state=options.by_state)
     return (job.resume() if options.resume else job.run(options.datasets, options.years)).report()
 
 
@@ -63,7 +63,8 @@ def _study(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
 
 def _refresh(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
     """Run ingest, warehouse, reports and study, from the first stage that is out of date."""
-    return refresh(spark, options.folder, _service(spark, options), options.datasets, options.years)
+    releases = options.datasets, options.years
+    return refresh(spark, options.folder, _service(spark, options), *releases, options.by_state)
 
 
 def _audit(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
@@ -102,6 +103,7 @@ def _parser() -> argparse.ArgumentParser:
             command.add_argument("--log", required=True, metavar="PATH", help="the response log")
             command.add_argument("--url", help="call the service here instead of replaying the log")
             command.add_argument("--daily-quota", type=int, default=REQUESTS_PER_DAY)
+            command.add_argument("--by-state", action="store_true", help="one call per state")
             command.add_argument("--datasets", nargs="+", default=DEFAULT_DATASETS)
             command.add_argument("--years", nargs="+", type=int, default=DEFAULT_YEARS)
         command.add_argument("--save", metavar="PATH", help="write the result to a new folder")

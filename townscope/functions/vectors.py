@@ -7,6 +7,9 @@ import pyarrow as pa
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+# Few enough rows that a function's temporary arrays stay small, whatever the size of a batch.
+_ROWS_AT_ONCE = 1024
+
 
 def as_matrix(vectors: pa.Array | pa.ChunkedArray) -> np.ndarray:
     """Return a non-empty column of equally long lists as a matrix. Null becomes NaN."""
@@ -29,6 +32,8 @@ def map_vectors(
     """Apply a function to an array column, one matrix of rows at a time."""
 
     def apply(vectors: pa.Array) -> pa.Array:
-        return function(as_matrix(vectors))
+        starts = range(0, len(vectors), _ROWS_AT_ONCE)
+        pieces = (as_matrix(vectors.slice(start, _ROWS_AT_ONCE)) for start in starts)
+        return pa.concat_arrays([function(piece) for piece in pieces])
 
     return F.arrow_udf(apply, return_type)(column)

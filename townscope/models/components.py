@@ -35,14 +35,16 @@ class Covariance:
     @classmethod
     def of(cls, z_scores: FeatureMatrix) -> Covariance:
         """Measure a standardized matrix. Tasks hand in sums of products, never rows."""
+        prepare = z_scores.preparation()
 
         def products(batch: pa.RecordBatch) -> np.ndarray:
-            rows = np.column_stack([np.ones(len(batch)), as_matrix(batch["vector"])])
+            rows = np.column_stack([np.ones(len(batch)), prepare(as_matrix(batch["raw"]))])
             return rows.T @ rows
 
         side = len(z_scores.features) + 1
-        sums = sum_over_rows(z_scores.vectors().select("vector"), (side, side), products)
-        moments = sums / max(sums[0, 0], 1.0)
+        sums = sum_over_rows(z_scores.rows.select("raw"), (side, side), products)
+        # The two halves may have been added up in different orders; averaging makes them equal.
+        moments = (sums + sums.T) / (2 * max(sums[0, 0], 1.0))
         return cls(z_scores.features, moments[1:, 1:] - np.outer(moments[0, 1:], moments[0, 1:]))
 
     def correlations(self) -> np.ndarray:

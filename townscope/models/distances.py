@@ -1,9 +1,12 @@
 """Euclidean distances between the rows of two small matrices, as tasks compute them."""
 
+import math
 from collections.abc import Sequence
 
 import numpy as np
 
+_DISTANCES_AT_ONCE = 2**22
+
 
 def squared_norms(vectors: np.ndarray) -> np.ndarray:
     """Return each row's squared length."""
@@ -41,11 +44,12 @@ def nearest_in_each(
     pieces = split_like(squared_distances(stacked, vectors), centre_sets)
     for centres, distances in zip(centre_sets, pieces):
         doubtful = np.flatnonzero((distances <= distances.min(axis=0) + margin).sum(axis=0) > 1)
-        for index, centre in enumerate(centres):
-            distances[index, doubtful] = squared_norms(vectors[doubtful] - centre)
+        if len(doubtful):
+            distances[:, doubtful] = [squared_norms(vectors[doubtful] - each) for each in centres]
     return [(distances.argmin(axis=0), distances.min(axis=0)) for distances in pieces]
 
 
 def nearest_centre(vectors: np.ndarray, centres: np.ndarray) -> np.ndarray:
     """Return the index of each row's nearest centre, the lowest on a tie."""
-    return nearest_in_each(vectors, [centres])[0][0]
+    pieces = np.array_split(vectors, math.ceil(len(vectors) * len(centres) / _DISTANCES_AT_ONCE))
+    return np.concatenate([nearest_in_each(piece, [centres])[0][0] for piece in pieces])

@@ -12,7 +12,7 @@ from townscope.models.components import Components, Covariance
 from townscope.operators.features import FeatureMatrix, Scaling
 from townscope.sources.local import local_frame
 from townscope.sources.store import Store
-from townscope.tables import DOUBLE, PLACE, SCOPE, TEXTS, Table
+from townscope.tables import DOUBLE, PLACE, PLACE_ROW, SCOPE, TEXTS, Table
 from townscope.variables import COUNT_FEATURES
 
 _DOUBLES = ArrayType(DOUBLE)
@@ -68,7 +68,7 @@ class PlaneModel:
 
     def score(self, estimates: DataFrame) -> DataFrame:
         """Return the scores of each place in each scope. Variables it does not know are ignored."""
-        place_rows = estimates.where("place_fips IS NOT NULL")
+        place_rows = estimates.where(PLACE_ROW)
         matrix = FeatureMatrix.from_long(place_rows, [*SCOPE, *PLACE], self.components.features)
         z_scores = matrix.clean().per_capita(self.count_features).standardize(self.scaling)
         return self.components.project(z_scores.vectors()).drop("vector")

@@ -4,7 +4,7 @@ Unlike the standard reports, these match areas by code, keep releases apart, and
 figures: negative estimates are the service's codes for a missing value.
 """
 
-from collections.abc import Callable, Sequence
+from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -18,13 +18,15 @@ from townscope.tables import (
     AREA,
     COUNTIES,
     COUNTY,
+    COUNTY_ROW,
     ESTIMATES,
     PLACE,
+    PLACE_ROW,
     PLACES,
     SCOPE,
     STATES,
     YEARS,
-    Table,
+    Reader,
 )
 from townscope.variables import (
     DEGREES,
@@ -37,9 +39,6 @@ from townscope.variables import (
     SENTINEL,
 )
 
-PLACE_ROW = "place_fips IS NOT NULL"
-COUNTY_ROW = "county_fips IS NOT NULL AND place_fips IS NULL"
-
 
 def _usable(estimates: DataFrame, variables: Sequence[str]) -> DataFrame:
     return estimates.where(F.col("variable_id").isin(*variables) & (F.col("estimate") >= 0))
@@ -210,7 +209,7 @@ def year_over_year_change(estimates: DataFrame, years: DataFrame) -> DataFrame:
 
 
 def dimension_changes(
-    read: Callable[[Table], DataFrame],
+    read: Reader,
     dimensions: Sequence[str] = ("variable", "state", "county", "place"),
 ) -> DataFrame:
     """List the members that were added, removed or renamed from one release to the next.

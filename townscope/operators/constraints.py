@@ -1,6 +1,6 @@
 """The key, parent and length rules of the base tables, which Parquet does not enforce."""
 
-from collections.abc import Callable, Mapping
+from collections.abc import Iterable, Mapping
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
@@ -21,6 +21,7 @@ from townscope.tables import (
     TEXT,
     VARIABLES,
     YEARS,
+    Reader,
     Table,
 )
 
@@ -57,6 +58,13 @@ PARENTS: Mapping[Table, tuple[Parent, ...]] = {
 }
 
 
+def having_parents(rows: DataFrame, parents: Iterable[Parent], read: Reader) -> DataFrame:
+    """Keep the rows that have each of some parents in the tables that `read` supplies."""
+    for parent in parents:
+        rows = rows.join(parent.keys(read(parent.table)), list(parent.columns), "semi")
+    return rows
+
+
 def check_schema(table: Table, schema: StructType) -> None:
     """Refuse a schema that lacks one of a table's columns or gives it another type."""
     found = {field.name: field.dataType.simpleString() for field in schema}
@@ -69,7 +77,7 @@ def check_schema(table: Table, schema: StructType) -> None:
         raise ValueError(f"{table.name}: {'; '.join(problems)}")
 
 
-def violations(table: Table, rows: DataFrame, read: Callable[[Table], DataFrame]) -> DataFrame:
+def violations(table: Table, rows: DataFrame, read: Reader) -> DataFrame:
     """Return `(table_name, rule, row_key, n_rows)` for each rule that a key's rows break.
 
     `read` supplies the parent tables. All rules are checked in one pass and one grouping by key.

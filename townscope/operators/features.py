@@ -11,10 +11,9 @@ from __future__ import annotations
 from collections.abc import Callable, Iterator, Sequence
 from contextlib import contextmanager
 from dataclasses import dataclass, replace
-from functools import partial
+from functools import partial, reduce
 
 import numpy as np
-import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -206,16 +205,16 @@ class FeatureMatrix:
         """Return one row per key and named `feature`."""
         return self.cells().select(*self.keys, self.feature_name(), F.col("value").alias(value))
 
-    def vectors(self, *extra: Column) -> DataFrame:
-        """Return the keys, each row's cells as one `vector`, and any expressions on `rows`."""
+    def preparation(self) -> Callable[[np.ndarray], np.ndarray]:
+        """Return all steps as one function on a matrix of `raw` rows, for use inside a task."""
         functions = [step.on_rows for step in self.steps]
+        return lambda raw: reduce(lambda values, function: function(values), functions, raw)
 
-        def prepare(values: np.ndarray) -> pa.Array:
-            for function in functions:
-                values = function(values)
-            return as_lists(values)
-
-        vector = map_vectors(prepare, "array<double>", "raw") if functions else F.col("raw")
+    def vectors(self, *extra: Column) -> DataFrame:
+        """Return the keys, each row's cells as one `vector`, and any expressions on `rows`."""
+        vector, prepare = F.col("raw"), self.preparation()
+        if self.steps:
+            vector = map_vectors(lambda raw: as_lists(prepare(raw)), "array<double>", "raw")
         return self.rows.select(*self.keys, vector.alias("vector"), *extra)
 
     def to_wide(

@@ -27,11 +27,15 @@ def next_stage() -> Column:
     return first_that_applies({stage: ~F.col(flag_of(stage)) for stage in STAGE_KINDS})
 
 
-def stage_outcomes(judged: DataFrame) -> DataFrame:
-    """Tell for each release and `stage` with responses whether every call has a `good` one."""
-    stage = first_that_applies(
+def stage_of_kind() -> Column:
+    """Return the stage that makes calls of a response's `kind`, or null."""
+    return first_that_applies(
         {stage: F.col("kind").isin(*kinds) for stage, kinds in STAGE_KINDS.items()}
     )
+
+
+def stage_outcomes(judged: DataFrame, stage: Column) -> DataFrame:
+    """Tell for each release and `stage` with responses whether every call has a `good` one."""
     calls = (
         judged.where("year IS NOT NULL")
         .groupBy(*RELEASE, stage.alias("stage"), "call_id")

@@ -38,6 +38,7 @@ from townscope.tables import (
     STATES,
     VARIABLES,
     YEARS,
+    Reader,
     Table,
 )
 
@@ -98,7 +99,7 @@ def _id_lists(answers: DataFrame, question: Sequence[str], name: str) -> DataFra
 class Lookups:
     """The lookup routes over the tables that `read` supplies. Each takes the request log."""
 
-    read: Callable[[Table], DataFrame]
+    read: Reader
     service: SurveyService
 
     def years(self, log: DataFrame) -> DataFrame:
@@ -246,7 +247,7 @@ def summarize_matches(requests: DataFrame, matches: DataFrame, kind: str) -> Dat
     )
 
 
-def with_release(requests: DataFrame, read: Callable[[Table], DataFrame]) -> DataFrame:
+def with_release(requests: DataFrame, read: Reader) -> DataFrame:
     """Add each request's `year_id`, and an `error` if its dataset or year is not registered."""
     datasets = read(DATASETS).selectExpr("id AS dataset_id")
     checked = with_year_id(flag_matches(requests, datasets, "known"), read(YEARS), "left")
@@ -256,7 +257,7 @@ def with_release(requests: DataFrame, read: Callable[[Table], DataFrame]) -> Dat
     return checked.withColumn("error", error).drop("known")
 
 
-def check_estimate_requests(log: DataFrame, read: Callable[[Table], DataFrame]) -> DataFrame:
+def check_estimate_requests(log: DataFrame, read: Reader) -> DataFrame:
     """Return the estimate requests with the first `error` in their shape or release, if any."""
     requests = route_requests(log, "estimates", *RELEASE, *AREA, "variable_ids")
     malformed = first_that_applies(

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from townscope.functions.numbers import ratio_or_zero
 from townscope.operators.relational import one_per_key, top_per_key
 from townscope.operators.tiles import TILE, split_into_tiles
-from townscope.tables import ESTIMATES, PLACE, SCOPE
+from townscope.tables import ESTIMATES, PLACE, PLACE_ROW, SCOPE
 from townscope.variables import HIGH_SCHOOL_GRADUATES, MEDIAN_HOME_VALUE, MEDIAN_RENT, POPULATION
 
 BY_NAME = ("state_name", "place_name")
@@ -35,7 +35,7 @@ def narrow_facts(
     facts: DataFrame, year_id: int | None = None, drop_negative: bool = False
 ) -> DataFrame:
     """Keep the place rows, optionally of one release only and without negative codes."""
-    facts = facts.where("place_fips IS NOT NULL")
+    facts = facts.where(PLACE_ROW)
     if year_id is not None:
         facts = facts.where(F.col("year_id") == year_id)
     return facts.where("estimate >= 0") if drop_negative else facts

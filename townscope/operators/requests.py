@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from townscope.operators.numbering import number_rows
 from townscope.operators.relational import union_all
 from townscope.operators.releases import with_year
-from townscope.tables import COUNTY, PLACE, RELEASE, SCOPE
+from townscope.tables import COUNTY, PLACE, PLACE_ROW, RELEASE, SCOPE
 
 # The service's limits.
 VARIABLES_PER_REQUEST = 50
@@ -73,7 +73,7 @@ def missing_batches(
     )
     mask_key = [*PLACE, *SCOPE, *BATCH]
     held = (
-        estimates.where("place_fips IS NOT NULL")
+        estimates.where(PLACE_ROW)
         .select(*SCOPE, *PLACE, "variable_id")
         .join(bits, [*SCOPE, "variable_id"])
         .groupBy(*mask_key)

@@ -1,7 +1,5 @@
 """Reconcile fetched figures with stored ones: whole batches, revisions and margins of error."""
 
-from collections.abc import Callable
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -18,7 +16,7 @@ from townscope.operators.relational import (
 )
 from townscope.operators.releases import with_year_id
 from townscope.sources.folders import materialize
-from townscope.tables import AREA, ESTIMATES, OPTIONAL_CODES, PLACES, SCOPE, Table
+from townscope.tables import AREA, ESTIMATES, OPTIONAL_CODES, PLACES, SCOPE, Reader
 
 FIGURE = (*SCOPE, *AREA, "variable_id")
 
@@ -113,7 +111,7 @@ def first_compatible(batches: DataFrame, at_once: int = 256) -> DataFrame:
         pending = materialize(remaining.drop("taken"))
 
 
-def judge_batches(batches: DataFrame, read: Callable[[Table], DataFrame]) -> DataFrame:
+def judge_batches(batches: DataFrame, read: Reader) -> DataFrame:
     """Return `(response_id, n_cells, outcome)` as if batches were appended one by one, in order.
 
     A batch is `empty`, has a `missing_parent`, has a `duplicate_key` in itself, the store or an

@@ -1,12 +1,11 @@
 """The warehouse's star schema: seven dimensions, one fact table, and the joins between them."""
 
-from collections.abc import Callable
 from dataclasses import dataclass, replace
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from townscope.operators import constraints
+from townscope.operators.constraints import DATASET, GROUP, VARIABLE, YEAR, having_parents
 from townscope.operators.relational import union_all
 from townscope.tables import (
     COUNTIES,
@@ -16,12 +15,14 @@ from townscope.tables import (
     GROUPS,
     INT,
     LONG,
+    PLACE_ROW,
     PLACES,
     SCOPE,
     STATES,
     TEXT,
     VARIABLES,
     YEARS,
+    Reader,
     Table,
 )
 
@@ -120,7 +121,7 @@ _LABELS = {
 }
 
 
-def denormalize(facts: DataFrame, read: Callable[[Table], DataFrame]) -> DataFrame:
+def denormalize(facts: DataFrame, read: Reader) -> DataFrame:
     """Label facts from the dimension tables that `read` supplies.
 
     A fact whose dataset, year, group, variable or state is unknown is left out. An unknown county
@@ -149,7 +150,7 @@ def absent_facts(staged: DataFrame, facts: DataFrame) -> DataFrame:
     )
 
 
-def list_members(read: Callable[[Table], DataFrame]) -> DataFrame:
+def list_members(read: Reader) -> DataFrame:
     """List the members of all dimensions in one frame, with their labels and loads."""
 
     def members(dimension: Dimension) -> DataFrame:
@@ -168,25 +169,18 @@ def list_members(read: Callable[[Table], DataFrame]) -> DataFrame:
     )
 
 
-def listed_place_rows(estimates: DataFrame, read: Callable[[Table], DataFrame]) -> DataFrame:
+def listed_place_rows(estimates: DataFrame, read: Reader) -> DataFrame:
     """Return the place rows that the denormalized table would hold, with their `state_name`.
 
     This works straight on the base tables that `read` supplies, and on a stream of estimates.
     """
-
-    def having(rows: DataFrame, *parents: constraints.Parent) -> DataFrame:
-        for parent in parents:
-            rows = rows.join(parent.keys(read(parent.table)), list(parent.columns), "semi")
-        return rows
-
     # A state shares its rows' scope, so dataset and year are checked once per state.
-    states = having(read(STATES), constraints.YEAR, constraints.DATASET)
-    place_rows = estimates.where("place_fips IS NOT NULL")
-    catalogued = having(place_rows, constraints.VARIABLE, constraints.GROUP)
+    states = having_parents(read(STATES), [YEAR, DATASET], read)
+    catalogued = having_parents(estimates.where(PLACE_ROW), [VARIABLE, GROUP], read)
     return catalogued.join(states, list(STATES.key))
 
 
-def place_facts(read: Callable[[Table], DataFrame], place_names: bool = False) -> DataFrame:
+def place_facts(read: Reader, place_names: bool = False) -> DataFrame:
     """Return the distinct listed place rows of a store, so reports can run without a warehouse."""
     listed = listed_place_rows(read(ESTIMATES), read)
     facts = listed.select(*ESTIMATES.key, "estimate", "state_name").distinct()

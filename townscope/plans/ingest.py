@@ -14,8 +14,7 @@ from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
 from townscope.functions.bodies import is_good
-from townscope.operators import decode, ledger
-from townscope.operators.constraints import VARIABLE
+from townscope.operators import constraints, decode, ledger
 from townscope.operators.relational import flag_matches, union_all
 from townscope.operators.releases import FREQUENCIES, new_years, scopes, with_year, with_year_id
 from townscope.operators.requests import estimate_requests, request_areas
@@ -95,7 +94,7 @@ def update_ledger(store: Store, log: DataFrame) -> DataFrame:
     Every known release gets a row. A stage is flagged if it has calls and all of them succeeded.
     """
     before = store.read_or_empty(LEDGER)
-    outcomes = ledger.stage_outcomes(log.withColumn("good", is_good()))
+    outcomes = ledger.stage_outcomes(log.withColumn("good", is_good()), ledger.stage_of_kind())
     known = union_all([outcomes, store.read(YEARS).select(*RELEASE)])
     after = store.replace(LEDGER, ledger.record(before, known))
     return flag_matches(after, before.select(*RELEASE), "stored").select(
@@ -145,12 +144,20 @@ class IngestRun:
 
 @dataclass(frozen=True)
 class Ingest:
-    """Loads the groups of the `wanted_variables` for all places and, if asked, all counties."""
+    """Loads the groups of the `wanted_variables` for all places and, if asked, all counties.
+
+    With `by_state`, one call fetches a batch for all places of a state, which spares the quota.
+    """
 
     store: Store
     service: SurveyService
     wanted_variables: Sequence[str] = WANTED_VARIABLES
     places_only: bool = True
+    by_state: bool = False
+
+    def __post_init__(self) -> None:
+        if self.by_state and not self.places_only:
+            raise ValueError("calls by state return places only")
 
     def run(
         self, datasets: Sequence[str] = DEFAULT_DATASETS, years: Sequence[int] = DEFAULT_YEARS
@@ -200,10 +207,13 @@ class _Stage:
 
     def load(self, kind: str) -> DataFrame:
         """Ask for one kind of response, append the keys that are absent, and return those rows."""
+        table = TABLES[kind]
+        if table is ESTIMATES and self.ingest.by_state:
+            kind = "statewide"
         responses = self.ingest.service.answer(kind, self._requests(kind))
         self.parsed[kind] = materialize(decode.parse_responses(responses, kind))
         rows = self._rows(kind, self.parsed[kind])
-        return insert_absent(self.store, TABLES[kind], rows, among=self.in_scope)
+        return insert_absent(self.store, table, rows, among=self.in_scope)
 
     def close(self) -> None:
         """Record what could not be loaded, then flag the releases whose calls all succeeded."""
@@ -212,8 +222,8 @@ class _Stage:
         for earlier in _BUILDS_ON.get(self.name, ()):
             ready = ready.where(ledger.flag_of(earlier))
         judged = union_all(responses.drop("content") for responses in self.parsed.values())
-        outcomes = ledger.stage_outcomes(judged).join(ready, list(RELEASE), "semi")
-        self.store.replace(LEDGER, ledger.record(flags, outcomes))
+        outcomes = ledger.stage_outcomes(judged, F.lit(self.name))
+        self.store.replace(LEDGER, ledger.record(flags, outcomes.join(ready, [*RELEASE], "semi")))
 
     def _stored(self, table: Table) -> DataFrame:
         return self.store.read_or_empty(table).where(self.in_scope)
@@ -228,14 +238,18 @@ class _Stage:
             counties = None if self.ingest.places_only else self._stored(COUNTIES)
             areas = request_areas(self._stored(PLACES), counties)
             return estimate_requests(areas, self._stored(VARIABLES), self.years)
+        if kind == "statewide":
+            states = self._stored(PLACES).select(*STATES.key).distinct()
+            return estimate_requests(states, self._stored(VARIABLES), self.years)
         return self.years
 
     def _rows(self, kind: str, parsed: DataFrame) -> DataFrame:
         """Return the table rows that responses of one kind offer."""
         if kind == "estimates":
-            figures = with_year_id(decode.decode_estimates(decode.data_rows(parsed)), self.years)
-            catalogued = VARIABLE.keys(self._stored(VARIABLES))
-            return figures.join(catalogued, catalogued.columns, "semi")
+            return self._figures(decode.data_rows(parsed), constraints.VARIABLE)
+        if kind == "statewide":
+            rows = decode.statewide_rows(parsed)
+            return self._figures(rows, constraints.VARIABLE, constraints.PLACE)
         if kind == "groups":
             rows = decode.decode_groups(parsed, self.ingest.wanted_variables)
         elif kind == "variables":
@@ -243,3 +257,7 @@ class _Stage:
         else:
             rows = decode.decode_areas(parsed, kind)
         return with_year_id(rows, self.years)
+
+    def _figures(self, data_rows: DataFrame, *parents: constraints.Parent) -> DataFrame:
+        figures = with_year_id(decode.decode_estimates(data_rows), self.years)
+        return constraints.having_parents(figures, parents, self._stored)

@@ -32,6 +32,7 @@ def refresh(
     service: SurveyService,
     datasets: Sequence[str] = DEFAULT_DATASETS,
     years: Sequence[int] = DEFAULT_YEARS,
+    by_state: bool = False,
 ) -> DataFrame:
     """Bring `store`, `warehouse`, `reports` and `study` under a folder up to date.
 
@@ -42,7 +43,7 @@ def refresh(
     store, warehouse, reports, study = (
         Store(spark, f"{folder}/{name}") for name in ("store", "warehouse", "reports", "study")
     )
-    Ingest(store, service).run(datasets, years)
+    Ingest(store, service, by_state=by_state).run(datasets, years)
 
     stages = {
         "warehouse": lambda: rebuild_warehouse(store, warehouse),

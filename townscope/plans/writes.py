@@ -22,21 +22,17 @@ def partitions_of(table: Table, rows: DataFrame) -> list[dict[str, object]]:
     return [row.asDict() for row in rows.select(*table.partition_by).distinct().collect()]
 
 
-def absent_rows(
-    store: Store, table: Table, rows: DataFrame, among: Column | str = "true"
-) -> DataFrame:
-    """Return the rows whose key the table lacks. `among` narrows the stored rows to search."""
-    if not store.has(table):
-        return rows
-    stored = store.read(table).where(among)
-    return join_on(rows, stored, table.key, "anti", table.optional, unique=not table.has_copies)
-
-
 def insert_absent(
     store: Store, table: Table, rows: DataFrame, among: Column | str = "true"
 ) -> DataFrame:
-    """Append those of some uniquely keyed rows whose key is new, and return them."""
-    return store.append(table, absent_rows(store, table, rows, among))
+    """Append those of some uniquely keyed rows whose key is new, and return them.
+
+    `among` narrows the stored rows to search, where the caller knows that no others can match.
+    """
+    if store.has(table):
+        stored = store.read(table).where(among)
+        rows = join_on(rows, stored, table.key, "anti", table.optional, unique=not table.has_copies)
+    return store.append(table, rows)
 
 
 def insert_checked(store: Store, table: Table, rows: DataFrame) -> DataFrame:
@@ -63,7 +59,7 @@ def update_where(
     return store.replace_where(table, changed, [conditions])
 
 
-def upsert(store: Store, table: Table, rows: DataFrame, replaces: Column | bool = True) -> None:
+def upsert(store: Store, table: Table, rows: DataFrame, replaces: Column) -> None:
     """Merge uniquely keyed rows into a table.
 
     A row with a new key is appended. A row takes the place of the one `stored` under its key if

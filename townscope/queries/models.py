@@ -7,7 +7,6 @@ from townscope.functions.text import place_key
 from townscope.models import neighbours, sweeps, tiers
 from townscope.models.components import Components, Covariance
 from townscope.models.plane import PlaneModel
-from townscope.operators.comparisons import COUNTY_ROW
 from townscope.operators.features import FeatureMatrix
 from townscope.operators.star import listed_place_rows
 from townscope.plans.refresh import refresh
@@ -16,7 +15,7 @@ from townscope.plans.warehouse import write_matrix
 from townscope.queries.inputs import raw_features, response_log, wide_matrix, z_scores
 from townscope.sources.service import RecordedService
 from townscope.sources.store import Store
-from townscope.tables import COUNTY, ESTIMATES, PLACE, SCOPE, VARIABLES, YEARS
+from townscope.tables import COUNTY, COUNTY_ROW, ESTIMATES, PLACE, SCOPE, VARIABLES, YEARS
 
 
 def _components(spark: SparkSession, data_dir: str) -> Components:

@@ -5,9 +5,10 @@ a row in the year table. An *area* is a state with an optional county and an opt
 and place codes are unique only within their state.
 """
 
-from collections.abc import Mapping
+from collections.abc import Callable, Mapping
 from dataclasses import dataclass, field
 
+from pyspark.sql import DataFrame
 from pyspark.sql import types as T
 
 TEXT = T.StringType()
@@ -28,6 +29,9 @@ PLACE = ("state_fips", "place_fips")
 COUNTY = ("state_fips", "county_fips")
 OPTIONAL_CODES = ("county_fips", "place_fips")
 
+PLACE_ROW = "place_fips IS NOT NULL"
+COUNTY_ROW = "county_fips IS NOT NULL AND place_fips IS NULL"
+
 
 @dataclass(frozen=True, eq=False)
 class Table:
@@ -50,6 +54,9 @@ class Table:
         return T.StructType([T.StructField(name, kind) for name, kind in self.columns.items()])
 
 
+# Anything that returns the rows of a table, such as `Store.read`.
+Reader = Callable[[Table], DataFrame]
+
 SCOPE_COLUMNS = {"dataset_id": TEXT, "year_id": LONG}
 RELEASE_COLUMNS = {"dataset_id": TEXT, "year": INT}
 AREA_COLUMNS = {"state_fips": LONG, "county_fips": LONG, "place_fips": LONG}
