@@ -16,8 +16,11 @@ def spark():
         "local[*]",
         {
             "spark.driver.memory": "4g",
-            # Tiny inputs never repay the JVM's optimizing compiler.
-            "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=1g",
+            # Tiny inputs never repay the JVM's optimizing compiler or large memory pages.
+            "spark.driver.extraJavaOptions": (
+                "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=1g -XX:+UseParallelGC -Xms2g"
+            ),
+            "spark.buffer.pageSize": "1m",
             "spark.sql.shuffle.partitions": "8",
             "spark.ui.showConsoleProgress": "false",
             # No result may depend on the time zone, so the tests run in an awkward one.

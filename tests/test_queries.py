@@ -1,5 +1,7 @@
 """Every query that SQL can state agrees with DuckDB, on sample data with awkward rows added."""
 
+from concurrent.futures import ThreadPoolExecutor
+
 import pytest
 
 from tests.compare import ask_duckdb, assert_matches_sql, assert_scalable, rows_of
@@ -96,9 +98,22 @@ STATEMENTS = {
 }
 
 
+@pytest.fixture(scope="module")
+def started(spark, odd_dir, request):
+    """Start the selected queries a few at a time; on tiny tables one alone leaves cores idle."""
+    selected = [
+        item.callspec.params["query"]
+        for item in request.session.items
+        if item.originalname == "test_query_agrees_with_sql"
+    ]
+    pool = ThreadPoolExecutor(4)
+    yield {query: pool.submit(query, spark, odd_dir) for query in selected}
+    pool.shutdown(cancel_futures=True)
+
+
 @pytest.mark.parametrize("query", STATEMENTS)
-def test_query_agrees_with_sql(spark, odd_dir, query):
-    result = query(spark, odd_dir)
+def test_query_agrees_with_sql(started, odd_dir, query):
+    result = started[query].result()
     assert_scalable(result)
     assert_matches_sql(result, STATEMENTS[query], odd_dir)
 

@@ -1,13 +1,15 @@
 """The resumable ingest: from the survey service into the base tables of a store.
 
-Four stages run in order, each for all releases that still need it: groups, variables, geography and
-estimates. A stage asks only about what the store already holds, appends only absent keys, and is
-flagged in the ledger afterwards. So the job can stop anywhere and be started again.
+There are four stages, each run for all releases that still need it: groups, then variables; beside
+them geography; and last the estimates. A stage asks only about what the store already holds,
+appends only absent keys, and is flagged in the ledger afterwards. So the job can stop anywhere and
+be started again.
 """
 
 import logging
 from collections.abc import Container, Iterable, Mapping, Sequence
 from dataclasses import dataclass
+from functools import partial
 from itertools import product
 
 from pyspark.sql import DataFrame, Row
@@ -171,28 +173,35 @@ class Ingest:
 
     def resume(self, releases: Container[tuple[str, int]] | None = None) -> IngestRun:
         """Run the open stages of some registered `(dataset_id, year)` pairs, or of all."""
+        spark = self.store.spark
         # The year table and the ledger steer the job. Each has one row per dataset and year.
         chosen = [
             row
             for row in self.store.read(YEARS).collect()
             if releases is None or (row.dataset_id, row.year) in releases
         ]
-        years = local_frame(self.store.spark, chosen, YEARS.schema)
+        years = local_frame(spark, chosen, YEARS.schema)
         flags = self.store.replace(LEDGER, ledger.record(self.store.read_or_empty(LEDGER), years))
         state = {(row.dataset_id, row.year): row for row in flags.collect()}
 
         before = {kind: self.store.read_or_empty(table) for kind, table in TABLES.items()}
         added: dict[str, DataFrame] = {}
-        # Stages are closed in order, each while the next one already loads.
-        with background(self.store.spark) as start:
-            for name in ledger.STAGE_KINDS:
+
+        def run_stages(*names: str) -> None:
+            for name in names:
                 flag = ledger.flag_of(name)
                 pending = [row for row in chosen if not state[row.dataset_id, row.year][flag]]
                 logger.info("%s: %d of %d releases are open", name, len(pending), len(chosen))
                 if pending:
                     stage = _Stage(self, name, pending)
-                    added |= {kind: stage.load(kind) for kind in ledger.STAGE_KINDS[name]}
-                    start(stage.close)
+                    added.update({kind: stage.load(kind) for kind in ledger.STAGE_KINDS[name]})
+                    in_turn(stage.close)
+
+        # Stages share the ledger and the side tables, so they close in turn while others load.
+        with background(spark) as in_turn:
+            catalog = partial(run_stages, "groups", "variables")
+            together(spark, [catalog, partial(run_stages, "geography")])
+            run_stages("estimates")
         return IngestRun(scopes(years).join(flags, list(RELEASE)), before, added)
 
 

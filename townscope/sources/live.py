@@ -5,9 +5,10 @@ import random
 import time
 from collections.abc import Callable, Iterator
 from concurrent.futures import ThreadPoolExecutor
-from dataclasses import dataclass, replace
+from dataclasses import dataclass, field, replace
 from datetime import UTC, datetime
 from http.client import HTTPException
+from threading import Lock
 from urllib.error import HTTPError
 from urllib.parse import quote
 from urllib.request import urlopen
@@ -62,7 +63,8 @@ class LiveService:
     """Fetches what is asked for and logs every attempt in a store before anything reads it.
 
     An address that has a good response in the log is not called again. So a load that runs out of
-    quota or tries goes on where it stopped when it is next started.
+    quota or tries goes on where it stopped when it is next started. A task that is lost repeats its
+    own calls; the log counts them once.
     """
 
     store: Store
@@ -71,6 +73,8 @@ class LiveService:
     retry: RetryPolicy = RetryPolicy()
     concurrency: int = 40
     daily_quota: int = REQUESTS_PER_DAY
+    # Callers share the quota, the limit on concurrency and the numbering of the log.
+    _one_at_a_time: Lock = field(default_factory=Lock, repr=False)
 
     def answer(self, kind: str, requests: DataFrame) -> DataFrame:
         """Return all logged attempts for some requests, after making the calls that are due.
@@ -84,9 +88,10 @@ class LiveService:
             .where("url IS NOT NULL")
             .distinct()
         )
-        for attempt in range(1, self.retry.tries + 1):
-            if not self._try_open_calls(calls, attempt):
-                break
+        with self._one_at_a_time:
+            for attempt in range(1, self.retry.tries + 1):
+                if not self._try_open_calls(calls, attempt):
+                    break
         attempts = self.store.read_or_empty(CALL_LOG).join(calls, "url", "semi")
         waiting = calls.join(attempts, "url", "anti").withColumn("attempt", F.lit(0))
         return union_all([attempts, waiting])
