@@ -77,13 +77,18 @@ def test_pivoting_undoes_melting(spark, tiny_dir):
 
 
 def test_profiles_are_the_same_on_the_path_for_large_states(spark, small_dir):
-    profiles = group_profile(z_scores(spark, small_dir), direct_rows=0)
+    profiles = group_profile(z_scores(spark, small_dir), task_rows=8)
     assert_matches_sql(profiles, features_sql.STATE_PROFILES, small_dir)
 
 
-def test_sketched_quartiles_are_within_one_percent_in_rank(spark, small_dir):
+def sketch_every_state(spark, data_dir: str):
+    return group_profile(z_scores(spark, data_dir), exact=False, task_rows=0)
+
+
+@pytest.mark.parametrize("query", [features.approx_state_profile, sketch_every_state])
+def test_approximate_quartiles_are_within_one_percent_in_rank(spark, small_dir, query):
     by_state = brute_force.z_scores(brute_force.read_matrix(small_dir)).groupby("state_fips")
-    found = features.approx_state_profile(spark, small_dir).toPandas().sort_values("feature")
+    found = query(spark, small_dir).toPandas().sort_values("feature")
     for state, z in by_state:
         ordered, n, rows = np.sort(z, axis=0), len(z), found[found.state_fips == state]
         assert rows.n_places.tolist() == [n] * z.shape[1]

@@ -100,6 +100,10 @@ class FeatureMatrix:
         raw = F.slice(F.flatten(filled), 1, len(features))
         return cls(runs.select(*keys, raw.alias("raw")), tuple(keys), features)
 
+    def where(self, condition: Column) -> FeatureMatrix:
+        """Keep the rows whose keys meet a condition."""
+        return replace(self, rows=self.rows.where(condition))
+
     def clean(self, sentinels: Sequence[float] = (SENTINEL,), fill: float = 0.0) -> FeatureMatrix:
         """Replace null, NaN, both infinities and the `sentinels` by `fill`."""
 

@@ -113,8 +113,11 @@ def high_school_share_by_place(
         right_rows=tile_rows,
     )
     share = ratio_or_zero(F.col("hs_attainment"), F.col("total_population"))
+    # A fixed count keeps Spark from merging tiles that are small as input but large as output.
+    tasks, tile = int(facts.sparkSession.conf.get("spark.sql.shuffle.partitions")), [*on, *TILE]
     return (
-        populations.join(graduates.select(*on, *TILE, "hs_attainment"), [*on, *TILE])
+        populations.repartition(tasks, *tile)
+        .join(graduates.select(*tile, "hs_attainment"), tile)
         .select(
             *(BY_NAME if with_names else ()),
             F.lit(POPULATION).alias("population_variable"),

@@ -109,15 +109,13 @@ DENORMALIZED = Table(
     optional=(*ESTIMATES.optional, "county_name", "place_name"),
 )
 
-# The column that each dimension adds to the denormalized table, and how it is joined.
-_LABELS = {
-    "dataset": ("dataset_code", "inner"),
-    "year": ("year", "inner"),
-    "group": ("group_description", "inner"),
-    "variable": ("variable_description", "inner"),
-    "state": ("state_name", "inner"),
-    "county": ("county_name", "left"),
-    "place": ("place_name", "left"),
+# The column that each of the dimensions that every fact needs adds to the denormalized table.
+_REQUIRED_LABELS = {
+    "dataset": "dataset_code",
+    "year": "year",
+    "group": "group_description",
+    "variable": "variable_description",
+    "state": "state_name",
 }
 
 
@@ -127,12 +125,21 @@ def denormalize(facts: DataFrame, read: Reader) -> DataFrame:
     A fact whose dataset, year, group, variable or state is unknown is left out. An unknown county
     or place only lacks its name.
     """
-    for name, (label, how) in _LABELS.items():
+
+    def labelled(rows: DataFrame, name: str, label: str, how: str) -> DataFrame:
         dimension = DIMENSIONS[name]
         table = dimension.table
         labels = read(table).selectExpr(*table.key, f"{dimension.label} AS {label}")
-        facts = facts.join(labels, list(table.key), how)
-    return facts.select(*DENORMALIZED.columns)
+        return rows.join(labels, list(table.key), how)
+
+    # Counties and places may outgrow a broadcast, so they are joined while rows are still narrow.
+    # Most facts have no county; they skip that join, in which they would all share a null key.
+    in_county = labelled(facts.where("county_fips IS NOT NULL"), "county", "county_name", "left")
+    rows = union_all([in_county, facts.where("county_fips IS NULL")])
+    rows = labelled(rows, "place", "place_name", "left")
+    for name, label in _REQUIRED_LABELS.items():
+        rows = labelled(rows, name, label, "inner")
+    return rows.select(*DENORMALIZED.columns)
 
 
 def absent_facts(staged: DataFrame, facts: DataFrame) -> DataFrame:
