@@ -5,6 +5,8 @@ from concurrent.futures import ThreadPoolExecutor
 import pytest
 
 from tests.compare import ask_duckdb, assert_matches_sql, assert_scalable, rows_of
+from townscope.operators.releases import list_catalog
+from townscope.plans.requests import plan_estimate_requests
 from townscope.queries import (
     features,
     features_sql,
@@ -23,7 +25,8 @@ from townscope.queries import (
     warehouse,
     warehouse_sql,
 )
-from townscope.tables import PLACE
+from townscope.sources.store import Store
+from townscope.tables import DATASETS, GROUPS, PLACE, VARIABLES, YEARS
 
 STATEMENTS = {
     ingest.ingest_survey: ingest_sql.INGESTED_FIGURES,
@@ -144,3 +147,15 @@ def test_report_filters_and_columns_reach_the_scan(spark, tiny_dir, capsys):
     scan = capsys.readouterr().out.split("estimates.parquet")[1].split("\n\n")[0]
     assert "EqualTo(variable_id,B01003_001E)" in scan
     assert "margin_of_error" not in scan
+
+
+def test_the_catalog_can_be_listed_for_one_dataset_or_code(spark, tiny_dir):
+    tables = [Store(spark, tiny_dir).read(table) for table in (DATASETS, YEARS, GROUPS, VARIABLES)]
+    for wanted, expected in (("acs1", {"acs1"}), ("acs", {"acs1", "acs5"})):
+        assert {row.dataset_id for row in list_catalog(*tables, wanted).collect()} == expected
+
+
+def test_requests_can_be_planned_for_places_only(spark, tiny_dir, store):
+    plan = plan_estimate_requests(Store(spark, tiny_dir), store, places_only=True)
+    statement = f"FROM ({ingest_sql.ESTIMATE_REQUESTS}) WHERE level = 'place'"
+    assert_matches_sql(plan, statement, tiny_dir)

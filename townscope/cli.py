@@ -21,10 +21,17 @@ from townscope.sources.matrix_csv import read_matrix_csv
 from townscope.sources.service import RecordedService, SurveyService
 from townscope.sources.sql import run_sql
 from townscope.sources.store import Store
+from townscope.streaming.jobs import STREAM_JOBS
 from townscope.tables import RESPONSES, VARIABLES
 
 Command = Callable[[SparkSession, argparse.Namespace], DataFrame]
 
+_MERGES = {
+    "batches": maintenance.append_batches,
+    "revisions": maintenance.merge_revisions,
+    "margins": maintenance.merge_margins,
+}
+
 
 def _service(spark: SparkSession, options: argparse.Namespace) -> SurveyService:
     log = Store(spark, options.log)
@@ -77,6 +84,18 @@ def _backfill(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
     return requests.plan_backfill(Store(spark, options.store), Store(spark, options.output))
 
 
+def _merge(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
+    """Merge logged figures into a store: as whole batches, as revisions, or their margins."""
+    log = Store(spark, options.log).read(RESPONSES)
+    return _MERGES[options.what](Store(spark, options.store), log)
+
+
+def _stream(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
+    """Keep a table current from the files that arrive in a folder."""
+    store, output = Store(spark, options.store), Store(spark, options.output)
+    return STREAM_JOBS[options.job].run(options.inbox, store, output, options.every)
+
+
 def _sql(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
     """Run Spark SQL over the tables of a store."""
     return run_sql(Store(spark, options.store), options.statement, options.parameters)
@@ -121,6 +140,10 @@ def _parser() -> argparse.ArgumentParser:
     add("refresh", _refresh, "folder", fetches=True)
     add("audit", _audit, "store", "output")
     add("backfill", _backfill, "store", "output")
+    add("merge", _merge, "store", "log").add_argument("what", choices=_MERGES)
+    stream = add("stream", _stream, "inbox", "store", "output")
+    stream.add_argument("job", choices=STREAM_JOBS)
+    stream.add_argument("--every", help="keep running at an interval such as '1 minute'")
     sql = add("sql", _sql, "store")
     sql.add_argument("statement")
     sql.add_argument("--parameters", type=json.loads, metavar="JSON", help="values for each :name")
