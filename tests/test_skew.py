@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from tests.compare import assert_rows, assert_scalable, rows_of
 from townscope.operators.numbering import number_rows, rank_descending
 from townscope.operators.quantiles import with_coarse_values
-from townscope.operators.relational import join_on
+from townscope.operators.relational import join_on, top_per_key
 from townscope.operators.tiles import TILE, split_into_tiles
 
 
@@ -77,3 +77,15 @@ def test_a_hot_key_is_split_when_nothing_can_be_broadcast(spark, configure, caps
     assert len(joined.collect()) == count
     joined.explain()
     assert "skew=true" in capsys.readouterr().out
+
+
+def test_optional_keys_match_across_integer_types(spark):
+    left = spark.sql("VALUES (1, NULL), (1, 2), (1, 3) AS rows(state, place)")
+    right = spark.sql("VALUES (1L, NULL), (1L, 2L), (1L, 99999999999L) AS rows(state, place)")
+    matched = join_on(left, right, ["state", "place"], "semi", optional=["place"])
+    assert_rows(matched, [(1, None), (1, 2)])
+
+
+def test_a_top_list_is_cut_before_the_shuffle(spark, capsys):
+    top_per_key(skewed(spark, 100), ["group"], ["value"], 3).explain()
+    assert "row_number(), 3, Partial" in capsys.readouterr().out

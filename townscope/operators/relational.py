@@ -60,7 +60,9 @@ def join_on(
     if nullable:
         # Structs compare their null fields as equal and, unlike `<=>`, keep the partitioning. The
         # hash in front lets a sort order nearly all rows by that one number.
-        helpers = {"_hash": F.xxhash64(*on), "_nullable": F.struct(*nullable)}
+        types = dict(left.dtypes)
+        alike = ", ".join(f"try_cast({quoted(name)} AS {types[name]})" for name in on)
+        helpers = {"_hash": F.expr(f"xxhash64({alike})"), "_nullable": F.struct(*nullable)}
         left, right = left.withColumns(helpers), right.withColumns(helpers).drop(*nullable)
         keys = [*helpers, *keys]
     if how in ("semi", "anti") and not unique:

@@ -179,7 +179,7 @@ def list_members(read: Reader) -> DataFrame:
 def listed_place_rows(estimates: DataFrame, read: Reader) -> DataFrame:
     """Return the place rows that the denormalized table would hold, with their `state_name`.
 
-    This works straight on the base tables that `read` supplies, and on a stream of estimates.
+    This works straight on the base tables that `read` supplies.
     """
     # A state shares its rows' scope, so dataset and year are checked once per state.
     states = having_parents(read(STATES), [YEAR, DATASET], read)
