@@ -38,6 +38,11 @@ def estimate_id_of(margin_id: Column) -> Column:
     return F.regexp_replace(margin_id, r"M\z", "E")
 
 
+def margin_id_of(estimate_id: Column) -> Column:
+    """Return the id under which the service offers an estimate's margin of error."""
+    return F.regexp_replace(estimate_id, r"E\z", "M")
+
+
 def first_non_empty(preferred: Column, fallback: Column) -> Column:
     """Return `preferred` unless it is null or empty."""
     return F.when(preferred != "", preferred).otherwise(fallback)

@@ -58,12 +58,12 @@ def replay_calls(log: DataFrame, policy: RetryPolicy = RetryPolicy()) -> DataFra
     )
 
 
-def failed_calls(judged: DataFrame) -> DataFrame:
+def failed_calls(vetted: DataFrame) -> DataFrame:
     """Return the request and last attempt of each call that was made but never `good`."""
-    bad = judged.where("NOT good AND response_id IS NOT NULL").select(
+    bad = vetted.where("NOT good AND response_id IS NOT NULL").select(
         "call_id", "response_id", "attempt", "status", *REQUEST_COLUMNS
     )
-    unanswered = join_on(bad, judged.where("good"), ["call_id"], "anti")
+    unanswered = join_on(bad, vetted.where("good"), ["call_id"], "anti")
     return first_per_key(unanswered, ["call_id"], [F.bitwise_not("attempt"), "response_id"])
 
 

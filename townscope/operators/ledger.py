@@ -34,10 +34,10 @@ def stage_of_kind() -> Column:
     )
 
 
-def stage_outcomes(judged: DataFrame, stage: Column) -> DataFrame:
+def stage_outcomes(vetted: DataFrame, stage: Column) -> DataFrame:
     """Tell for each release and `stage` with responses whether every call has a `good` one."""
     calls = (
-        judged.where("year IS NOT NULL")
+        vetted.where("year IS NOT NULL")
         .groupBy(*RELEASE, stage.alias("stage"), "call_id")
         .agg(F.bool_or("good").alias("good"))
     )

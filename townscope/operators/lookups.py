@@ -216,7 +216,8 @@ class Lookups:
         probed = materialize(asked.join(held, key, "left").withColumn("source", source))
 
         misses = probed.where("source = 'fetched'").drop("estimate")
-        calls = batch_ids(misses, [*RELEASE, *AREA], "variable_id")
+        by_group = misses.withColumn("group_id", group_of(F.col("variable_id")))
+        calls = batch_ids(by_group, [*RELEASE, *AREA, "group_id"], "variable_id")
         figures = decode.decode_estimates(decode.data_rows(self._fetch("estimates", calls)))
         fetched = join_on(misses, figures, decode.FIGURE_KEY, "left", OPTIONAL_CODES)
         answers = union_all([probed.where("source = 'stored'"), fetched])

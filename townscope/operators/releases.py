@@ -35,7 +35,7 @@ def new_years(releases: DataFrame, years: DataFrame) -> DataFrame:
     return number_rows(absent, "id", RELEASE, start=next_id(years, "id"))
 
 
-def judge_dataset_requests(requests: DataFrame, datasets: DataFrame) -> DataFrame:
+def dataset_outcomes(requests: DataFrame, datasets: DataFrame) -> DataFrame:
     """Add `new_id` and `outcome` to requests to create a dataset from a code and a frequency.
 
     The outcome is `invalid`, `exists`, or `created` for the first valid request of a new id.
@@ -51,8 +51,8 @@ def judge_dataset_requests(requests: DataFrame, datasets: DataFrame) -> DataFram
     outcome = first_that_applies(
         {"invalid": F.col("new_id").isNull(), "created": F.col("creates")}, otherwise="exists"
     )
-    judged = flag_matches(named, creators.select("request_id"), "creates")
-    return judged.withColumn("outcome", outcome).drop("creates")
+    decided = flag_matches(named, creators.select("request_id"), "creates")
+    return decided.withColumn("outcome", outcome).drop("creates")
 
 
 def list_catalog(

@@ -111,7 +111,7 @@ def first_compatible(batches: DataFrame, at_once: int = 256) -> DataFrame:
         pending = materialize(remaining.drop("taken"))
 
 
-def judge_batches(batches: DataFrame, read: Reader) -> DataFrame:
+def batch_outcomes(batches: DataFrame, read: Reader) -> DataFrame:
     """Return `(response_id, n_cells, outcome)` as if batches were appended one by one, in order.
 
     A batch is `empty`, has a `missing_parent`, has a `duplicate_key` in itself, the store or an
@@ -138,13 +138,13 @@ def judge_batches(batches: DataFrame, read: Reader) -> DataFrame:
             "duplicate_key": F.col("stored") | (F.size("variables") < F.col("n_cells")),
         }
     )
-    judged = materialize(
+    decided = materialize(
         batches.select("response_id")
         .join(summaries, "response_id", "left")
         .withColumn("refusal", refusal)
     )
-    winners = first_compatible(judged.where("refusal IS NULL"))
-    return flag_matches(judged, winners, "wins").selectExpr(
+    winners = first_compatible(decided.where("refusal IS NULL"))
+    return flag_matches(decided, winners, "wins").selectExpr(
         "response_id",
         "coalesce(n_cells, 0) AS n_cells",
         "coalesce(refusal, if(wins, 'appended', 'duplicate_key')) AS outcome",

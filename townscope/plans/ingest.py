@@ -230,8 +230,8 @@ class _Stage:
         flags = ready = self.store.read(LEDGER)
         for earlier in _BUILDS_ON.get(self.name, ()):
             ready = ready.where(ledger.flag_of(earlier))
-        judged = union_all(responses.drop("content") for responses in self.parsed.values())
-        outcomes = ledger.stage_outcomes(judged, F.lit(self.name))
+        vetted = union_all(responses.drop("content") for responses in self.parsed.values())
+        outcomes = ledger.stage_outcomes(vetted, F.lit(self.name))
         self.store.replace(LEDGER, ledger.record(flags, outcomes.join(ready, [*RELEASE], "semi")))
 
     def _stored(self, table: Table) -> DataFrame:

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame
 
 from townscope.operators import lookups
-from townscope.operators.releases import judge_dataset_requests
+from townscope.operators.releases import dataset_outcomes
 from townscope.sources.folders import materialize
 from townscope.sources.store import Store
 from townscope.tables import DATASETS, GROUPS
@@ -12,9 +12,9 @@ from townscope.tables import DATASETS, GROUPS
 def create_datasets(store: Store, log: DataFrame) -> DataFrame:
     """Register each valid, new dataset that was requested, and return every request's outcome."""
     requests = lookups.route_requests(log, "datasets", "code", "frequency")
-    judged = materialize(judge_dataset_requests(requests, store.read_or_empty(DATASETS)))
-    store.append(DATASETS, judged.where("outcome = 'created'").withColumnRenamed("new_id", "id"))
-    return judged.select("request_id", "new_id", "outcome")
+    decided = materialize(dataset_outcomes(requests, store.read_or_empty(DATASETS)))
+    store.append(DATASETS, decided.where("outcome = 'created'").withColumnRenamed("new_id", "id"))
+    return decided.select("request_id", "new_id", "outcome")
 
 
 def validate_estimate_requests(store: Store, log: DataFrame, output: Store) -> DataFrame:

@@ -7,14 +7,27 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import DataType
 
 from townscope.functions.columns import matches
+from townscope.functions.text import margin_id_of
 from townscope.operators import revisions
 from townscope.operators.constraints import all_violations, check_schema
 from townscope.operators.decode import parse_responses
 from townscope.operators.relational import join_on
-from townscope.operators.releases import with_year_id
+from townscope.operators.releases import with_year, with_year_id
+from townscope.operators.requests import batch_ids
 from townscope.sources.folders import materialize
+from townscope.sources.service import SurveyService
 from townscope.sources.store import Store
-from townscope.tables import AREA, BASE_TABLES, DOUBLE, ESTIMATES, SCOPE, TEXT, YEARS, Table
+from townscope.tables import (
+    AREA,
+    BASE_TABLES,
+    DOUBLE,
+    ESTIMATES,
+    RELEASE,
+    SCOPE,
+    TEXT,
+    YEARS,
+    Table,
+)
 
 
 def audit(store: Store, output: Store) -> DataFrame:
@@ -35,7 +48,7 @@ def append_batches(store: Store, log: DataFrame) -> DataFrame:
     columns = ("response_id", *SCOPE, *AREA, "variable_ids", "content", "good")
     batches = materialize(parsed.select(*columns)).where("good")
 
-    outcomes = materialize(revisions.judge_batches(batches, store.read))
+    outcomes = materialize(revisions.batch_outcomes(batches, store.read))
     accepted = batches.join(outcomes.where("outcome = 'appended'"), "response_id", "semi")
     store.replace("refused_batches", outcomes.where("outcome != 'appended'"))
     store.append(ESTIMATES, revisions.batch_cells(accepted))
@@ -74,3 +87,11 @@ def merge_margins(store: Store, log: DataFrame) -> DataFrame:
     unmatched = join_on(margins, matched, revisions.FIGURE, "anti", ESTIMATES.optional)
     store.replace("unmatched_margins", unmatched)
     return matched.select(*revisions.FIGURE, "estimate", "margin_of_error").distinct()
+
+
+def fetch_margins(store: Store, service: SurveyService) -> DataFrame:
+    """Ask the service for the margins of error that stored estimates lack, and merge them in."""
+    lacking = with_year(store.read(ESTIMATES).where("margin_of_error IS NULL"), store.read(YEARS))
+    wanted = lacking.withColumn("margin_id", margin_id_of(F.col("variable_id")))
+    requests = batch_ids(wanted, [*RELEASE, *AREA, "group_id"], "margin_id")
+    return merge_margins(store, service.answer("margins", requests))

@@ -166,7 +166,7 @@ QUARANTINED_CELLS = f"""
 REPLAYED_CALLS = f"""
     WITH {DECODED_LOG},
     tries AS (
-        SELECT * FROM judged
+        SELECT * FROM vetted
         QUALIFY row_number() OVER (PARTITION BY call_id, attempt ORDER BY response_id) = 1
     ),
     calls AS (
@@ -228,7 +228,7 @@ UPDATED_LEDGER = f"""
     calls AS (
         SELECT dataset_id, year, call_id, bool_or(good) AS good,
                if(kind IN ('states', 'counties', 'places'), 'geography', kind) AS stage
-        FROM judged WHERE year IS NOT NULL GROUP BY ALL
+        FROM vetted WHERE year IS NOT NULL GROUP BY ALL
     ),
     stages AS (
         SELECT dataset_id, year, stage, bool_and(good) AS done, false AS stored

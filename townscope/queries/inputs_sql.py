@@ -1,11 +1,11 @@
 """Common table expressions, in DuckDB's SQL, that the other `*_sql` modules build on."""
 
-# judged: distinct responses with `good`; pages, entries, cells: what the good ones hold.
+# vetted: distinct responses with `good`; pages, entries, cells: what the good ones hold.
 DECODED_LOG = r"""
     logged AS (
         SELECT DISTINCT *, CASE WHEN json_valid(body) THEN body END AS doc FROM api_responses
     ),
-    judged AS (
+    vetted AS (
         SELECT *, coalesce(status = 200 AND CASE
             WHEN kind = 'years' THEN body IS NOT NULL
             WHEN year IS NULL THEN false
@@ -26,7 +26,7 @@ DECODED_LOG = r"""
     page_headings AS (
         SELECT response_id, dataset_id, good,
                regexp_extract_all(body, '(?is)<h1\b[^>]*>(.*?)</h1>', 1) AS headings
-        FROM judged WHERE kind = 'years'
+        FROM vetted WHERE kind = 'years'
     ),
     page_ranges AS (
         SELECT *, regexp_extract(
@@ -42,7 +42,7 @@ DECODED_LOG = r"""
     ),
     grids AS (
         SELECT * EXCLUDE (body, doc), from_json(doc, '[["VARCHAR"]]')[2:] AS grid
-        FROM judged WHERE good AND kind NOT IN ('years', 'groups', 'variables')
+        FROM vetted WHERE good AND kind NOT IN ('years', 'groups', 'variables')
     ),
     data_rows AS (
         SELECT * EXCLUDE (grid), unnest(grid) AS items, generate_subscripts(grid, 1)::INT AS row_no
@@ -54,7 +54,7 @@ DECODED_LOG = r"""
                generate_subscripts(listed, 1)::INT AS position
         FROM (
             SELECT *, if(kind = 'groups', doc -> '$.groups[*]', doc -> '$.variables.*') AS listed
-            FROM judged WHERE good AND kind IN ('groups', 'variables')
+            FROM vetted WHERE good AND kind IN ('groups', 'variables')
         )
     ),
     all_entries AS (

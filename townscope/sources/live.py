@@ -97,7 +97,7 @@ class LiveService:
         return union_all([attempts, waiting])
 
     def _try_open_calls(self, calls: DataFrame, attempt: int) -> bool:
-        """Try each call without a good response once, as far as today's quota goes."""
+        """Try each unanswered call once, as far as today's quota goes; tell whether any failed."""
         log = self.store.read_or_empty(CALL_LOG)
         today = utc_day(F.col("fetched_at")) == utc_day(F.current_timestamp())
         used, last_id = log.agg(F.count_if(today), F.max("response_id")).first()
@@ -114,10 +114,8 @@ class LiveService:
         first_id = (last_id or 0) + 1
         queue = number_rows(open_calls, "response_id", ["tries", "url"], start=first_id)
         due = queue.where(F.col("response_id") < first_id + self.daily_quota - used)
-        if due.isEmpty():
-            return False
-        self.store.append(CALL_LOG, self._fetch(due, attempt))
-        return True
+        made = self.store.append(CALL_LOG, self._fetch(due, attempt))
+        return not made.where(~is_good()).isEmpty()
 
     def _fetch(self, calls: DataFrame, attempt: int) -> DataFrame:
         """Add each call's answer. Tasks times threads never exceeds the concurrency."""
