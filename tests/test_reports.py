@@ -1,5 +1,8 @@
 """The standard reports on five hand-made places, two of them namesakes."""
 
+import random
+from itertools import product
+
 import pytest
 
 from tests.compare import assert_rows, rows_of
@@ -17,13 +20,12 @@ PLACES = {
 }
 
 
-@pytest.fixture(scope="module")
-def facts(spark):
+def facts_of(spark, places: dict):
     return local_frame(
         spark,
         [
             ("acs5", 1, None, *place, variable, float(value))
-            for place, values in PLACES.items()
+            for place, values in places.items()
             for variable, value in zip(VARIABLES, values)
         ],
         "dataset_id string, year_id long, county_fips long, state_fips long, state_name string,"
@@ -31,6 +33,11 @@ def facts(spark):
     )
 
 
+@pytest.fixture(scope="module")
+def facts(spark):
+    return facts_of(spark, PLACES)
+
+
 def test_counts_and_totals(facts):
     assert rows_of(reports.places_per_state(facts)) == [("Alpha", 3), ("Beta", 1), ("Gamma", 1)]
     totals = rows_of(reports.population_by_state(facts))
@@ -79,3 +86,28 @@ def test_state_high_school_shares_count_a_fact_once_per_pair(facts):
         ("Gamma", 400, 2000, 0.2),
         ("Alpha", 720, 2200, 720 / 2200),
     ]
+
+
+@pytest.mark.parametrize("spread", [3, 40, 1000])
+def test_reports_that_avoid_pairs_equal_all_pairs_of_many_namesakes(spark, spread):
+    draw = random.Random(spread)
+    places = {
+        (1, "Alpha", code, draw.choice(["Hot", "Hot", "Rare", str(code), None])): [
+            draw.randrange(spread) for _ in range(draw.choice([1, 5, 6, 6]))
+        ]
+        for code in range(200)
+    }
+
+    def pairs(left: int, right: int) -> list[tuple]:
+        return [
+            (a[left], b[right], name)
+            for ((*_, name), a), ((*_, other), b) in product(places.items(), repeat=2)
+            if name and name == other and left < len(a) and right < len(b)
+        ]
+
+    facts = facts_of(spark, places)
+    lowest = [("Alpha", name, rent, home) for rent, home, name in sorted(pairs(4, 5))[:25]]
+    assert rows_of(reports.rent_and_home_value(facts)) == lowest
+    people, graduates, _ = zip(*pairs(0, 1))
+    totals = ("Alpha", sum(graduates), sum(people), sum(graduates) / sum(people))
+    assert rows_of(reports.high_school_share_by_state(facts)) == [totals]
