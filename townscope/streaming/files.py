@@ -15,8 +15,12 @@ _ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProv
 def arriving(
     spark: SparkSession, path: str, table: Table, files_per_batch: int | None = None
 ) -> DataFrame:
-    """Stream the rows of a Parquet file, or of the files that land in a folder, however old."""
-    reader = spark.readStream.schema(table.schema).option("maxFileAge", "36500d")
+    """Stream the rows of a Parquet file, or of the files that land under a folder, however old.
+
+    Each file must hold all columns. The folder of a store's response log qualifies.
+    """
+    reader = spark.readStream.schema(table.schema)
+    reader = reader.options(maxFileAge="36500d", recursiveFileLookup=True)
     if files_per_batch:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
     # A file source refuses the path of a single file, but takes a pattern that matches one.
