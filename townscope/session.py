@@ -1,5 +1,6 @@
 """A Spark session with the settings that the jobs are tuned for."""
 
+import tempfile
 from collections.abc import Mapping
 
 from pyspark.sql import SparkSession
@@ -27,3 +28,18 @@ def build_session(
     """Return a session with `SETTINGS` and any overrides. Results do not depend on them."""
     builder = SparkSession.builder.appName("townscope").config(map={**SETTINGS, **(settings or {})})
     return (builder.master(master) if master else builder).getOrCreate()
+
+
+def shared_folder(spark: SparkSession) -> str:
+    """Return the folder that every executor can reach: the session's checkpoint folder.
+
+    A session that runs in a single process is given one if it has none. A cluster must name its own.
+    """
+    context = spark.sparkContext
+    configured = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
+    if configured:
+        return configured
+    if context.master.partition("[")[0] != "local":
+        raise RuntimeError("set spark.checkpoint.dir to a folder that all executors share")
+    context.setCheckpointDir(tempfile.mkdtemp(prefix="townscope-"))
+    return context.getCheckpointDir()

@@ -1,11 +1,16 @@
 """Folder operations on any file system that Spark can reach, and scratch space for jobs."""
 
-import tempfile
 import uuid
+from collections.abc import Callable, Iterator
+from contextlib import contextmanager
 
 from py4j.java_gateway import JavaObject
 from pyspark.sql import DataFrame, SparkSession
 
+from townscope.session import shared_folder
+
+Keep = Callable[[DataFrame], DataFrame]
+
 
 def _locate(spark: SparkSession, path: str) -> tuple[JavaObject, JavaObject]:
     location = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(path)
@@ -47,17 +52,6 @@ def read_text(spark: SparkSession, path: str) -> str:
         stream.close()
 
 
-def shared_folder(spark: SparkSession) -> str:
-    """Return the folder that every executor can reach: the session's checkpoint folder."""
-    context = spark.sparkContext
-    configured = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
-    if configured:
-        return configured
-    if context.master.startswith("local"):
-        return tempfile.gettempdir()
-    raise RuntimeError("set spark.checkpoint.dir to a folder that all executors share")
-
-
 def scratch_folder(spark: SparkSession, purpose: str) -> str:
     """Make a new, uniquely named folder in the shared folder. It lasts until the JVM exits."""
     path = f"{shared_folder(spark).rstrip('/')}/townscope-{purpose}-{uuid.uuid4().hex}"
@@ -67,12 +61,27 @@ def scratch_folder(spark: SparkSession, purpose: str) -> str:
     return path
 
 
+def _write_and_read(rows: DataFrame, folder: str) -> DataFrame:
+    path = f"{folder}/{uuid.uuid4().hex}"
+    rows.write.parquet(path)
+    return rows.sparkSession.read.schema(rows.schema).parquet(path)
+
+
 def materialize(rows: DataFrame) -> DataFrame:
     """Write rows to scratch space and read them back.
 
     The result has no lineage, survives the loss of executors, and has a size the planner knows.
     """
-    spark = rows.sparkSession
-    path = f"{scratch_folder(spark, 'rows')}/rows"
-    rows.write.parquet(path)
-    return spark.read.schema(rows.schema).parquet(path)
+    return _write_and_read(rows, scratch_folder(rows.sparkSession, "rows"))
+
+
+@contextmanager
+def scratch_space(spark: SparkSession, purpose: str) -> Iterator[Keep]:
+    """Yield a `materialize` that writes to a new folder, which is removed when the block ends."""
+    folder = scratch_folder(spark, purpose)
+    try:
+        yield lambda rows: _write_and_read(rows, folder)
+    finally:
+        file_system, location = _locate(spark, folder)
+        file_system.delete(location, True)
+        file_system.cancelDeleteOnExit(location)
