@@ -23,30 +23,49 @@ def _lines() -> Column:
     return F.split("text", "\n")
 
 
-def _narrow(key: Column, core: Column, deletes: Column, part: Column, parts: Column) -> Column:
-    """Restrict the edit to one of `parts` ranges of `core`, and hash the text outside into `key`."""
+def _narrow(region: Column, part: Column, parts: Column) -> Column:
+    """Restrict a region's edit to one of `parts` ranges of positions.
+
+    A region is the `core` of a line that starts at `offset`, and a `key` that hashes the rest.
+    """
+    core, deletes = region["core"], region["deletes"]
     length = (F.length(core) - deletes).cast("long")
     low = F.floor(part * (length + 1) / parts).cast("int")
     high = F.floor((part + 1) * (length + 1) / parts).cast("int") - 1
     before, after = F.left(core, low), F.substr(core, high + deletes + 1)
     return F.struct(
-        F.xxhash64(key, length, part, before, after).alias("key"),
+        F.xxhash64(region["key"], length, part, before, after).alias("key"),
         F.substr(core, low + 1, high - low + deletes).alias("core"),
+        (region["offset"] + low).alias("offset"),
         deletes.alias("deletes"),
     )
 
 
 def _half(deletes: Column, half: Column) -> Column:
-    return _narrow(F.lit(0), F.col("line"), deletes, half, F.lit(2))
+    nothing = F.lit(0).alias("key"), F.lit(0).alias("offset")
+    whole = F.struct(*nothing, F.col("line").alias("core"), deletes.alias("deletes"))
+    return _narrow(whole, half, F.lit(2))
 
 
 def _subdivide(regions: DataFrame, parts: Column) -> DataFrame:
     cut = regions.withColumn("parts", parts.cast("int"))
     cut = cut.withColumn("part", F.explode(indexes(F.col("parts"))))
-    region = _narrow(*map(F.col, ("key", "core", "deletes", "part", "parts")))
+    region = _narrow(F.struct("key", "core", "offset", "deletes"), F.col("part"), F.col("parts"))
     return cut.select("place", region.alias("region")).select("place", "region.*")
 
 
+def _edited_at(line: Column, other: Column, offset: Column) -> Column:
+    """Verify an edit distance of at most 1. `levenshtein` on whole lines would be quadratic."""
+    tail = F.greatest(F.length(line), F.length(other)) - offset - 1
+    middles = (F.substr(text, offset + 1, F.length(text) - offset - tail) for text in (line, other))
+    return (
+        (F.abs(F.length(line) - F.length(other)) <= 1)
+        & (F.left(line, offset) == F.left(other, offset))
+        & (F.right(line, tail) == F.right(other, tail))
+        & (F.levenshtein(*middles) <= 1)
+    )
+
+
 def _matched(regions: DataFrame, *aggregates: Column) -> DataFrame:
     """Keep the rows whose key another line has too, where at least one of them deletes."""
     useful = ((F.count("*") > 1) & (F.max("deletes") == 1)).alias("useful")
@@ -78,10 +97,14 @@ def _one_edit_away(firsts: DataFrame, texts: DataFrame, keep: Keep) -> DataFrame
     variants = _subdivide(blocks, positions).drop("core")
 
     pairs = _matched(variants, F.min("place").alias("earliest"))
-    pairs = pairs.where(F.col("place") != F.col("earliest")).select("place", "earliest").distinct()
-    lines = suspects.select("place", "line")
-    compared = pairs.join(lines.toDF("earliest", "earlier_line"), "earliest").join(lines, "place")
-    return compared.where(F.levenshtein("line", "earlier_line", 1) >= 0).select("place")
+    later = pairs.where("place != earliest").groupBy("place", "earliest")
+    lines = suspects.select("place", "line").distinct()
+    compared = (
+        later.agg(F.min("offset").alias("offset"))
+        .join(lines.toDF("earliest", "earlier_line"), "earliest")
+        .join(lines, "place")
+    )
+    return compared.where(_edited_at(*map(F.col, ("line", "earlier_line", "offset")))).select("place")
 
 
 def repeated_lines(docs: DataFrame, max_edits: int = 1, min_chars: int = 1) -> DataFrame:
