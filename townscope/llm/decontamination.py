@@ -18,7 +18,7 @@ from townscope.llm.corpus import (
     versioned,
 )
 from townscope.llm.expressions import ascii_lower, bind, indexes, merge_spans, or_empty, span
-from townscope.operators.relational import union_all
+from townscope.operators.relational import join_on, union_all
 from townscope.sources.folders import materialize
 
 # A word is a run of ASCII letters, digits and characters beyond ASCII.
@@ -120,7 +120,8 @@ def find_contamination(
             _suspect_spans(texts, windows, each, gram, broadcast_rows) for each in guarantees
         )
         suspects = keep(hits.groupBy(*DOCUMENT).agg(F.collect_set("span").alias("spans")))
-        quoted = texts.join(suspects, list(DOCUMENT)).select(*DOCUMENT, F.inline(bind(_words(), quote)))
+        suspected = join_on(texts, suspects, DOCUMENT, optional=["doc_id"])
+        quoted = suspected.select(*DOCUMENT, F.inline(bind(_words(), quote)))
         passages = windows.select("item_id", F.array_join("words", " ").alias("passage"))
         found = quoted.join(passages, "passage").groupBy(*DOCUMENT).agg(
             merge_spans(F.collect_set("span")).alias("hit_spans"),
