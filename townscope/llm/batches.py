@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-from townscope.functions.columns import quoted, unique_names
+from townscope.functions.columns import quoted
 
 Kernel = Callable[[pa.Array], Sequence[pa.Array | np.ndarray | list]]
 
@@ -42,19 +42,19 @@ def add_columns(
     """
     schema = StructType.fromDDL(added)
     passed = (rows if keep is None else rows.select(*map(quoted, keep))).drop(*schema.names)
-    names = passed.columns
-    source = column if column in names else unique_names([*names, "_source"])[-1]
-    extra = [] if column in names else [F.col(quoted(column)).alias(source)]
-    fields = to_arrow_schema(schema)
+    wanted = list(dict.fromkeys([*passed.columns, column]))
+    source, count, fields = f"_{wanted.index(column)}", len(passed.columns), to_arrow_schema(schema)
+    # Columns travel under their position, since Python tasks cannot take every name.
+    inputs = rows.select(*(F.col(quoted(name)).alias(f"_{n}") for n, name in enumerate(wanted)))
+    outputs = StructType([*inputs.schema[:count], *schema])
 
     def extend(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for piece in pieces(batches, source):
             results = zip(kernel(piece[source]), fields, strict=True)
             arrays = [pa.array(values, field.type) for values, field in results]
-            yield pa.record_batch([*piece.columns[: len(names)], *arrays], [*names, *fields.names])
+            yield pa.record_batch([*piece.columns[:count], *arrays], outputs.names)
 
-    inputs = rows.select(*map(quoted, names), *extra)
-    return inputs.mapInArrow(extend, StructType([*passed.schema, *schema]))
+    return inputs.mapInArrow(extend, outputs).toDF(*passed.columns, *schema.names)
 
 
 def flat_bytes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
