@@ -62,3 +62,9 @@ def bounded_sample(rows: DataFrame, limit: int) -> DataFrame:
 def broadcast_if_small(narrow_rows: DataFrame, max_rows: int = BROADCAST_ROWS) -> DataFrame:
     """Count rows of a few numbers each, and mark them for broadcast only if they are few."""
     return F.broadcast(narrow_rows) if narrow_rows.count() <= max_rows else narrow_rows
+
+
+def among(docs: DataFrame, wanted: DataFrame) -> DataFrame:
+    """Keep the documents whose id is in a written table. If those are few, no text is shuffled."""
+    ids = broadcast_if_small(wanted.selectExpr("doc_id AS _wanted").distinct())
+    return docs.join(ids, F.col("doc_id").eqNullSafe(F.col("_wanted")), "semi")

@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from townscope.llm.corpus import (
     BROADCAST_ROWS,
     DOCUMENT,
+    among,
     attach,
     broadcast_if_small,
     steps,
@@ -120,7 +121,7 @@ def find_contamination(
             _suspect_spans(texts, windows, each, gram, broadcast_rows) for each in guarantees
         )
         suspects = keep(hits.groupBy(*DOCUMENT).agg(F.collect_set("span").alias("spans")))
-        suspected = join_on(texts, suspects, DOCUMENT, optional=["doc_id"])
+        suspected = join_on(among(texts, suspects), suspects, DOCUMENT, optional=["doc_id"])
         quoted = suspected.select(*DOCUMENT, F.inline(bind(_words(), quote)))
         passages = windows.select("item_id", F.array_join("words", " ").alias("passage"))
         found = quoted.join(passages, "passage").groupBy(*DOCUMENT).agg(
