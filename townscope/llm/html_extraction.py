@@ -28,6 +28,7 @@ from townscope.llm.html_blocks import (
     CONTENT_MARKS,
     PATH_BITS,
     Block,
+    marks,
     split_blocks,
 )
 from townscope.llm.lstm import BiLstm
@@ -37,14 +38,17 @@ _MEASURES = 4
 _WIDTH = PATH_BITS + len(BLOCK_TAGS) + _WORD_BUCKETS + _MEASURES
 _CONTENT_COLUMNS = [bit for bit in range(PATH_BITS) if CONTENT >> bit & 1]
 _CLUTTER_COLUMNS = [bit for bit in range(PATH_BITS) if CLUTTER >> bit & 1]
+_DIV_COLUMN = marks(["div"]).bit_length() - 1
+_NEUTRAL = slice((CONTENT | CLUTTER).bit_length(), PATH_BITS)
+_TAGS = slice(PATH_BITS, PATH_BITS + len(BLOCK_TAGS))
 # As the innermost tag, one that marks a part of the page counts as a plain `div`.
 _LEAF_COLUMNS = np.array(
     [0 if tag in CONTENT_MARKS + CLUTTER_MARKS else n for n, tag in enumerate(BLOCK_TAGS)]
 )
 
 _PROSE_CHARS = 80
-_BATCH_PAGES = 16
-_UNMARKED_SHARE = 0.25
+_BATCH_PAGES = 24
+_UNMARKED_SHARE = 0.35
 
 
 def _describe(blocks: Sequence[Block]) -> np.ndarray:
@@ -99,25 +103,41 @@ def _sample_pages(pages: DataFrame, max_pages: int, max_blocks: int) -> list[np.
     return [np.frombuffer(rows, np.float32).reshape(-1, _WIDTH + 1) for rows in found]
 
 
+def _restyle(page: np.ndarray, rows: np.ndarray, rng: np.random.Generator) -> None:
+    """Give some blocks the words of others, and random tags that mark nothing."""
+    page[rows, _TAGS.stop : _WIDTH] = page[rng.integers(len(page), size=len(rows)), _TAGS.stop : _WIDTH]
+    page[rows, _TAGS] = np.eye(len(BLOCK_TAGS))[rng.choice(_LEAF_COLUMNS, len(rows))]
+    page[rows, _NEUTRAL] = rng.random(page[rows, _NEUTRAL].shape) < rng.choice([0.03, 0.1])
+
+
 def _vary(page: np.ndarray, rng: np.random.Generator) -> np.ndarray:
-    """Return a page as another author might have marked it up."""
-    page = page.copy()
-    if rng.random() < _UNMARKED_SHARE:
-        page[:, _CONTENT_COLUMNS + _CLUTTER_COLUMNS] = 0
-        return page
-    # Any stretch may be clutter, such as comments or an advert, and content may take any form.
-    if rng.random() < 0.5:
-        start = rng.integers(len(page))
-        page[start : start + rng.integers(1, 5), [_CLUTTER_COLUMNS[0], -1]] = 1, 0
-    marked = np.flatnonzero(page[:, _CONTENT_COLUMNS + _CLUTTER_COLUMNS].any(axis=1))
-    restyled = marked[rng.random(len(marked)) < 0.3]
-    looks = slice(_CLUTTER_COLUMNS[-1] + 1, _WIDTH)
-    page[restyled, looks] = page[rng.integers(len(page), size=len(restyled)), looks]
-    for columns in (_CONTENT_COLUMNS, _CLUTTER_COLUMNS):
-        renamed = np.flatnonzero(page[:, columns].any(axis=1) & (rng.random(len(page)) < 0.7))
+    """Return a page, or a part of it, as another author might have marked it up."""
+
+    def some(share: float) -> np.ndarray:
+        return rng.random(len(page)) < share
+
+    page, content = page.copy(), page[:, -1] == 1
+    if rng.random() < _UNMARKED_SHARE or not page[:, _CONTENT_COLUMNS].any():
+        page[:, _CONTENT_COLUMNS], page[:, _DIV_COLUMN] = 0, rng.random() < 0.7
+        page[np.ix_(some(rng.choice([0.5, 1, 1])), _CLUTTER_COLUMNS)] = 0
+        if rng.random() < 0.7:
+            return page
+        _restyle(page, np.flatnonzero(content), rng)
+        return page[content][:1]
+
+    # Any stretch may be clutter, and what lies outside marked content needs no mark of its own.
+    page[np.ix_(~page[:, _CONTENT_COLUMNS].any(axis=1) & some(0.3), _CLUTTER_COLUMNS)] = 0
+    start = rng.integers(len(page))
+    page[start : start + rng.integers(6), [_CLUTTER_COLUMNS[0], -1]] = 1, 0
+    strays = np.flatnonzero(content & some(0.2))[1:]
+    page[np.ix_(strays, [*_CONTENT_COLUMNS, -1])] = 0
+    _restyle(page, np.flatnonzero(some(0.3)), rng)
+    for columns, shares in ((_CONTENT_COLUMNS, (1, 0.4, 0.2)), (_CLUTTER_COLUMNS, (1,))):
+        renamed = page[:, columns].any(axis=1) & some(0.8)
         page[np.ix_(renamed, columns)] = 0
-        page[renamed, rng.choice(columns, len(renamed))] = 1
-    return page[rng.random(len(page)) < rng.choice([0.3, 1.0])]
+        for rows in (np.flatnonzero(renamed & some(share)) for share in shares):
+            page[rows, rng.choice(columns, len(rows))] = 1
+    return page[some(rng.choice([0.5, 1, 1]))]
 
 
 def fit_labeller(
