@@ -10,7 +10,8 @@ from pyspark.sql import functions as F
 
 from townscope.functions.columns import quoted
 from townscope.llm import bpe, toxicity
-from townscope.llm.decontamination import mark_contamination
+from townscope.llm.corpus import DOCUMENT, attach, broadcast_if_small
+from townscope.llm.decontamination import find_contamination
 from townscope.llm.jaccard_join import JaccardJoin
 from townscope.llm.line_dedup import dedup_lines
 from townscope.llm.queries import read_table, toxicity_model
@@ -45,13 +46,15 @@ def drop_repeated_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Da
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep the least id of each group linked by sharing 80% of their five-word shingles."""
     copies = JaccardJoin(width=5, threshold=0.8).components(docs).where("doc_id != component_id")
-    return docs.join(copies.select("doc_id"), "doc_id", "anti").select(*map(quoted, docs.columns))
+    kept = docs.join(broadcast_if_small(copies.select("doc_id")), "doc_id", "anti")
+    return kept.select(*map(quoted, docs.columns))
 
 
 def drop_contaminated(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop the documents that hold ten consecutive words of a benchmark item, or a shorter item."""
-    marked = mark_contamination(_wrapped(docs), read_table(spark, sf_dir, "benchmark"))
-    return _unwrapped(marked.where(F.size("hit_spans") == 0), docs)
+    hit = find_contamination(docs, read_table(spark, sf_dir, "benchmark")).select(*DOCUMENT)
+    marked = attach(_wrapped(docs), broadcast_if_small(hit), lambda row: {"clean": row.isNull()})
+    return _unwrapped(marked.where("clean"), docs)
 
 
 def tokenize(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
