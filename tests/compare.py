@@ -2,9 +2,7 @@
 
 import math
 from collections.abc import Iterable
-from contextlib import redirect_stdout
 from datetime import datetime
-from io import StringIO
 from pathlib import Path
 
 import duckdb
@@ -70,9 +68,13 @@ def assert_matches_sql(actual: DataFrame, statement: str, data_dir: str) -> None
     assert_rows(actual, rows_of(expected))
 
 
+def plan_of(rows: DataFrame) -> str:
+    """Return the physical plan as text."""
+    return rows._jdf.queryExecution().executedPlan().toString()
+
+
 def assert_scalable(result: DataFrame) -> None:
     """Check that a plan has no cross join, row-at-a-time Python or single-partition exchange."""
-    with redirect_stdout(StringIO()) as plan:
-        result.explain()
+    plan = plan_of(result)
     for operator in ("CartesianProduct", "NestedLoopJoin", "BatchEvalPython", "SinglePartition"):
-        assert operator not in plan.getvalue(), f"the plan has a {operator}"
+        assert operator not in plan, f"the plan has a {operator}"

@@ -7,7 +7,7 @@ import pytest
 
 from tests import brute_force
 from tests.builders import IN_SCOPE, frame
-from tests.compare import assert_matches_sql, assert_rows, rows_of
+from tests.compare import assert_matches_sql, assert_rows, plan_of, rows_of
 from townscope.operators.features import FeatureMatrix
 from townscope.operators.labels import readable_names
 from townscope.operators.profiles import group_profile
@@ -76,19 +76,33 @@ def test_pivoting_undoes_melting(spark, tiny_dir):
     assert_rows(pivoted.melt().dropna(), rows_of(long))
 
 
-def test_profiles_are_the_same_on_the_path_for_large_states(spark, small_dir):
-    profiles = group_profile(z_scores(spark, small_dir), task_rows=8)
+def test_exact_profiles_of_larger_states(spark, small_dir):
+    profiles = features.state_profile(spark, small_dir)
     assert_matches_sql(profiles, features_sql.STATE_PROFILES, small_dir)
 
 
-def sketch_every_state(spark, data_dir: str):
-    return group_profile(z_scores(spark, data_dir), exact=False, task_rows=0)
+def test_profiles_histograms_and_wide_tables_need_no_python(spark, tiny_dir):
+    matrix = z_scores(spark, tiny_dir)
+    sketched = plan_of(group_profile(matrix, exact=False))
+    others = (group_profile(matrix), matrix.to_wide(), features.pair_histograms(spark, tiny_dir))
+    assert "percentile_approx" in sketched
+    assert not any(
+        "Arrow" in plan or "Python" in plan for plan in (sketched, *map(plan_of, others))
+    )
+
+
+def test_a_failed_export_leaves_the_previous_one_current(spark, tmp_path):
+    matrix = local_frame(spark, [(1, 2, 3.0)], "place_fips long, state_fips long, a double")
+    export_matrix_csv(matrix, str(tmp_path))
+    failing = spark.range(1).selectExpr("id", "double(raise_error('disk full')) AS a")
+    with pytest.raises(Exception, match="disk full"):
+        export_matrix_csv(failing, str(tmp_path))
+    assert_rows(read_matrix_csv(spark, str(tmp_path)), [(1, 2, 3.0)])
 
 
-@pytest.mark.parametrize("query", [features.approx_state_profile, sketch_every_state])
-def test_approximate_quartiles_are_within_one_percent_in_rank(spark, small_dir, query):
+def test_approximate_quartiles_are_within_one_percent_in_rank(spark, small_dir):
     by_state = brute_force.z_scores(brute_force.read_matrix(small_dir)).groupby("state_fips")
-    found = query(spark, small_dir).toPandas().sort_values("feature")
+    found = features.approx_state_profile(spark, small_dir).toPandas().sort_values("feature")
     for state, z in by_state:
         ordered, n, rows = np.sort(z, axis=0), len(z), found[found.state_fips == state]
         assert rows.n_places.tolist() == [n] * z.shape[1]

@@ -3,7 +3,7 @@
 A row keeps its features in one array, so plans stay the same size however many features there are;
 Spark gives up on generated code for rows of more than a hundred columns. Preparation steps are
 recorded, and applied in the form that suits the output: as a built-in expression on each cell of
-the long form, or as array arithmetic on the vectors that the models read.
+a table, or as array arithmetic on the vectors that the models read.
 """
 
 from __future__ import annotations
@@ -166,7 +166,7 @@ class FeatureMatrix:
             .agg(ordered["mean"].alias("means"), ordered["deviation"].alias("deviations"))
         )
         raw = F.transform("vector", partial(_z_score, F.col("means"), F.col("deviations")))
-        rows = self.vectors().join(scalings, list(group)).select(*self.keys, raw.alias("raw"))
+        rows = self.arrays().join(scalings, list(group)).select(*self.keys, raw.alias("raw"))
         return FeatureMatrix(rows, self.keys, self.features)
 
     def z_scores(self) -> FeatureMatrix:
@@ -214,8 +214,15 @@ class FeatureMatrix:
         functions = [step.on_rows for step in self.steps]
         return lambda raw: reduce(lambda values, function: function(values), functions, raw)
 
+    def arrays(self) -> DataFrame:
+        """Return the keys and each row's cells as one `vector`, by built-in expressions alone."""
+        vector = F.col("raw")
+        for step in self.steps:
+            vector = F.transform(vector, step.on_cell)
+        return self.rows.select(*self.keys, vector.alias("vector"))
+
     def vectors(self, *extra: Column) -> DataFrame:
-        """Return the keys, each row's cells as one `vector`, and any expressions on `rows`."""
+        """Return the same by NumPy, for models that work in it, with any expressions on `rows`."""
         vector, prepare = F.col("raw"), self.preparation()
         if self.steps:
             vector = map_vectors(lambda raw: as_lists(prepare(raw)), "array<double>", "raw")
@@ -229,7 +236,7 @@ class FeatureMatrix:
         indexes = {feature: index for index, feature in enumerate(self.features)}
         names = unique_names([*self.keys, *map(name_of, features)])[len(self.keys) :]
         columns = (f"vector[{indexes[f]}] AS {quoted(name)}" for f, name in zip(features, names))
-        return self.vectors().selectExpr(*self.keys, *columns)
+        return self.arrays().selectExpr(*self.keys, *columns)
 
     def _then(self, step: Step) -> FeatureMatrix:
         return replace(self, steps=(*self.steps, step))
@@ -244,9 +251,9 @@ def _z_score(means: Column, deviations: Column, value: Column, index: Column) ->
     return ratio_or_zero(value - means[index], deviations[index])
 
 
-def distinct_variables(estimates: DataFrame) -> tuple[str, ...]:
-    """Return the variable ids of some estimates in order, and refuse more than a matrix holds."""
-    found = estimates.select("variable_id").distinct().limit(MAX_FEATURES + 1).collect()
-    if len(found) > MAX_FEATURES:
-        raise ValueError(f"more than {MAX_FEATURES} variables; select some groups first")
+def distinct_variables(estimates: DataFrame, max_features: int = MAX_FEATURES) -> tuple[str, ...]:
+    """Return the variable ids of some estimates in order, and refuse more than `max_features`."""
+    found = estimates.select("variable_id").distinct().limit(max_features + 1).collect()
+    if len(found) > max_features:
+        raise ValueError(f"more than {max_features} variables; allow more or select some groups")
     return tuple(sorted(row.variable_id for row in found))

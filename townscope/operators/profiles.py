@@ -3,14 +3,11 @@
 from collections.abc import Mapping, Sequence
 from itertools import combinations_with_replacement
 
-import numpy as np
-import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from townscope.functions.columns import array_literal, as_doubles
 from townscope.functions.numbers import is_infinite
-from townscope.functions.vectors import as_matrix
 from townscope.operators.features import FeatureMatrix
 from townscope.operators.quantiles import with_coarse_values
 from townscope.operators.relational import top_per_key
@@ -19,9 +16,6 @@ from townscope.variables import FEATURE_SETS, SENTINEL
 
 QUARTILES = {"p25": 0.25, "p50": 0.5, "p75": 0.75}
 
-# The largest group that one task may hold: some 70 MB at 180 features.
-TASK_ROWS = 50_000
-
 # A sketched quartile is off by at most one in this many ranks.
 _SKETCH_ACCURACY = 1000
 _STATISTICS = ("mean", "std", "min", *QUARTILES, "max")
@@ -70,32 +64,20 @@ def melt_feature_sets(
     return cells.where("feature_set IS NOT NULL")
 
 
-def _describe_in_tasks(matrix: FeatureMatrix, group: str) -> DataFrame:
-    """Describe groups that are known to be small, each from its rows in one task."""
-
-    def describe(rows: pa.Table) -> pa.Table:
-        values = as_matrix(rows["vector"])
-        count, width = values.shape
-        quantiles = np.quantile(values, [0, *QUARTILES.values(), 1], axis=0)
-        return pa.table(
-            {
-                group: pa.repeat(rows[group][0], width),
-                "index": np.arange(width, dtype=np.int32),
-                "n_places": np.full(width, count),
-                "mean": values.mean(axis=0),
-                "std": values.std(axis=0, ddof=1) if count > 1 else pa.nulls(width, pa.float64()),
-                **dict(zip(["min", *QUARTILES, "max"], quantiles)),
-            }
-        )
-
-    statistics = ", ".join(f"{name} double" for name in _STATISTICS)
-    schema = f"{matrix.rows.select(group).schema.toDDL()}, index int, n_places bigint, {statistics}"
-    return matrix.vectors().select(group, "vector").groupBy(group).applyInArrow(describe, schema)
-
+def group_profile(
+    matrix: FeatureMatrix, group: str = "state_fips", exact: bool = True
+) -> DataFrame:
+    """Describe each feature of a clean matrix by group: mean, sample deviation, range, quartiles.
 
-def _describe_in_stages(cells: DataFrame, group: str, quartiles: Column) -> DataFrame:
-    """Describe groups of any size by aggregates that Spark merges across tasks."""
-    return cells.groupBy(group, "index").agg(
+    No group ever meets in a task. Its values are narrowed down to those near a quartile or, unless
+    `exact`, only sketched.
+    """
+    cells, levels = matrix.cells(), list(QUARTILES.values())
+    quartiles = F.percentile_approx("value", levels, _SKETCH_ACCURACY)
+    if exact:
+        cells = with_coarse_values(cells, [group, "index"], "value", levels, matrix.rows.count())
+        quartiles = F.percentile("coarse", levels)
+    described = cells.groupBy(group, "index").agg(
         F.count("*").alias("n_places"),
         F.avg("value").alias("mean"),
         F.stddev_samp("value").alias("std"),
@@ -103,27 +85,6 @@ def _describe_in_stages(cells: DataFrame, group: str, quartiles: Column) -> Data
         *(quartiles[index].alias(name) for index, name in enumerate(QUARTILES)),
         F.max("value").alias("max"),
     )
-
-
-def group_profile(
-    matrix: FeatureMatrix, group: str = "state_fips", exact: bool = True, task_rows: int = TASK_ROWS
-) -> DataFrame:
-    """Describe each feature of a clean matrix by group: mean, sample deviation, range, quartiles.
-
-    Groups are counted first. One with more than `task_rows` rows never meets in a task: its values
-    are narrowed down to those near a quartile or, unless `exact`, only sketched.
-    """
-    sizes = dict(matrix.rows.groupBy(group).count().where(F.col("count") > task_rows).collect())
-    is_large, levels = F.col(group).isin(list(sizes)), list(QUARTILES.values())
-    described = _describe_in_tasks(matrix.where(~is_large), group)
-    if sizes:
-        cells = matrix.where(is_large).cells()
-        quartiles = F.percentile_approx("value", levels, _SKETCH_ACCURACY)
-        if exact:
-            largest = max(sizes.values())
-            cells = with_coarse_values(cells, [group, "index"], "value", levels, largest)
-            quartiles = F.percentile("coarse", levels)
-        described = described.unionByName(_describe_in_stages(cells, group, quartiles))
     return described.select(group, matrix.feature_name(), "n_places", *_STATISTICS)
 
 
@@ -161,7 +122,7 @@ def pair_histograms(
     pair_list = array_literal(pairs, "struct<feature_set: string, a: int, b: int>")
     names = array_literal(matrix.features, "string")
     return (
-        matrix.vectors()
+        matrix.arrays()
         .select(F.transform("vector", bin_of).alias("bins"))
         .select("bins", F.inline(pair_list))
         .groupBy("feature_set", "a", "b", F.expr("bins[a] AS bin_a"), F.expr("bins[b] AS bin_b"))

@@ -66,7 +66,7 @@ def state_highlights(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def approx_state_profile(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Give each state's quartiles of every z-scored feature, from a sketch if it is large."""
+    """Give each state's quartiles of every z-scored feature, from a sketch."""
     profile = profiles.group_profile(z_scores(spark, data_dir), exact=False)
     return profile.select("state_fips", "feature", "n_places", *profiles.QUARTILES)
 

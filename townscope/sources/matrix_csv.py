@@ -17,7 +17,7 @@ def write_matrix_csv(matrix: DataFrame, path: str) -> None:
 def export_matrix_csv(matrix: DataFrame, folder: str) -> str:
     """Write the next numbered export under `folder` and return its path.
 
-    Earlier exports stay readable while this one is written; the highest number is the current one.
+    Earlier exports stay readable, and the last of them is the `current_export` until this one ends.
     """
     earlier = folders.matching(matrix.sparkSession, f"{folder}/export-*")
     number = int(earlier[-1].rpartition("-")[2]) + 1 if earlier else 1
@@ -26,15 +26,22 @@ def export_matrix_csv(matrix: DataFrame, folder: str) -> str:
     return path
 
 
+def current_export(spark: SparkSession, folder: str) -> str | None:
+    """Return the path of the newest export under `folder` that was completed, if there is one."""
+    markers = folders.matching(spark, f"{folder}/export-*/_SUCCESS")
+    return markers[-1].removesuffix("/_SUCCESS") if markers else None
+
+
 def read_matrix_csv(
     spark: SparkSession, path: str, features: Sequence[str] | None = None
 ) -> DataFrame:
     """Read a wide matrix: two integer codes, then one double per feature.
 
-    Without `features`, the first file's header names them. Types are never guessed from values.
+    A folder of exports stands for its current one. Without `features`, the first file's header
+    names them. Types are never guessed from values.
     Reading fails on any file whose header differs and on any field that is not a number.
     """
-    codes = PLACE_MATRIX.key
+    path, codes = current_export(spark, path) or path, PLACE_MATRIX.key
     if features is None:
         features = spark.read.csv(path, header=True).columns[len(codes) :]
     schema = StructType([StructField(name, LONG) for name in codes])
