@@ -128,6 +128,12 @@ def test_six_points_by_hand(spark):
     assert scores == pytest.approx([0.780684, 0], abs=1e-6)
 
 
+def test_a_fit_that_has_not_settled_is_refused(spark):
+    matrix = points(spark, np.random.default_rng(1).lognormal(size=(500, 4)))
+    with pytest.raises(RuntimeError, match="has not settled"):
+        fit_kmeans(matrix, [4], seed=7, max_passes=1)
+
+
 def test_clusters_do_not_depend_on_partitioning(spark):
     matrix = points(spark, np.random.default_rng(1).lognormal(size=(6000, 4)))
     shuffled = FeatureMatrix(matrix.rows.repartition(3), matrix.keys, matrix.features)
@@ -147,7 +153,7 @@ def test_a_sampled_silhouette_is_close_to_the_exact_one(spark):
     vectors = np.random.default_rng(2).lognormal(size=(12_000, 3))
     matrix = points(spark, vectors)
     clusterings = measure(matrix.vectors(), [vectors[:2], vectors[:6]])
-    exact = exact_silhouettes(matrix, clusterings)
+    exact = exact_silhouettes(matrix, clusterings, block_rows=5000)
     assert sampled_silhouettes(matrix, clusterings) == pytest.approx(exact, abs=0.02)
 
 
