@@ -37,3 +37,13 @@ def map_vectors(
         return pa.concat_arrays([function(piece) for piece in pieces])
 
     return F.arrow_udf(apply, return_type)(column)
+
+
+def pack(vectors: np.ndarray) -> pa.Array:
+    """Store each vector as bytes, which Spark compares and moves without looking inside."""
+    return pa.array([vector.tobytes() for vector in vectors], pa.binary())
+
+
+def unpack(packed: pa.Array | pa.ChunkedArray) -> np.ndarray:
+    """Return a non-empty column of packed vectors as a matrix."""
+    return np.frombuffer(b"".join(packed.to_numpy(zero_copy_only=False))).reshape(len(packed), -1)

@@ -1,0 +1,37 @@
+"""Rows that are written once, for many tasks to read instead of each being sent a copy."""
+
+from collections import defaultdict
+from collections.abc import Iterator, Mapping, Sequence
+from dataclasses import dataclass
+
+import pyarrow as pa
+import pyarrow.parquet as pq
+from pyarrow.fs import FileSystem
+from pyspark.sql import DataFrame
+
+from townscope.sources import folders
+
+
+@dataclass(frozen=True)
+class Blocks:
+    """The Parquet files of numbered blocks. PyArrow must be able to open the shared folder."""
+
+    files: Mapping[int, Sequence[str]]
+
+    @classmethod
+    def write(cls, rows: DataFrame, block: str) -> "Blocks":
+        """Write rows to scratch space, divided by an integer column."""
+        spark = rows.sparkSession
+        folder = f"{folders.scratch_folder(spark, 'blocks')}/rows"
+        rows.hint("rebalance", block).write.partitionBy(block).parquet(folder)
+        files = defaultdict(list)
+        for path in folders.matching(spark, f"{folder}/{block}=*/*.parquet"):
+            files[int(path.split("/")[-2].partition("=")[2])].append(path)
+        return cls(dict(files))
+
+    def read(self, block: int, batch_rows: int) -> Iterator[pa.RecordBatch]:
+        """Yield a block's rows in bounded batches, inside a task."""
+        for address in self.files.get(block, ()):
+            file_system, path = FileSystem.from_uri(address)
+            with file_system.open_input_file(path) as file:
+                yield from pq.ParquetFile(file).iter_batches(batch_rows, use_threads=False)
