@@ -1,10 +1,14 @@
 """Building the warehouse in full and load by load."""
 
+import pytest
+
 from tests.compare import assert_matches_sql, assert_rows, rows_of
 from townscope.operators.star import DENORMALIZED, FACTS, list_members
 from townscope.plans import warehouse
 from townscope.plans.reports import run_reports, summarize
+from townscope.queries import reports as report_queries
 from townscope.queries import reports_sql, warehouse_sql
+from townscope.sources.folders import exists
 from townscope.sources.matrix_csv import read_matrix_csv
 from townscope.sources.store import Store
 from townscope.tables import BASE_TABLES, PLACE_MATRIX
@@ -23,6 +27,8 @@ def test_a_second_rebuild_replaces_everything(spark, odd_dir, tiny_dir, store):
     assert_matches_sql(full, warehouse_sql.DENORMALIZED_WITHOUT_IDS, odd_dir)
     ids = fact_ids(store.read(FACTS))
     assert ids == list(range(1, len(ids) + 1))
+    staged = store.read("staging_estimates").selectExpr("sum(copies)")
+    assert_rows(staged, [(Store(spark, odd_dir).read("estimates").count(),)])
     assert all(store.has(f"staging_{table.name}") for table in BASE_TABLES)
     assert_rows(read_matrix_csv(spark, export), rows_of(store.read(PLACE_MATRIX)))
 
@@ -30,6 +36,23 @@ def test_a_second_rebuild_replaces_everything(spark, odd_dir, tiny_dir, store):
     assert_matches_sql(reports, reports_sql.STACKED_REPORTS, odd_dir)
 
 
+def test_too_many_variables_are_refused_before_any_write(spark, tiny_dir, store):
+    with pytest.raises(ValueError, match="more than 3 variables"):
+        warehouse.rebuild_warehouse(Store(spark, tiny_dir), store, max_features=3)
+    assert not exists(spark, store.root)
+
+
+def test_the_report_query_reads_one_written_table(spark, tiny_dir, monkeypatch):
+    def stop(facts, output):
+        raise InterruptedError({path.rpartition("/")[0] for path in facts.inputFiles()})
+
+    monkeypatch.setattr("townscope.plans.reports.write_reports", stop)
+    with pytest.raises(InterruptedError) as stopped:
+        report_queries.run_reports(spark, tiny_dir)
+    [folder] = stopped.value.args[0]
+    assert f"/{DENORMALIZED.name}/version=" in folder
+
+
 def test_fact_loads_go_on_numbering_and_insert_once(spark, odd_dir, store, many_partitions):
     source = Store(spark, odd_dir)
     first = warehouse.merge_facts(store, warehouse.finished_releases(source), load_no=1)

@@ -8,24 +8,28 @@ from pyspark.sql import functions as F
 
 from townscope.functions.columns import array_literal
 from townscope.operators.relational import one_per_key
-from townscope.sources.folders import materialize
+from townscope.sources.folders import Keep, materialize
 
 # `monotonically_increasing_id` holds the partition above this many bits and the row below them.
 _ROW_BITS = 33
 
 
 def number_rows(
-    rows: DataFrame, name: str, order_by: Sequence[Column | str] = (), start: int = 1
+    rows: DataFrame,
+    name: str,
+    order_by: Sequence[Column | str] = (),
+    start: int = 1,
+    keep: Keep = materialize,
 ) -> DataFrame:
     """Number rows from `start` without gaps, in the given order if there is one.
 
     Each partition numbers its own rows, and is then shifted by the sizes of the partitions before
-    it. The local numbers are written out first, so a recomputed task cannot change them. End
+    it. `keep` writes the local numbers out first, so a recomputed task cannot change them. End
     `order_by` with a unique key: rows that tie cannot be split between partitions.
     """
     if order_by:
         rows = rows.repartitionByRange(*order_by).sortWithinPartitions(*order_by)
-    tagged = materialize(rows.withColumn(name, F.monotonically_increasing_id()))
+    tagged = keep(rows.withColumn(name, F.monotonically_increasing_id()))
     partition = F.shiftright(name, _ROW_BITS).cast("int")
     sizes = dict(tagged.groupBy(partition).count().collect())
     earlier = (sizes.get(index, 0) for index in range(max(sizes, default=0)))

@@ -79,11 +79,12 @@ FACTS = replace(
         "margin_of_error": DOUBLE,
         "load_no": INT,
     },
+    sort_by=("variable_id", "state_fips"),
     has_copies=False,
 )
 
-# Not partitioned: its files follow the facts' release folders, so their statistics prune as well,
-# and the wide rows need no sort on the way out.
+# Not partitioned: its files follow the facts' release folders and order, so their statistics prune
+# as well, and the wide rows need no sort on the way out.
 DENORMALIZED = Table(
     "full_estimate",
     {

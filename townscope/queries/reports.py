@@ -5,7 +5,9 @@ from pyspark.sql import functions as F
 
 from townscope.operators import comparisons, reports
 from townscope.operators.star import place_facts
-from townscope.plans.reports import extract_variables, summarize, write_reports
+from townscope.plans import reports as report_job
+from townscope.plans.reports import extract_variables
+from townscope.plans.warehouse import write_snapshot
 from townscope.sources.store import Store
 from townscope.tables import COUNTIES, ESTIMATES, PLACES, STATES, YEARS
 from townscope.variables import HIGH_SCHOOL_GRADUATES, MEDIAN_HOME_VALUE, MEDIAN_RENT, POPULATION
@@ -24,8 +26,10 @@ def _estimates(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def run_reports(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Write all six standard reports in one run; return their main figures stacked."""
-    return summarize(write_reports(_named_facts(spark, data_dir), Store.scratch(spark)))
+    """Write the denormalized table and all six reports on it; return their main figures stacked."""
+    warehouse = Store.scratch(spark)
+    write_snapshot(Store(spark, data_dir), warehouse)
+    return report_job.summarize(report_job.run_reports(warehouse, Store.scratch(spark)))
 
 
 def places_per_state(spark: SparkSession, data_dir: str) -> DataFrame:

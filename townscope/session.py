@@ -33,7 +33,8 @@ def build_session(
 def shared_folder(spark: SparkSession) -> str:
     """Return the folder that every executor can reach: the session's checkpoint folder.
 
-    A session that runs in a single process is given one if it has none. A cluster must name its own.
+    A session that runs in a single process is given one if it has none. A cluster must name its
+    own.
     """
     context = spark.sparkContext
     configured = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()

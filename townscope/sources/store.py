@@ -14,7 +14,8 @@ from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 from itertools import groupby
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from townscope.functions.columns import matches_any
@@ -47,11 +48,17 @@ def conform(rows: DataFrame, table: Table) -> DataFrame:
     )
 
 
-def _restore(rows: DataFrame, table: Table) -> DataFrame:
-    """Undo what partition folders do to rows: they reorder columns and turn empty text to null."""
-    texts = [name for name in table.partition_by if table.columns[name] == TEXT]
-    columns = [f"ifnull({name}, '') AS {name}" if name in texts else name for name in table.columns]
-    return rows.selectExpr(*columns) if columns else rows
+def _declared(rows: DataFrame, table: Table) -> DataFrame:
+    """Undo what folders do to rows: they add columns and reorder them."""
+    return rows.select(*table.columns) if table.columns else rows
+
+
+def _folder_columns(table: Table) -> dict[str, Column]:
+    """Return the columns that name a table's folders. Text may be too long, so its hash does."""
+    return dict(
+        (f"{name}_hash", F.crc32(name)) if table.columns[name] == TEXT else (name, F.col(name))
+        for name in table.partition_by
+    )
 
 
 @dataclass(frozen=True)
@@ -135,7 +142,7 @@ class Store:
         reader = self.spark.read.schema(table.schema)
         if base_path:
             reader = reader.option("basePath", base_path)
-        return _restore(reader.parquet(*paths), table)
+        return _declared(reader.parquet(*paths), table)
 
     def _initial(self, table: Table) -> DataFrame | None:
         if folders.exists(self.spark, self._delivery(table)):
@@ -162,9 +169,12 @@ class Store:
         last = int(attempts[-1].rpartition("=")[2].partition("-")[0]) if attempts else 0
         version = f"{folder}/version={last + 1:09d}-{mode}"
 
-        rows = conform(rows, table)
-        rows.write.partitionBy(*table.partition_by).parquet(version)
-        written = _restore(self.spark.read.schema(rows.schema).parquet(version), table)
+        by_folder = _folder_columns(table)
+        rows = conform(rows, table).withColumns(by_folder)
+        if table.sort_by:
+            rows = rows.sortWithinPartitions(*by_folder, *table.sort_by)
+        rows.write.partitionBy(*by_folder).parquet(version)
+        written = _declared(self.spark.read.schema(rows.schema).parquet(version), table)
         changes_nothing = mode == _APPEND and self.has(table) and written.isEmpty()
         if not changes_nothing:
             marker = json.dumps([dict(each) for each in replaces], default=str)

@@ -6,7 +6,7 @@ and place codes are unique only within their state.
 """
 
 from collections.abc import Callable, Mapping
-from dataclasses import dataclass, field
+from dataclasses import dataclass, field, replace
 
 from pyspark.sql import DataFrame
 from pyspark.sql import types as T
@@ -38,7 +38,8 @@ class Table:
     """A table's name, columns and key. Columns are required unless listed as `optional`.
 
     A table without declared columns takes the schema of whatever is written to it. In a table that
-    `has_copies`, a row may come more than once.
+    `has_copies`, a row may come more than once. Files are written in the order of `sort_by`, so
+    that filters on those columns can skip most of each.
     """
 
     name: str
@@ -46,6 +47,7 @@ class Table:
     key: tuple[str, ...] = ()
     optional: tuple[str, ...] = ()
     partition_by: tuple[str, ...] = ()
+    sort_by: tuple[str, ...] = ()
     has_copies: bool = False
 
     @property
@@ -105,6 +107,12 @@ ESTIMATES = Table(
     partition_by=("year_id",),
     has_copies=True,
 )
+# The same table with the response that each figure came from, where an ingest recorded it.
+TRACED_ESTIMATES = replace(
+    ESTIMATES,
+    columns={**ESTIMATES.columns, "response_id": LONG},
+    optional=(*ESTIMATES.optional, "response_id"),
+)
 BASE_TABLES = (DATASETS, YEARS, GROUPS, VARIABLES, STATES, COUNTIES, PLACES, ESTIMATES)
 
 LEDGER = Table(
