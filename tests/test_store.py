@@ -1,4 +1,4 @@
-"""Stored tables: all-or-nothing writes, copies, and the insert, update and upsert built on them."""
+"""Stored tables: all-or-nothing writes, copies, and the inserts and updates built on them."""
 
 import pytest
 from pyspark.sql import functions as F
@@ -85,13 +85,6 @@ def test_update_changes_all_copies_once(spark, store):
         writes.update_where(store, ESTIMATES, {}, {"colour": 1})
 
 
-def test_upsert_replaces_only_where_told(spark, store):
-    larger = F.col("estimate") > F.col("stored.estimate")
-    writes.upsert(store, ESTIMATES, rows(spark, (1, 1, 5), (1, 2, 5), (2, 1, 5)), larger)
-    writes.upsert(store, ESTIMATES, rows(spark, (1, 1, 9), (2, 1, 1), (2, None, 3)), larger)
-    assert_rows(values(store), [(1, 1, 9.0), (1, 2, 5.0), (2, 1, 5.0), (2, None, 3.0)])
-
-
 def test_a_checked_batch_goes_in_whole_or_not_at_all(spark, odd_dir):
     store = Store(spark, odd_dir).writable_copy()
     fresh = estimate(1, "X1_001E", 1, state_fips=777)

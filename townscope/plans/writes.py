@@ -1,21 +1,17 @@
-"""Insert, update and upsert for stored tables. Each can be repeated without changing anything."""
+"""Inserts and updates for stored tables. Each can be repeated without changing anything."""
 
 from collections.abc import Mapping
-from functools import partial
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from townscope.functions.columns import matches, matches_any
+from townscope.functions.columns import matches
 from townscope.operators.constraints import check_schema, violations
 from townscope.operators.relational import join_on, require_columns
 from townscope.sources.folders import materialize
 from townscope.sources.store import Store, conform
 from townscope.tables import Table
 
-# A table that upserts have left in more pieces than this is rewritten as one.
-_MAX_VERSIONS = 64
-
 
 def partitions_of(table: Table, rows: DataFrame) -> list[dict[str, object]]:
     """Return the partitions that some rows lie in. An unpartitioned table is one partition."""
@@ -57,30 +53,3 @@ def update_where(
     new_values = {name: F.lit(value).cast(types[name]) for name, value in values.items()}
     changed = stored.where(matches(conditions)).withColumns(new_values)
     return store.replace_where(table, changed, [conditions])
-
-
-def upsert(store: Store, table: Table, rows: DataFrame, replaces: Column) -> None:
-    """Merge uniquely keyed rows into a table.
-
-    A row with a new key is appended. A row takes the place of the one `stored` under its key if
-    `replaces` holds, and only partitions in which that happens are rewritten.
-    """
-    if not store.has(table):
-        store.append(table, rows)
-        return
-    join = partial(join_on, on=table.key, optional=table.optional)
-    rows = materialize(conform(rows, table))
-    stored = store.read(table).where(matches_any(partitions_of(table, rows)))
-    compared = join(rows, stored.select(*table.key, F.struct("*").alias("stored")), how="left")
-    is_new = F.col("stored").isNull()
-    changing = compared.where(is_new | replaces)
-    changes = materialize(changing.withColumn("new", is_new).drop("stored"))
-
-    updates = changes.where("NOT new").drop("new")
-    partitions = partitions_of(table, updates)
-    if partitions:
-        kept = join(stored.where(matches_any(partitions)), updates, how="anti", unique=True)
-        store.replace_where(table, kept.unionByName(updates), partitions)
-    store.append(table, changes.where("new"))
-    if len(store.versions(table)) > _MAX_VERSIONS:
-        store.compact(table)

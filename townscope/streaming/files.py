@@ -47,8 +47,8 @@ def keep_current(
     table: Table,
     merge: Callable[[DataFrame, int], None],
     every: str | None = None,
-) -> DataFrame:
-    """Hand each increment of a stream to `merge`, then return the table that it maintains.
+) -> None:
+    """Hand each increment of a stream to `merge`, which maintains a table.
 
     Without `every` this works through what has arrived and stops; with an interval such as
     `1 minute` it keeps running. Progress is saved in the store, and a restart may repeat the last
@@ -67,4 +67,3 @@ def keep_current(
         query.awaitTermination()
     finally:
         query.stop()
-    return store.read_or_empty(table)
