@@ -6,8 +6,10 @@ import pytest
 
 from tests.builders import figures, frame, response
 from tests.compare import assert_rows, rows_of
+from townscope.operators.decode import parse_responses
 from townscope.operators.geography import flatten_geography, nest_geography
 from townscope.plans import loads
+from townscope.plans.archive import ORIGINAL_RESPONSES, ArchivedService
 from townscope.plans.ingest import (
     TABLES,
     Ingest,
@@ -15,9 +17,18 @@ from townscope.plans.ingest import (
     register_datasets,
     register_offered_years,
 )
-from townscope.sources.service import RecordedService
+from townscope.sources.service import RecordedService, unanswered
 from townscope.sources.store import Store
-from townscope.tables import COUNTIES, ESTIMATES, LEDGER, PLACES, RESPONSES, STATES, YEARS
+from townscope.tables import (
+    COUNTIES,
+    ESTIMATES,
+    LEDGER,
+    PLACES,
+    RESPONSES,
+    STATES,
+    TRACED_ESTIMATES,
+    YEARS,
+)
 from townscope.variables import POPULATION
 
 LOG = [
@@ -81,6 +92,56 @@ def test_an_ingest_goes_on_after_a_stop_and_after_a_failed_call(spark, store):
     assert_rows(store.read(loads.REJECTED_CELLS), [(6, 1, 1, POPULATION, "N/A", "not_numeric")])
 
 
+def test_a_request_that_was_never_answered_keeps_its_stage_open(spark, store):
+    one_answer = LOG[:6]
+    Ingest(store, RecordedService(frame(spark, RESPONSES, one_answer))).run(years=[2019])
+    assert flags(store) == (True, True, True, False)
+    gap = ("estimates", "acs5", 2019, None, 1, None, 200, (POPULATION,))
+    assert_rows(store.read(loads.UNANSWERED_REQUESTS), [gap])
+
+    Ingest(store, RecordedService(frame(spark, RESPONSES, [*one_answer, RETRY]))).resume()
+    assert flags(store) == (True, True, True, True)
+    assert_rows(store.read(ESTIMATES).select("place_fips"), [(100,), (200,)])
+    assert store.read(loads.UNANSWERED_REQUESTS).isEmpty()
+
+
+def test_a_batch_is_answered_only_as_far_as_its_variables_are(spark):
+    requests = frame(spark, RESPONSES, [figures(1, 100, ["A", "B", "C"])])
+    log = frame(spark, RESPONSES, [figures(2, 100, ["B", "Z"]), figures(3, 100, ["C"], status=500)])
+    gaps = unanswered("estimates", requests, parse_responses(log, "estimates"))
+    assert_rows(gaps.select("variable_ids"), [(("A", "C"),)])
+
+
+def test_discovery_takes_new_years_and_late_margins_and_keeps_the_responses(spark, store):
+    def discover(*more: dict) -> None:
+        log = frame(spark, RESPONSES, [*LOG, RETRY, *more] * 2)
+        Ingest(store, ArchivedService(RecordedService(log), store), margins=True).discover()
+
+    discover(response(20, "years", "<h1>(2019-2019)</h1>"))
+    assert flags(store) == (True, True, True, False)
+    discover(
+        response(21, "years", "<h1>(2019-2020)</h1>"),
+        figures(22, 100, ["B01003_001M"], ["7"], kind="margins"),
+        figures(23, 200, ["B01003_001M"], ["-2"], kind="margins"),
+    )
+    assert_rows(store.read(LEDGER), [("acs5", 2019, *[True] * 4), ("acs5", 2020, *[False] * 4)])
+    traced = store.read(TRACED_ESTIMATES).select("estimate", "margin_of_error", "response_id")
+    assert_rows(traced, [(1000.0, 7.0, 6), (500.0, None, 9)])
+    archived = store.read(ORIGINAL_RESPONSES).where("url LIKE 'https://%'").select("response_id")
+    assert_rows(archived, [(n,) for n in (*range(1, 8), 9, *range(20, 24))])
+    assert_rows(
+        store.read(loads.REJECTED_CELLS).select("reason"), [("not_numeric",), ("negative",)]
+    )
+
+
+@pytest.mark.parametrize("kind", ["estimates", "statewide"])
+def test_any_dataset_id_can_be_loaded(spark, store, kind):
+    ids = ["x" * 300, "", "a/b"]
+    log = [figures(n, 1, ["A"], ["1", "01", "1"], kind=kind, dataset_id=ids[n]) for n in range(3)]
+    table = loads.load_estimates(store, frame(spark, RESPONSES, log), kind == "statewide")
+    assert_rows(table.select("dataset_id"), zip(ids))
+
+
 def test_estimates_stay_open_while_geography_is(spark, store):
     lost_list = response(10, "places", None, state_fips=1, status=None)
     service = RecordedService(frame(spark, RESPONSES, [*LOG, RETRY, lost_list]))

@@ -176,13 +176,18 @@ def numeric_cells(rows: DataFrame) -> DataFrame:
     return cells(rows).where("estimate IS NOT NULL")
 
 
-def rejected_cells(rows: DataFrame) -> DataFrame:
+def rejected_cells(rows: DataFrame, negative_too: bool = False) -> DataFrame:
     """Return the cells that hold no number, once each, with their raw text and the reason."""
+    estimate = F.col("estimate")
     reason = first_that_applies(
-        {"short_row": F.col("position") > F.size("items"), "null_value": F.col("raw").isNull()},
+        {
+            "short_row": F.col("position") > F.size("items"),
+            "null_value": F.col("raw").isNull(),
+            "negative": estimate < 0,
+        },
         otherwise="not_numeric",
     )
-    rejected = cells(rows).where("estimate IS NULL")
+    rejected = cells(rows).where(estimate.isNull() | ((estimate < 0) & negative_too))
     return rejected.select(*CELL_KEY, "variable_id", "raw", reason.alias("reason")).distinct()
 
 
@@ -205,6 +210,6 @@ def winning_figures(numeric: DataFrame, *extra: Column, latest: bool = False) ->
 
 
 def decode_estimates(rows: DataFrame) -> DataFrame:
-    """Return the first figure that some data rows offer for each key, with its `group_id`."""
-    figures = winning_figures(numeric_cells(rows))
+    """Return the first figure that some data rows offer for each key, its group and response."""
+    figures = winning_figures(numeric_cells(rows), F.min("response_id").alias("response_id"))
     return figures.withColumn("group_id", group_of(F.col("variable_id")))

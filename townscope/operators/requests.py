@@ -5,10 +5,11 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from townscope.functions.text import margin_id_of
 from townscope.operators.numbering import number_rows
 from townscope.operators.relational import union_all
 from townscope.operators.releases import with_year
-from townscope.tables import COUNTY, PLACE, PLACE_ROW, RELEASE, SCOPE
+from townscope.tables import AREA, COUNTY, PLACE, PLACE_ROW, RELEASE, SCOPE
 
 # The service's limits.
 VARIABLES_PER_REQUEST = 50
@@ -56,6 +57,13 @@ def estimate_requests(
     return with_year(areas, years).join(batch_variables(variables, size), list(SCOPE))
 
 
+def margin_requests(estimates: DataFrame, years: DataFrame) -> DataFrame:
+    """Return requests for the margins of error that figures lack, batched by area and group."""
+    lacking = estimates.where("margin_of_error IS NULL AND endswith(variable_id, 'E')")
+    wanted = with_year(lacking, years).withColumn("margin_id", margin_id_of(F.col("variable_id")))
+    return batch_ids(wanted, [*RELEASE, *AREA, "group_id"], "margin_id")
+
+
 def missing_batches(
     places: DataFrame,
     variables: DataFrame,

@@ -6,7 +6,14 @@ from pyspark.sql import functions as F
 from townscope.functions.columns import first_that_applies
 from townscope.functions.text import estimate_id_of, group_of
 from townscope.operators import constraints
-from townscope.operators.decode import data_rows, numeric_cells, precedence, winning_figures
+from townscope.operators.decode import (
+    FIGURE_KEY,
+    cells,
+    data_rows,
+    numeric_cells,
+    precedence,
+    winning_figures,
+)
 from townscope.operators.relational import (
     flag_matches,
     join_on,
@@ -16,7 +23,7 @@ from townscope.operators.relational import (
 )
 from townscope.operators.releases import with_year_id
 from townscope.sources.folders import materialize
-from townscope.tables import AREA, ESTIMATES, OPTIONAL_CODES, PLACES, SCOPE, Reader
+from townscope.tables import AREA, ESTIMATES, OPTIONAL_CODES, PLACES, RELEASE, SCOPE, Reader
 
 FIGURE = (*SCOPE, *AREA, "variable_id")
 
@@ -74,6 +81,28 @@ def decode_margins(parsed: DataFrame, years: DataFrame) -> DataFrame:
     return latest_figures(keyed, years).withColumnRenamed("estimate", "margin")
 
 
+def margin_outcomes(requests: DataFrame, parsed: DataFrame) -> DataFrame:
+    """Tell for each requested margin whether it is `filled`, `rejected` or `unanswered`."""
+    usable = F.when(F.col("estimate") >= 0, precedence(latest=True))
+    answers = cells(data_rows(parsed)).groupBy(*FIGURE_KEY).agg(
+        F.min_by("estimate", usable).alias("margin_of_error"), F.count("*").alias("n_cells")
+    )
+    outcome = first_that_applies(
+        {"filled": F.col("margin_of_error").isNotNull(), "rejected": F.col("n_cells").isNotNull()},
+        otherwise="unanswered",
+    )
+    asked = requests.withColumn("variable_id", F.explode("variable_ids"))
+    return join_on(asked, answers, FIGURE_KEY, "left", OPTIONAL_CODES).select(
+        *RELEASE,
+        *AREA,
+        "group_id",
+        "batch_no",
+        F.col("variable_id").alias("margin_id"),
+        outcome.alias("outcome"),
+        "margin_of_error",
+    )
+
+
 def apply_margins(estimates: DataFrame, margins: DataFrame) -> DataFrame:
     """Set `margin_of_error` on the estimates that have a new `margin`, and keep all other rows."""
     joined = join_on(estimates, margins, FIGURE, "left", OPTIONAL_CODES)

@@ -2,12 +2,13 @@
 
 There are four stages, each run for all releases that still need it: groups, then variables; beside
 them geography; and last the estimates. A stage asks only about what the store already holds,
-appends only absent keys, and is flagged in the ledger afterwards. So the job can stop anywhere and
-be started again.
+appends only absent keys, and is flagged in the ledger once every request that it planned has a good
+answer. So the job can stop anywhere and be started again.
 """
 
 import logging
-from collections.abc import Container, Iterable, Mapping, Sequence
+from collections.abc import Callable, Container, Iterable, Mapping, Sequence
+from concurrent.futures import Future
 from dataclasses import dataclass
 from functools import partial
 from itertools import product
@@ -16,27 +17,30 @@ from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
 from townscope.functions.bodies import is_good
+from townscope.functions.columns import matches_any
 from townscope.operators import constraints, decode, ledger
+from townscope.operators.calls import failed_calls
 from townscope.operators.relational import flag_matches, union_all
 from townscope.operators.releases import FREQUENCIES, new_years, scopes, with_year, with_year_id
-from townscope.operators.requests import estimate_requests, request_areas
-from townscope.plans.loads import side_writes
+from townscope.operators.requests import estimate_requests, margin_requests, request_areas
+from townscope.plans.loads import UNANSWERED_REQUESTS, side_writes
+from townscope.plans.maintenance import fill_margins
 from townscope.plans.parallel import background, together
 from townscope.plans.writes import insert_absent
 from townscope.sources.folders import materialize
 from townscope.sources.local import local_frame
-from townscope.sources.service import SurveyService
+from townscope.sources.service import SurveyService, unanswered
 from townscope.sources.store import Store
 from townscope.tables import (
     COUNTIES,
     DATASETS,
-    ESTIMATES,
     GROUPS,
     LEDGER,
     PLACES,
     RELEASE,
     SCOPE,
     STATES,
+    TRACED_ESTIMATES,
     VARIABLES,
     YEARS,
     Table,
@@ -55,7 +59,7 @@ TABLES = {
     "states": STATES,
     "counties": COUNTIES,
     "places": PLACES,
-    "estimates": ESTIMATES,
+    "estimates": TRACED_ESTIMATES,
 }
 # A stage asks about what these stages stored, so it cannot be finished before they are.
 _BUILDS_ON = {"variables": ("groups",), "estimates": ("variables", "geography")}
@@ -77,8 +81,12 @@ def register_years(store: Store, releases: DataFrame) -> DataFrame:
 
 def register_offered_years(store: Store, service: SurveyService) -> DataFrame:
     """Register every year that a stored dataset's release page offers; return the added rows."""
-    responses = service.answer("years", store.read(DATASETS).selectExpr("id AS dataset_id"))
-    pages = decode.release_pages(decode.parse_responses(responses, "years"))
+    requests = store.read(DATASETS).selectExpr("id AS dataset_id")
+    parsed = decode.parse_responses(service.answer("years", requests), "years")
+    gaps = unanswered("years", requests, parsed)
+    note_gaps = partial(store.replace_where, UNANSWERED_REQUESTS, gaps, [{"kind": "years"}])
+    together(store.spark, [note_gaps, *side_writes(store, {"years": parsed})])
+    pages = decode.release_pages(parsed)
     offered = pages.select("dataset_id", F.explode_outer("years").alias("year"))
     return register_years(store, offered.where("year IS NOT NULL"))
 
@@ -149,6 +157,7 @@ class Ingest:
     """Loads the groups of the `wanted_variables` for all places and, if asked, all counties.
 
     With `by_state`, one call fetches a batch for all places of a state, which spares the quota.
+    With `margins`, the last stage also fetches each figure's margin of error.
     """
 
     store: Store
@@ -156,6 +165,7 @@ class Ingest:
     wanted_variables: Sequence[str] = WANTED_VARIABLES
     places_only: bool = True
     by_state: bool = False
+    margins: bool = False
 
     def __post_init__(self) -> None:
         if self.by_state and not self.places_only:
@@ -171,6 +181,13 @@ class Ingest:
         register_years(self.store, wanted)
         return self.resume(releases)
 
+    def discover(self, datasets: Sequence[str] = DEFAULT_DATASETS) -> IngestRun:
+        """Register some datasets with every year that their release pages offer, and load them."""
+        register_datasets(self.store, datasets)
+        register_offered_years(self.store, self.service)
+        years = self.store.read(YEARS).where(F.col("dataset_id").isin(*datasets))
+        return self.resume(set(map(tuple, years.select(*RELEASE).collect())))
+
     def resume(self, releases: Container[tuple[str, int]] | None = None) -> IngestRun:
         """Run the open stages of some registered `(dataset_id, year)` pairs, or of all."""
         spark = self.store.spark
@@ -194,10 +211,9 @@ class Ingest:
                 logger.info("%s: %d of %d releases are open", name, len(pending), len(chosen))
                 if pending:
                     stage = _Stage(self, name, pending)
-                    added.update({kind: stage.load(kind) for kind in ledger.STAGE_KINDS[name]})
-                    in_turn(stage.close)
+                    added.update(stage.run(in_turn))
 
-        # Stages share the ledger and the side tables, so they close in turn while others load.
+        # Stages share the ledger and the side tables, so they write those in turn.
         with background(spark) as in_turn:
             catalog = partial(run_stages, "groups", "variables")
             together(spark, [catalog, partial(run_stages, "geography")])
@@ -212,27 +228,51 @@ class _Stage:
         self.ingest, self.store, self.name = ingest, ingest.store, name
         self.years = local_frame(self.store.spark, year_rows, YEARS.schema)
         self.in_scope = F.col("year_id").isin([row.id for row in year_rows])
+        self.releases = [{name: row[name] for name in RELEASE} for row in year_rows]
+        self.requests: dict[str, DataFrame] = {}
         self.parsed: dict[str, DataFrame] = {}
 
-    def load(self, kind: str) -> DataFrame:
-        """Ask for one kind of response, append the keys that are absent, and return those rows."""
-        table = TABLES[kind]
-        if table is ESTIMATES and self.ingest.by_state:
-            kind = "statewide"
-        responses = self.ingest.service.answer(kind, self._requests(kind))
+    def run(self, in_turn: Callable[[Callable], Future]) -> dict[str, DataFrame]:
+        """Append the absent keys of the stage's tables and return them. Then flag the stage."""
+        added, recorded = {}, []
+        *_, last = names = ledger.STAGE_KINDS[self.name]
+        for name in names:
+            kind = "statewide" if name == "estimates" and self.ingest.by_state else name
+            rows = self._rows(kind, self._fetch(kind))
+            if name == last:
+                recorded.append(in_turn(partial(self._record, list(self.parsed))))
+            added[name] = insert_absent(self.store, TABLES[name], rows, among=self.in_scope)
+        if self.name == "estimates" and self.ingest.margins:
+            parsed = self._fetch("margins")
+            recorded.append(in_turn(partial(self._record, ["margins"])))
+            fill_margins(self.store, self.requests["margins"], parsed)
+        in_turn(lambda: self._flag(union_all(future.result() for future in recorded)))
+        return added
+
+    def _fetch(self, kind: str) -> DataFrame:
+        self.requests[kind] = self._requests(kind)
+        responses = self.ingest.service.answer(kind, self.requests[kind])
         self.parsed[kind] = materialize(decode.parse_responses(responses, kind))
-        rows = self._rows(kind, self.parsed[kind])
-        return insert_absent(self.store, table, rows, among=self.in_scope)
-
-    def close(self) -> None:
-        """Record what could not be loaded, then flag the releases whose calls all succeeded."""
-        together(self.store.spark, side_writes(self.store, self.parsed))
+        return self.parsed[kind]
+
+    def _record(self, kinds: list[str]) -> DataFrame:
+        """Write down what cannot be loaded, and return the releases that lack an answer."""
+        parsed = {kind: self.parsed[kind] for kind in kinds}
+        gaps = union_all(unanswered(kind, self.requests[kind], parsed[kind]) for kind in kinds)
+        earlier = [release | {"kind": kinds} for release in self.releases]
+        note_gaps = partial(self.store.replace_where, UNANSWERED_REQUESTS, gaps, earlier)
+        gaps, *_ = together(self.store.spark, [note_gaps, *side_writes(self.store, parsed)])
+        failed = failed_calls(union_all(responses.drop("content") for responses in parsed.values()))
+        return gaps.select(*RELEASE).union(failed.select(*RELEASE))
+
+    def _flag(self, unfinished: DataFrame) -> None:
         flags = ready = self.store.read(LEDGER)
         for earlier in _BUILDS_ON.get(self.name, ()):
             ready = ready.where(ledger.flag_of(earlier))
-        vetted = union_all(responses.drop("content") for responses in self.parsed.values())
-        outcomes = ledger.stage_outcomes(vetted, F.lit(self.name))
-        self.store.replace(LEDGER, ledger.record(flags, outcomes.join(ready, [*RELEASE], "semi")))
+        pending = ready.where(matches_any(self.releases))
+        finished = pending.join(unfinished.distinct(), list(RELEASE), "anti")
+        flagged = finished.withColumn(ledger.flag_of(self.name), F.lit(True))
+        self.store.replace(LEDGER, ledger.record(flags, flagged))
 
     def _stored(self, table: Table) -> DataFrame:
         return self.store.read_or_empty(table).where(self.in_scope)
@@ -250,6 +290,8 @@ class _Stage:
         if kind == "statewide":
             states = self._stored(PLACES).select(*STATES.key).distinct()
             return estimate_requests(states, self._stored(VARIABLES), self.years)
+        if kind == "margins":
+            return materialize(margin_requests(self._stored(TRACED_ESTIMATES), self.years))
         return self.years
 
     def _rows(self, kind: str, parsed: DataFrame) -> DataFrame:

@@ -27,6 +27,7 @@ from townscope.tables import (
     OPTIONAL_CODES,
     RELEASE,
     RELEASE_COLUMNS,
+    REQUEST_COLUMNS,
     RESPONSES,
     TEXT,
     TEXTS,
@@ -39,6 +40,12 @@ FAILED_CALLS = Table(
     {name: kind for name, kind in RESPONSES.columns.items() if name not in ("fetched_at", "body")},
     key=("call_id",),
 )
+# The requests that the latest run for each release left without a good answer.
+UNANSWERED_REQUESTS = Table(
+    "unanswered_requests",
+    {name: RESPONSES.columns[name] for name in REQUEST_COLUMNS},
+    optional=RESPONSES.optional,
+)
 INVALID_ENTRIES = Table(
     "invalid_entries",
     {
@@ -87,9 +94,10 @@ def side_writes(store: Store, parsed: Mapping[str, DataFrame]) -> list[Callable[
         if kind == "statewide":
             rejects[REJECTED_ROWS].append(decode.placeless_rows(responses))
             rejects[REJECTED_CELLS].append(decode.rejected_cells(decode.statewide_rows(responses)))
-        elif kind == "estimates":
-            rejects[REJECTED_CELLS].append(decode.rejected_cells(decode.data_rows(responses)))
-        else:
+        elif kind in ("estimates", "margins"):
+            rows = decode.data_rows(responses)
+            rejects[REJECTED_CELLS].append(decode.rejected_cells(rows, kind == "margins"))
+        elif kind != "years":
             rejects[INVALID_ENTRIES].append(decode.invalid_entries(responses, kind))
     return [partial(insert_absent, store, table, union_all(rejects[table])) for table in rejects]
 

@@ -1,30 +1,34 @@
 """Keep a store right between ingests: audit it and merge in batches, revisions and margins."""
 
 from dataclasses import replace
+from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import DataType
 
 from townscope.functions.columns import matches
-from townscope.functions.text import margin_id_of
+from townscope.functions.text import estimate_id_of
+from townscope.functions.urls import Endpoints
 from townscope.operators import revisions
 from townscope.operators.constraints import all_violations, check_schema
 from townscope.operators.decode import parse_responses
 from townscope.operators.relational import join_on
-from townscope.operators.releases import with_year, with_year_id
-from townscope.operators.requests import batch_ids
+from townscope.operators.releases import with_year_id
+from townscope.operators.requests import margin_requests
+from townscope.plans.loads import UNANSWERED_REQUESTS, side_writes
+from townscope.plans.parallel import together
 from townscope.sources.folders import materialize
-from townscope.sources.service import SurveyService
+from townscope.sources.service import SurveyService, unanswered
 from townscope.sources.store import Store
 from townscope.tables import (
     AREA,
     BASE_TABLES,
     DOUBLE,
     ESTIMATES,
-    RELEASE,
     SCOPE,
     TEXT,
+    TRACED_ESTIMATES,
     YEARS,
     Table,
 )
@@ -57,7 +61,7 @@ def append_batches(store: Store, log: DataFrame) -> DataFrame:
 
 def _with_notes(**notes: DataType) -> Table:
     """Return the estimate table with extra columns, which its writer gets back and readers skip."""
-    return replace(ESTIMATES, columns={**ESTIMATES.columns, **notes})
+    return replace(TRACED_ESTIMATES, columns={**TRACED_ESTIMATES.columns, **notes})
 
 
 def merge_revisions(store: Store, log: DataFrame) -> DataFrame:
@@ -70,28 +74,54 @@ def merge_revisions(store: Store, log: DataFrame) -> DataFrame:
     )
 
 
-def merge_margins(store: Store, log: DataFrame) -> DataFrame:
-    """Set fetched margins of error on their stored estimates, and return those estimates.
+def set_margins(store: Store, margins: DataFrame) -> DataFrame:
+    """Set each written `margin` on its stored estimates, and return those estimates.
 
-    Only the releases and variables with a margin are rewritten. Margins without an estimate go to
-    a side table.
+    Only the releases and variables with a margin are rewritten.
     """
-    parsed = parse_responses(log, "margins")
-    margins = materialize(revisions.decode_margins(parsed, store.read(YEARS)))
     touched = margins.agg(*(F.collect_set(name).alias(name) for name in ("year_id", "variable_id")))
     where = touched.first().asDict()
-    updated = revisions.apply_margins(store.read(ESTIMATES).where(matches(where)), margins)
+    updated = revisions.apply_margins(store.read(TRACED_ESTIMATES).where(matches(where)), margins)
     written = store.replace_where(_with_notes(margin=DOUBLE), updated, [where])
+    return written.where("margin IS NOT NULL")
+
+
+def merge_margins(store: Store, log: DataFrame) -> DataFrame:
+    """Set fetched margins of error on their stored estimates, and return those estimates.
 
-    matched = written.where("margin IS NOT NULL")
+    Margins without an estimate go to a side table.
+    """
+    parsed = parse_responses(log, "margins")
+    margins = materialize(revisions.decode_margins(parsed, store.read(YEARS)))
+    matched = set_margins(store, margins)
     unmatched = join_on(margins, matched, revisions.FIGURE, "anti", ESTIMATES.optional)
     store.replace("unmatched_margins", unmatched)
     return matched.select(*revisions.FIGURE, "estimate", "margin_of_error").distinct()
 
 
-def fetch_margins(store: Store, service: SurveyService) -> DataFrame:
-    """Ask the service for the margins of error that stored estimates lack, and merge them in."""
-    lacking = with_year(store.read(ESTIMATES).where("margin_of_error IS NULL"), store.read(YEARS))
-    wanted = lacking.withColumn("margin_id", margin_id_of(F.col("variable_id")))
-    requests = batch_ids(wanted, [*RELEASE, *AREA, "group_id"], "margin_id")
-    return merge_margins(store, service.answer("margins", requests))
+def fill_margins(store: Store, requests: DataFrame, parsed: DataFrame) -> DataFrame:
+    """Set the requested margins that responses hold, and no others; return each one's outcome."""
+    outcomes = materialize(revisions.margin_outcomes(requests, parsed))
+    filled = with_year_id(outcomes.where("outcome = 'filled'"), store.read(YEARS))
+    keyed = filled.withColumn("variable_id", estimate_id_of(F.col("margin_id")))
+    set_margins(store, keyed.selectExpr(*revisions.FIGURE, "margin_of_error AS margin"))
+    return outcomes
+
+
+def fetch_margins(
+    store: Store, service: SurveyService, endpoints: Endpoints = Endpoints()
+) -> DataFrame:
+    """Ask the service for the margins of error that stored estimates lack, and fill them in.
+
+    Returns what became of each. The plan, unanswered requests and rejected cells are kept as well.
+    """
+    plan = margin_requests(store.read(ESTIMATES), store.read(YEARS))
+    plan = store.replace("margin_requests", plan.withColumn("url", endpoints.url("margins")))
+    parsed = materialize(parse_responses(service.answer("margins", plan), "margins"))
+    gaps = unanswered("margins", plan, parsed)
+    writes = [
+        partial(fill_margins, store, plan, parsed),
+        partial(store.replace_where, UNANSWERED_REQUESTS, gaps, [{"kind": "margins"}]),
+        *side_writes(store, {"margins": parsed}),
+    ]
+    return together(store.spark, writes)[0]

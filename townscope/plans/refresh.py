@@ -4,7 +4,9 @@ import logging
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from townscope.operators.ledger import next_stage
 from townscope.plans.ingest import DEFAULT_DATASETS, DEFAULT_YEARS, Ingest
 from townscope.plans.reports import run_reports
 from townscope.plans.study import PLACE_TIERS, run_study
@@ -12,7 +14,7 @@ from townscope.plans.warehouse import rebuild_warehouse
 from townscope.sources.local import local_frame
 from townscope.sources.service import SurveyService
 from townscope.sources.store import Store
-from townscope.tables import BASE_TABLES, PLACE_MATRIX, TEXT, VARIABLES, Table
+from townscope.tables import BASE_TABLES, PLACE_MATRIX, RELEASE, TEXT, VARIABLES, Table
 
 logger = logging.getLogger(__name__)
 
@@ -37,13 +39,15 @@ def refresh(
     """Bring `store`, `warehouse`, `reports` and `study` under a folder up to date.
 
     The ingest skips what its ledger has flagged. A later stage is skipped if it has finished since
-    the store last gained rows. Returns each place's tier.
+    the store last gained rows. Returns each place's tier, and whether the ingest behind it is
+    `complete`. If it is not, the study's `open_releases` table says where each release stands.
     """
     job = Store(spark, folder)
     store, warehouse, reports, study = (
         Store(spark, f"{folder}/{name}") for name in ("store", "warehouse", "reports", "study")
     )
-    Ingest(store, service, by_state=by_state).run(datasets, years)
+    flags = Ingest(store, service, by_state=by_state).run(datasets, years).flags
+    standing = flags.select(*RELEASE, next_stage().alias("next_stage")).dropna()
 
     stages = {
         "warehouse": lambda: rebuild_warehouse(store, warehouse),
@@ -58,4 +62,9 @@ def refresh(
             continue
         run()
         job.append(PROGRESS, local_frame(spark, [(name, state)], PROGRESS.schema))
-    return study.read(PLACE_TIERS)
+    complete = study.replace("open_releases", standing).isEmpty()
+    if not complete:
+        logger.warning(
+            "the tiers rest on an unfinished ingest; see open_releases in %s", study.root
+        )
+    return study.read(PLACE_TIERS).withColumn("complete", F.lit(complete))

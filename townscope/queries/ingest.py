@@ -5,8 +5,9 @@ from pyspark.sql import functions as F
 
 from townscope.operators import decode, geography
 from townscope.operators.relational import flag_matches, union_all
-from townscope.operators.releases import with_year
+from townscope.operators.releases import scopes, with_year
 from townscope.plans import ingest, loads, requests
+from townscope.plans.archive import ArchivedService
 from townscope.queries.inputs import figure_log, response_log
 from townscope.sources.service import RecordedService
 from townscope.sources.store import Store
@@ -18,6 +19,7 @@ from townscope.tables import (
     RELEASE,
     SCOPE,
     STATES,
+    TRACED_ESTIMATES,
     VARIABLES,
     YEARS,
 )
@@ -50,6 +52,20 @@ def ingest_survey(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def ingest_offered_releases(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Load every group of every year that both surveys offer; trace each figure to its response."""
+    store = Store.scratch(spark)
+    service = ArchivedService(RecordedService(response_log(spark, data_dir)), store)
+    ingest.Ingest(store, service, wanted_variables=(), margins=True).discover(["acs1", "acs5"])
+    variables = store.read_or_empty(VARIABLES).selectExpr(*SCOPE, "id AS variable_id")
+    return (
+        scopes(store.read(YEARS))
+        .join(variables, list(SCOPE), "left")
+        .join(store.read_or_empty(TRACED_ESTIMATES), variables.columns, "left")
+        .select(*RELEASE, "variable_id", *PLACE, "estimate", "margin_of_error", "response_id")
+    )
+
+
 def resume_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     """Finish a stopped ingest on a copy of the store; count the keys it found and added."""
     store = Store(spark, data_dir).writable_copy()

@@ -313,3 +313,32 @@ BACKFILLED_FIGURES = f"""
     NATURAL JOIN (SELECT id AS variable_id, dataset_id, year_id FROM survey_variables)
     ANTI JOIN estimates USING (dataset_id, year_id, state_fips, place_fips, variable_id)
 """
+
+TRACED_FIGURES_OF_OFFERED_RELEASES = f"""
+    WITH {_OFFERS},
+    releases AS (
+        SELECT DISTINCT dataset_id, unnest(years) AS year FROM pages
+        WHERE dataset_id IN ('acs1', 'acs5')
+    ),
+    kept_variables AS (
+        SELECT DISTINCT dataset_id, year, variable_id FROM offered_variables
+        NATURAL JOIN (SELECT dataset_id, year, id AS group_id FROM offers WHERE kind = 'groups')
+    ),
+    margins AS (
+        SELECT dataset_id, year, state_fips, place_fips, variable_id[:-2] || 'E' AS variable_id,
+               first(estimate ORDER BY response_id DESC, row_no, position) AS margin_of_error
+        FROM cells
+        WHERE kind = 'margins' AND county_fips IS NULL AND estimate >= 0 AND variable_id LIKE '%M'
+        GROUP BY ALL
+    ),
+    figures AS (
+        SELECT dataset_id, year, variable_id, state_fips, place_fips, estimate, margin_of_error,
+               response_id
+        FROM first_figures
+        JOIN offered_places USING (dataset_id, year, state_fips, place_fips)
+        JOIN offered_states USING (dataset_id, year, state_fips)
+        LEFT JOIN margins USING (dataset_id, year, state_fips, place_fips, variable_id)
+        WHERE county_fips IS NULL
+    )
+    FROM releases NATURAL LEFT JOIN kept_variables NATURAL LEFT JOIN figures
+"""

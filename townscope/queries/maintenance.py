@@ -6,6 +6,7 @@ from townscope.operators.relational import select_where
 from townscope.plans import maintenance
 from townscope.plans.writes import update_where
 from townscope.queries.inputs import figure_log, response_log
+from townscope.sources.service import RecordedService
 from townscope.sources.sql import run_sql
 from townscope.sources.store import Store
 from townscope.tables import ESTIMATES
@@ -50,6 +51,12 @@ def merge_margins_of_error(spark: SparkSession, data_dir: str) -> DataFrame:
     return maintenance.merge_margins(store, response_log(spark, data_dir))
 
 
+def fetch_margins(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Request the margins of error that stored figures lack; return what became of each."""
+    store = Store(spark, data_dir).writable_copy()
+    return maintenance.fetch_margins(store, RecordedService(response_log(spark, data_dir)))
+
+
 def update_estimates_where(spark: SparkSession, data_dir: str) -> DataFrame:
     """Set missing median incomes outside counties to zero; return the changed rows."""
     return update_where(

@@ -114,3 +114,28 @@ HIGH_INCOME_PLACES = """
     WHERE variable_id = 'B19013_001E' AND estimate >= 75000
     GROUP BY ALL
 """
+
+MARGIN_OUTCOMES = f"""
+    WITH {DECODED_LOG},
+    asked AS (
+        SELECT DISTINCT dataset_id, year, state_fips, county_fips, place_fips, group_id,
+               variable_id[:-2] || 'M' AS margin_id
+        FROM estimates NATURAL JOIN scopes WHERE margin_of_error IS NULL AND variable_id LIKE '%E'
+    ),
+    answers AS (
+        SELECT (dataset_id, year, state_fips, county_fips, place_fips, variable_id) AS figure,
+               first(estimate ORDER BY response_id DESC, row_no, position)
+                   FILTER (estimate >= 0) AS margin_of_error
+        FROM cells WHERE kind = 'margins' GROUP BY figure
+    )
+    SELECT asked.* EXCLUDE (margin_id),
+           ceil(row_number() OVER (
+               PARTITION BY dataset_id, year, state_fips, county_fips, place_fips, group_id
+               ORDER BY margin_id) / 50)::INT AS batch_no,
+           margin_id,
+           CASE WHEN margin_of_error IS NOT NULL THEN 'filled'
+                WHEN figure IS NULL THEN 'unanswered' ELSE 'rejected' END AS outcome,
+           margin_of_error
+    FROM asked
+    LEFT JOIN answers ON figure = (dataset_id, year, state_fips, county_fips, place_fips, margin_id)
+"""

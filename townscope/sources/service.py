@@ -6,6 +6,7 @@ from typing import Protocol
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from townscope.functions.bodies import NEEDS
 from townscope.operators.relational import join_on
 from townscope.tables import AREA, OPTIONAL_CODES, RELEASE
 
@@ -39,7 +40,7 @@ class RecordedService:
     """Answers from a log of earlier calls, without any network.
 
     A request gets all responses that were logged about its subject, however their variables were
-    batched. A request that the log never saw gets no rows, and so does not count as a failed call.
+    batched. A request that the log never saw gets no rows; `unanswered` lists it.
     """
 
     log: DataFrame
@@ -48,3 +49,18 @@ class RecordedService:
         """Return the logged attempts about the subjects of some requests."""
         logged = self.log.where(F.col("kind") == kind)
         return join_on(logged, requests, SUBJECTS[kind], "semi", OPTIONAL_CODES)
+
+
+def unanswered(kind: str, requests: DataFrame, vetted: DataFrame) -> DataFrame:
+    """Return the planned requests that no `good` response covers, whether they were sent or not.
+
+    A request for figures keeps only those of its `variable_ids` that no response was about.
+    """
+    subject, good = SUBJECTS[kind], vetted.where("good")
+    columns = [F.lit(kind).alias("kind"), *subject]
+    if "variable_ids" not in NEEDS[kind]:
+        return join_on(requests, good, subject, "anti", OPTIONAL_CODES).select(*columns).distinct()
+    covered = good.groupBy(*subject).agg(F.flatten(F.collect_set("variable_ids")).alias("covered"))
+    lacking = F.array_except("variable_ids", F.coalesce("covered", F.array()))
+    compared = join_on(requests, covered, subject, "left", OPTIONAL_CODES)
+    return compared.select(*columns, lacking.alias("variable_ids")).where("size(variable_ids) > 0")
