@@ -2,16 +2,21 @@
 
 import io
 import json
+import operator
 import time
 from dataclasses import replace
+from datetime import timedelta
+from functools import partial
 from urllib.error import HTTPError
 
+from tests.builders import IN_SCOPE, NOON, deliver
 from tests.compare import assert_rows
 from townscope.operators.calls import RetryPolicy
 from townscope.plans.ingest import Ingest
+from townscope.plans.requests import fetch_place_estimates
 from townscope.sources import live
 from townscope.sources.live import CALL_LOG, HttpTransport, LiveService
-from townscope.tables import ESTIMATES, LEDGER
+from townscope.tables import ESTIMATES, LEDGER, PLACES, VARIABLES, YEARS
 from townscope.variables import POPULATION
 
 NO_WAIT = RetryPolicy(tries=3, first_wait=0.0)
@@ -44,11 +49,16 @@ def test_bad_statuses_and_bodies_are_retried_and_no_call_is_repeated(spark, stor
     assert_rows(store.read(CALL_LOG).select("response_id"), [(n,) for n in range(1, 7)])
 
 
-def test_calls_beyond_the_quota_wait_for_a_later_run(spark, store):
+def test_the_queue_drains_over_several_days(store):
+    deliver(store.root, YEARS, [{"id": 5, "dataset_id": "acs5", "year": 2019}])
+    deliver(store.root, VARIABLES, [{"id": POPULATION, "group_id": "B01003", **IN_SCOPE}])
+    deliver(store.root, PLACES, [{"place_fips": n, "state_fips": 1, **IN_SCOPE} for n in range(10)])
     service = LiveService(store, lambda url: (200, "[[]]"), retry=NO_WAIT, daily_quota=4)
-    for quota, waiting in ((4, 6), (4, 6), (20, 0)):
-        answers = replace(service, daily_quota=quota).answer("places", place_lists(spark, 10))
-        assert (answers.count(), answers.where("attempt = 0").count()) == (10, waiting)
+    for hours, fetched in ((0, 4), (11, 4), (12, 8), (48, 10)):
+        clock = partial(operator.add, NOON, timedelta(hours=hours))
+        calls = fetch_place_estimates(store, replace(service, clock=clock))
+        expected = [(1, "fetched")] * fetched + [(0, "waiting")] * (10 - fetched)
+        assert_rows(calls.select("attempts", "outcome"), expected)
 
 
 def test_an_ingest_by_state_takes_two_days_of_quota(spark, store):

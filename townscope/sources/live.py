@@ -37,6 +37,10 @@ Transport = Callable[[str], tuple[int | None, str | None]]
 CALL_LOG = replace(RESPONSES, columns={**RESPONSES.columns, "url": TEXT})
 
 
+def _utc_now() -> datetime:
+    return datetime.now(UTC)
+
+
 @dataclass(frozen=True)
 class HttpTransport:
     """Fetches over HTTP. The access key is read on the executor and never reaches a table."""
@@ -73,6 +77,7 @@ class LiveService:
     retry: RetryPolicy = RetryPolicy()
     concurrency: int = 40
     daily_quota: int = REQUESTS_PER_DAY
+    clock: Callable[[], datetime] = _utc_now
     # Callers share the quota, the limit on concurrency and the numbering of the log.
     _one_at_a_time: Lock = field(default_factory=Lock, repr=False)
 
@@ -99,7 +104,7 @@ class LiveService:
     def _try_open_calls(self, calls: DataFrame, attempt: int) -> bool:
         """Try each unanswered call once, as far as today's quota goes; tell whether any failed."""
         log = self.store.read_or_empty(CALL_LOG)
-        today = utc_day(F.col("fetched_at")) == utc_day(F.current_timestamp())
+        today = utc_day(F.col("fetched_at")) == utc_day(F.lit(self.clock()))
         used, last_id = log.agg(F.count_if(today), F.max("response_id")).first()
         if used >= self.daily_quota:
             return False
@@ -120,12 +125,12 @@ class LiveService:
     def _fetch(self, calls: DataFrame, attempt: int) -> DataFrame:
         """Add each call's answer. Tasks times threads never exceeds the concurrency."""
         tasks = min(self.concurrency, calls.sparkSession.sparkContext.defaultParallelism)
-        threads, transport = self.concurrency // tasks, self.transport
+        threads, transport, clock = self.concurrency // tasks, self.transport, self.clock
         wait, jitter = self.retry.wait_before(attempt), self.retry.jitter
 
         def call(url: str) -> tuple[int | None, str | None, datetime]:
             time.sleep(wait * (1 + jitter * random.random()))
-            return (*transport(url), datetime.now(UTC))
+            return (*transport(url), clock())
 
         def fetch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             with ThreadPoolExecutor(threads) as pool:
