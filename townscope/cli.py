@@ -9,11 +9,15 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import DataFrame, SparkSession
 
 from townscope.functions.urls import Endpoints
+from townscope.operators.features import MAX_FEATURES
 from townscope.operators.requests import REQUESTS_PER_DAY
 from townscope.plans import maintenance, requests, study, warehouse
+from townscope.plans.archive import ArchivedService
 from townscope.plans.ingest import DEFAULT_DATASETS, DEFAULT_YEARS, Ingest
+from townscope.plans.lookups import run_lookups
 from townscope.plans.refresh import refresh
 from townscope.plans.reports import run_reports, summarize
+from townscope.plans.writes import insert_checked
 from townscope.queries.index import ready_made_queries
 from townscope.session import build_session
 from townscope.sources.live import LiveService
@@ -22,10 +26,12 @@ from townscope.sources.service import RecordedService, SurveyService
 from townscope.sources.sql import run_sql
 from townscope.sources.store import Store
 from townscope.streaming.jobs import STREAM_JOBS
-from townscope.tables import RESPONSES, VARIABLES
+from townscope.tables import BASE_TABLES, LOOKUP_REQUESTS, RESPONSES, VARIABLES
+from townscope.variables import WANTED_VARIABLES
 
 Command = Callable[[SparkSession, argparse.Namespace], DataFrame]
 
+_TABLES = {table.name: table for table in BASE_TABLES}
 _MERGES = {
     "batches": maintenance.append_batches,
     "revisions": maintenance.merge_revisions,
@@ -33,24 +39,54 @@ _MERGES = {
 }
 
 
+def _endpoints(options: argparse.Namespace) -> Endpoints:
+    return Endpoints(options.url or Endpoints.data, options.release_page)
+
+
 def _service(spark: SparkSession, options: argparse.Namespace) -> SurveyService:
     log = Store(spark, options.log)
     if options.url:
-        return LiveService(log, endpoints=Endpoints(options.url), daily_quota=options.daily_quota)
+        return LiveService(log, endpoints=_endpoints(options), daily_quota=options.daily_quota)
     return RecordedService(log.read(RESPONSES))
 
 
 def _ingest(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
     """Load releases into a store, skipping the stages that are finished."""
     store, service = Store(spark, options.store), _service(spark, options)
-    job = Ingest(store, service, places_only=not options.counties, by_state=options.by_state)
+    if options.archive:
+        service = ArchivedService(service, store, _endpoints(options))
+    wanted = () if options.all_groups else WANTED_VARIABLES
+    job = Ingest(store, service, wanted, not options.counties, options.by_state, options.margins)
+    if options.discover:
+        return job.discover(options.datasets).report()
     return (job.resume() if options.resume else job.run(options.datasets, options.years)).report()
 
 
+def _fetch(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
+    """Fetch, within the quota, every stored place's estimates or the margins that figures lack."""
+    store, service = Store(spark, options.store), _service(spark, options)
+    if options.what == "margins":
+        return maintenance.fetch_margins(store, service, _endpoints(options))
+    return requests.fetch_place_estimates(store, service)
+
+
+def _lookups(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
+    """Answer a Parquet table of lookup requests from a store, or else from the service."""
+    log = spark.read.schema(LOOKUP_REQUESTS.schema).parquet(options.requests)
+    store, output = Store(spark, options.store), Store(spark, options.output)
+    return run_lookups(store, log, _service(spark, options), output)
+
+
+def _insert(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
+    """Append Parquet rows to a base table: all of them, or none if any breaks a rule."""
+    rows = spark.read.parquet(options.rows)
+    return insert_checked(Store(spark, options.store), _TABLES[options.table], rows)
+
+
 def _warehouse(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
     """Rebuild the warehouse from a store, and export its place matrix as CSV."""
     target = Store(spark, options.warehouse)
-    full = warehouse.rebuild_warehouse(Store(spark, options.store), target)
+    full = warehouse.rebuild_warehouse(Store(spark, options.store), target, options.max_features)
     print(f"matrix exported to {warehouse.export_matrix(target)}")
     return full
 
@@ -122,22 +158,36 @@ def _parser() -> argparse.ArgumentParser:
             command.add_argument("--log", required=True, metavar="PATH", help="the response log")
             command.add_argument("--url", help="call the service here instead of replaying the log")
             command.add_argument("--daily-quota", type=int, default=REQUESTS_PER_DAY)
-            command.add_argument("--by-state", action="store_true", help="one call per state")
-            command.add_argument("--datasets", nargs="+", default=DEFAULT_DATASETS)
-            command.add_argument("--years", nargs="+", type=int, default=DEFAULT_YEARS)
+            command.add_argument(
+                "--release-page",
+                default=Endpoints.release_page,
+                help="the page that lists a survey's years; %%s stands for its frequency",
+            )
         command.add_argument("--save", metavar="PATH", help="write the result to a new folder")
         return command
 
     ingest = add("ingest", _ingest, "store", fetches=True)
     ingest.add_argument("--counties", action="store_true", help="load county figures too")
     ingest.add_argument("--resume", action="store_true", help="take every registered release")
-    add("warehouse", _warehouse, "store", "warehouse")
+    ingest.add_argument("--discover", action="store_true", help="take every year on offer")
+    ingest.add_argument("--all-groups", action="store_true", help="not only the study's groups")
+    ingest.add_argument("--margins", action="store_true", help="load margins of error too")
+    ingest.add_argument("--archive", action="store_true", help="keep the responses in the store")
+    for loader in (ingest, add("refresh", _refresh, "folder", fetches=True)):
+        loader.add_argument("--by-state", action="store_true", help="one call per state")
+        loader.add_argument("--datasets", nargs="+", default=DEFAULT_DATASETS)
+        loader.add_argument("--years", nargs="+", type=int, default=DEFAULT_YEARS)
+    fetch = add("fetch", _fetch, "store", fetches=True)
+    fetch.add_argument("what", choices=("estimates", "margins"))
+    add("lookups", _lookups, "requests", "store", "output", fetches=True)
+    add("insert", _insert, "store", "rows").add_argument("table", choices=_TABLES)
+    rebuild = add("warehouse", _warehouse, "store", "warehouse")
+    rebuild.add_argument("--max-features", type=int, default=MAX_FEATURES)
     reports = add("reports", _reports, "warehouse", "output")
     reports.add_argument("--year-id", type=int, help="report on one release only")
     reports.add_argument("--drop-negative", action="store_true", help="skip missing-value codes")
     tier_study = add("study", _study, "matrix", "store", "output")
     tier_study.add_argument("--sweeps", action="store_true", help="also score other values of k")
-    add("refresh", _refresh, "folder", fetches=True)
     add("audit", _audit, "store", "output")
     add("backfill", _backfill, "store", "output")
     add("merge", _merge, "store", "log").add_argument("what", choices=_MERGES)

@@ -80,10 +80,13 @@ def stored_or_fetched(
     )
 
 
-def _attach(requests: DataFrame, answers: DataFrame, question: Sequence[str]) -> DataFrame:
-    """Give each request its question's answer, or else its `error` or `not_found` as outcome."""
-    answered = join_on(requests, answers, question, "left", optional=["area_name"])
-    return answered.withColumn("outcome", F.coalesce("error", "outcome", F.lit("not_found")))
+def _attach(
+    requests: DataFrame, answers: DataFrame, question: Sequence[str], otherwise: str = "not_found"
+) -> DataFrame:
+    """Give each request its `error` as outcome, or else its question's answer, or `otherwise`."""
+    faultless = answers.withColumn("error", F.lit(None).cast("string"))
+    answered = join_on(requests, faultless, [*question, "error"], "left", ["area_name", "error"])
+    return answered.withColumn("outcome", F.coalesce("error", "outcome", F.lit(otherwise)))
 
 
 def _under_name_filters(areas: DataFrame, name: str) -> DataFrame:
@@ -97,10 +100,22 @@ def _id_lists(answers: DataFrame, question: Sequence[str], name: str) -> DataFra
 
 @dataclass(frozen=True)
 class Lookups:
-    """The lookup routes over the tables that `read` supplies. Each takes the request log."""
+    """The lookup routes over the tables that `read` supplies. Each takes the request log.
+
+    `created` may list datasets (`new_id`) that exist only after the request that created them.
+    """
 
     read: Reader
     service: SurveyService
+    created: DataFrame | None = None
+
+    def datasets(self, log: DataFrame) -> DataFrame:
+        """Find, for requests of any route, the stored datasets with the code or id they name."""
+        asking = log.select("request_id", F.coalesce("code", "dataset_id").alias("asked"))
+        names = F.explode(F.array_distinct(F.array("id", "code"))).alias("asked")
+        stored = self.read(DATASETS).select(names, "*").withColumnRenamed("id", "dataset_id")
+        found = asking.dropna().distinct().join(stored, "asked", "left")
+        return found.select("request_id", *stored.columns)
 
     def years(self, log: DataFrame) -> DataFrame:
         """Answer requests for a dataset's years; the fallback is its latest page with a range."""
@@ -123,7 +138,7 @@ class Lookups:
 
     def groups(self, log: DataFrame) -> DataFrame:
         """Answer requests for the ids of a release's groups."""
-        requests = with_release(route_requests(log, "groups", *RELEASE), self.read)
+        requests = self._requests(log, "groups", *RELEASE)
         answers = stored_or_fetched(
             requests.where("error IS NULL"), RELEASE, self._stored(GROUPS), self._fetch_groups
         )
@@ -134,7 +149,7 @@ class Lookups:
     def variables(self, log: DataFrame) -> DataFrame:
         """Answer requests for a group's variable ids. Only a group on offer is fetched."""
         question = [*RELEASE, "group_id"]
-        requests = with_release(route_requests(log, "variables", *question), self.read)
+        requests = self._requests(log, "variables", *question)
         questions = materialize(requests.where("error IS NULL").select(*question).distinct())
         stored = self._stored(VARIABLES)
 
@@ -150,16 +165,15 @@ class Lookups:
                 ),
             ]
         )
-        answered = requests.join(_id_lists(answers, question, "variable_ids"), question, "left")
-        lists = answered.selectExpr(
-            "request_id", "coalesce(error, outcome, 'unknown_group') AS outcome", "variable_ids"
-        )
+        answers = _id_lists(answers, question, "variable_ids")
+        answered = _attach(requests, answers, question, otherwise="unknown_group")
+        lists = answered.select("request_id", "outcome", "variable_ids")
         return with_list_size(lists, "variable_ids", "n_variables")
 
     def states(self, log: DataFrame) -> DataFrame:
         """Answer requests for a release's states, optionally by name, with a row per state."""
         question = [*RELEASE, "area_name"]
-        requests = with_release(route_requests(log, "states", *question), self.read)
+        requests = self._requests(log, "states", *question)
         answered = _attach(requests, self.matching_areas(requests, "states"), question)
         return answered.select("request_id", "outcome", "state_fips", "state_name")
 
@@ -169,7 +183,7 @@ class Lookups:
         Digits are taken as the code. Other text is an exact name, and the lowest code wins.
         """
         question = [*RELEASE, "state_text"]
-        requests = with_release(route_requests(log, route, *question, "area_name"), self.read)
+        requests = self._requests(log, route, *question, "area_name")
         code = parse_code(F.col("state_text"))
         by_name = requests.where(code.isNull() & F.col("state_text").isNotNull())
         named = (
@@ -223,6 +237,9 @@ class Lookups:
         answers = union_all([probed.where("source = 'stored'"), fetched])
         return answers.select("request_id", "variable_id", "source", "estimate")
 
+    def _requests(self, log: DataFrame, route: str, *columns: str) -> DataFrame:
+        return with_release(route_requests(log, route, *columns), self.read, self.created)
+
     def _stored(self, table: Table) -> DataFrame:
         return with_year(self.read(table), self.read(YEARS)).drop("year_id")
 
@@ -248,17 +265,23 @@ def summarize_matches(requests: DataFrame, matches: DataFrame, kind: str) -> Dat
     )
 
 
-def with_release(requests: DataFrame, read: Reader) -> DataFrame:
+def with_release(requests: DataFrame, read: Reader, created: DataFrame | None = None) -> DataFrame:
     """Add each request's `year_id`, and an `error` if its dataset or year is not registered."""
     datasets = read(DATASETS).selectExpr("id AS dataset_id")
     checked = with_year_id(flag_matches(requests, datasets, "known"), read(YEARS), "left")
+    if created is not None:
+        births = created.selectExpr("new_id AS dataset_id", "request_id AS created_by")
+        known = F.expr("known OR ifnull(created_by < request_id, false)")
+        checked = checked.join(births, "dataset_id", "left").withColumn("known", known)
     error = first_that_applies(
         {"unknown_dataset": ~F.col("known"), "unknown_year": F.col("year_id").isNull()}
     )
-    return checked.withColumn("error", error).drop("known")
+    return checked.withColumn("error", error).drop("known", "created_by")
 
 
-def check_estimate_requests(log: DataFrame, read: Reader) -> DataFrame:
+def check_estimate_requests(
+    log: DataFrame, read: Reader, created: DataFrame | None = None
+) -> DataFrame:
     """Return the estimate requests with the first `error` in their shape or release, if any."""
     requests = route_requests(log, "estimates", *RELEASE, *AREA, "variable_ids")
     malformed = first_that_applies(
@@ -269,7 +292,7 @@ def check_estimate_requests(log: DataFrame, read: Reader) -> DataFrame:
             "county_and_place": F.col("county_fips").isNotNull() & F.col("place_fips").isNotNull(),
         }
     )
-    return with_release(requests, read).withColumn("error", F.coalesce(malformed, "error"))
+    return with_release(requests, read, created).withColumn("error", F.coalesce(malformed, "error"))
 
 
 def check_groups(requests: DataFrame, groups: DataFrame) -> DataFrame:

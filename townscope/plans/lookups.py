@@ -1,12 +1,21 @@
 """The lookup routes that leave tables behind: created datasets, refused requests and matches."""
 
+from collections.abc import Callable
+from functools import partial
+
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from townscope.operators import lookups
+from townscope.operators.relational import union_all
 from townscope.operators.releases import dataset_outcomes
+from townscope.plans.parallel import together
 from townscope.sources.folders import materialize
+from townscope.sources.service import SurveyService
 from townscope.sources.store import Store
-from townscope.tables import DATASETS, GROUPS
+from townscope.tables import DATASETS, GROUPS, RELEASE
+
+_ACCEPTED = ("created", "stored", "fetched", "not_found")
 
 
 def create_datasets(store: Store, log: DataFrame) -> DataFrame:
@@ -40,3 +49,70 @@ def answer_area_requests(
     requests = materialize(routes.resolve_states(log, kind))
     matches = output.replace(f"matching_{kind}", routes.matching_areas(requests, kind))
     return lookups.summarize_matches(requests, matches, kind)
+
+
+def run_lookups(store: Store, log: DataFrame, service: SurveyService, output: Store) -> DataFrame:
+    """Answer every request as if in the order of their ids; return its `outcome` and `n_items`.
+
+    A created dataset is known to all later requests. The store is only read. `output` gets the
+    dataset table with the created rows, a table `<route>_answers` for each route, and the
+    `refused_requests`. County and place answers name their question, whose rows are kept once in
+    `matching_counties` and `matching_places`.
+    """
+    creations = lookups.route_requests(log, "datasets", "code", "frequency")
+    datasets = store.read(DATASETS)
+    decided = output.replace("datasets_answers", dataset_outcomes(creations, datasets))
+    created = decided.where("outcome = 'created'")
+    routes = lookups.Lookups(store.read, service, created)
+
+    def create() -> DataFrame:
+        output.replace(DATASETS, union_all([datasets, created.withColumnRenamed("new_id", "id")]))
+        return decided.selectExpr("request_id", "outcome", "0 AS n_items")
+
+    def lists(route: str, answer: Callable[[DataFrame], DataFrame], items: str) -> DataFrame:
+        answers = output.replace(f"{route}_answers", answer(log))
+        return answers.select("request_id", "outcome", F.size(items).alias("n_items"))
+
+    def states() -> DataFrame:
+        answers = output.replace("states_answers", routes.states(log))
+        return answers.groupBy("request_id", "outcome").agg(F.count("state_fips").alias("n_items"))
+
+    def areas(kind: str) -> DataFrame:
+        questions = lookups.route_requests(log, kind, *RELEASE, "area_name")
+        summaries = answer_area_requests(routes, log, kind, output)
+        answers = output.replace(f"{kind}_answers", summaries.join(questions, "request_id"))
+        return answers.selectExpr("request_id", "outcome", "n_matches AS n_items")
+
+    def estimates() -> DataFrame:
+        checked = materialize(lookups.check_estimate_requests(log, store.read, created))
+        answers = output.replace(
+            "estimates_answers", routes.estimates(checked.where("error IS NULL"))
+        )
+        by_request = answers.groupBy("request_id", F.col("source").alias("outcome"))
+        refused = checked.dropna(subset="error").selectExpr("request_id", "error", "0")
+        return by_request.agg(F.count("estimate").alias("n_items")).union(refused)
+
+    jobs = {
+        "estimates": estimates,
+        "counties": partial(areas, "counties"),
+        "places": partial(areas, "places"),
+        "variables": partial(lists, "variables", routes.variables, "variable_ids"),
+        "groups": partial(lists, "groups", routes.groups, "group_ids"),
+        "years": partial(lists, "years", routes.years, "years"),
+        "states": states,
+        "datasets": create,
+    }
+    results = zip(jobs, together(store.spark, jobs.values()))
+    strays = log.where(~F.col("route").isin(*jobs)).select("request_id", "route").distinct()
+    outcomes = union_all(
+        [
+            strays.selectExpr("*", "'unknown_route' AS outcome", "0L AS n_items"),
+            *(rows.withColumn("route", F.lit(route)) for route, rows in results),
+        ]
+    )
+    outcomes = output.replace("request_outcomes", outcomes)
+    refused = outcomes.where(~F.col("outcome").isin(*_ACCEPTED))
+    output.replace(
+        "refused_requests", refused.selectExpr("request_id", "route", "outcome AS reason")
+    )
+    return outcomes

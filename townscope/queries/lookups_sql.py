@@ -199,3 +199,10 @@ CATALOG_MEMBERS = """
            count(member) AS n_members
     FROM edges GROUP BY ALL
 """
+
+DATASET_ANSWERS = """
+    SELECT request_id, asked, id AS dataset_id, code, frequency
+    FROM (SELECT DISTINCT request_id, coalesce(code, dataset_id) AS asked FROM lookup_requests)
+    LEFT JOIN survey_datasets ON asked IN (id, code)
+    WHERE asked IS NOT NULL
+"""
