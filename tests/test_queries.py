@@ -3,6 +3,7 @@
 from concurrent.futures import ThreadPoolExecutor
 
 import pytest
+from pyspark.sql import DataFrameWriter
 
 from tests.compare import ask_duckdb, assert_matches_sql, assert_scalable, rows_of
 from townscope.operators.releases import list_catalog
@@ -30,6 +31,7 @@ from townscope.tables import DATASETS, GROUPS, PLACE, VARIABLES, YEARS
 
 STATEMENTS = {
     ingest.ingest_survey: ingest_sql.INGESTED_FIGURES,
+    ingest.ingest_offered_releases: ingest_sql.TRACED_FIGURES_OF_OFFERED_RELEASES,
     ingest.resume_ingest: ingest_sql.RESUMED_KEY_COUNTS,
     ingest.load_catalog: ingest_sql.LOADED_CATALOG,
     ingest.load_geography: ingest_sql.LOADED_GEOGRAPHY,
@@ -47,6 +49,7 @@ STATEMENTS = {
     ingest.run_backfill: ingest_sql.BACKFILLED_FIGURES,
     ingest.schedule_backfill: ingest_sql.BACKFILL_SCHEDULE,
     lookups.create_datasets: lookups_sql.DATASET_REQUEST_OUTCOMES,
+    lookups.lookup_datasets: lookups_sql.DATASET_ANSWERS,
     lookups.lookup_years: lookups_sql.YEAR_ANSWERS,
     lookups.lookup_groups: lookups_sql.GROUP_ANSWERS,
     lookups.lookup_variables: lookups_sql.VARIABLE_ANSWERS,
@@ -59,6 +62,7 @@ STATEMENTS = {
     maintenance.check_constraints: maintenance_sql.VIOLATIONS,
     maintenance.upsert_revised_estimates: maintenance_sql.REVISED_ESTIMATES,
     maintenance.merge_margins_of_error: maintenance_sql.ESTIMATES_WITH_NEW_MARGINS,
+    maintenance.fetch_margins: maintenance_sql.MARGIN_OUTCOMES,
     maintenance.update_estimates_where: maintenance_sql.ZEROED_INCOMES,
     maintenance.select_estimates_where: maintenance_sql.INCOME_BRACKET_ROWS,
     maintenance.run_parameterized_sql: maintenance_sql.HIGH_INCOME_PLACES,
@@ -102,7 +106,26 @@ STATEMENTS = {
 
 
 @pytest.fixture(scope="module")
-def started(spark, odd_dir, request):
+def checked_writes():
+    """Check the plan of everything that is written, since most results merely read that back."""
+    write = DataFrameWriter.parquet
+
+    def check_and_write(writer: DataFrameWriter, path: str) -> None:
+        assert_scalable(writer._df)
+        write(writer, path)
+
+    with pytest.MonkeyPatch.context() as patch:
+        patch.setattr(DataFrameWriter, "parquet", check_and_write)
+        yield
+
+
+def test_the_plan_check_sees_written_rows(spark, store, checked_writes):
+    with pytest.raises(AssertionError, match="SinglePartition"):
+        store.replace("gathered", spark.range(9).repartition(1))
+
+
+@pytest.fixture(scope="module")
+def started(spark, odd_dir, checked_writes, request):
     """Start the selected queries a few at a time; on tiny tables one alone leaves cores idle."""
     selected = [
         item.callspec.params["query"]
