@@ -18,7 +18,15 @@ from townscope.llm.corpus import (
     steps,
     versioned,
 )
-from townscope.llm.expressions import ascii_lower, bind, indexes, merge_spans, or_empty, span
+from townscope.llm.expressions import (
+    ascii_lower,
+    bind,
+    indexes,
+    merge_spans,
+    or_empty,
+    sliding,
+    span,
+)
 from townscope.operators.relational import join_on, union_all
 from townscope.sources.folders import materialize
 
@@ -39,26 +47,19 @@ def _words() -> Column:
 def winnow(words: Column, guarantee: int, gram: int) -> Column:
     """Return the `position` and `fingerprint` of the least k-gram in any `guarantee` words."""
     gram = min(gram, guarantee)
-    width = guarantee - gram + 1
-
-    def choose(ranks: Column) -> Column:
-        starts = indexes(F.size(ranks) - width + 1)
-        return F.transform(starts, lambda i: F.array_min(F.slice(ranks, i + 1, width)))
 
-    def fingerprints(hashes: Column) -> Column:
+    def choose(hashes: Column) -> Column:
         def describe(rank: Column) -> Column:
             position = rank.bitwiseAND(_POSITION_MASK).cast("int")
             return F.struct(position.alias("position"), hashes[position].alias("fingerprint"))
 
         # With its position in the low bits, a minimum says where it is, and ties go to the left.
         ranks = F.transform(hashes, lambda h, i: h.bitwiseAND(~_POSITION_MASK).bitwiseOR(i))
-        return F.transform(F.array_distinct(bind(ranks, choose)), describe)
-
-    def grams(codes: Column) -> Column:
-        starts = indexes(F.size(codes) - gram + 1)
-        return F.transform(starts, lambda i: F.xxhash64(F.slice(codes, i + 1, gram)))
+        least = sliding(ranks, guarantee - gram + 1, lambda a, b: F.least(a, b))
+        return F.transform(F.array_distinct(least), describe)
 
-    return bind(bind(F.transform(words, lambda word: F.xxhash64(word)), grams), fingerprints)
+    codes = F.transform(words, lambda word: F.xxhash64(word))
+    return bind(sliding(codes, gram, lambda a, b: F.xxhash64(a, b)), choose)
 
 
 def _windows(benchmark: DataFrame, window: int) -> DataFrame:

@@ -44,6 +44,19 @@ def scan(values: Column, combine: Callable[[Column, Column], Column]) -> Column:
     return bind(values, lambda v: F.aggregate(indexes(F.ceil(F.log2(F.size(v)))), v, sweep))
 
 
+def sliding(values: Column, width: int, combine: Callable[[Column, Column], Column]) -> Column:
+    """Combine every `width` consecutive values, by doubling. The combined parts may overlap."""
+    if width == 1:
+        return values
+    shift = width // 2
+
+    def pair_up(halves: Column) -> Column:
+        count = F.greatest(F.size(halves) - shift, F.lit(0))
+        return F.zip_with(F.slice(halves, 1, count), F.slice(halves, shift + 1, count), combine)
+
+    return bind(sliding(values, width - shift, combine), pair_up)
+
+
 def span(start: Column, end: Column) -> Column:
     """Return a range whose end is exclusive."""
     return F.struct(start.cast("int").alias("start"), end.cast("int").alias("end"))
