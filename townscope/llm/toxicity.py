@@ -3,7 +3,8 @@
 A document is a bag of sentences, and is toxic if any of them is. A logistic model scores each
 sentence from its words and their stems, and noisy-or combines the scores: the document's score is
 1 - prod(1 - sentence score). Only documents are labelled, so the fit itself finds out which
-sentences are to blame, and the fitted model can point at them.
+sentences are to blame, and the fitted model can point at them. Noisy-or takes sentences to be
+independent, which repeats are not: sentences with the same cues count once.
 """
 
 from collections.abc import Iterable, Iterator, Sequence
@@ -65,7 +66,7 @@ class _Sentences:
         sentences, _ = expand(np.diff(self._word_offsets))
         owners, hashes = [sentences], [self._hashes.of_tokens(starts, ends)]
         for length in _STEM_LENGTHS:
-            long = np.flatnonzero(ends - starts >= length)
+            long = np.flatnonzero(ends - starts > length)
             owners.append(sentences[long])
             hashes.append(mix(self._hashes.of(starts[long], starts[long] + length)))
         return np.concatenate(owners), np.concatenate(hashes).view(np.int64)
@@ -81,6 +82,16 @@ class _Sentences:
         width = max(len(vocabulary), 1)
         return np.divmod(np.unique(sentences[likely[known]] * width + found[known]), width)
 
+    def echoes(self, sentences: np.ndarray, cues: np.ndarray) -> np.ndarray:
+        """Mark the sentences whose cues are just those of an earlier sentence of their text."""
+        firsts = run_offsets(sentences)[:-1]
+        cued = sentences[firsts]
+        signatures = np.add.reduceat(mix((cues + 1).view(np.uint64)), firsts).view(np.int64)
+        repeated = np.zeros(len(self.texts), bool)
+        repeated[cued] = True
+        repeated[cued[np.unique(signatures + self.texts[cued], return_index=True)[1]]] = False
+        return repeated
+
 
 @dataclass(frozen=True)
 class ToxicityModel:
@@ -105,7 +116,7 @@ def _count_features(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatc
 
 
 def _screen_features(examples: DataFrame, limit: int) -> tuple[np.ndarray, np.ndarray]:
-    """Return, sorted, the features that lean most to toxic documents, and their G statistics."""
+    """Return, sorted, the features that lean most to toxic documents, and how many have each."""
     share = F.lit(examples.agg(F.avg(F.col("toxic").cast("int"))).first()[0] or 0.0)
     counts = examples.mapInArrow(_count_features, "feature long, docs long, toxic long")
     totals = counts.groupBy("feature").agg(F.sum("docs").alias("docs"), F.sum("toxic").alias("toxic"))
@@ -117,13 +128,12 @@ def _screen_features(examples: DataFrame, limit: int) -> tuple[np.ndarray, np.nd
     evidence = surprise(toxic, docs * share) + surprise(docs - toxic, docs * (1 - share))
     best = (
         totals.where((toxic > docs * F.sqrt(share)) & (evidence >= _MIN_EVIDENCE))
-        .select("feature", evidence.alias("evidence"))
-        .orderBy(F.desc("evidence"), "feature")
+        .orderBy(evidence.desc(), "feature")
         .limit(limit)
         .toArrow()
         .sort_by("feature")
     )
-    return best["feature"].to_numpy(), best["evidence"].to_numpy()
+    return best["feature"].to_numpy(), best["toxic"].to_numpy()
 
 
 def _collect_bags(examples: DataFrame, features: np.ndarray) -> pa.Table:
@@ -132,6 +142,8 @@ def _collect_bags(examples: DataFrame, features: np.ndarray) -> pa.Table:
     def reduce(texts: pa.Array) -> list:
         parsed = _Sentences(texts)
         sentences, cues = parsed.cues(features)
+        fresh = ~parsed.echoes(sentences, cues)[sentences]
+        sentences, cues = sentences[fresh], cues[fresh]
         within = sentences - parsed.offsets[parsed.texts[sentences]]
         offsets = np.searchsorted(sentences, parsed.offsets)
         return [np.diff(parsed.offsets), lists(offsets, structs(sentence=within, feature=cues))]
@@ -141,7 +153,9 @@ def _collect_bags(examples: DataFrame, features: np.ndarray) -> pa.Table:
     return bags.toArrow().sort_by("doc_id")
 
 
-def _fit_noisy_or(bags: pa.Table, penalties: np.ndarray) -> tuple[np.ndarray, float]:
+def _fit_noisy_or(
+    bags: pa.Table, penalties: np.ndarray, toxic_weight: float
+) -> tuple[np.ndarray, float]:
     """Maximize the penalized likelihood of the bags' labels. Return the weights and the bias.
 
     A sentence with log-odds z adds softplus(z) to its bag's hazard, and the bag is toxic with
@@ -161,11 +175,11 @@ def _fit_noisy_or(bags: pa.Table, penalties: np.ndarray) -> tuple[np.ndarray, fl
         logits = bias + np.bincount(cue_sentences, weights[cue_features])
         hazards = plain * np.logaddexp(0, bias)
         hazards += np.bincount(owners, np.logaddexp(0, logits), len(toxic))
-        by_hazard = np.where(toxic, -1 / np.expm1(hazards.clip(1e-12, 50)), 1.0)
+        by_hazard = np.where(toxic, -toxic_weight / np.expm1(hazards.clip(1e-12, 50)), 1.0)
         by_logit = by_hazard[owners] * sigmoid(logits)
         by_weight = np.bincount(cue_features, by_logit[cue_sentences], len(weights))
         by_bias = by_logit.sum() + (by_hazard * plain).sum() * sigmoid(bias)
-        optimizer.step([by_weight + penalties, by_bias], 0.3 * (1 - step / _FIT_STEPS))
+        optimizer.step([by_weight + penalties * weights, by_bias], 0.3 * (1 - step / _FIT_STEPS))
         np.maximum(weights, 0, out=weights)
     return weights, float(bias[0])
 
@@ -175,25 +189,27 @@ def fit_toxicity(
     labels: DataFrame,
     max_examples: int = 20_000,
     max_features: int = 4_000,
-    penalty: float = 1.0,
+    penalty: float = 0.1,
+    toxic_weight: float = 3.0,
 ) -> ToxicityModel:
     """Fit a model on the documents that `labels` (doc_id, toxic 0 or 1) covers.
 
-    At most `max_examples` labelled ids are used, chosen by hash. Spark screens their words and stems
-    down to `max_features`, and only the occurrences of those are collected. `penalty` is the price
-    of weight, which falls with the evidence for a feature. Null labels are ignored, and an id that
-    is labelled both ways is toxic. Without toxic examples, every score is near 0.
+    At most `max_examples` labelled ids are used, chosen by hash. Spark screens their words and
+    stems down to `max_features`, and only the occurrences of those are collected. `penalty` is the
+    price of squared weight, which is highest for features that few toxic examples have. A toxic
+    example counts `toxic_weight` times. Null labels are ignored, and an id that is labelled both
+    ways is toxic. Without toxic examples, every score is near 0.
     """
     verdicts = labels.groupBy("doc_id").agg((F.max(F.col("toxic").cast("int")) > 0).alias("toxic"))
     chosen = bounded_sample(verdicts.dropna(), max_examples)
     with steps(docs.sparkSession, "toxicity") as keep:
         examples = keep(docs.select("doc_id", "text").join(F.broadcast(chosen), "doc_id").distinct())
-        features, evidence = _screen_features(examples, max_features)
+        features, support = _screen_features(examples, max_features)
         bags = _collect_bags(examples, features)
-    if not bags["toxic"].to_numpy().any():
-        return ToxicityModel(features[:0], evidence[:0], -30.0)
-    weights, bias = _fit_noisy_or(bags, penalty / np.sqrt(evidence))
-    return ToxicityModel(features[weights > 0], weights[weights > 0], bias)
+    toxic = np.count_nonzero(bags["toxic"].to_numpy())
+    if not toxic:
+        return ToxicityModel(features, np.zeros(len(features)), -30.0)
+    return ToxicityModel(features, *_fit_noisy_or(bags, penalty * toxic / support**2, toxic_weight))
 
 
 def score_toxicity(
@@ -212,7 +228,8 @@ def score_toxicity(
         parsed = _Sentences(texts)
         sentences, cues = parsed.cues(model.features)
         logits = model.bias + np.bincount(sentences, model.weights[cues], len(parsed.texts))
-        hazards = np.bincount(parsed.texts, np.logaddexp(0, logits), len(texts))
+        counted = np.where(parsed.echoes(sentences, cues), 0, np.logaddexp(0, logits))
+        hazards = np.bincount(parsed.texts, counted, len(texts))
         chances = sigmoid(logits)
         bad = np.flatnonzero(chances >= sentence_threshold)
         spans = structs(start=parsed.starts[bad], end=parsed.ends[bad], score=chances[bad])
