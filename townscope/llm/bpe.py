@@ -29,7 +29,7 @@ SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+
 
 Tokens = tuple[bytes, ...]
 
-_MEMO_ENTRIES = 250_000
+_MEMO_ENTRIES = 500_000
 _MEMO_KEY_LENGTH = 48
 _DECODE_FAN_IN = 64
 
