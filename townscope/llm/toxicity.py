@@ -39,6 +39,8 @@ _FOLDED = np.array([ord(c.lower()[0]) * c.isalnum() for c in map(chr, range(2**1
 _MIN_EVIDENCE = 10.8
 _FILTER_SLOTS = 2**18
 _FIT_STEPS = 400
+_FIT_RATE = 1.0
+_SHORTEST_LEVER = 0.1
 
 
 class _Sentences:
@@ -169,9 +171,12 @@ def _fit_noisy_or(
     owners = cue_bags[offsets[:-1]]
     plain = bags["sentences"].to_numpy() - np.bincount(owners, minlength=len(toxic))
 
-    weights, bias = np.zeros(len(penalties)), np.array([-6.0])
-    optimizer = Adam([weights, bias])
+    # Adam moves all parameters at one pace, so cheap weights are given the longer levers.
+    levers = np.sqrt(penalties.min(initial=np.inf) / penalties).clip(_SHORTEST_LEVER)
+    pulls, bias = np.zeros(len(penalties)), np.array([-6.0])
+    optimizer = Adam([pulls, bias])
     for step in range(_FIT_STEPS):
+        weights = levers * pulls
         logits = bias + np.bincount(cue_sentences, weights[cue_features])
         hazards = plain * np.logaddexp(0, bias)
         hazards += np.bincount(owners, np.logaddexp(0, logits), len(toxic))
@@ -179,9 +184,10 @@ def _fit_noisy_or(
         by_logit = by_hazard[owners] * sigmoid(logits)
         by_weight = np.bincount(cue_features, by_logit[cue_sentences], len(weights))
         by_bias = by_logit.sum() + (by_hazard * plain).sum() * sigmoid(bias)
-        optimizer.step([by_weight + penalties * weights, by_bias], 0.3 * (1 - step / _FIT_STEPS))
-        np.maximum(weights, 0, out=weights)
-    return weights, float(bias[0])
+        by_pull = levers * (by_weight + penalties * weights)
+        optimizer.step([by_pull, by_bias], _FIT_RATE * (1 - step / _FIT_STEPS))
+        np.maximum(pulls, 0, out=pulls)
+    return levers * pulls, float(bias[0])
 
 
 def fit_toxicity(
@@ -189,7 +195,7 @@ def fit_toxicity(
     labels: DataFrame,
     max_examples: int = 20_000,
     max_features: int = 4_000,
-    penalty: float = 0.1,
+    penalty: float = 0.005,
     toxic_weight: float = 3.0,
 ) -> ToxicityModel:
     """Fit a model on the documents that `labels` (doc_id, toxic 0 or 1) covers.
@@ -209,7 +215,8 @@ def fit_toxicity(
     toxic = np.count_nonzero(bags["toxic"].to_numpy())
     if not toxic:
         return ToxicityModel(features, np.zeros(len(features)), -30.0)
-    return ToxicityModel(features, *_fit_noisy_or(bags, penalty * toxic / support**2, toxic_weight))
+    penalties = penalty * (toxic / support) ** 2 / support
+    return ToxicityModel(features, *_fit_noisy_or(bags, penalties, toxic_weight))
 
 
 def score_toxicity(
