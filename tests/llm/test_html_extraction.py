@@ -32,9 +32,10 @@ BUSY = (
         ("</div>a<ul><li>b<li>c<ul><li>d</ul>e</ul>f<hr>g", list("abcdefg")),
         ("<p>a<span class='ad'>b</span>c<script>never closed", ["a", "b", "c"]),
         ("<div><b>" * 20_000 + "deep" + "<a " * 20_000, ["deep"]),
+        ("<svg id=a />b<svg><text>c</text></svg>&#" + "9" * 5000 + ";", ["b\ufffd"]),
         ("", []),
     ],
-    ids=range(7),
+    ids=range(8),
 )
 def test_blocks(html, texts):
     assert [block.text for block in split_blocks(html)] == texts

@@ -14,7 +14,7 @@ BLOCK_TAGS = """
     main menu nav ol option section select summary table tbody tfoot thead tr ul
 """.split()
 # Tags, and words in class, id and role attributes, with which authors mark the parts of a page.
-CONTENT_MARKS = "article main post entry story".split()
+CONTENT_MARKS = "article main content post entry story".split()
 CLUTTER_MARKS = """
     nav aside footer header form menu dialog button select hidden navigation navbar breadcrumb
     breadcrumbs pagination banner masthead topbar contentinfo copyright sidebar complementary widget
@@ -32,14 +32,18 @@ _SELF_ENDING_TAGS = {"li", "dd", "dt", "td", "th", "tr", "option"}
 # Comments, elements whose content is never shown as text, tags, and declarations.
 _MARKUP = re.compile(
     r"""<(?:!--.*?(?:-->|\Z)
-    |(script|style|title|textarea|noscript|template|iframe|svg)(?=[\s>]).*?(?:</\1\s*>|\Z)
+    |(script|style|title|textarea|noscript|template|iframe|svg(?![^>]*/>))(?=[\s>])
+     .*?(?:</\1\s*>|\Z)
     |(/?)([a-z][^\s/>]*+)((?:[^>=]++|=\s*+"[^"]*+"|=\s*+'[^']*+'|=)*+)>?
     |[!?][^>]*+>?)""",
     re.DOTALL | re.IGNORECASE | re.VERBOSE | re.ASCII,
 )
 _NAMING = re.compile(r"""\s(?:class|id|role)\s*=\s*("[^"]*"|'[^']*'|\S+)""")
 _HIDING = re.compile(r"\shidden(?:\s*$|=|\s+[\w-]+=)|display\s*:\s*none")
-_WORD = re.compile("[a-z]+")
+# A class such as `has-sidebar` or `tag-social` tells about an element, and not what it is.
+_WORD = re.compile(r"(?:has|with|no|tag|category)-\S+|([a-z]+)")
+# Python refuses to parse a number of thousands of digits.
+_OVERLONG_REFERENCE = re.compile("&#[0-9]{100,};?")
 
 
 def marks(names: Iterable[str]) -> int:
@@ -56,7 +60,7 @@ _TAG_MARKS = {tag: marks([tag]) for tag in BLOCK_TAGS}
 
 
 class Block(NamedTuple):
-    """A leaf of text with the `marks` of its tag path, and the number of its innermost block tag."""
+    """A leaf of text, with the `marks` of its tag path and its innermost block tag's number."""
 
     text: str
     path: int
@@ -67,7 +71,7 @@ class Block(NamedTuple):
 
 def _attribute_marks(attributes: str) -> int:
     attributes = attributes.lower()
-    words = _WORD.findall(" ".join(_NAMING.findall(attributes)))
+    words = filter(None, _WORD.findall(" ".join(_NAMING.findall(attributes))))
     return marks([*words, "hidden"] if _HIDING.search(attributes) else words)
 
 
@@ -125,9 +129,9 @@ class _Reader:
 
 
 def split_blocks(html: str) -> list[Block]:
-    """Return a page's non-empty blocks in order, with references decoded and white space collapsed."""
+    """Return a page's non-empty blocks in order, references decoded and white space collapsed."""
     reader = _Reader()
-    first, *rest = _MARKUP.split(html)
+    first, *rest = _MARKUP.split(_OVERLONG_REFERENCE.sub("\ufffd", html))
     reader.add(first)
     for closing, tag, attributes, text in zip(rest[1::5], rest[2::5], rest[3::5], rest[4::5]):
         if closing:

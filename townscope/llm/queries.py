@@ -57,16 +57,16 @@ def deduplicated_lines(spark: SparkSession, data_dir: str) -> DataFrame:
 def url_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Allow or block every page's address by `URL_RULES`, or else by its path template.
 
-    The rules' verdicts label the templates. So do the reviews in `labels`: an address that no rule
-    fits and whose last number is the id of a reviewed document is bad if that is poor or toxic.
+    The rules' verdicts label the templates. So does `labels`: an address that no rule fits, and
+    whose last number is the id of a labelled document, is bad if that is poor or toxic.
     """
     pages = read_table(spark, data_dir, "pages").select("page_id", "url")
     last_number = F.try_element_at(F.regexp_extract_all("path", F.lit("[0-9]+"), 0), F.lit(-1))
     ruled = apply_rules(pages, URL_RULES).withColumn("doc_id", last_number.try_cast("long"))
     rejected = F.expr("bool_or(quality = 0 OR toxic = 1) AS rejected")
-    reviews = read_table(spark, data_dir, "labels").groupBy("doc_id").agg(rejected)
+    grades = read_table(spark, data_dir, "labels").groupBy("doc_id").agg(rejected)
     bad = F.coalesce(F.col("verdict") == BLOCK, "rejected").alias("bad")
-    templates = learn_templates(ruled.join(reviews, "doc_id", "left").select("url", bad))
+    templates = learn_templates(ruled.join(grades, "doc_id", "left").select("url", bad))
     judged = judge_urls(pages, templates, URL_RULES)
     return judged.select("page_id", "host", "path", "rule", "verdict", "template", "purity")
 
