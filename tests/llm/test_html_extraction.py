@@ -12,7 +12,9 @@ from townscope.llm.html_extraction import extract_main_text, fit_labeller
 from townscope.llm.lstm import BiLstm
 from townscope.sources.local import local_frame
 
-PLAIN = "<nav>{menu}</nav><div class=ad>{junk}</div><article>{body}</article><footer>{junk}</footer>"
+PLAIN = (
+    "<nav>{menu}</nav><div class=ad>{junk}</div><article>{body}</article><footer>{junk}</footer>"
+)
 UNMARKED = "<div>{menu}</div><div>{junk}</div><div>{body}</div><div>{junk}</div>"
 BUSY = (
     '<body class="has-sidebar"><header><h1>{junk}</h1>{menu}</header><p id="cookie-notice">{junk}'
@@ -92,7 +94,8 @@ def test_articles_are_extracted_from_unseen_pages(spark, labeller, template):
 
 
 def test_lists_tables_and_links_inside_an_article_stay(spark, labeller):
-    body = "<header><h1>a</h1></header><h2>b</h2><ul><li><a>c</a></ul><table><td>d</table><pre>e</pre>f"
+    body = "<header><h1>a</h1></header><h2>b</h2><ul><li><a>c</a></ul>"
+    body += "<table><td>d</table><pre>e</pre>f"
     html = PLAIN.format(menu="<a>home</a>", junk="buy now", body=body)
     found = extract_main_text(local_frame(spark, [(html,)], "html string"), labeller, keep=[])
     assert_rows(found, [("\n\n".join("abcdef"),)])

@@ -26,8 +26,9 @@ _ROW_SIZE = 32
 def pieces(batches: Iterable[pa.RecordBatch], column: str) -> Iterator[pa.RecordBatch]:
     """Cut batches between rows, so that each piece holds about half a megabyte of `column`."""
     for batch in filter(len, batches):
-        measure = pc.list_value_length if pa.types.is_nested(batch[column].type) else pc.binary_length
-        sizes = measure(batch[column]).fill_null(0).to_numpy() + _ROW_SIZE
+        values = batch[column]
+        measure = pc.list_value_length if pa.types.is_nested(values.type) else pc.binary_length
+        sizes = measure(values).fill_null(0).to_numpy() + _ROW_SIZE
         cuts = np.flatnonzero(np.diff(np.cumsum(sizes) // _PIECE_SIZE)) + 1
         for start, end in pairwise([0, *cuts, len(batch)]):
             yield batch.slice(start, end - start)
@@ -71,7 +72,7 @@ def offsets_of(lengths: Sequence[int] | np.ndarray) -> np.ndarray:
 
 
 def expand(lengths: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """For each item of sequences with the given lengths, return its sequence and its index there."""
+    """For each item of sequences with these lengths, return its sequence and its index there."""
     owners = np.repeat(np.arange(len(lengths)), lengths)
     return owners, np.arange(len(owners)) - offsets_of(lengths)[owners]
 

@@ -26,7 +26,9 @@ def _contract(edges: DataFrame) -> DataFrame:
 def _are_stars(edges: DataFrame) -> bool:
     """Tell whether every node with a smaller neighbour has no other neighbour."""
     ends = edges.selectExpr("stack(2, high, true, low, false) AS (node, is_leaf)")
-    nodes = ends.groupBy("node").agg(F.max("is_leaf").alias("is_leaf"), F.count("*").alias("degree"))
+    nodes = ends.groupBy("node").agg(
+        F.max("is_leaf").alias("is_leaf"), F.count("*").alias("degree")
+    )
     return nodes.where("is_leaf AND degree > 1").count() == 0
 
 

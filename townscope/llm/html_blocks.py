@@ -19,7 +19,8 @@ CLUTTER_MARKS = """
     nav aside footer header form menu dialog button select hidden navigation navbar breadcrumb
     breadcrumbs pagination banner masthead topbar contentinfo copyright sidebar complementary widget
     related share social ad ads advert adverts advertisement promo sponsor sponsored cookie cookies
-    consent notice alert popup modal newsletter subscribe login search comment comments reply replies
+    consent notice alert popup modal newsletter subscribe login search comment comments reply
+    replies
 """.split()
 
 _NAMED_MARKS = list(dict.fromkeys([*CONTENT_MARKS, *CLUTTER_MARKS, *BLOCK_TAGS]))

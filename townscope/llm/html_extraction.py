@@ -41,6 +41,7 @@ _CLUTTER_COLUMNS = [bit for bit in range(PATH_BITS) if CLUTTER >> bit & 1]
 _DIV_COLUMN = marks(["div"]).bit_length() - 1
 _NEUTRAL = slice((CONTENT | CLUTTER).bit_length(), PATH_BITS)
 _TAGS = slice(PATH_BITS, PATH_BITS + len(BLOCK_TAGS))
+_TEXT = slice(_TAGS.stop, _WIDTH)
 # As the innermost tag, one that marks a part of the page counts as a plain `div`.
 _LEAF_COLUMNS = np.array(
     [0 if tag in CONTENT_MARKS + CLUTTER_MARKS else n for n, tag in enumerate(BLOCK_TAGS)]
@@ -54,15 +55,16 @@ _UNMARKED_SHARE = 0.35
 def _describe(blocks: Sequence[Block]) -> np.ndarray:
     """Return a row per block: its path, innermost tag, hashed words, length, links and depth."""
     texts, paths, tags, depths, link_chars = zip(*blocks) if blocks else [()] * 5
-    packed = np.frombuffer(b"".join(path.to_bytes(PATH_BITS // 8, "little") for path in paths), "u1")
+    packed = b"".join(path.to_bytes(PATH_BITS // 8, "little") for path in paths)
     data, offsets = flat_bytes(pa.array(texts, pa.large_string()))
     starts, ends = tokens(data != 0x20, offsets)
     lengths = np.diff(np.searchsorted(starts, offsets))
     buckets = (PrefixHashes(data).of_tokens(starts, ends) % _WORD_BUCKETS).view(np.int64)
-    counts = np.bincount(expand(lengths)[0] * _WORD_BUCKETS + buckets, None, len(texts) * _WORD_BUCKETS)
+    owners, _ = expand(lengths)
+    counts = np.bincount(owners * _WORD_BUCKETS + buckets, minlength=len(texts) * _WORD_BUCKETS)
     linked = np.minimum(np.array(link_chars) / [len(text) for text in texts], 1)
     columns = [
-        np.unpackbits(packed, bitorder="little").reshape(-1, PATH_BITS),
+        np.unpackbits(np.frombuffer(packed, np.uint8), bitorder="little").reshape(-1, PATH_BITS),
         np.eye(len(BLOCK_TAGS), dtype=bool)[_LEAF_COLUMNS[list(tags)]],
         counts.reshape(-1, _WORD_BUCKETS) / lengths[:, None],
         np.stack([np.tanh(lengths / 30), linked, np.tanh(np.array(depths) / 10), lengths > 0], 1),
@@ -105,7 +107,7 @@ def _sample_pages(pages: DataFrame, max_pages: int, max_blocks: int) -> list[np.
 
 def _restyle(page: np.ndarray, rows: np.ndarray, rng: np.random.Generator) -> None:
     """Give some blocks the words of others, and random tags that mark nothing."""
-    page[rows, _TAGS.stop : _WIDTH] = page[rng.integers(len(page), size=len(rows)), _TAGS.stop : _WIDTH]
+    page[rows, _TEXT] = page[rng.integers(len(page), size=len(rows)), _TEXT]
     page[rows, _TAGS] = np.eye(len(BLOCK_TAGS))[rng.choice(_LEAF_COLUMNS, len(rows))]
     page[rows, _NEUTRAL] = rng.random(page[rows, _NEUTRAL].shape) < rng.choice([0.03, 0.1])
 

@@ -77,7 +77,8 @@ class BiLstm:
         return self.entry, self.recurrent, self.readout
 
     def _run(self, inputs: np.ndarray, offsets: np.ndarray, side: int) -> tuple:
-        return _unroll(inputs @ self.entry[side], self.recurrent[side], _schedule(offsets, side == 1))
+        schedule = _schedule(offsets, backward=side == 1)
+        return _unroll(inputs @ self.entry[side], self.recurrent[side], schedule)
 
     def logits(self, inputs: np.ndarray, offsets: np.ndarray) -> np.ndarray:
         """Return the log-odds of each row, given all rows of its sequence."""

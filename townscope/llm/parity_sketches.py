@@ -45,7 +45,8 @@ class ShingleSets:
         counts = np.maximum(word_counts - width + 1, word_counts > 0)
         owners, numbers = expand(counts)
         first = word_offsets[owners] + numbers
-        hashes = PrefixHashes(words).of_tokens(first, first + np.minimum(word_counts, width)[owners])
+        lengths = np.minimum(word_counts, width)[owners]
+        hashes = PrefixHashes(words).of_tokens(first, first + lengths)
         for start, end in pairwise(offsets_of(counts).tolist()):
             hashes[start:end].sort()
         distinct = run_offsets(owners, hashes)[:-1]
@@ -128,7 +129,8 @@ class Verifier:
     def partners(self, member: int, others: np.ndarray) -> Iterator[tuple[int, float]]:
         """Yield those of `others` that reach the threshold with `member`, and their similarity."""
         share, whole = self._share, self._whole
-        distances = np.bitwise_count(self._sketches[others] ^ self._sketches[member]).sum(1, np.int64)
+        differing = self._sketches[others] ^ self._sketches[member]
+        distances = np.bitwise_count(differing).sum(axis=1, dtype=np.int64)
         totals = self._sizes[others] + self._sizes[member]
         own = self._sets[member]
         for other in others[distances * (whole + share) <= totals * (whole - share)].tolist():

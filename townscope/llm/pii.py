@@ -141,7 +141,7 @@ def _patterns(before: Column, after: Column) -> Column:
     slot = F.lit("_")
     left = F.concat(grab(before, r"\S+\s+\S+\s*\z"), slot)
     around = F.concat(grab(before, r"\S+\s*\z"), slot, grab(after, r"\A\s*\S+"))
-    return F.transform(F.array_compact(F.array(left, around)), lambda p: F.regexp_replace(p, r"\s+", " "))
+    return F.array_compact(F.array(*(F.regexp_replace(p, r"\s+", " ") for p in (left, around))))
 
 
 def _mentions(docs: DataFrame) -> DataFrame:
@@ -178,8 +178,11 @@ def _bootstrap(
     mentions: DataFrame, seeds: DataFrame | None, settings: Bootstrap, keep: Keep
 ) -> DataFrame:
     """Return the `trust` in every candidate `instance` that is given as a seed or is discovered."""
-    edges = keep(mentions.select(F.explode("patterns").alias("pattern"), "instance", "valid").distinct())
-    given = mentions.select("instance").limit(0) if seeds is None else seeds.select(F.xxhash64("value"))
+    edges = mentions.select(F.explode("patterns").alias("pattern"), "instance", "valid")
+    edges = keep(edges.distinct())
+    given = edges.select("instance").limit(0)
+    if seeds is not None:
+        given = seeds.select(F.xxhash64("value"))
     trusted = given.toDF("instance").distinct().withColumn("trust", F.lit(1.0))
     known = trusted.count()
     for _ in range(settings.max_passes):

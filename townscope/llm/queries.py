@@ -131,7 +131,8 @@ def benchmark_overlap(spark: SparkSession, data_dir: str) -> DataFrame:
 def repeated_bytes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Remove from every document the 50-byte strings that an earlier document has too."""
     size = F.coalesce(F.octet_length("text"), F.lit(0)).cast("long")
-    return remove_repeats(read_table(spark, data_dir, "documents").withColumn("n_bytes", size)).select(
+    docs = read_table(spark, data_dir, "documents").withColumn("n_bytes", size)
+    return remove_repeats(docs).select(
         "doc_id",
         "n_bytes",
         total_length(F.col("removed_spans")).alias("n_removed"),

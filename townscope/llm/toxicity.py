@@ -121,8 +121,8 @@ def _screen_features(examples: DataFrame, limit: int) -> tuple[np.ndarray, np.nd
     """Return, sorted, the features that lean most to toxic documents, and how many have each."""
     share = F.lit(examples.agg(F.avg(F.col("toxic").cast("int"))).first()[0] or 0.0)
     counts = examples.mapInArrow(_count_features, "feature long, docs long, toxic long")
-    totals = counts.groupBy("feature").agg(F.sum("docs").alias("docs"), F.sum("toxic").alias("toxic"))
     docs, toxic = F.col("docs"), F.col("toxic")
+    totals = counts.groupBy("feature").agg(F.sum(docs).alias("docs"), F.sum(toxic).alias("toxic"))
 
     def surprise(seen: Column, expected: Column) -> Column:
         return F.when(seen > 0, 2 * seen * F.log(seen / expected)).otherwise(0.0)
@@ -209,7 +209,9 @@ def fit_toxicity(
     verdicts = labels.groupBy("doc_id").agg((F.max(F.col("toxic").cast("int")) > 0).alias("toxic"))
     chosen = bounded_sample(verdicts.dropna(), max_examples)
     with steps(docs.sparkSession, "toxicity") as keep:
-        examples = keep(docs.select("doc_id", "text").join(F.broadcast(chosen), "doc_id").distinct())
+        examples = keep(
+            docs.select("doc_id", "text").join(F.broadcast(chosen), "doc_id").distinct()
+        )
         features, support = _screen_features(examples, max_features)
         bags = _collect_bags(examples, features)
     toxic = np.count_nonzero(bags["toxic"].to_numpy())
@@ -225,7 +227,7 @@ def score_toxicity(
     sentence_threshold: float = 0.5,
     keep: Sequence[str] | None = None,
 ) -> DataFrame:
-    """Add each whole text's `score` from 0 to 1, and its `offending` sentences. Nothing is shuffled.
+    """Add each whole text's `score` from 0 to 1 and its `offending` sentences, without a shuffle.
 
     A sentence offends if its own score reaches `sentence_threshold`. It is given by its start, its
     exclusive end (both in code points) and that score. A text without words scores 0.

@@ -24,7 +24,7 @@ _ADDRESS = r"://([^/?#]*)([^?#]*)"
 _VARIABLE_PART = r"(?<![\w-])(?=[a-fA-F-]*+[0-9])[0-9a-fA-F-]{8,}+(?!\w)|[0-9]+"
 _NODE = ["host", "template"]
 _COUNTS = ("urls", "labelled", "bad")
-# A node offers its branches at most one leader to merge with per such step of the share of bad labels.
+# A node offers its branches one leader to merge with for each such step in the share of bad labels.
 _LEADER_STEP = 0.1
 
 
@@ -81,8 +81,8 @@ def _merge_similar(branches: DataFrame, max_z: float) -> DataFrame:
         error = F.sqrt(pooled * (1 - pooled) * (1 / labelled + 1 / leader["labelled"]))
         return F.abs(bad / labelled - leader["bad"] / leader["labelled"]) <= max_z * error
 
-    steps_of_share = branches.where(labelled > 0).groupBy(*_NODE, F.floor(bad / labelled / _LEADER_STEP))
-    leaders = steps_of_share.agg(F.max(F.struct("labelled", "bad", "branch")).alias("leader"))
+    by_share = branches.where(labelled > 0).groupBy(*_NODE, F.floor(bad / labelled / _LEADER_STEP))
+    leaders = by_share.agg(F.max(F.struct("labelled", "bad", "branch")).alias("leader"))
     ranked = F.sort_array(F.collect_list("leader"), asc=False).alias("leaders")
     offered = branches.join(one_per_key(leaders, _NODE, ranked), _NODE, "left")
     best = F.when(labelled > 0, F.get(F.filter("leaders", resembles), 0)["branch"])
@@ -98,7 +98,7 @@ def _merge_similar(branches: DataFrame, max_z: float) -> DataFrame:
 def _grow(shapes: DataFrame, level: int, settings: TreeSettings, keep: Keep) -> DataFrame:
     """Extend each shape's `template` by its generalised segment of one level."""
     key = [*_NODE, "segment"]
-    going_on = shapes.where(F.size("segments") > level).withColumn("segment", F.get("segments", level))
+    going_on = shapes.withColumn("segment", F.get("segments", level)).dropna(subset="segment")
     supported = going_on.join(one_per_key(going_on, key, F.sum("urls").alias("support")), key)
     branch = F.when(F.col("support") >= settings.min_support, F.col("segment")).otherwise("/*")
     branched = keep(supported.withColumn("branch", branch))
@@ -128,19 +128,21 @@ def learn_templates(urls: DataFrame, settings: TreeSettings = TreeSettings()) ->
         weight = settings.prior_weight
         purity = (F.sum("bad") + settings.prior * weight) / (F.sum("labelled") + weight)
         purities = one_per_key(shapes, _NODE, purity.alias("purity"))
-        return materialize(shapes.join(purities, _NODE).select("host", "shape", "template", "purity"))
+        scored = shapes.join(purities, _NODE)
+        return materialize(scored.select("host", "shape", "template", "purity"))
 
 
 def _best_rule(rules: Sequence[Rule], host: Column, path: Column) -> Column:
     """Return the `name` and `verdict` of the longest rule that fits. Of equals, a block wins."""
-    fitting = [
-        F.when(
-            ((host == rule.host) | host.endswith(f".{rule.host}")) & path.startswith(rule.path),
-            F.struct(F.lit(rule.host + rule.path).alias("name"), F.lit(rule.verdict).alias("verdict")),
-        )
-        for rule in sorted(rules, key=lambda rule: (-len(rule.host + rule.path), rule.verdict != BLOCK))
-    ]
-    return F.coalesce(*fitting, F.lit(None).cast("struct<name: string, verdict: string>"))
+
+    def if_it_fits(rule: Rule) -> Column:
+        fits = ((host == rule.host) | host.endswith(f".{rule.host}")) & path.startswith(rule.path)
+        fields = F.lit(rule.host + rule.path).alias("name"), F.lit(rule.verdict).alias("verdict")
+        return F.when(fits, F.struct(*fields))
+
+    ordered = sorted(rules, key=lambda rule: (-len(rule.host + rule.path), rule.verdict != BLOCK))
+    no_rule = F.lit(None).cast("struct<name: string, verdict: string>")
+    return F.coalesce(*map(if_it_fits, ordered), no_rule)
 
 
 def apply_rules(rows: DataFrame, rules: Sequence[Rule]) -> DataFrame:
