@@ -20,7 +20,8 @@ from townscope.sources.folders import materialize, scratch_space
 
 def _wrapped(docs: DataFrame) -> DataFrame:
     """Set the columns aside in `row`, where no result column of an operator can replace them."""
-    return docs.select("doc_id", "text", F.struct(*map(quoted, docs.drop("text").columns)).alias("row"))
+    others = map(quoted, docs.drop("text").columns)
+    return docs.select("doc_id", "text", F.struct(*others).alias("row"))
 
 
 def _unwrapped(rows: DataFrame, like: DataFrame) -> DataFrame:
@@ -58,7 +59,7 @@ def drop_contaminated(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Data
 
 
 def tokenize(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Add `n_tokens`, the packed `token_ids`, and whether they decode to the text (`round_trip`)."""
+    """Add the packed `token_ids`, `n_tokens` and `round_trip`: whether they decode to the text."""
     ranks = bpe.load_ranks()
     rows = bpe.decode_tokens(bpe.encode_texts(docs, ranks, packed=True), ranks)
     same = F.col("decoded") == F.coalesce("text", F.lit("")).cast("binary")
