@@ -130,37 +130,54 @@ def _flat_ids(column: pa.Array) -> tuple[pa.Array, np.ndarray]:
     return pa.array(data.view("<i4")), offsets // 4
 
 
+class TreeDecoder:
+    """Decodes ids: their tokens are the leaves, and neighbours are concatenated level by level."""
+
+    def __init__(self, ranks: Mapping[bytes, int]):
+        by_id = {rank: token for token, rank in ranks.items()}
+        self._tokens = pa.array([by_id.get(rank) for rank in range(max(by_id) + 2)], pa.binary())
+
+    def decode(self, column: pa.Array) -> pa.Array:
+        """Return the bytes of each list of ids, or null if one of them is null or unknown."""
+        ids, offsets = _flat_ids(column)
+        unknown = len(self._tokens) - 1
+        ids = ids.fill_null(unknown).to_numpy()
+        nodes = self._tokens.take(np.where((ids < 0) | (ids > unknown), unknown, ids))
+        while (np.diff(offsets) != 1).any():
+            parents = np.maximum(-(-np.diff(offsets) // _DECODE_FAN_IN), 1)
+            rows, numbers = expand(parents)
+            children = np.append(offsets[rows] + numbers * _DECODE_FAN_IN, offsets[-1])
+            nodes, offsets = pc.binary_join(lists(children, nodes), b""), offsets_of(parents)
+        return nodes
+
+
 def encode_texts(
     docs: DataFrame,
     ranks: Mapping[bytes, int],
     pattern: str = SPLIT_PATTERN,
     packed: bool = False,
+    verify: bool = False,
     keep: Sequence[str] | None = None,
 ) -> DataFrame:
     """Add the `token_ids` and `n_tokens` of each whole text. Nothing is shuffled.
 
     The ids are an array or, if `packed`, little-endian 32-bit integers in a binary value, as
-    training shards hold them. There are no special tokens, and a null text has no ids.
+    training shards hold them. There are no special tokens, and a null text has no ids. `verify`
+    decodes the ids again and adds `round_trip`, which tells whether that gave the text.
     """
-    encoder = TreeEncoder(ranks, pattern)
+    encoder, decoder = TreeEncoder(ranks, pattern), TreeDecoder(ranks)
 
     def encode(texts: pa.Array) -> list:
-        encoded = pa.array([encoder.encode(text or "") for text in texts.to_pylist()], pa.binary())
+        texts = texts.fill_null("")
+        encoded = pa.array([encoder.encode(text) for text in texts.to_pylist()], pa.binary())
         ids, offsets = _flat_ids(encoded)
-        return [encoded if packed else lists(offsets, ids), np.diff(offsets)]
+        columns = [encoded if packed else lists(offsets, ids), np.diff(offsets)]
+        if verify:
+            columns.append(pc.equal(decoder.decode(encoded), texts.cast(pa.binary())))
+        return columns
 
     added = f"token_ids {'binary' if packed else 'array<int>'}, n_tokens long"
-    return add_columns(docs, "text", added, encode, keep)
-
-
-def _concatenate(nodes: pa.Array, offsets: np.ndarray) -> pa.Array:
-    """Concatenate neighbours, level by level, until each row has one value."""
-    while (np.diff(offsets) != 1).any():
-        parents = np.maximum(-(-np.diff(offsets) // _DECODE_FAN_IN), 1)
-        rows, numbers = expand(parents)
-        children = np.append(offsets[rows] + numbers * _DECODE_FAN_IN, offsets[-1])
-        nodes, offsets = pc.binary_join(lists(children, nodes), b""), offsets_of(parents)
-    return nodes
+    return add_columns(docs, "text", added + ", round_trip boolean" * verify, encode, keep)
 
 
 def decode_tokens(
@@ -170,14 +187,5 @@ def decode_tokens(
 
     A null list decodes as empty. A list with a null or unknown id decodes as null.
     """
-    by_id = {rank: token for token, rank in ranks.items()}
-    unknown = max(by_id) + 1
-    vocabulary = pa.array([by_id.get(rank) for rank in range(unknown + 1)], pa.binary())
-
-    def decode(column: pa.Array) -> list:
-        ids, offsets = _flat_ids(column)
-        ids = ids.fill_null(unknown).to_numpy()
-        leaves = vocabulary.take(np.where((ids < 0) | (ids > unknown), unknown, ids))
-        return [_concatenate(leaves, offsets)]
-
-    return add_columns(rows, "token_ids", "decoded binary", decode, keep)
+    decoder = TreeDecoder(ranks)
+    return add_columns(rows, "token_ids", "decoded binary", lambda ids: [decoder.decode(ids)], keep)
