@@ -60,10 +60,7 @@ def drop_contaminated(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Data
 
 def tokenize(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Add the packed `token_ids`, `n_tokens` and `round_trip`: whether they decode to the text."""
-    ranks = bpe.load_ranks()
-    rows = bpe.decode_tokens(bpe.encode_texts(docs, ranks, packed=True), ranks)
-    same = F.col("decoded") == F.coalesce("text", F.lit("")).cast("binary")
-    return rows.withColumn("round_trip", same).drop("decoded")
+    return bpe.encode_texts(docs, bpe.load_ranks(), packed=True, verify=True)
 
 
 STAGES = [
