@@ -221,6 +221,10 @@ class Ingest:
         return IngestRun(scopes(years).join(flags, list(RELEASE)), before, added)
 
 
+def _releases_of(rows: DataFrame) -> set[Row]:
+    return set(rows.select(*RELEASE).distinct().collect())
+
+
 class _Stage:
     """One stage of an ingest, for the releases that still need it."""
 
@@ -246,7 +250,7 @@ class _Stage:
             parsed = self._fetch("margins")
             recorded.append(in_turn(partial(self._record, ["margins"])))
             fill_margins(self.store, self.requests["margins"], parsed)
-        in_turn(lambda: self._flag(union_all(future.result() for future in recorded)))
+        in_turn(lambda: self._flag(set().union(*(future.result() for future in recorded))))
         return added
 
     def _fetch(self, kind: str) -> DataFrame:
@@ -255,24 +259,33 @@ class _Stage:
         self.parsed[kind] = materialize(decode.parse_responses(responses, kind))
         return self.parsed[kind]
 
-    def _record(self, kinds: list[str]) -> DataFrame:
+    def _record(self, kinds: list[str]) -> set[Row]:
         """Write down what cannot be loaded, and return the releases that lack an answer."""
         parsed = {kind: self.parsed[kind] for kind in kinds}
-        gaps = union_all(unanswered(kind, self.requests[kind], parsed[kind]) for kind in kinds)
-        earlier = [release | {"kind": kinds} for release in self.releases]
-        note_gaps = partial(self.store.replace_where, UNANSWERED_REQUESTS, gaps, earlier)
-        gaps, *_ = together(self.store.spark, [note_gaps, *side_writes(self.store, parsed)])
-        failed = failed_calls(union_all(responses.drop("content") for responses in parsed.values()))
-        return gaps.select(*RELEASE).union(failed.select(*RELEASE))
-
-    def _flag(self, unfinished: DataFrame) -> None:
-        flags = ready = self.store.read(LEDGER)
-        for earlier in _BUILDS_ON.get(self.name, ()):
-            ready = ready.where(ledger.flag_of(earlier))
-        pending = ready.where(matches_any(self.releases))
-        finished = pending.join(unfinished.distinct(), list(RELEASE), "anti")
-        flagged = finished.withColumn(ledger.flag_of(self.name), F.lit(True))
-        self.store.replace(LEDGER, ledger.record(flags, flagged))
+
+        def with_gaps() -> set[Row]:
+            gaps = union_all(unanswered(kind, self.requests[kind], parsed[kind]) for kind in kinds)
+            earlier = [release | {"kind": kinds} for release in self.releases]
+            return _releases_of(self.store.replace_where(UNANSWERED_REQUESTS, gaps, earlier))
+
+        def with_failures() -> set[Row]:
+            vetted = union_all(responses.drop("content") for responses in parsed.values())
+            return _releases_of(failed_calls(vetted))
+
+        actions = [with_gaps, with_failures, *side_writes(self.store, parsed)]
+        lacking, failing, *_ = together(self.store.spark, actions)
+        return lacking | failing
+
+    def _flag(self, unfinished: set[Row]) -> None:
+        """Flag the stage for its other releases, if the stages that it builds on are flagged."""
+        finished = [each for each in self.releases if tuple(each.values()) not in unfinished]
+        if finished:
+            flags = self.store.read(LEDGER)
+            ready = flags.where(matches_any(finished))
+            for earlier in _BUILDS_ON.get(self.name, ()):
+                ready = ready.where(ledger.flag_of(earlier))
+            flagged = ready.withColumn(ledger.flag_of(self.name), F.lit(True))
+            self.store.replace(LEDGER, ledger.record(flags, flagged))
 
     def _stored(self, table: Table) -> DataFrame:
         return self.store.read_or_empty(table).where(self.in_scope)
