@@ -3,6 +3,7 @@
 from collections import defaultdict
 from collections.abc import Iterator, Mapping, Sequence
 from dataclasses import dataclass
+from urllib.parse import quote
 
 import pyarrow as pa
 import pyarrow.parquet as pq
@@ -32,6 +33,6 @@ class Blocks:
     def read(self, block: int, batch_rows: int) -> Iterator[pa.RecordBatch]:
         """Yield a block's rows in bounded batches, inside a task."""
         for address in self.files.get(block, ()):
-            file_system, path = FileSystem.from_uri(address)
+            file_system, path = FileSystem.from_uri(quote(address, safe=":/=@"))
             with file_system.open_input_file(path) as file:
                 yield from pq.ParquetFile(file).iter_batches(batch_rows, use_threads=False)
