@@ -40,6 +40,6 @@ def test_every_occurrence_of_a_window_is_found(spark, options):
     assert_extras_survive(records(marked))
 
 
-def test_an_empty_benchmark_leaves_all_clean(spark):
+def test_an_empty_benchmark_leaves_all_clean(spark, jvm_only):
     marked = mark_contamination(corpus(spark, [(1, "some text")]), local_frame(spark, [], ITEMS))
     assert_rows(marked.select("doc_id", "hit_spans", "item_ids"), [(1, (), ())])

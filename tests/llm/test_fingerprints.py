@@ -16,7 +16,7 @@ def lexicon_of(spark, terms):
     return local_frame(spark, [(term,) for term in set(terms)], "term string")
 
 
-def test_the_lexicon_is_the_band_of_document_frequencies(spark):
+def test_the_lexicon_is_the_band_of_document_frequencies(spark, jvm_only):
     rng = random.Random(8)
     texts = [f"The {prose(rng, 40)}" for _ in range(100)] + [None, ""]
     counts = Counter(term for text in texts for term in set((text or "").lower().split()))

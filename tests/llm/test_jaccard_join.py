@@ -57,7 +57,7 @@ def test_pairs_hold_every_link_between_classes(spark):
     )
 
 
-def test_the_threshold_is_inclusive_and_odd_ids_are_defined(spark):
+def test_the_threshold_is_inclusive_and_odd_ids_are_defined(spark, lost_executors):
     def numbers(start: int, end: int) -> str:
         return " ".join(map(str, range(start, end)))
 

@@ -17,7 +17,7 @@ def edited(rng: random.Random, line: str, edits: int) -> str:
     return line
 
 
-def test_lines_go_exactly_if_an_earlier_one_is_within_one_edit(spark):
+def test_lines_go_exactly_if_an_earlier_one_is_within_one_edit(spark, lost_executors):
     rng = random.Random(1)
     bases = [prose(rng, count) for count in (1, 2, 3, 8, 40, 3000) for _ in range(5)]
     lines = [edited(rng, rng.choice(bases), rng.randrange(4)) for _ in range(500)]
@@ -32,7 +32,7 @@ def test_lines_go_exactly_if_an_earlier_one_is_within_one_edit(spark):
     assert_extras_survive(found)
 
 
-def test_swapped_neighbours_blank_lines_and_rows_without_an_id_stay(spark):
+def test_swapped_neighbours_blank_lines_and_rows_without_an_id_stay(spark, jvm_only):
     docs = [
         (2, "the quick fox\n\nthe qiuck fox\n\nthe quick fix\nthe quick fit"),
         (1, "the quick fox"),

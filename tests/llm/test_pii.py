@@ -66,7 +66,7 @@ def test_trust_spreads_from_seeds_over_patterns_to_new_shapes(spark):
     assert discoveries([row for row in rows if "was here" in row["text"]]) == {"far_away7"}
 
 
-def test_given_seeds_start_a_search_of_their_own(spark):
+def test_given_seeds_start_a_search_of_their_own(spark, jvm_only):
     docs = corpus(spark, [(n, f"patient no. P-{1000 + n} was seen") for n in range(10)])
     seeds = local_frame(spark, [(f"P-{1000 + n}",) for n in range(8)], "value string")
     assert len(discoveries(records(find_personal_data(docs, seeds)))) == 10
