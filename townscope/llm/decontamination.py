@@ -31,7 +31,7 @@ from townscope.operators.relational import join_on, union_all
 from townscope.sources.folders import materialize
 
 # A word is a run of ASCII letters, digits and characters beyond ASCII.
-_WORD = r"[^\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F]+"
+_WORD = r"[\p{Alnum}\P{ASCII}]+"
 _POSITION_MASK = 2**31 - 1
 
 
