@@ -13,7 +13,7 @@ position. A partial key that no other line has cannot end in a match and is not
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from townscope.llm.corpus import DOCUMENT, attach, steps, versioned
+from townscope.llm.corpus import DOCUMENT, among, attach, steps, versioned
 from townscope.llm.expressions import bind, indexes, or_empty
 from townscope.operators.relational import one_per_key
 from townscope.sources.folders import Keep, materialize
@@ -82,7 +82,8 @@ def _with_line(places: DataFrame, texts: DataFrame) -> DataFrame:
     def fetch(lines: Column) -> Column:
         return F.transform("wanted", lambda w: w.withField("line", lines[w["place"]["line_no"]]))
 
-    return texts.join(wanted, list(DOCUMENT)).select(F.inline(bind(_lines(), fetch))).distinct()
+    holders = among(texts, places.select("place.doc_id")).join(wanted, list(DOCUMENT))
+    return holders.select(F.inline(bind(_lines(), fetch))).distinct()
 
 
 def _one_edit_away(firsts: DataFrame, texts: DataFrame, keep: Keep) -> DataFrame:
