@@ -73,8 +73,8 @@ def _anchored(texts: DataFrame, min_bytes: int) -> DataFrame:
     return texts.mapInArrow(cut, "doc_id long, version long, anchor long, start int, length int")
 
 
-def _shared_segments(texts: DataFrame, min_bytes: int, bucket_rows: int, keep: Keep) -> DataFrame:
-    """Return the `bucket`, `start` and `bytes` of the segments whose anchor several texts have."""
+def _shared_places(texts: DataFrame, min_bytes: int, bucket_rows: int, keep: Keep) -> DataFrame:
+    """Return for each id the `places` of its segments whose anchor several texts have."""
     anchored = _anchored(texts, min_bytes)
     with steps(texts.sparkSession, "anchors") as keep_briefly:
         counted = anchored.groupBy("anchor").agg(
@@ -86,15 +86,22 @@ def _shared_segments(texts: DataFrame, min_bytes: int, bucket_rows: int, keep: K
         bucket = F.xxhash64("anchor", F.pmod(F.xxhash64("doc_id", "start"), F.col("buckets")))
         crowded = F.col("buckets") > 1
         place = F.struct(bucket.alias("bucket"), crowded.alias("crowded"), "start", "length")
-        wanted = keep(places.groupBy("doc_id").agg(F.collect_set(place).alias("places")))
+        return keep(places.groupBy("doc_id").agg(F.collect_set(place).alias("places")))
+
+
+def _shared_segments(texts: DataFrame, min_bytes: int, bucket_rows: int, keep: Keep) -> DataFrame:
+    """Return those segments' `bucket`, `start` and `bytes`, and whether the anchor is `crowded`."""
 
     def fetch(data: Column) -> Column:
-        return F.transform(
-            "places", lambda at: at.withField("bytes", F.substr(data, at["start"] + 1, at["length"]))
-        )
+        def with_bytes(place: Column) -> Column:
+            return place.withField("bytes", F.substr(data, place["start"] + 1, place["length"]))
+
+        return F.transform("places", with_bytes)
 
-    segments = texts.join(wanted, "doc_id").select(*DOCUMENT, F.inline(bind(_bytes(), fetch)))
-    return segments.where(F.length("bytes") >= min_bytes).drop("length")
+    with steps(texts.sparkSession, "segments") as keep_briefly:
+        wanted = _shared_places(texts, min_bytes, bucket_rows, keep_briefly)
+        segments = texts.join(wanted, "doc_id").select(*DOCUMENT, F.inline(bind(_bytes(), fetch)))
+        return keep(segments.where(F.length("bytes") >= min_bytes).drop("length"))
 
 
 def _whole_buckets(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
