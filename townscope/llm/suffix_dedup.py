@@ -17,19 +17,19 @@ from collections.abc import Iterable, Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from townscope.llm.batches import expand, flat_bytes, pieces, run_offsets
 from townscope.llm.corpus import DOCUMENT, attach, steps, versioned
-from townscope.llm.expressions import bind, indexes, merge_spans, or_empty, span
+from townscope.llm.expressions import bind, merge_spans, or_empty, span
 from townscope.llm.hashing import BASE, PrefixHashes
 from townscope.llm.suffix_sort import SuffixSorter
 from townscope.operators.relational import one_per_key
 from townscope.sources.folders import Keep, materialize
 
-# A segment's suffixes must fit into the bits of one integer.
-_MAX_SUFFIXES = 62
+_MAX_SEGMENT_SUFFIXES = 64
 _SORT_ROWS = 20_000
 
 
@@ -47,7 +47,7 @@ def _sliding_minimum(values: np.ndarray, width: int) -> np.ndarray:
 
 def _anchored(texts: DataFrame, min_bytes: int) -> DataFrame:
     """Return the `anchor`, `start` and `length` of every segment of texts of `min_bytes` or more."""
-    choices = min(max(min_bytes // 2, 1), _MAX_SUFFIXES)
+    choices = min(max(min_bytes // 2, 1), _MAX_SEGMENT_SUFFIXES)
 
     def cut(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for piece in pieces(batches, "text"):
@@ -119,7 +119,7 @@ def _whole_buckets(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch
 
 
 def _seen_earlier(rows: pa.RecordBatch, min_bytes: int) -> np.ndarray:
-    """For each segment, set bit i if an earlier document in its bucket has its suffix i too."""
+    """Tell for each segment and each of its suffixes if an earlier document in the bucket has it."""
     # Equal segments are sorted as one, and a bucket of just one segment needs no sorting.
     ids = rows["doc_id"].to_numpy()
     row_buckets, _ = expand(np.diff(run_offsets(rows["bucket"].to_numpy())))
@@ -135,46 +135,43 @@ def _seen_earlier(rows: pa.RecordBatch, min_bytes: int) -> np.ndarray:
     order, runs = sorter.sort(offsets[segments] + shifts, run_offsets(buckets[segments]))
     holders = first_ids[segments[order]]
     later = order[holders > np.repeat(np.minimum.reduceat(holders, runs[:-1]), np.diff(runs))]
-    seen = np.zeros(len(counts), np.int64)
-    np.bitwise_or.at(seen, segments[later], 1 << shifts[later])
-    return np.where(ids > first_ids[numbers], (1 << counts[numbers]) - 1, seen[numbers])
+    present = np.arange(counts.max()) < counts[:, None]
+    seen = np.zeros_like(present)
+    seen[segments[later], shifts[later]] = True
+    return np.where((ids > first_ids[numbers])[:, None], present[numbers], seen[numbers])
 
 
-def _sort_buckets(segments: DataFrame, min_bytes: int) -> DataFrame:
-    """Return the `seen` bits of segments. Crowded ones keep their `bytes`."""
+def _judge(rows: pa.RecordBatch, min_bytes: int) -> Iterator[pa.RecordBatch]:
+    """Yield the span that each segment loses, and then its undecided suffixes with their bytes."""
+    seen, starts = _seen_earlier(rows, min_bytes), rows["start"].to_numpy()
 
-    def sort(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for rows in _whole_buckets(batches):
-            seen = _seen_earlier(rows, min_bytes)
-            crowded = rows["crowded"].to_numpy(zero_copy_only=False)
-            kept = rows["bytes"].take(pa.array(np.arange(len(rows)), mask=~crowded))
-            columns = {name: rows[name] for name in (*DOCUMENT, "start")}
-            yield pa.record_batch(columns | {"seen": seen, "bytes": kept}).filter(crowded | (seen > 0))
+    def spans(chosen: np.ndarray, first: np.ndarray, last: np.ndarray, data: pa.Array):
+        edges = {"start": starts[chosen] + first, "end": starts[chosen] + last + min_bytes}
+        owners = {name: rows[name].take(chosen) for name in DOCUMENT}
+        return pa.record_batch(owners | edges | {"bytes": data})
 
-    dealt = segments.repartition("bucket").sortWithinPartitions("bucket")
-    return dealt.mapInArrow(sort, "doc_id long, version long, start int, seen long, bytes binary")
+    # A segment's suffixes overlap in their anchor, so those that were seen cover one span.
+    hit = np.flatnonzero(seen.any(axis=1))
+    last = seen.shape[1] - 1 - seen[hit, ::-1].argmax(axis=1)
+    yield spans(hit, seen[hit].argmax(axis=1), last, pa.nulls(len(hit), rows["bytes"].type))
+
+    crowded = np.flatnonzero(rows["crowded"].to_numpy(zero_copy_only=False))
+    counts = pc.binary_length(rows["bytes"]).to_numpy()[crowded] - min_bytes + 1
+    for shift in np.arange(counts.max(initial=0)):
+        unseen = crowded[(shift < counts) & ~seen[crowded, shift]]
+        strings = pc.binary_slice(rows["bytes"].take(unseen), shift, shift + min_bytes)
+        yield spans(unseen, np.int64(shift), np.int64(shift), strings)
 
 
-def _finalists(judged: DataFrame, min_bytes: int) -> DataFrame:
-    """Return each suffix that came first in a bucket of a crowded anchor as a segment of its own."""
-    shifts = F.explode(indexes(F.length("bytes") - min_bytes + 1))
-    unseen = judged.withColumn("shift", shifts).where(F.getbit("seen", "shift") == 0)
-    string = F.substr("bytes", F.col("shift") + 1, F.lit(min_bytes))
-    return unseen.select(
-        *DOCUMENT,
-        F.xxhash64(string).alias("bucket"),
-        F.lit(False).alias("crowded"),
-        (F.col("start") + F.col("shift")).alias("start"),
-        string.alias("bytes"),
-    )
+def _sort_buckets(segments: DataFrame, min_bytes: int) -> DataFrame:
+    """Return spans to remove, and with their `bytes` the suffixes that lead a crowded bucket."""
 
+    def sort(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for rows in _whole_buckets(batches):
+            yield pa.concat_batches(list(_judge(rows, min_bytes)))
 
-def _covered(judged: DataFrame, min_bytes: int) -> DataFrame:
-    """Return the `span` that a segment's seen suffixes cover. They overlap in their anchor."""
-    seen, start = F.col("seen"), F.col("start")
-    first, last = F.bit_count(seen.bitwiseAND(-seen) - 1), F.length(F.bin(seen)) - 1
-    covered = span(start + first, start + last + min_bytes)
-    return judged.where(seen > 0).select(*DOCUMENT, covered.alias("span"))
+    dealt = segments.repartition("bucket").sortWithinPartitions("bucket")
+    return dealt.mapInArrow(sort, "doc_id long, version long, start long, end long, bytes binary")
 
 
 def _copies(texts: DataFrame) -> DataFrame:
@@ -194,8 +191,12 @@ def repeated_spans(docs: DataFrame, min_bytes: int = 50, bucket_rows: int = 1_00
     with steps(docs.sparkSession, "suffixes") as keep:
         segments = _shared_segments(texts, min_bytes, bucket_rows, keep)
         judged = keep(_sort_buckets(segments, min_bytes))
-        judged = judged.union(_sort_buckets(_finalists(judged, min_bytes), min_bytes))
-        spans = _covered(judged, min_bytes).union(_copies(texts)).groupBy(*DOCUMENT)
+        finalists = judged.where("bytes IS NOT NULL").withColumns(
+            {"bucket": F.xxhash64("bytes"), "crowded": F.lit(False)}
+        )
+        removed = judged.where("bytes IS NULL").union(_sort_buckets(finalists, min_bytes))
+        covered = removed.select(*DOCUMENT, span(F.col("start"), F.col("end")).alias("span"))
+        spans = covered.union(_copies(texts)).groupBy(*DOCUMENT)
         return materialize(spans.agg(merge_spans(F.collect_set("span")).alias("removed_spans")))
 
 
