@@ -1,5 +1,7 @@
 """Polynomial hashes of many stretches of a buffer at once, for use inside tasks."""
 
+from collections.abc import Callable
+
 import numpy as np
 
 BASE = 0x9E3779B97F4A7C15
@@ -30,6 +32,11 @@ class PrefixHashes:
         """Return hashes that can be compared between stretches of one length."""
         return (self._sums[ends] - self._sums[starts]) * self._unshift[starts]
 
+    def of_prefixes(self, starts: np.ndarray) -> Callable[[np.ndarray], np.ndarray]:
+        """Return a function from lengths to hashes, for probing the same starts many times."""
+        before, unshift = self._sums[starts], self._unshift[starts]
+        return lambda lengths: (self._sums[starts + lengths] - before) * unshift
+
     def of_tokens(self, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
         """Return well-mixed hashes that can be compared between stretches of any length."""
         return mix(self.of(starts, ends) + ((ends - starts).astype(np.uint64) << 32))

@@ -8,9 +8,12 @@ side by side.
 import numpy as np
 from numpy.lib.stride_tricks import sliding_window_view
 
-from townscope.llm.batches import expand
+from townscope.llm.batches import expand, run_offsets
 from townscope.llm.hashing import BASE, PrefixHashes
 
+# Suffixes are first split by this many leading bytes, which keeps the runs to merge short.
+_RADIX_BYTES = 2
+
 
 class SuffixSorter:
     """Orders suffixes of `data` by their first `depth` bytes, which each of them must have."""
@@ -19,15 +22,13 @@ class SuffixSorter:
         self._data, self._depth = data, depth
         self._hashes = PrefixHashes(data, base)
 
-    def _agree(self, left: np.ndarray, right: np.ndarray, length: np.ndarray | int) -> np.ndarray:
-        return self._hashes.of(left, left + length) == self._hashes.of(right, right + length)
-
     def common_extensions(self, left: np.ndarray, right: np.ndarray) -> np.ndarray:
         """Return for how many bytes, up to the depth, the hashes of two suffixes agree."""
+        ours, theirs = self._hashes.of_prefixes(left), self._hashes.of_prefixes(right)
         lengths = np.zeros(len(left), np.int64)
         for bit in reversed(range(self._depth.bit_length())):
             trial = np.minimum(lengths + (1 << bit), self._depth)
-            lengths = np.where(self._agree(left, right, trial), trial, lengths)
+            np.maximum(lengths, trial * (ours(trial) == theirs(trial)), out=lengths)
         return lengths
 
     def _not_after(self, left: np.ndarray, right: np.ndarray) -> np.ndarray:
@@ -62,7 +63,11 @@ class SuffixSorter:
         """
         buckets, ranks = expand(np.diff(offsets))
         strings = sliding_window_view(self._data, self._depth)[starts].view(f"S{self._depth}")[:, 0]
-        order = self._mergesort(starts, ranks)
+        leads = buckets
+        for place in range(min(_RADIX_BYTES, self._depth)):
+            leads = leads * 256 + self._data[starts + place]
+        order = np.argsort(leads, kind="stable")
+        order = order[self._mergesort(starts[order], expand(np.diff(run_offsets(leads[order])))[1])]
         ordered = strings[order]
         if ((ordered[1:] < ordered[:-1]) & (ranks[1:] > 0)).any():
             order = np.lexsort((strings, buckets))
