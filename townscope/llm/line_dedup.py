@@ -105,7 +105,8 @@ def _one_edit_away(firsts: DataFrame, texts: DataFrame, keep: Keep) -> DataFrame
         .join(lines.toDF("earliest", "earlier_line"), "earliest")
         .join(lines, "place")
     )
-    return compared.where(_edited_at(*map(F.col, ("line", "earlier_line", "offset")))).select("place")
+    verified = _edited_at(F.col("line"), F.col("earlier_line"), F.col("offset"))
+    return compared.where(verified).select("place")
 
 
 def repeated_lines(docs: DataFrame, max_edits: int = 1, min_chars: int = 1) -> DataFrame:
@@ -116,7 +117,9 @@ def repeated_lines(docs: DataFrame, max_edits: int = 1, min_chars: int = 1) -> D
     lines = texts.select(*DOCUMENT, F.posexplode(_lines()).alias("line_no", "line"))
     lines = lines.where(F.col("line").rlike(r"\S") & (F.length("line") >= min_chars))
     halves = [
-        F.struct(_half(deletes, half)["key"].alias("key"), deletes.alias("deletes"), half.alias("half"))
+        F.struct(
+            _half(deletes, half)["key"].alias("key"), deletes.alias("deletes"), half.alias("half")
+        )
         for deletes in map(F.lit, range(max_edits + 1))
         for half in map(F.lit, range(2))
     ]

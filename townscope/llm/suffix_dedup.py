@@ -46,7 +46,7 @@ def _sliding_minimum(values: np.ndarray, width: int) -> np.ndarray:
 
 
 def _anchored(texts: DataFrame, min_bytes: int) -> DataFrame:
-    """Return the `anchor`, `start` and `length` of every segment of texts of `min_bytes` or more."""
+    """Return the `anchor`, `start` and `length` of all segments. Texts must have `min_bytes`."""
     choices = min(max(min_bytes // 2, 1), _MAX_SEGMENT_SUFFIXES)
 
     def cut(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -119,7 +119,7 @@ def _whole_buckets(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch
 
 
 def _seen_earlier(rows: pa.RecordBatch, min_bytes: int) -> np.ndarray:
-    """Tell for each segment and each of its suffixes if an earlier document in the bucket has it."""
+    """Tell for each suffix of each segment if an earlier document in the bucket has it."""
     # Equal segments are sorted as one, and a bucket of just one segment needs no sorting.
     ids = rows["doc_id"].to_numpy()
     row_buckets, _ = expand(np.diff(run_offsets(rows["bucket"].to_numpy())))
@@ -205,9 +205,9 @@ def remove_repeats(docs: DataFrame, min_bytes: int = 50, bucket_rows: int = 1_00
 
     A byte is removed if it lies in a string of `min_bytes` bytes that a document with a smaller id
     has too. Strings are judged on the input and never cross documents. The spans are maximal, with
-    exclusive ends; they may cut a character, so `kept` is binary. Rows that share an id take nothing
-    from each other, and rows without an id stay whole and match nothing. `bucket_rows` is the
-    number of segments from which an anchor counts as crowded; it does not change the result.
+    exclusive ends; they may cut a character, so `kept` is binary. Rows that share an id take
+    nothing from each other, and rows without an id stay whole and match nothing. `bucket_rows` is
+    the number of segments from which an anchor counts as crowded; it does not change the result.
     """
 
     def cut(found: Column) -> dict[str, Column]:
@@ -216,7 +216,9 @@ def remove_repeats(docs: DataFrame, min_bytes: int = 50, bucket_rows: int = 1_00
         def between(data: Column) -> Column:
             starts = F.concat(F.array(F.lit(0)), spans["end"])
             ends = F.concat(spans["start"], F.array(F.length(data)))
-            parts = F.zip_with(starts, ends, lambda a, b: F.substr(data, a + 1, b - a).cast("string"))
+            parts = F.zip_with(
+                starts, ends, lambda a, b: F.substr(data, a + 1, b - a).cast("string")
+            )
             return F.array_join(parts, "").cast("binary")
 
         return {"removed_spans": spans, "kept": bind(_bytes(), between)}
