@@ -13,7 +13,11 @@ from townscope.sources.folders import Keep, scratch_space
 DOCUMENT = ("doc_id", "version")
 BROADCAST_ROWS = 1_000_000
 
-_FREE_SHUFFLE_FILES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+_STEP_SETTINGS = {
+    "spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true",
+    # Both the executor and its Python worker hold a batch outside the heap.
+    "spark.sql.execution.arrow.maxBytesPerBatch": "4m",
+}
 
 
 def versioned(docs: DataFrame) -> DataFrame:
@@ -43,13 +47,15 @@ def steps(spark: SparkSession, purpose: str) -> Iterator[Keep]:
     A lost executor then costs only the running step. Each step's shuffle files are freed when it
     ends, and the written rows when the block does: `materialize` what must outlast it.
     """
-    before = spark.conf.get(_FREE_SHUFFLE_FILES)
-    spark.conf.set(_FREE_SHUFFLE_FILES, "true")
+    before = {name: spark.conf.get(name) for name in _STEP_SETTINGS}
+    for name, value in _STEP_SETTINGS.items():
+        spark.conf.set(name, value)
     try:
         with scratch_space(spark, purpose) as keep:
             yield keep
     finally:
-        spark.conf.set(_FREE_SHUFFLE_FILES, before)
+        for name, value in before.items():
+            spark.conf.set(name, value)
 
 
 def bounded_sample(rows: DataFrame, limit: int) -> DataFrame:

@@ -30,7 +30,7 @@ from townscope.operators.relational import one_per_key
 from townscope.sources.folders import Keep, materialize
 
 _MAX_SEGMENT_SUFFIXES = 64
-_SORT_ROWS = 20_000
+_SORT_ROWS = 5_000
 
 
 def _bytes() -> Column:
