@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 
 from townscope.llm.batches import add_columns, lists, structs
 from townscope.llm.components import connected_components
-from townscope.llm.corpus import steps
+from townscope.llm.corpus import among, steps
 from townscope.llm.expressions import indexes
 from townscope.llm.parity_sketches import ShingleSets, Signatures, Verifier
 from townscope.operators.relational import one_per_key
@@ -58,12 +58,13 @@ class JaccardJoin:
         """
         with steps(docs.sparkSession, "jaccard") as keep:
             classes, members = self._candidates(docs, keep)
-            links = self._span(_single_tiles(members, self.tile_shingles), docs)
+            texts = keep(among(_texts(docs), members).distinct())
+            links = self._span(_single_tiles(members, self.tile_shingles), texts)
             found = connected_components(links.union(classes.select("doc_id", "class_id")), keep)
             large = members.where(F.col("group_weight") > self.tile_shingles)
             if not large.isEmpty():
                 tiles = _tile_pairs(keep(_settle(large, found)), self.tile_shingles)
-                found = connected_components(found.union(self._span(tiles, docs)), keep)
+                found = connected_components(found.union(self._span(tiles, texts)), keep)
             labelled = classes.join(found, F.col("doc_id") == F.col("node"), "left")
             component = F.coalesce("component", "doc_id").alias("component_id")
             return materialize(labelled.select("doc_id", "n_shingles", component))
@@ -82,7 +83,9 @@ class JaccardJoin:
             links = [
                 {"left_id": ids[member], "right_id": ids[other], "similarity": similarity}
                 for member in range(len(ids))
-                for other, similarity in verifier.partners(member, np.flatnonzero(ids > ids[member]))
+                for other, similarity in verifier.partners(
+                    member, np.flatnonzero(ids > ids[member])
+                )
             ]
             types = {"left_id": pa.int64(), "right_id": pa.int64(), "similarity": pa.float64()}
             return pa.Table.from_pylist(links, pa.schema(types))
@@ -91,7 +94,8 @@ class JaccardJoin:
             classes, members = self._candidates(docs, keep)
             tiles = _tile_pairs(members.withColumn("settled", F.lit(False)), self.tile_shingles)
             schema = "left_id long, right_id long, similarity double"
-            links = _with_texts(tiles, docs).applyInArrow(verify, schema)
+            texts = among(_texts(docs), members).distinct()
+            links = _with_texts(tiles, texts).applyInArrow(verify, schema)
             return materialize(links.distinct()), materialize(classes)
 
     @property
@@ -127,7 +131,7 @@ class JaccardJoin:
             weights = one_per_key(members, ["group"], F.sum("weight").alias("group_weight"))
             return classes, keep(members.join(weights, "group"))
 
-    def _span(self, tiles: DataFrame, docs: DataFrame) -> DataFrame:
+    def _span(self, tiles: DataFrame, texts: DataFrame) -> DataFrame:
         """Link each member of a tile to the least id that it can reach within the tile."""
         width, threshold = self.width, self._fraction
 
@@ -137,7 +141,7 @@ class JaccardJoin:
             roots = _flood(verifier, ids, tile["settled"].to_numpy())
             return pa.table({"doc_id": ids, "root": roots}).filter(ids != roots)
 
-        return _with_texts(tiles, docs).applyInArrow(verify, "doc_id long, root long")
+        return _with_texts(tiles, texts).applyInArrow(verify, "doc_id long, root long")
 
 
 def _texts(docs: DataFrame) -> DataFrame:
@@ -211,8 +215,7 @@ def _tile_pairs(members: DataFrame, tile_shingles: int) -> DataFrame:
     return met.select("group", tile.alias("tile"), "doc_id", "settled")
 
 
-def _with_texts(tiles: DataFrame, docs: DataFrame) -> GroupedData:
-    texts = _texts(docs).join(tiles.select("doc_id").distinct(), "doc_id", "semi").distinct()
+def _with_texts(tiles: DataFrame, texts: DataFrame) -> GroupedData:
     return tiles.join(texts, "doc_id").groupBy("group", "tile")
 
 
