@@ -6,6 +6,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 _DECIMAL = r"\A *+[+-]?+(?:[0-9]++\.?+[0-9]*+|\.[0-9]++)(?:[eE][+-]?+[0-9]++)?+ *+\z"
+_PLAIN = r"-?+[0-9]{1,18}+(?:\.[0-9]++)?+"
 _SECONDS_PER_HOUR = 3600
 _SECONDS_PER_DAY = 86400
 
@@ -26,6 +27,16 @@ def parse_number(text: Column) -> Column:
     return F.when(text.rlike(_DECIMAL) & is_finite(value), value)
 
 
+def all_plain_numbers(texts: Column, signed: bool = True) -> Column:
+    """Tell by a single match whether an array holds only numbers written like `12` or `-3.5`.
+
+    `parse_number` reads all of those, and rarer forms too. A null or empty array gives false.
+    """
+    listed = F.array_join(texts, ",", "").rlike(rf"\A{_PLAIN}(?:,{_PLAIN})*+\z")
+    stray_marks = F.array_join(texts, "").rlike("," if signed else "[,-]")
+    return (listed & ~stray_marks).eqNullSafe(True)
+
+
 def ratio_or_zero(dividend: Column, divisor: Column) -> Column:
     """Divide, giving 0 for a divisor of 0. `try_divide` is the form that gives null."""
     return F.when(divisor == 0, 0.0).otherwise(F.try_divide(dividend, divisor))

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from townscope.functions.bodies import content
 from townscope.functions.columns import first_that_applies
-from townscope.functions.numbers import parse_number
+from townscope.functions.numbers import all_plain_numbers, parse_number
 from townscope.functions.pages import headings, years_in
 from townscope.functions.text import group_of, is_estimate_of, parse_code
 from townscope.operators.relational import first_per_key
@@ -177,7 +177,13 @@ def numeric_cells(rows: DataFrame) -> DataFrame:
 
 
 def rejected_cells(rows: DataFrame, negative_too: bool = False) -> DataFrame:
-    """Return the cells that hold no number, once each, with their raw text and the reason."""
+    """Return the cells that hold no number, once each, with their raw text and the reason.
+
+    Most data rows are whole and hold only plain numbers. Those are not taken apart.
+    """
+    asked = F.array_size("variable_ids")
+    plain = all_plain_numbers(F.slice("items", 1, asked), signed=not negative_too)
+    doubtful = rows.where(~(plain & (F.array_size("items") >= asked)))
     estimate = F.col("estimate")
     reason = first_that_applies(
         {
@@ -187,7 +193,7 @@ def rejected_cells(rows: DataFrame, negative_too: bool = False) -> DataFrame:
         },
         otherwise="not_numeric",
     )
-    rejected = cells(rows).where(estimate.isNull() | ((estimate < 0) & negative_too))
+    rejected = cells(doubtful).where(estimate.isNull() | ((estimate < 0) & negative_too))
     return rejected.select(*CELL_KEY, "variable_id", "raw", reason.alias("reason")).distinct()
 
 
