@@ -179,15 +179,14 @@ def size_sample(estimates: DataFrame, count: int = 35) -> DataFrame:
 def year_over_year_change(estimates: DataFrame, years: DataFrame) -> DataFrame:
     """Compare each figure with the latest earlier usable one of its dataset, area and variable.
 
-    A series is folded into one row with a slot per stored year, so one grouping both removes
+    A series is folded into one row with a slot per registered year, so one grouping both removes
     repeats and lines up the years, where a window would need a second shuffle and a sort.
     """
     series = ["dataset_id", *AREA, "variable_id"]
-    stored_scopes = with_year(estimates.select(*SCOPE).distinct(), years)
-    stored_years = sorted({row.year for row in stored_scopes.collect()})
-    slots = ", ".join(f"max(if(year = {year}, estimate, NULL))" for year in stored_years)
+    registered = sorted({row.year for row in years.select("year").collect()})
+    slots = ", ".join(f"max(if(year = {year}, estimate, NULL))" for year in registered)
     history = F.arrays_zip(
-        array_literal(stored_years, "int").alias("year"),
+        array_literal(registered, "int").alias("year"),
         F.col("slots").cast("array<double>").alias("estimate"),
     )
     return (
