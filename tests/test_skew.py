@@ -7,10 +7,10 @@ import pytest
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
-from tests.compare import assert_rows, assert_scalable, rows_of
+from tests.compare import assert_rows, assert_scalable, plan_of, rows_of
 from townscope.operators.numbering import number_rows, rank_descending
 from townscope.operators.quantiles import with_coarse_values
-from townscope.operators.relational import join_on, top_per_key
+from townscope.operators.relational import join_on, top_per_key, without_copies
 from townscope.operators.tiles import TILE, split_into_tiles
 
 
@@ -89,3 +89,12 @@ def test_optional_keys_match_across_integer_types(spark):
 def test_a_top_list_is_cut_before_the_shuffle(spark, capsys):
     top_per_key(skewed(spark, 100), ["group"], ["value"], 3).explain()
     assert "row_number(), 3, Partial" in capsys.readouterr().out
+
+
+@pytest.mark.parametrize("few_copies", [True, False])
+def test_copies_go_and_rows_move_only_if_they_are_many(spark, configure, few_copies):
+    configure({"spark.sql.autoBroadcastJoinThreshold": "10m" if few_copies else "-1"})
+    rows = skewed(spark, 600).selectExpr("group", "repeat('x', int(group)) AS body")
+    once = without_copies(rows, ["group"])
+    assert ("hashpartitioning" not in plan_of(once)) == few_copies
+    assert_rows(once, [(group, "x" * group) for group in range(7)])

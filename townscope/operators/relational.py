@@ -79,6 +79,18 @@ def rows_for_keys(table: DataFrame, keys: DataFrame) -> DataFrame:
     return table.join(materialize(keys.distinct()), keys.columns, "semi")
 
 
+def without_copies(rows: DataFrame, key: Sequence[str]) -> DataFrame:
+    """Write bulky rows out and return one per `key`, where rows with equal keys are copies.
+
+    Copies are found by their keys alone. While they are few, no row itself is shuffled.
+    """
+    numbered = materialize(rows.withColumn("_row", F.monotonically_increasing_id()))
+    extent = one_per_key(numbered, key, F.min("_row").alias("_first"), F.max("_row").alias("_last"))
+    repeated = numbered.select(*key, "_row").join(extent.where("_first != _last"), list(key))
+    surplus = materialize(repeated.where("_row != _first").select("_row"))
+    return numbered.join(surplus, "_row", "anti").drop("_row")
+
+
 def flag_matches(rows: DataFrame, unique_keys: DataFrame, flag: str) -> DataFrame:
     """Add a column that tells whether `unique_keys` holds a row's values of its columns."""
     joined = rows.join(unique_keys.withColumn(flag, F.lit(True)), unique_keys.columns, "left")

@@ -13,7 +13,7 @@ from townscope.functions.urls import Endpoints
 from townscope.operators import revisions
 from townscope.operators.constraints import all_violations, check_schema
 from townscope.operators.decode import parse_responses
-from townscope.operators.relational import join_on
+from townscope.operators.relational import join_on, without_copies
 from townscope.operators.releases import with_year_id
 from townscope.operators.requests import margin_requests
 from townscope.plans.loads import UNANSWERED_REQUESTS, side_writes
@@ -47,10 +47,9 @@ def audit(store: Store, output: Store) -> DataFrame:
 def append_batches(store: Store, log: DataFrame) -> DataFrame:
     """Append each good place response's figures whole or not at all, and return the outcomes."""
     place_responses = log.where("kind = 'estimates' AND place_fips IS NOT NULL AND status = 200")
-    scoped = with_year_id(place_responses, store.read(YEARS)).distinct()
-    parsed = parse_responses(scoped, "estimates")
+    parsed = parse_responses(with_year_id(place_responses, store.read(YEARS)), "estimates")
     columns = ("response_id", *SCOPE, *AREA, "variable_ids", "content", "good")
-    batches = materialize(parsed.select(*columns)).where("good")
+    batches = without_copies(parsed.select(*columns), ["response_id"]).where("good")
 
     outcomes = materialize(revisions.batch_outcomes(batches, store.read))
     accepted = batches.join(outcomes.where("outcome = 'appended'"), "response_id", "semi")
