@@ -5,6 +5,7 @@ import inspect
 import json
 import logging
 from collections.abc import Callable, Sequence
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -34,7 +35,7 @@ Command = Callable[[SparkSession, argparse.Namespace], DataFrame]
 _TABLES = {table.name: table for table in BASE_TABLES}
 _MERGES = {
     "batches": maintenance.append_batches,
-    "revisions": maintenance.merge_revisions,
+    "revisions": partial(maintenance.merge_revisions, logged_only=True),
     "margins": maintenance.merge_margins,
 }
 

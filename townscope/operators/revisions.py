@@ -50,11 +50,15 @@ def latest_figures(numeric: DataFrame, years: DataFrame) -> DataFrame:
 def revise(estimates: DataFrame, parsed: DataFrame, years: DataFrame) -> DataFrame:
     """Merge the latest fetched figures into estimates, giving one row per key.
 
-    Beside the merged row are `old_estimate` and the `action`: inserted, updated or null. Stored
-    rows and fetched cells meet in a single grouping, which also absorbs the repeats of both.
+    Beside the merged row are `old_estimate` and the `action`: inserted, updated or null. A figure
+    that changes takes the `response_id` of its new value; the others keep theirs. Stored rows and
+    fetched cells meet in a single grouping, which also absorbs the repeats of both.
     """
     fetched = with_year_id(numeric_cells(data_rows(parsed)), years).select(
-        *FIGURE, F.col("estimate").alias("fetched"), precedence(latest=True).alias("precedence")
+        *FIGURE,
+        F.col("estimate").alias("fetched"),
+        F.col("response_id").alias("fetched_by"),
+        precedence(latest=True).alias("precedence"),
     )
     # A stored row keeps its group, in the rare case that its id starts with another one.
     own_group = group_of(F.col("variable_id"))
@@ -67,11 +71,14 @@ def revise(estimates: DataFrame, parsed: DataFrame, years: DataFrame) -> DataFra
             F.max("estimate").alias("old_estimate"),
             F.coalesce(F.min_by("fetched", "precedence"), F.max("estimate")).alias("estimate"),
             F.max("margin_of_error").alias("margin_of_error"),
+            F.max("response_id").alias("response_id"),
+            F.max("fetched_by").alias("fetched_by"),
         )
     )
     old = F.col("old_estimate")
     action = first_that_applies({"inserted": old.isNull(), "updated": old != F.col("estimate")})
-    return merged.withColumn("action", action)
+    source = F.when(action.isNull(), F.col("response_id")).otherwise(F.col("fetched_by"))
+    return merged.withColumns({"action": action, "response_id": source}).drop("fetched_by")
 
 
 def decode_margins(parsed: DataFrame, years: DataFrame) -> DataFrame:

@@ -63,11 +63,22 @@ def _with_notes(**notes: DataType) -> Table:
     return replace(TRACED_ESTIMATES, columns={**TRACED_ESTIMATES.columns, **notes})
 
 
-def merge_revisions(store: Store, log: DataFrame) -> DataFrame:
-    """Insert new figures and overwrite revised ones, one row per key; return the changes."""
+def merge_revisions(store: Store, log: DataFrame, logged_only: bool = False) -> DataFrame:
+    """Insert new figures and overwrite revised ones, one row per key; return the changes.
+
+    With `logged_only`, releases for which the log has no answer are not rewritten, and so keep any
+    repeated rows. The cost then follows the refetched releases rather than the whole table.
+    """
+    stored, years = store.read(TRACED_ESTIMATES), store.read(YEARS)
     parsed = parse_responses(log, "estimates")
-    merged = revisions.revise(store.read(ESTIMATES), parsed, store.read(YEARS))
-    written = store.replace(_with_notes(action=TEXT, old_estimate=DOUBLE), merged)
+    table = _with_notes(action=TEXT, old_estimate=DOUBLE)
+    if logged_only:
+        answered = with_year_id(parsed.where("status = 200"), years)
+        where = answered.agg(F.collect_set("year_id").alias("year_id")).first().asDict()
+        merged = revisions.revise(stored.where(matches(where)), parsed, years)
+        written = store.replace_where(table, merged, [where])
+    else:
+        written = store.replace(table, revisions.revise(stored, parsed, years))
     return written.where("action IS NOT NULL").selectExpr(
         *revisions.FIGURE, "action", "old_estimate", "estimate AS new_estimate"
     )
