@@ -4,6 +4,7 @@ import math
 import random
 from collections import Counter
 
+import pytest
 from pyspark.sql import functions as F
 
 from tests.compare import assert_rows, rows_of
@@ -51,3 +52,41 @@ def test_edited_texts_of_any_length_are_more_alike_than_strangers(spark):
     scores = rows_of(wide.select(*(likeness(F.col("own"), F.col(role)) for role in versions)))
     assert len(scores) == 3
     assert all(own == 1 > edited > 0.2 > 0.05 > stranger for own, edited, stranger in scores)
+
+
+def likeness_to_first(spark, lexicon, texts):
+    prints = fingerprint_texts(corpus(spark, enumerate(texts)), lexicon)
+    first = F.lit(dict(rows_of(prints))[0])
+    scores = rows_of(prints.select("doc_id", likeness(first, F.col("fingerprint"))))
+    return [score for _, score in sorted(scores)][1:]
+
+
+def test_copies_in_a_third_of_the_rows_leave_the_lexicon_as_it_is(spark):
+    rng = random.Random(10)
+    texts = [prose(rng, 60) for _ in range(200)]
+    copies = [texts[0], texts[0].upper(), texts[0].replace(" ", "  "), f"{texts[0]}!"] * 25
+    expected = rows_of(select_lexicon(corpus(spark, enumerate(texts))))
+    assert_rows(select_lexicon(corpus(spark, enumerate(texts + copies))), expected)
+
+
+@pytest.mark.parametrize("changes", [0, 2])
+def test_a_group_in_a_third_of_the_rows_resembles_its_near_copies(spark, changes):
+    rng = random.Random(11)
+    text, others = prose(rng, 100), [prose(rng, 100) for _ in range(200)]
+    group = [reworded(rng, text, changes) for _ in range(100)]
+    lexicon = select_lexicon(corpus(spark, enumerate(group + others)))
+    own = group[0]
+    new_ending = f"{own[: len(own) * 3 // 4]} {prose(rng, 25)}"
+    probes = [own, own.upper().replace(" ", "  "), reworded(rng, text, 1), new_ending, *others]
+    restyled, sibling, edited, *strangers = likeness_to_first(spark, lexicon, probes)
+    assert restyled == 1 > sibling > 0.6
+    assert edited > 0.2 > max(strangers)
+
+
+def test_texts_outside_the_lexicon_are_compared_by_all_their_terms(spark):
+    rng = random.Random(12)
+    text, lexicon = prose(rng, 100), lexicon_of(spark, ["red"])
+    probes = [text, text.upper(), reworded(rng, text, 1), f"{text} red", prose(rng, 100)]
+    restyled, edited, extended, stranger = likeness_to_first(spark, lexicon, probes)
+    assert restyled == 1 > min(edited, extended) > 0.8 > 0.2 > stranger
+    assert likeness_to_first(spark, lexicon, ["?!", "?!", "...", ""]) == [1, 0, 0]

@@ -5,6 +5,9 @@ of inverse document frequencies counts: the lexicon. A document's distinct lexic
 and hashed. One changed term would change that hash, so the lexicon is dealt into random subsets,
 and each gets a hash of its own. The subsets shrink geometrically: whatever a document's length,
 some are small enough to survive an edit and large enough to tell documents apart.
+
+The lexicon can miss most of a text: the terms of a large family of near copies are too common, and
+those of a rare language too rare. Such a text also gets the hashes of the subsets of all its terms.
 """
 
 from collections.abc import Sequence
@@ -25,14 +28,17 @@ def _terms() -> Column:
 
 
 def select_lexicon(docs: DataFrame, min_idf: float = 2.0, max_idf: float = 9.0) -> DataFrame:
-    """Return the `term` and `idf` of the terms with ln(rows / rows that have it) in the band.
+    """Return the `term` and `idf` of the terms with ln(sets / sets that have it) in the band.
 
-    Terms are lower-cased runs of letters and digits. All rows count, also empty and repeated ones.
-    The lexicon has at most exp(`max_idf`) times the distinct terms of an average document.
+    Terms are lower-cased runs of letters and digits. Each distinct set of terms counts once, so
+    copies do not push their own terms out of the band. The empty set counts, and so does null.
+    The lexicon has at most exp(`max_idf`) times the terms of an average set.
     """
-    frequencies = docs.select(F.explode(_terms()).alias("term")).groupBy("term").count()
-    scored = frequencies.select("term", F.log(F.lit(docs.count()) / F.col("count")).alias("idf"))
-    with steps(docs.sparkSession, "lexicon"):
+    with steps(docs.sparkSession, "lexicon") as keep:
+        sets = keep(docs.select(F.array_join(F.sort_array(_terms()), " ").alias("set")).distinct())
+        terms = sets.where("set != ''").select(F.explode(F.split("set", " ")).alias("term"))
+        idf = F.log(F.lit(sets.count()) / F.col("count"))
+        scored = terms.groupBy("term").count().select("term", idf.alias("idf"))
         return materialize(scored.where(F.col("idf").between(min_idf, max_idf)))
 
 
@@ -63,30 +69,41 @@ def fingerprint_texts(
     subsets: int = 64,
     seed: int = 0,
     broadcast_terms: int = BROADCAST_ROWS,
+    min_coverage: float = 1 / 3,
 ) -> DataFrame:
     """Return the `keys` and the `fingerprint` of each distinct pair of keys and whole `text`.
 
     A fingerprint lists, in hexadecimal and separated by commas, one hash for each subset of which
-    the text has a term. A text without lexicon terms gets the hash of its bytes, and so resembles
-    only its copies. Null keys are ordinary values. With one subset this is plain I-Match. A lexicon
-    of more than `broadcast_terms` terms is joined by shuffle, with the same result.
+    the text has a lexicon term. If less than `min_coverage` of its terms are in the lexicon, the
+    hashes over all its terms follow. They replace none, so texts on either side of that share stay
+    comparable. A text without any term gets the hash of its bytes. Null keys are ordinary values.
+    With one subset, a covered text gets plain I-Match. A lexicon of more than `broadcast_terms`
+    terms is joined by shuffle, with the same result.
     """
 
     def code(term: str) -> Column:
         return F.xxhash64(F.lit(seed), term)
 
+    def hashed(codes: Column) -> Column:
+        return bind(F.sort_array(codes), lambda ordered: _subset_hashes(ordered, subsets))
+
     known = broadcast_if_small(lexicon.select(code("term").alias("_code")), broadcast_terms)
     whole = F.xxhash64(F.coalesce("text", F.lit(""))).alias("_whole")
     terms = rows.select(*keys, whole, "text").select(
-        *keys, "_whole", F.posexplode_outer(_terms()).alias("_position", "_term")
+        *keys, "_whole", F.explode_outer(_terms()).alias("_term")
+    )
+    matched = terms.join(known, code("_term") == F.col("_code"), "left").withColumn(
+        "_other", F.when(F.col("_code").isNull() & F.col("_term").isNotNull(), code("_term"))
     )
-    # The first term always stays, so that a text without lexicon terms keeps its row.
-    matched = terms.join(known, code("_term") == F.col("_code"), "left").where(
-        F.col("_code").isNotNull() | (F.coalesce("_position", F.lit(0)) == 0)
+    bags = matched.groupBy(*keys, "_whole").agg(
+        F.collect_set("_code").alias("_codes"), F.collect_set("_other").alias("_others")
     )
-    bags = matched.groupBy(*keys, "_whole").agg(F.collect_set("_code").alias("_codes"))
-    hashes = F.when(F.size("_codes") == 0, F.array("_whole")).otherwise(
-        bind(F.sort_array("_codes"), lambda codes: _subset_hashes(codes, subsets))
+    listed, every = F.col("_codes"), F.concat("_codes", "_others")
+    covered = (F.size(listed) > 0) & (F.size(listed) >= min_coverage * F.size(every))
+    hashes = (
+        F.when(covered, hashed(listed))
+        .when(F.size(every) > 0, F.array_union(hashed(listed), hashed(every)))
+        .otherwise(F.array("_whole"))
     )
     digits = F.transform(hashes, lambda value: F.lpad(F.hex(value), 16, "0"))
     return bags.select(*keys, F.array_join(digits, ",").alias("fingerprint"))
