@@ -2,6 +2,8 @@
 
 import random
 
+import pytest
+
 from tests.llm import brute_force
 from tests.llm.corpora import assert_extras_survive, corpus, records
 from townscope.llm.pii import DISCOVERED, Bootstrap, find_personal_data
@@ -70,3 +72,28 @@ def test_given_seeds_start_a_search_of_their_own(spark, jvm_only):
     docs = corpus(spark, [(n, f"patient no. P-{1000 + n} was seen") for n in range(10)])
     seeds = local_frame(spark, [(f"P-{1000 + n}",) for n in range(8)], "value string")
     assert len(discoveries(records(find_personal_data(docs, seeds)))) == 10
+
+
+def chain(spark, sizes):
+    """Return texts that link each group of made-up handles to the next, seeds, and all handles."""
+    groups = [[f"id_{step}_{n}" for n in range(size)] for step, size in enumerate(sizes)]
+    links = zip("abcdef", groups, groups[1:])
+    texts = [f"list {name} {handle}" for name, near, far in links for handle in near + far]
+    seeds = local_frame(spark, [(handle,) for handle in groups[0]], "value string")
+    return corpus(spark, enumerate(texts)), seeds, set().union(*groups)
+
+
+def test_trust_reaches_the_end_of_a_long_chain(spark):
+    docs, seeds, handles = chain(spark, [256, 128, 64, 32, 16, 1])
+    assert discoveries(records(find_personal_data(docs, seeds))) == handles
+
+
+def test_a_pass_that_only_raises_trust_does_not_end_the_search(spark):
+    docs, seeds, handles = chain(spark, [60, 60, 60])
+    assert discoveries(records(find_personal_data(docs, seeds))) == handles
+
+
+def test_a_search_that_is_cut_short_says_so(spark):
+    docs, seeds, _ = chain(spark, [60, 60, 60])
+    with pytest.warns(RuntimeWarning, match="not settled"):
+        find_personal_data(docs, seeds, Bootstrap(max_passes=1))

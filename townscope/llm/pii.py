@@ -7,7 +7,9 @@ tokens it holds, and a token by its best pattern, so trust spreads to identifier
 rule knows. Look-alikes that fail their check count against a pattern, which limits drift.
 """
 
+import itertools
 import operator
+import warnings
 from collections.abc import Callable
 from dataclasses import dataclass
 
@@ -79,13 +81,18 @@ class Bootstrap:
     A pattern's confidence is the trust in its distinct instances, divided by that trust plus the
     doubt: `smoothing`, 1 per look-alike, and `unknown_weight` per untrusted instance. A pattern of
     at least `min_confidence` passes `decay` times its confidence on to its instances.
+
+    Passes go on until one finds no new instance and raises no trust by more than `tolerance`. That
+    always happens, as trust only rises and is bounded. If `max_passes` is set and comes first, a
+    `RuntimeWarning` says so.
     """
 
-    max_passes: int = 4
+    max_passes: int | None = None
     min_confidence: float = 0.7
     smoothing: float = 2.0
     unknown_weight: float = 0.25
     decay: float = 0.95
+    tolerance: float = 1e-6
 
 
 def _matches(text: Column, shape: _Shape, rank: int) -> Column:
@@ -184,13 +191,18 @@ def _bootstrap(
     if seeds is not None:
         given = seeds.select(F.xxhash64("value"))
     trusted = given.toDF("instance").distinct().withColumn("trust", F.lit(1.0))
-    known = trusted.count()
-    for _ in range(settings.max_passes):
-        offers = trusted.union(_spread_trust(edges, trusted, settings))
-        trusted = keep(offers.groupBy("instance").agg(F.max("trust").alias("trust")))
-        known, before = trusted.count(), known
-        if known == before:
-            break
+    changed = F.col("before").isNull() | (F.col("trust") - F.col("before") > settings.tolerance)
+    for _ in itertools.islice(itertools.count(), settings.max_passes):
+        offers = trusted.withColumn("before", F.col("trust")).unionByName(
+            _spread_trust(edges, trusted, settings), allowMissingColumns=True
+        )
+        best = (F.max(name).alias(name) for name in ("trust", "before"))
+        updated = keep(offers.groupBy("instance").agg(*best))
+        trusted = updated.drop("before")
+        if updated.where(changed).isEmpty():
+            return trusted
+    message = f"trust has not settled in {settings.max_passes} passes; identifiers may be missing"
+    warnings.warn(message, RuntimeWarning, stacklevel=3)
     return trusted
 
 
