@@ -25,6 +25,16 @@ def within_one_edit(a: str, b: str) -> bool:
     return a[at + 1 :] in (b[at + 1 :], b[at:]) or a[at:] == b[at + 1 :]
 
 
+def edit_distance(a: str, b: str) -> int:
+    """Return the fewest insertions, deletions and replacements that turn one text into another."""
+    row = list(range(len(b) + 1))
+    for i, x in enumerate(a, 1):
+        above, row = row, [i]
+        for j, y in enumerate(b):
+            row.append(min(above[j] + (x != y), above[j + 1] + 1, row[j] + 1))
+    return row[-1]
+
+
 def dedup_lines(docs: list[tuple]) -> dict[int, str | None]:
     """Compare each line with every earlier one."""
     earlier, result = [], {}

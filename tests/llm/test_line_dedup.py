@@ -7,6 +7,7 @@ import pytest
 from tests.compare import assert_rows
 from tests.llm import brute_force
 from tests.llm.corpora import assert_extras_survive, corpus, prose, records
+from townscope.llm import line_dedup
 from townscope.llm.line_dedup import dedup_lines
 
 
@@ -57,4 +58,19 @@ def test_exact_matching_spares_short_lines_and_near_copies(spark):
     cleaned = dedup_lines(docs, max_edits=0, min_chars=3)
     assert_rows(cleaned.select("text"), [("ok\nlong line\nok\nlong lines",)])
     with pytest.raises(ValueError):
-        dedup_lines(docs, max_edits=2)
+        dedup_lines(docs, max_edits=-1)
+
+
+@pytest.mark.parametrize("max_edits", [2, 5])
+def test_larger_bounds_are_exact_across_tiles(spark, jvm_only, monkeypatch, max_edits):
+    monkeypatch.setattr(line_dedup, "_TILE_LINES", 7)
+    rng = random.Random(max_edits)
+    bases = ["ab", *(prose(rng, count) for count in (1, 2, 3, 6, 10))]
+    lines = [edited(rng, rng.choice(bases), rng.randrange(3 * max_edits)) for _ in range(90)]
+    lines = [line for line in lines if line.strip()]
+    expected = [
+        (n, int(any(brute_force.edit_distance(line, other) <= max_edits for other in lines[:n])))
+        for n, line in enumerate(lines)
+    ]
+    cleaned = dedup_lines(corpus(spark, enumerate(lines)), max_edits)
+    assert_rows(cleaned.select("doc_id", "n_lines_removed"), expected)

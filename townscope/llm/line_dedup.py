@@ -1,4 +1,4 @@
-"""Remove lines that repeat an earlier line up to one edit, by a deletion-neighbourhood join.
+"""Remove lines that repeat an earlier line up to a few edits, by a deletion-neighbourhood join.
 
 A line's variants are what is left after deleting one character, or none, at some position. Two
 lines are at most one edit apart exactly if they have the same variant at the same position. So
@@ -8,6 +8,10 @@ earliest only: no pairs are formed.
 One key per character would be many times the corpus. A variant's key is therefore built from the
 outside in: first the text outside a half of the line, then outside a block, then outside the
 position. A partial key that no other line has cannot end in a match and is not continued.
+
+For k > 1 edits, a line is cut into k + 1 blocks, and a variant is what deleting k of them leaves.
+Any line within k edits holds one of those variants, slightly shifted. Lines that share a variant
+need not be close, so they are compared with each other, in tiles of bounded size.
 """
 
 from pyspark.sql import Column, DataFrame
@@ -18,6 +22,8 @@ from townscope.llm.expressions import bind, indexes, or_empty
 from townscope.operators.relational import one_per_key
 from townscope.sources.folders import Keep, materialize
 
+_TILE_LINES = 1000
+
 
 def _lines() -> Column:
     return F.split("text", "\n")
@@ -109,10 +115,60 @@ def _one_edit_away(firsts: DataFrame, texts: DataFrame, keep: Keep) -> DataFrame
     return compared.where(verified).select("place")
 
 
+def _block_keys(lines: DataFrame, max_edits: int) -> DataFrame:
+    """Return a `key` for each line's `own` blocks, and for those it may hold of a close line."""
+    size, block, growth, shift = map(F.col, ("size", "block", "growth", "shift"))
+    moves = F.explode(F.sequence(F.lit(-max_edits), F.lit(max_edits)))
+    length = size - growth
+    low, high = (F.floor(length * n / (max_edits + 1)) + shift for n in (block, block + 1))
+    # The edits before a block shift it, and those behind it make up the rest of the growth.
+    reachable = F.abs(shift) + F.abs(growth - shift) <= max_edits
+    return (
+        lines.withColumn("size", F.length("line").cast("long"))
+        .withColumn("growth", moves)
+        .withColumn("shift", moves)
+        .withColumn("block", F.explode(indexes(F.lit(max_edits + 1))))
+        .where(reachable & (length > 0) & (low >= 0) & (high <= size))
+        .select(
+            "place",
+            F.xxhash64(length, block, F.substr("line", low + 1, high - low)).alias("key"),
+            ((growth == 0) & (shift == 0)).alias("own"),
+        )
+    )
+
+
+def _several_edits_away(
+    firsts: DataFrame, texts: DataFrame, max_edits: int, keep: Keep
+) -> DataFrame:
+    """Return the places of the distinct lines that are within `max_edits` of an earlier one."""
+    lines = keep(_with_line(firsts.select("place"), texts))
+    keys = _block_keys(lines, max_edits)
+    grids = one_per_key(
+        keys,
+        ["key"],
+        (F.min(F.when(F.col("own"), F.col("place"))) < F.max("place")).alias("useful"),
+        F.ceil(F.count_if("own") / _TILE_LINES).alias("rows"),
+        F.ceil(F.count("*") / _TILE_LINES).alias("columns"),
+    )
+    suspects = keep(keys.join(grids.where("useful"), "key")).join(lines, "place")
+
+    def tiled(side: DataFrame, dealt: str, repeated: str) -> DataFrame:
+        one = F.pmod(F.xxhash64("place"), F.col(f"{dealt}s")).alias(dealt)
+        every = F.explode(indexes(F.col(f"{repeated}s"))).alias(repeated)
+        return side.select("key", one, every, "place", "line")
+
+    earlier = tiled(suspects.where("own"), "row", "column").alias("earlier")
+    later = tiled(suspects, "column", "row").alias("later")
+    tile = [F.col(f"earlier.{name}") == F.col(f"later.{name}") for name in ("key", "row", "column")]
+    ordered = F.col("earlier.place") < F.col("later.place")
+    close = F.levenshtein("earlier.line", "later.line", max_edits) >= 0
+    return later.join(earlier, [*tile, ordered, close], "semi").select("place")
+
+
 def repeated_lines(docs: DataFrame, max_edits: int = 1, min_chars: int = 1) -> DataFrame:
     """Return, for each document that has any, the sorted numbers of its lines to be `removed`."""
-    if max_edits not in (0, 1):
-        raise ValueError("max_edits must be 0 or 1")
+    if max_edits < 0:
+        raise ValueError("max_edits must not be negative")
     texts = versioned(docs).where(F.col("doc_id").isNotNull())
     lines = texts.select(*DOCUMENT, F.posexplode(_lines()).alias("line_no", "line"))
     lines = lines.where(F.col("line").rlike(r"\S") & (F.length("line") >= min_chars))
@@ -120,7 +176,7 @@ def repeated_lines(docs: DataFrame, max_edits: int = 1, min_chars: int = 1) -> D
         F.struct(
             _half(deletes, half)["key"].alias("key"), deletes.alias("deletes"), half.alias("half")
         )
-        for deletes in map(F.lit, range(max_edits + 1))
+        for deletes in map(F.lit, range(2 if max_edits == 1 else 1))
         for half in map(F.lit, range(2))
     ]
     place = F.struct(*DOCUMENT, "line_no").alias("place")
@@ -137,8 +193,10 @@ def repeated_lines(docs: DataFrame, max_edits: int = 1, min_chars: int = 1) -> D
         )
         originals = firsts.where("copies > 1").select("digest", F.col("place").alias("earliest"))
         places = hashed.join(originals, "digest").where("place != earliest").select("place")
-        if max_edits:
+        if max_edits == 1:
             places = places.union(_one_edit_away(firsts, texts, keep))
+        elif max_edits > 1:
+            places = places.union(_several_edits_away(firsts, texts, max_edits, keep))
         numbers = F.sort_array(F.collect_set("line_no")).alias("removed")
         return materialize(places.select("place.*").groupBy(*DOCUMENT).agg(numbers))
 
