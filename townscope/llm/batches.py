@@ -21,6 +21,7 @@ Kernel = Callable[[pa.Array], Sequence[pa.Array | np.ndarray | list]]
 
 _PIECE_SIZE = 1 << 19
 _ROW_SIZE = 32
+_GROUPED_ROWS = 5_000
 
 
 def pieces(batches: Iterable[pa.RecordBatch], column: str) -> Iterator[pa.RecordBatch]:
@@ -34,6 +35,20 @@ def pieces(batches: Iterable[pa.RecordBatch], column: str) -> Iterator[pa.Record
             yield batch.slice(start, end - start)
 
 
+def whole_groups(batches: Iterable[pa.RecordBatch], column: str) -> Iterator[pa.RecordBatch]:
+    """Regroup sorted rows, so that no run of equal numbers in `column` spans two batches."""
+    pending: list[pa.RecordBatch] = []
+    for batch in filter(len, batches):
+        pending.append(batch)
+        if sum(map(len, pending)) >= _GROUPED_ROWS:
+            last = run_offsets(batch[column].to_numpy())[-2]
+            if last:
+                yield pa.concat_batches([*pending[:-1], batch.slice(0, last)])
+                pending = [batch.slice(last)]
+    if pending:
+        yield pa.concat_batches(pending)
+
+
 def add_columns(
     rows: DataFrame, column: str, added: str, kernel: Kernel, keep: Sequence[str] | None = None
 ) -> DataFrame:

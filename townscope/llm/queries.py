@@ -1,20 +1,24 @@
 """Ready-made corpus queries. Each takes a session and a data folder, and covers a whole table.
 
-The folder holds `documents`, `labels`, `benchmark` and `pages` as Parquet. Where an operator's
-output is bulky, the query reports its size and its SHA-256, which is enough to compare two runs.
+The folder holds `documents`, `labels`, `benchmark`, `pages` and `embeddings` as Parquet. Where an
+operator's output is bulky, the query reports its size and its SHA-256, which is enough to compare
+two runs.
 """
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from townscope.llm import bpe, pii, toxicity
+from townscope.llm.collocations import mine_collocations
 from townscope.llm.decontamination import count_words, mark_contamination
 from townscope.llm.expressions import total_length
 from townscope.llm.html_extraction import extract_main_text, fit_labeller
 from townscope.llm.jaccard_join import JaccardJoin
 from townscope.llm.line_dedup import dedup_lines
+from townscope.llm.spelling import group_variants, word_occurrences
 from townscope.llm.suffix_dedup import remove_repeats
 from townscope.llm.url_filter import ALLOW, BLOCK, Rule, apply_rules, judge_urls, learn_templates
+from townscope.llm.vector_search import build_index
 
 URL_RULES = (
     Rule(ALLOW, "org", "/"),
@@ -139,3 +143,19 @@ def repeated_bytes(spark: SparkSession, data_dir: str) -> DataFrame:
         F.size("removed_spans").cast("long").alias("n_spans"),
         F.sha2("kept", 256).alias("kept_sha256"),
     )
+
+
+def spelling_variants(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Put each longer word of the documents under the much commoner word one edit away."""
+    return group_variants(word_occurrences(read_table(spark, data_dir, "documents")))
+
+
+def collocations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Rank each language's 2,000 most cohesive phrases among those that occur 100 times or more."""
+    return mine_collocations(read_table(spark, data_dir, "documents"))
+
+
+def nearest_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Search all embeddings for the ten nearest to each one whose id is divisible by 100."""
+    embeddings = read_table(spark, data_dir, "embeddings")
+    return build_index(embeddings).search(embeddings.where(F.col("vec_id") % 100 == 0))
