@@ -1,7 +1,9 @@
 """Slow, plain versions of the exact operators, on lists of (doc_id, text)."""
 
+import math
 import re
-from collections import defaultdict
+from collections import Counter, defaultdict
+from collections.abc import Iterable
 from itertools import combinations, groupby
 from os.path import commonprefix
 
@@ -143,3 +145,79 @@ def personal_data(text: str | None) -> list[tuple[str, int, int]]:
         if check(match[0])
     ]
     return sorted(found, key=lambda span: span[1])
+
+
+def letter_runs(text: str | None) -> list[str]:
+    """Return the runs of Latin-1 letters."""
+    return re.findall("[a-zÀ-ÿ]+", ascii_lower(text))
+
+
+def spelling_variants(
+    uses: Iterable[str], min_length: int = 7, min_count: int = 2, min_ratio: int = 10
+) -> list[tuple]:
+    """Compare all pairs of words. Return word, form, root, n, n_near and form_n."""
+    counted = Counter(word for word in uses if len(word) >= min_length)
+    counts = {word: n for word, n in counted.items() if n >= min_count}
+    near, forms = defaultdict(list), {}
+    for a, b in combinations(counts, 2):
+        if within_one_edit(a, b):
+            near[a].append(b)
+            near[b].append(a)
+    for word, others in near.items():
+        best = min(others, key=lambda other: (-counts[other], other))
+        if counts[best] >= min_ratio * counts[word]:
+            forms[word] = best
+
+    def root(word: str) -> str:
+        return root(forms[word]) if word in forms else word
+
+    return [
+        (word, forms.get(word), root(word), n, len(near[word]), counts.get(forms.get(word)))
+        for word, n in counts.items()
+    ]
+
+
+def phrase_counts(texts: list[tuple], max_words: int = 5) -> dict[str, Counter]:
+    """Count every phrase of (lang, text) rows. The empty phrase counts the words."""
+    counts = defaultdict(Counter)
+    for lang, text in texts:
+        for piece in re.split(r"[.,;:!?\x0A-\x0D]", ascii_lower(text)):
+            words, found = re.findall(r"[^\x20\x09]+", piece), counts["und" if lang is None else lang]
+            found[()] += len(words)
+            for size in range(1, max_words + 1):
+                found.update(zip(*(words[shift:] for shift in range(size))))
+    return counts
+
+
+def collocations(
+    texts: list[tuple], min_count: int = 100, top: int = 2000, percent: int = 100
+) -> list[tuple]:
+    """Score every cut of every phrase. Return lang, rank, phrase, a, l, r, n and score."""
+    result = []
+    for lang, f in phrase_counts(texts).items():
+        candidates = {phrase for phrase, a in f.items() if len(phrase) > 1 and a >= min_count}
+        absorbed = {
+            longer[start:end]
+            for longer in candidates
+            for start, end in combinations(range(len(longer) + 1), 2)
+            if end - start < len(longer) and 100 * f[longer] >= percent * f[longer[start:end]]
+        }
+        rows = []
+        for phrase in candidates - absorbed:
+            cuts = [(f[phrase[:k]], f[phrase[k:]]) for k in range(1, len(phrase))]
+            scores = [1000 * f[phrase] * f[()] // math.prod(cut) for cut in cuts]
+            cut = cuts[scores.index(min(scores))]
+            rows.append((" ".join(phrase), f[phrase], *cut, f[()], min(scores)))
+        rows.sort(key=lambda row: (-row[-1], -row[1], row[0].encode()))
+        result += [(lang, rank, *row) for rank, row in enumerate(rows[:top], start=1)]
+    return result
+
+
+def nearest(vectors: dict[int, list], query_ids: Iterable[int], count: int = 10) -> list[tuple]:
+    """Measure each query against all other vectors. Return query_id, rank, vec_id and distance."""
+    result = []
+    for query in query_ids:
+        others = ((math.dist(vectors[query], v), i) for i, v in vectors.items() if i != query)
+        ranked = enumerate(sorted(others)[:count], start=1)
+        result += [(query, rank, vec_id, distance) for rank, (distance, vec_id) in ranked]
+    return result

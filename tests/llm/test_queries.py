@@ -10,14 +10,14 @@ import pyarrow.parquet as pq
 import pytest
 
 import corpus_pipeline
-from tests.compare import assert_rows
+from tests.compare import assert_rows, rows_of
 from tests.llm import brute_force
 from tests.llm.corpora import assert_extras_survive, corpus, records
 from tests.llm.test_bpe import LIBRARY
 from townscope.llm import queries
 from townscope.sources.folders import materialize
 
-TABLES = ("documents", "labels", "benchmark", "pages")
+TABLES = ("documents", "labels", "benchmark", "pages", "embeddings")
 
 
 def sample(folder: str, table: str, *columns: str) -> list[tuple]:
@@ -114,13 +114,45 @@ def test_repeated_bytes(spark, tiny_dir, docs):
     assert_rows(queries.repeated_bytes(spark, tiny_dir), expected)
 
 
+def test_deduplicated_lines(spark, tiny_dir, docs):
+    cleaned = queries.deduplicated_lines(spark, tiny_dir).select("doc_id", "text")
+    assert_rows(cleaned, brute_force.dedup_lines(docs).items())
+
+
+def test_spelling_variants(spark, tiny_dir, docs):
+    uses = (word for _, text in docs for word in brute_force.letter_runs(text))
+    assert_rows(queries.spelling_variants(spark, tiny_dir), brute_force.spelling_variants(uses))
+
+
+def test_collocations(spark, small_dir):
+    expected = brute_force.collocations(sample(small_dir, "documents", "lang", "text"))
+    assert expected
+    assert_rows(queries.collocations(spark, small_dir), expected)
+
+
+def test_nearest_embeddings_reach_their_recall(spark, medium_dir):
+    vectors = dict(sample(medium_dir, "embeddings", "vec_id", "embedding"))
+    truth = brute_force.nearest(vectors, [vec_id for vec_id in vectors if vec_id % 100 == 0])
+    found = rows_of(queries.nearest_embeddings(spark, medium_dir))
+    assert sorted(row[:2] for row in found) == sorted(row[:2] for row in truth)
+    assert len({row[::2] for row in found} & {row[::2] for row in truth}) >= 0.9 * len(truth)
+
+
 @pytest.mark.parametrize(
     "query",
     [
+        queries.toxicity_scores,
+        queries.deduplicated_lines,
         queries.url_verdicts,
         queries.main_texts,
         queries.personal_data,
+        queries.token_round_trip,
+        queries.near_duplicate_groups,
+        queries.benchmark_overlap,
         queries.repeated_bytes,
+        queries.spelling_variants,
+        queries.collocations,
+        queries.nearest_embeddings,
         corpus_pipeline.run,
     ],
 )
