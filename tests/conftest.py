@@ -4,8 +4,10 @@ import os
 from pathlib import Path
 
 import pytest
+from pyspark.sql import DataFrameWriter
 
 from tests.odd_data import write_odd_copy
+from tests.test_recovery import lose_executor_state
 from townscope.session import build_session
 from townscope.sources.store import Store
 
@@ -70,19 +72,34 @@ def store(spark, tmp_path) -> Store:
 @pytest.fixture
 def configure(spark):
     """Return a function that changes SQL settings for the length of a test."""
-    changed = []
+    before = {}
 
     def change(settings: dict[str, str]) -> None:
         for name, value in settings.items():
-            changed.append(name)
+            before.setdefault(name, spark.conf.get(name, None))
             spark.conf.set(name, value)
 
     yield change
-    for name in changed:
-        spark.conf.unset(name)
+    for name, value in before.items():
+        if value is None:
+            spark.conf.unset(name)
+        else:
+            spark.conf.set(name, value)
 
 
 @pytest.fixture
 def many_partitions(configure):
     """Keep small shuffles in several partitions, as large ones would be."""
     configure({"spark.sql.adaptive.coalescePartitions.enabled": "false"})
+
+
+@pytest.fixture
+def lost_executors(spark, monkeypatch):
+    """Lose everything that the executors hold after each written step."""
+    write = DataFrameWriter.parquet
+
+    def write_and_lose(writer: DataFrameWriter, path: str) -> None:
+        write(writer, path)
+        lose_executor_state(spark)
+
+    monkeypatch.setattr(DataFrameWriter, "parquet", write_and_lose)

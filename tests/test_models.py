@@ -7,10 +7,11 @@ import pytest
 from tests import brute_force
 from tests.brute_force import INCOME, PLACE, distances
 from tests.compare import ask_duckdb, assert_matches_sql, assert_rows, rows_of
-from townscope.models.components import Covariance
+from townscope.models.components import principal_components
 from townscope.models.kmeans import fit_kmeans, measure
+from townscope.models.moments import ranked_correlations
 from townscope.models.neighbours import approximate_neighbours, exact_neighbours
-from townscope.models.silhouette import exact_silhouettes, sampled_silhouettes
+from townscope.models.silhouette import block_pairs, exact_silhouettes, sampled_silhouettes
 from townscope.models.tiers import TIERS, income_seeded_tiers
 from townscope.operators.features import FeatureMatrix
 from townscope.queries import models, models_sql, streams_sql
@@ -70,11 +71,12 @@ def test_principal_components(spark, small_dir, z):
     )
 
 
-def test_a_matrix_of_constants_has_no_variance_to_explain(spark):
-    covariance = Covariance.of(points(spark, [(0.1, 7)] * 3).standardize())
-    variance = covariance.principal_components().variance_table(spark)
+@pytest.mark.parametrize("tile_features", [1, 2])
+def test_a_matrix_of_constants_has_no_variance_to_explain(spark, tile_features):
+    matrix = points(spark, [(0.1, 7)] * 3)
+    variance = principal_components(matrix, tile_features=tile_features).variance_table(spark)
     assert_rows(variance, [(1, None, None), (2, None, None)])
-    assert covariance.ranked_correlations(spark).isEmpty()
+    assert ranked_correlations(matrix, tile_features).isEmpty()
 
 
 def test_a_saved_model_scores_other_releases(spark, odd_dir):
@@ -149,6 +151,34 @@ def test_rare_distinct_rows_are_found_among_copies(spark):
         assert sorted(fit_kmeans(cached, [4], seed=0)[4].sizes) == [1, 1, 20_000, 20_000]
 
 
+@pytest.mark.parametrize("blocks", [1, 4, 5])
+def test_every_two_blocks_meet_in_exactly_one_turn(spark, blocks):
+    tiles = block_pairs(spark.range(blocks).toDF("strip"), blocks, range(blocks))
+    expected = [(a, b, each) for b in range(blocks) for a in range(b + 1) for each in {a, b}]
+    assert_rows(tiles.select("low", "high", "block"), expected)
+
+
+def test_silhouettes_over_many_blocks_and_steps_survive_lost_executors(spark, lost_executors):
+    vectors = np.random.default_rng(5).lognormal(size=(1500, 3))
+    vectors[::3] = 1
+    matrix, between = points(spark, vectors), distances(vectors, vectors)
+    centre_sets = [vectors[:2], vectors[[0, 1, 2, 4, 5]]]
+    labels = (distances(vectors, centres).argmin(axis=1) for centres in centre_sets)
+    found = exact_silhouettes(matrix, measure(matrix.vectors(), centre_sets), 300, turns_per_step=2)
+    assert found == pytest.approx([brute_force.silhouette(between, each) for each in labels])
+
+
+def test_distances_need_no_folder_that_a_task_could_open_itself(spark, tmp_path, monkeypatch):
+    mounts = spark.sparkContext._jsc.hadoopConfiguration()
+    mounts.set("fs.viewfs.mounttable.cluster.link./shared", tmp_path.as_uri())
+    monkeypatch.setattr("townscope.sources.folders.shared_folder", lambda _: "viewfs://cluster/shared")
+    matrix = points(spark, SIX_POINTS)
+    clusterings = measure(matrix.vectors(), [np.array(SIX_POINTS[::2], float)])
+    assert exact_silhouettes(matrix, clusterings) == pytest.approx([0.780684], abs=1e-6)
+    nearest = exact_neighbours(matrix, count=1)
+    assert_rows(nearest, [(point, 1, point ^ 1, 1.0) for point in range(6)])
+
+
 def test_a_sampled_silhouette_is_close_to_the_exact_one(spark):
     vectors = np.random.default_rng(2).lognormal(size=(12_000, 3))
     matrix = points(spark, vectors)

@@ -1,99 +1,44 @@
-"""Correlations and principal components. Both come from one pass that sums the covariances."""
+"""Principal components of the z-scores of a matrix.
+
+A narrow matrix needs one pass, for its co-moments. For a wide one those would be too many, and its
+axes are found by subspace iteration instead. Both ways give the same components.
+"""
 
 from __future__ import annotations
 
 from dataclasses import dataclass
 
 import numpy as np
-import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 
-from townscope.functions.vectors import as_lists, as_matrix, map_vectors
-from townscope.models.passes import sum_over_rows
-from townscope.operators.features import FeatureMatrix
+from townscope.functions.vectors import as_lists, map_vectors
+from townscope.models.moments import RANK_DECIMALS, TILE_FEATURES, measure
+from townscope.models.subspace import leading_axes
+from townscope.operators.features import FeatureMatrix, Scaling
 from townscope.sources.local import local_frame
 
-# Strengths that agree to this many decimals tie, so that rounding noise cannot decide an order.
-_RANK_DECIMALS = 9
-
 
 def _strongest_first(strengths: np.ndarray) -> np.ndarray:
-    return np.argsort(-strengths.round(_RANK_DECIMALS), kind="stable")
+    return np.argsort(-strengths.round(RANK_DECIMALS), kind="stable")
 
 
 def _or_null(value: float) -> float | None:
     return None if np.isnan(value) else float(value)
 
 
-@dataclass(frozen=True)
-class Covariance:
-    """The population covariance of every two `features`."""
-
-    features: tuple[str, ...]
-    values: np.ndarray
-
-    @classmethod
-    def of(cls, z_scores: FeatureMatrix) -> Covariance:
-        """Measure a standardized matrix. Tasks hand in sums of products, never rows."""
-        prepare = z_scores.preparation()
-
-        def products(batch: pa.RecordBatch) -> np.ndarray:
-            rows = np.column_stack([np.ones(len(batch)), prepare(as_matrix(batch["raw"]))])
-            return rows.T @ rows
-
-        side = len(z_scores.features) + 1
-        sums = sum_over_rows(z_scores.rows.select("raw"), (side, side), products)
-        # The two halves may have been added up in different orders; averaging makes them equal.
-        moments = (sums + sums.T) / (2 * max(sums[0, 0], 1.0))
-        return cls(z_scores.features, moments[1:, 1:] - np.outer(moments[0, 1:], moments[0, 1:]))
-
-    def correlations(self) -> np.ndarray:
-        """Return Pearson's r for every two features; NaN where one of them is constant."""
-        variances = np.diag(self.values)
-        deviations = np.sqrt(np.where(variances > 0, variances, np.nan))
-        r = np.clip(self.values / np.outer(deviations, deviations), -1.0, 1.0)
-        np.fill_diagonal(r, np.where(variances > 0, 1.0, np.nan))
-        return r
-
-    def correlation_table(self, spark: SparkSession) -> DataFrame:
-        """Return `r` for every ordered pair of features; null where one of them is constant."""
-        rows = (
-            (self.features[a], self.features[b], _or_null(r))
-            for (a, b), r in np.ndenumerate(self.correlations())
-        )
-        return local_frame(spark, rows, "feature_a string, feature_b string, r double")
-
-    def ranked_correlations(self, spark: SparkSession) -> DataFrame:
-        """Rank the ordered pairs of different, non-constant features by absolute correlation."""
-        strengths = np.abs(self.correlations())
-        np.fill_diagonal(strengths, np.nan)
-        known = ~np.isnan(strengths)
-        pairs = np.argwhere(known)[_strongest_first(strengths[known])].tolist()
-        rows = (
-            (position, self.features[a], self.features[b], strengths[a, b])
-            for position, (a, b) in enumerate(pairs, start=1)
-        )
-        schema = "position int, feature_a string, feature_b string, abs_r double"
-        return local_frame(spark, rows, schema)
-
-    def principal_components(self, count: int = 10) -> Components:
-        """Return the leading axes, each signed so that its largest loading is positive."""
-        variances, vectors = np.linalg.eigh(self.values)
-        axes = vectors.T[::-1][:count].copy()
-        for axis in axes:
-            axis *= np.sign(axis[np.abs(axis).argmax()])
-        total = np.trace(self.values) or np.nan
-        return Components(self.features, axes, variances[::-1][:count].clip(min=0.0) / total)
-
-
 @dataclass(frozen=True)
 class Components:
-    """Unit principal `axes`, one per row, and the share of all variance that each explains."""
+    """The features' `scaling`, unit `axes` as rows, and the share of variance that each explains."""
 
     features: tuple[str, ...]
+    scaling: Scaling
     axes: np.ndarray
     variance_ratios: np.ndarray
 
+    def scores(self, matrix: FeatureMatrix) -> DataFrame:
+        """Scale the rows of a matrix with these features, and return their keys and scores."""
+        return self.project(matrix.standardize(self.scaling).vectors()).drop("vector")
+
     def project(self, points: DataFrame) -> DataFrame:
         """Add the scores `pc1`, `pc2` and so on to rows with a `vector` of z-scores."""
         axes = self.axes
@@ -128,3 +73,23 @@ class Components:
         )
         schema = "component int, position int, feature string, abs_loading double"
         return local_frame(spark, rows, schema)
+
+
+def principal_components(
+    matrix: FeatureMatrix, count: int = 10, tile_features: int = TILE_FEATURES
+) -> Components:
+    """Scale a matrix and find its leading axes, each signed so that its largest loading is positive.
+
+    No array of all pairs of features is built for more than `tile_features` of them.
+    """
+    if len(matrix.features) <= tile_features:
+        moments = measure(matrix)
+        variances, vectors = np.linalg.eigh(np.nan_to_num(moments.correlations()))
+        scaling, variances, axes = moments.scaling(), variances[::-1][:count], vectors.T[::-1][:count]
+    else:
+        scaling = matrix.scaling()
+        with matrix.standardize(scaling).cached() as z_scores:
+            variances, axes = leading_axes(z_scores, count)
+    signs = np.array([np.sign(axis[np.abs(axis).argmax()]) for axis in axes])
+    total = np.count_nonzero(scaling.deviations) or np.nan
+    return Components(matrix.features, scaling, axes * signs[:, None], variances.clip(0.0) / total)

@@ -8,7 +8,7 @@ import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql.types import ArrayType
 
-from townscope.models.components import Components, Covariance
+from townscope.models.components import Components, principal_components
 from townscope.operators.features import FeatureMatrix, Scaling
 from townscope.sources.local import local_frame
 from townscope.sources.store import Store
@@ -35,24 +35,21 @@ class PlaneModel:
     """All that scoring needs: which features are rates, how they are scaled, and the axes."""
 
     count_features: tuple[str, ...]
-    scaling: Scaling
     components: Components
 
     @classmethod
     def fit(cls, matrix: FeatureMatrix, dimensions: int = 2) -> PlaneModel:
         """Fit on a raw matrix."""
         rates = matrix.clean().per_capita(COUNT_FEATURES)
-        scaling = rates.scaling()
-        components = Covariance.of(rates.standardize(scaling)).principal_components(dimensions)
-        return cls(COUNT_FEATURES, scaling, components)
+        return cls(COUNT_FEATURES, principal_components(rates, dimensions))
 
     def save(self, store: Store) -> None:
         """Write the model as a table of one row."""
         row = (
             self.components.features,
             self.count_features,
-            self.scaling.means,
-            self.scaling.deviations,
+            self.components.scaling.means,
+            self.components.scaling.deviations,
             self.components.axes.tolist(),
             self.components.variance_ratios.tolist(),
         )
@@ -63,12 +60,12 @@ class PlaneModel:
         """Read the model that a store holds."""
         row = store.read(PLANE_MODEL).first()
         axes, ratios = np.array(row.axes), np.array(row.variance_ratios)
-        components = Components(tuple(row.features), axes, ratios)
-        return cls(tuple(row.count_features), Scaling(row.means, row.deviations), components)
+        scaling = Scaling(row.means, row.deviations)
+        components = Components(tuple(row.features), scaling, axes, ratios)
+        return cls(tuple(row.count_features), components)
 
     def score(self, estimates: DataFrame) -> DataFrame:
         """Return the scores of each place in each scope. Variables it does not know are ignored."""
         place_rows = estimates.where(PLACE_ROW)
         matrix = FeatureMatrix.from_long(place_rows, [*SCOPE, *PLACE], self.components.features)
-        z_scores = matrix.clean().per_capita(self.count_features).standardize(self.scaling)
-        return self.components.project(z_scores.vectors()).drop("vector")
+        return self.components.scores(matrix.clean().per_capita(self.count_features))

@@ -18,14 +18,6 @@ def _own_part(row_id: Sequence[str], parts: str) -> Column:
     return F.expr(f"int(pmod(xxhash64({', '.join(row_id)}), coalesce({parts}, 1)))")
 
 
-def split_into_parts(
-    rows: DataFrame, on: Sequence[str], row_id: Sequence[str], size: int
-) -> DataFrame:
-    """Add `part`, which deals the rows of each key by `row_id` into groups of about `size`."""
-    sized = rows.join(_hot_keys(rows, on, "part", size), list(on), "left")
-    return sized.withColumn("part", _own_part(row_id, "part"))
-
-
 def split_into_tiles(
     left: DataFrame,
     right: DataFrame,

@@ -1,11 +1,13 @@
 """How the ready-made queries open the logs and the matrix of a data folder."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from townscope.operators.features import FeatureMatrix
 from townscope.operators.relational import spread
+from townscope.operators.releases import with_year
 from townscope.sources.store import Store
-from townscope.tables import PLACE, PLACE_MATRIX, RESPONSES
+from townscope.tables import ESTIMATES, PLACE, PLACE_MATRIX, PLACE_ROW, RELEASE, RESPONSES, YEARS
 
 
 def response_log(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -28,6 +30,23 @@ def raw_features(spark: SparkSession, data_dir: str) -> FeatureMatrix:
     return FeatureMatrix.from_wide(wide_matrix(spark, data_dir), PLACE)
 
 
+def rates(spark: SparkSession, data_dir: str) -> FeatureMatrix:
+    """Return the place matrix cleaned and per capita, for models that scale it in their own pass."""
+    return raw_features(spark, data_dir).clean().per_capita()
+
+
+def release_panel(spark: SparkSession, data_dir: str) -> FeatureMatrix:
+    """Return the stored places with a feature `<variable> <dataset> <year>` for every release.
+
+    A missing figure or a negative code counts as 0.
+    """
+    store = Store(spark, data_dir)
+    usable = store.read(ESTIMATES).where(f"{PLACE_ROW} AND estimate >= 0")
+    dated = with_year(usable, store.read(YEARS))
+    figures = dated.withColumn("variable_id", F.concat_ws(" ", "variable_id", *RELEASE))
+    return FeatureMatrix.from_long(figures, PLACE).materialized().clean()
+
+
 def z_scores(spark: SparkSession, data_dir: str) -> FeatureMatrix:
     """Return the place matrix cleaned, per capita and standardized."""
     return raw_features(spark, data_dir).z_scores()

@@ -4,38 +4,45 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from townscope.functions.text import place_key
-from townscope.models import neighbours, sweeps, tiers
-from townscope.models.components import Components, Covariance
+from townscope.models import moments, neighbours, sweeps, tiers
+from townscope.models.components import Components, principal_components
 from townscope.models.plane import PlaneModel
 from townscope.operators.features import FeatureMatrix
 from townscope.operators.star import listed_place_rows
 from townscope.plans.refresh import refresh
 from townscope.plans.study import run_study, tiers_from_warehouse
 from townscope.plans.warehouse import write_matrix
-from townscope.queries.inputs import raw_features, response_log, wide_matrix, z_scores
+from townscope.queries.inputs import (
+    rates,
+    raw_features,
+    release_panel,
+    response_log,
+    wide_matrix,
+    z_scores,
+)
 from townscope.sources.service import RecordedService
 from townscope.sources.store import Store
 from townscope.tables import COUNTY, COUNTY_ROW, ESTIMATES, PLACE, SCOPE, VARIABLES, YEARS
 
 
 def _components(spark: SparkSession, data_dir: str) -> Components:
-    return Covariance.of(z_scores(spark, data_dir)).principal_components()
+    return principal_components(rates(spark, data_dir))
 
 
 def correlation_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
     """Give the Pearson correlation of every pair of prepared features."""
-    return Covariance.of(z_scores(spark, data_dir)).correlation_table(spark)
+    return moments.correlations(rates(spark, data_dir))
 
 
 def top_correlations(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rank all pairs of different features by the strength of their correlation."""
-    return Covariance.of(z_scores(spark, data_dir)).ranked_correlations(spark)
+    return moments.ranked_correlations(rates(spark, data_dir))
 
 
 def pca_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Project every place on the first ten principal components."""
-    matrix = z_scores(spark, data_dir)
-    return Covariance.of(matrix).principal_components().project(matrix.vectors()).drop("vector")
+    matrix = rates(spark, data_dir)
+    return principal_components(matrix).scores(matrix)
 
 
 def pca_variance(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -53,6 +60,16 @@ def top_loadings(spark: SparkSession, data_dir: str) -> DataFrame:
     return _components(spark, data_dir).top_loadings(spark)
 
 
+def panel_loadings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Weigh every variable of every stored release in the places' first ten principal components."""
+    return principal_components(release_panel(spark, data_dir)).loading_table(spark)
+
+
+def panel_closest_features(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Name for every variable of every release the five figures that could best stand in for it."""
+    return moments.closest_features(release_panel(spark, data_dir))
+
+
 def project_years_on_saved_model(spark: SparkSession, data_dir: str) -> DataFrame:
     """Save the study's scaling and axes, reload them, and place every stored release in them."""
     models = Store.scratch(spark)
@@ -72,7 +89,7 @@ def cluster_projection(spark: SparkSession, data_dir: str) -> DataFrame:
     """Give each place's cluster beside its first two principal component scores."""
     with z_scores(spark, data_dir).cached() as matrix:
         clustering = tiers.fit_tiers(matrix)
-        plane = Covariance.of(matrix).principal_components(2)
+        plane = principal_components(matrix, 2)
     key = place_key(F.col("place_fips"), F.col("state_fips")).alias("place_state_fips")
     projected = plane.project(matrix.vectors())
     return projected.select(*PLACE, key, "pc1", "pc2", clustering.cluster().alias("cluster"))
