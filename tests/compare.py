@@ -78,3 +78,25 @@ def assert_scalable(result: DataFrame) -> None:
     plan = plan_of(result)
     for operator in ("CartesianProduct", "NestedLoopJoin", "BatchEvalPython", "SinglePartition"):
         assert operator not in plan, f"the plan has a {operator}"
+
+
+def rows_scanned(result: DataFrame, table: str) -> int:
+    """Run a query, and return how many rows its scans of a table could not skip."""
+
+    def nodes(plan):
+        if plan.nodeName() == "AdaptiveSparkPlan":
+            yield from nodes(plan.executedPlan())
+        elif plan.nodeName().endswith("QueryStage"):
+            yield from nodes(plan.plan())
+        else:
+            yield plan
+            for number in range(plan.children().size()):
+                yield from nodes(plan.children().apply(number))
+
+    result.collect()
+    return sum(
+        node.metrics().apply("numOutputRows").value()
+        for node in nodes(result._jdf.queryExecution().executedPlan())
+        if node.nodeName().startswith("Scan parquet")
+        and f"/{table}/" in node.relation().location().rootPaths().mkString()
+    )

@@ -57,6 +57,8 @@ STATEMENTS = {
     lookups.lookup_counties: lookups_sql.COUNTY_ANSWERS,
     lookups.lookup_places: lookups_sql.PLACE_ANSWERS,
     lookups.lookup_estimates: lookups_sql.ESTIMATE_ANSWERS,
+    lookups.figures_by_place: lookups_sql.FIGURES_OF_ASKED_PLACES,
+    lookups.match_area_names: lookups_sql.ALIKE_AREAS,
     lookups.validate_estimate_requests: lookups_sql.ESTIMATE_REQUEST_ERRORS,
     lookups.catalog_listing: lookups_sql.CATALOG_MEMBERS,
     maintenance.check_constraints: maintenance_sql.VIOLATIONS,
@@ -66,6 +68,7 @@ STATEMENTS = {
     maintenance.update_estimates_where: maintenance_sql.ZEROED_INCOMES,
     maintenance.select_estimates_where: maintenance_sql.INCOME_BRACKET_ROWS,
     maintenance.run_parameterized_sql: maintenance_sql.HIGH_INCOME_PLACES,
+    warehouse.full_load_to_warehouse: warehouse_sql.FILLED_CELLS_OF_THE_FULL_LOAD,
     warehouse.merge_dimensions: warehouse_sql.DIMENSION_MEMBERS,
     warehouse.pivot_estimates: warehouse_sql.PIVOTED_CELLS,
     reports.run_reports: reports_sql.STACKED_REPORTS,
@@ -75,6 +78,8 @@ STATEMENTS = {
     reports.rent_home_top25: reports_sql.LOWEST_RENTS,
     reports.hs_share_by_place: reports_sql.HIGH_SCHOOL_SHARES_OF_PLACES,
     reports.hs_share_by_state: reports_sql.HIGH_SCHOOL_SHARES_OF_STATES,
+    reports.hs_share_by_alike_names: reports_sql.HIGH_SCHOOL_SHARES_BY_ALIKE_NAMES,
+    reports.current_figures: reports_sql.CURRENT_FIGURES,
     reports.costliest_counties: reports_sql.COSTLIEST_COUNTIES,
     reports.counties_per_state: reports_sql.AREA_COUNTS,
     reports.lowest_high_school_places: reports_sql.LOWEST_HIGH_SCHOOL_SHARES,

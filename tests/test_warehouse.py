@@ -1,17 +1,22 @@
 """Building the warehouse in full and load by load."""
 
+import re
+
 import pytest
 
-from tests.compare import assert_matches_sql, assert_rows, rows_of
-from townscope.operators.star import DENORMALIZED, FACTS, list_members
+from tests.builders import estimate, frame
+from tests.compare import assert_matches_sql, assert_rows, plan_of, rows_of, rows_scanned
+from townscope.operators.sparse import MATRIX_BLOCKS
+from townscope.operators.star import DENORMALIZED, FACTS, absent_facts, list_members
 from townscope.plans import warehouse
 from townscope.plans.reports import run_reports, summarize
 from townscope.queries import reports as report_queries
 from townscope.queries import reports_sql, warehouse_sql
-from townscope.sources.folders import exists
+from townscope.sources.buckets import bucket_count
 from townscope.sources.matrix_csv import read_matrix_csv
 from townscope.sources.store import Store
-from townscope.tables import BASE_TABLES, PLACE_MATRIX
+from townscope.tables import BASE_TABLES, ESTIMATES
+from townscope.variables import MEDIAN_INCOME, POPULATION
 
 
 def fact_ids(facts) -> list[int]:
@@ -30,20 +35,49 @@ def test_a_second_rebuild_replaces_everything(spark, odd_dir, tiny_dir, store):
     staged = store.read("staging_estimates").selectExpr("sum(copies)")
     assert_rows(staged, [(Store(spark, odd_dir).read("estimates").count(),)])
     assert all(store.has(f"staging_{table.name}") for table in BASE_TABLES)
-    assert_rows(read_matrix_csv(spark, export), rows_of(store.read(PLACE_MATRIX)))
+    assert_rows(read_matrix_csv(spark, export), rows_of(warehouse.write_wide_matrix(store)))
 
     reports = summarize(run_reports(store, Store.scratch(spark)))
     assert_matches_sql(reports, reports_sql.STACKED_REPORTS, odd_dir)
 
 
-def test_too_many_variables_are_refused_before_any_write(spark, tiny_dir, store):
-    with pytest.raises(ValueError, match="more than 3 variables"):
-        warehouse.rebuild_warehouse(Store(spark, tiny_dir), store, max_features=3)
-    assert not exists(spark, store.root)
+@pytest.mark.parametrize("threshold", ["-1", "8k", "10m"], ids=["none", "catalog", "all"])
+def test_one_variable_is_read_alone_whatever_can_be_broadcast(
+    spark, small_dir, store, configure, threshold
+):
+    # Row groups are as much smaller than usual as the sample is.
+    limits = {"parquet.block.row.count.limit": "2000"}
+    configure({"spark.sql.autoBroadcastJoinThreshold": threshold, **limits})
+    warehouse.write_snapshot(Store(spark, small_dir), store)
+    full, wanted = store.read(DENORMALIZED), f"variable_id = '{MEDIAN_INCOME}'"
+    assert 0 < rows_scanned(full.where(wanted), DENORMALIZED.name) <= 0.1 * full.count()
+    statement = f"FROM ({warehouse_sql.DENORMALIZED_WITHOUT_IDS}) WHERE {wanted}"
+    assert_matches_sql(full.where(wanted).drop("fact_id"), statement, small_dir)
+
+
+def test_thirty_thousand_variables_pivot_and_any_can_be_read_back(spark, store):
+    facts = spark.range(60_000).selectExpr(
+        "1L AS state_fips",
+        "id % 3 AS place_fips",
+        "format_string('V%05d', id % 30000) AS variable_id",
+        "double(id) AS estimate",
+        "if(id < 30000, 1D, NULL) AS margin_of_error",
+    )
+    matrix = warehouse.write_matrix(store, facts)
+    cells = [(1, n % 3, f"V{n:05d}", n + 1, n + 30_000.0, 2, 1) for n in range(30_000)]
+    assert_rows(matrix.cells(), cells)
+
+    chosen = warehouse.read_matrix(store).wide(["V29999", "unknown", "V00003"])
+    assert chosen.columns == ["place_fips", "state_fips", "V29999", "unknown", "V00003"]
+    expected = [(0, 1, None, None, 30_003.0), (1, 1, None, None, None), (2, 1, 59_999.0, None, None)]
+    assert rows_scanned(chosen, MATRIX_BLOCKS.name) < 0.1 * len(cells)
+    assert_rows(chosen, expected)
+    filled = matrix.dense().cells().dropna().select("place_fips", "index", "value")
+    assert_rows(filled, [(n % 3, n, n + 30_000.0) for n in range(30_000)])
 
 
 def test_the_report_query_reads_one_written_table(spark, tiny_dir, monkeypatch):
-    def stop(facts, output):
+    def stop(facts, *_):
         raise InterruptedError({path.rpartition("/")[0] for path in facts.inputFiles()})
 
     monkeypatch.setattr("townscope.plans.reports.write_reports", stop)
@@ -65,6 +99,42 @@ def test_fact_loads_go_on_numbering_and_insert_once(spark, odd_dir, store, many_
     assert_matches_sql(facts.drop("fact_id"), warehouse_sql.FACTS_WITHOUT_IDS, odd_dir)
 
 
+def test_a_load_reads_only_its_releases_and_never_shuffles_the_stored_facts(
+    spark, tmp_path, configure, monkeypatch
+):
+    def figures(year_id: int, *places: int | None):
+        rows = [estimate(place, POPULATION, 1, year_id=year_id) for place in places]
+        return lambda _: frame(spark, ESTIMATES, rows)
+
+    def note_plan(staged, facts):
+        plans.append(plan_of(absent_facts(staged, facts)))
+        scanned.append(rows_of(facts.select("year_id").distinct()))
+        return absent_facts(staged, facts)
+
+    store, plans, scanned = Store(spark, str(tmp_path / "it's $5 or 100%")), [], []
+    warehouse.merge_facts(store, figures(1, None, *range(50)), load_no=1)
+    configure({"spark.sql.shuffle.partitions": "3"})
+    warehouse.merge_facts(store, figures(2, *range(50)), load_no=2)
+    monkeypatch.setattr(warehouse, "absent_facts", note_plan)
+    added = warehouse.merge_facts(store, figures(1, None, *range(51), 50), load_no=3)
+
+    assert_rows(added.select("fact_id", "place_fips"), [(102, 50)])
+    assert fact_ids(store.read(FACTS)) == list(range(1, 103))
+    assert bucket_count(store.read(FACTS)) == 8 and scanned == [[(1,)]]
+    stored_side = re.split(r"\n +\+- Sort \[held_", plans[0])[1]
+    assert "Bucketed: true" in stored_side and "Exchange" not in stored_side
+    assert not [table for table in spark.catalog.listTables() if not table.isTemporary]
+
+
+def test_facts_without_buckets_are_bucketed_by_the_next_load(spark, store):
+    old = {**estimate(1, POPULATION, 1), "fact_id": 7, "load_no": 1}
+    frame(spark, FACTS, [old]).write.parquet(f"{store.root}/{FACTS.name}.parquet")
+    staged = frame(spark, ESTIMATES, [estimate(place, POPULATION, 2) for place in (1, 2)])
+    warehouse.merge_facts(store, lambda _: staged, load_no=2)
+    assert_rows(store.read(FACTS).select("fact_id", "estimate"), [(7, 1.0), (8, 2.0)])
+    assert bucket_count(store.read(FACTS))
+
+
 def test_dimension_members_are_never_updated(spark, tiny_dir, store):
     source = Store(spark, tiny_dir)
     warehouse.merge_dimensions(store, source.read, load_no=1)

@@ -10,12 +10,15 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 
 from townscope.functions.urls import Endpoints
-from townscope.operators.features import MAX_FEATURES
+from townscope.operators.comparisons import CURRENT_FIGURES, current_figures
+from townscope.operators.names import IGNORING_CASE
 from townscope.operators.requests import REQUESTS_PER_DAY
 from townscope.plans import maintenance, requests, study, warehouse
 from townscope.plans.archive import ArchivedService
+from townscope.plans.full_load import BOTH_SURVEYS, full_load
 from townscope.plans.ingest import DEFAULT_DATASETS, DEFAULT_YEARS, Ingest
 from townscope.plans.lookups import run_lookups
+from townscope.plans.place_index import PlaceIndex
 from townscope.plans.refresh import refresh
 from townscope.plans.reports import run_reports, summarize
 from townscope.plans.writes import insert_checked
@@ -27,7 +30,7 @@ from townscope.sources.service import RecordedService, SurveyService
 from townscope.sources.sql import run_sql
 from townscope.sources.store import Store
 from townscope.streaming.jobs import STREAM_JOBS
-from townscope.tables import BASE_TABLES, LOOKUP_REQUESTS, RESPONSES, VARIABLES
+from townscope.tables import BASE_TABLES, ESTIMATES, LOOKUP_REQUESTS, RESPONSES, VARIABLES, YEARS
 from townscope.variables import WANTED_VARIABLES
 
 Command = Callable[[SparkSession, argparse.Namespace], DataFrame]
@@ -75,7 +78,7 @@ def _lookups(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
     """Answer a Parquet table of lookup requests from a store, or else from the service."""
     log = spark.read.schema(LOOKUP_REQUESTS.schema).parquet(options.requests)
     store, output = Store(spark, options.store), Store(spark, options.output)
-    return run_lookups(store, log, _service(spark, options), output)
+    return run_lookups(store, log, _service(spark, options), output, options.collation)
 
 
 def _insert(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
@@ -85,17 +88,53 @@ def _insert(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
 
 
 def _warehouse(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
-    """Rebuild the warehouse from a store, and export its place matrix as CSV."""
-    target = Store(spark, options.warehouse)
-    full = warehouse.rebuild_warehouse(Store(spark, options.store), target, options.max_features)
-    print(f"matrix exported to {warehouse.export_matrix(target)}")
-    return full
+    """Rebuild the warehouse from a store, or only add the members and facts that it lacks."""
+    store, target = Store(spark, options.store), Store(spark, options.warehouse)
+    if options.load_no is None:
+        return warehouse.rebuild_warehouse(store, target)
+    warehouse.merge_dimensions(target, store.read, options.load_no)
+    return warehouse.merge_facts(target, store.read, options.load_no)
+
+
+def _matrix(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
+    """Export a warehouse's place matrix, or some of its variables, as CSV."""
+    path = warehouse.export_matrix(Store(spark, options.warehouse), options.variables)
+    print(f"matrix exported to {path}")
+    return read_matrix_csv(spark, path)
+
+
+def _full_load(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
+    """Load every offered release and group, with margins, through to the warehouse's matrix."""
+    stores = Store(spark, options.store), Store(spark, options.warehouse)
+    service = _service(spark, options)
+    return full_load(service, *stores, options.datasets, _endpoints(options)).cells()
+
+
+def _index(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
+    """Rebuild the store's copy of its figures that is searchable by place, or add rows to it."""
+    store = Store(spark, options.store)
+    if options.rows:
+        return PlaceIndex(store).append(spark.read.parquet(options.rows))
+    return PlaceIndex(store).rebuild(store.read(ESTIMATES))
+
+
+def _place(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
+    """Find one place's figures in the copy that `index` wrote."""
+    filters = options.dataset, options.year_id, options.group, options.variable
+    return PlaceIndex(Store(spark, options.store)).find(options.state, options.place, *filters)
+
+
+def _current(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
+    """Write each area's most recent usable figure for every variable, from both surveys."""
+    current = current_figures(*map(Store(spark, options.store).read, (ESTIMATES, YEARS)))
+    return Store(spark, options.output).replace(CURRENT_FIGURES, current)
 
 
 def _reports(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
     """Write the six standard reports from a warehouse."""
     source, output = Store(spark, options.warehouse), Store(spark, options.output)
-    return summarize(run_reports(source, output, options.year_id, options.drop_negative))
+    choices = options.year_id, options.drop_negative, options.collation
+    return summarize(run_reports(source, output, *choices))
 
 
 def _study(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
@@ -180,13 +219,30 @@ def _parser() -> argparse.ArgumentParser:
         loader.add_argument("--years", nargs="+", type=int, default=DEFAULT_YEARS)
     fetch = add("fetch", _fetch, "store", fetches=True)
     fetch.add_argument("what", choices=("estimates", "margins"))
-    add("lookups", _lookups, "requests", "store", "output", fetches=True)
+    lookups = add("lookups", _lookups, "requests", "store", "output", fetches=True)
     add("insert", _insert, "store", "rows").add_argument("table", choices=_TABLES)
     rebuild = add("warehouse", _warehouse, "store", "warehouse")
-    rebuild.add_argument("--max-features", type=int, default=MAX_FEATURES)
+    rebuild.add_argument("--load-no", type=int, help="add to the warehouse, as this load")
+    add("matrix", _matrix, "warehouse").add_argument("--variables", nargs="+")
+    everything = add("full-load", _full_load, "store", "warehouse", fetches=True)
+    everything.add_argument("--datasets", nargs="+", default=BOTH_SURVEYS)
+    add("index", _index, "store").add_argument("--rows", metavar="PATH", help="Parquet rows to add")
+    place = add("place", _place, "store")
+    for name in ("state", "place", "--year-id"):
+        place.add_argument(name, type=int)
+    for name in ("--dataset", "--group", "--variable"):
+        place.add_argument(name)
+    add("current", _current, "store", "output")
     reports = add("reports", _reports, "warehouse", "output")
     reports.add_argument("--year-id", type=int, help="report on one release only")
     reports.add_argument("--drop-negative", action="store_true", help="skip missing-value codes")
+    for by_name in (lookups, reports):
+        by_name.add_argument(
+            "--collation",
+            nargs="?",
+            const=IGNORING_CASE,
+            help="compare names by a Spark collation; alone, ignore case and trailing spaces",
+        )
     tier_study = add("study", _study, "matrix", "store", "output")
     tier_study.add_argument("--sweeps", action="store_true", help="also score other values of k")
     add("audit", _audit, "store", "output")

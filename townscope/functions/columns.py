@@ -15,6 +15,11 @@ def quoted(name: str) -> str:
     return "`" + name.replace("`", "``") + "`"
 
 
+def text_literal(text: str) -> str:
+    """Quote a string for use in SQL text. A dollar sign is escaped so that nothing is substituted."""
+    return "'" + text.replace("\\", "\\\\").replace("'", "\\'").replace("$", "\\u0024") + "'"
+
+
 def unique_names(names: Iterable[str]) -> list[str]:
     """Number repeated names so that no two are equal, ignoring case as Spark does."""
     taken: dict[str, str] = {}

@@ -5,6 +5,7 @@ figures: negative estimates are the service's codes for a missing value.
 """
 
 from collections.abc import Sequence
+from dataclasses import replace
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -16,15 +17,19 @@ from townscope.operators.releases import with_year
 from townscope.operators.star import DIMENSIONS, Dimension
 from townscope.tables import (
     AREA,
+    AREA_COLUMNS,
     COUNTIES,
     COUNTY,
     COUNTY_ROW,
+    DOUBLE,
     ESTIMATES,
     PLACE,
     PLACE_ROW,
     PLACES,
+    RELEASE_COLUMNS,
     SCOPE,
     STATES,
+    TEXT,
     YEARS,
     Reader,
 )
@@ -39,6 +44,22 @@ from townscope.variables import (
     SENTINEL,
 )
 
+# Laid out like the estimates, so that a display finds one place's figures without a scan.
+CURRENT_FIGURES = replace(
+    ESTIMATES,
+    name="current_figures",
+    columns={
+        **AREA_COLUMNS,
+        "variable_id": TEXT,
+        **RELEASE_COLUMNS,
+        "estimate": DOUBLE,
+        "margin_of_error": DOUBLE,
+    },
+    key=(*AREA, "variable_id"),
+    partition_by=(),
+    has_copies=False,
+)
+
 
 def _usable(estimates: DataFrame, variables: Sequence[str]) -> DataFrame:
     return estimates.where(F.col("variable_id").isin(*variables) & (F.col("estimate") >= 0))
@@ -264,3 +285,22 @@ def variable_coverage(estimates: DataFrame, relative_error: float = 0.01) -> Dat
             F.approx_count_distinct(usable_place, relative_error).alias("usable_places"),
         )
     )
+
+
+def current_figures(
+    estimates: DataFrame, years: DataFrame, datasets: Sequence[str] = ("acs1", "acs5")
+) -> DataFrame:
+    """Merge surveys into each area's most recent usable figure for every variable.
+
+    A figure is usable if it is not negative and its release is registered, so an older one stands
+    where a newer release has none. Within a year, the later of `datasets` wins: by default the
+    five-year survey, which is more precise. The margin of error is the chosen figure's own.
+    """
+    ranked = array_literal(datasets, "string")
+    offered = estimates.where(F.col("dataset_id").isin(*datasets) & (F.col("estimate") >= 0))
+    # One number for year and dataset keeps the choice in a hash aggregate.
+    standing = F.array_position(ranked, F.col("dataset_id")) - 1
+    recency = F.col("year").cast("long") * len(datasets) + standing
+    chosen = (F.max_by(name, recency).alias(name) for name in ("year", "estimate", "margin_of_error"))
+    dataset = ranked[F.pmod(F.max(recency), len(datasets)).cast("int")].alias("dataset_id")
+    return with_year(offered, years).groupBy(*AREA, "variable_id").agg(dataset, *chosen)

@@ -26,7 +26,8 @@ from townscope.sources.local import local_frame
 from townscope.variables import COUNT_FEATURES, POPULATION, SENTINEL
 
 # Feature names, and statistics per feature, are held by the job, so their number is checked.
-MAX_FEATURES = 10_000
+# `SparseMatrix` has no such bound.
+MAX_FEATURES = 1_000_000
 
 # A pivot aggregates runs of this many features: narrow enough for generated code, and wide enough
 # to shrink the rows as many times before the shuffle. `DataFrame.pivot` shuffles every cell.
@@ -88,17 +89,16 @@ class FeatureMatrix:
         largest = ", ".join(f"max(if(slot = {slot}, estimate, NULL))" for slot in range(_RUN))
         runs = (
             estimates.join(slots, "variable_id", "left")
-            .groupBy(*keys, F.expr("coalesce(run, -1) AS run"))
-            .agg(F.expr(f"array({largest}) AS cells"))
+            .groupBy(*keys, "run")
+            .agg(F.expr(f"if(run IS NULL, NULL, struct(run, array({largest}) AS cells)) AS filled"))
             .groupBy(*keys)
-            .agg(F.expr("map_from_entries(collect_list(struct(run, cells))) AS runs"))
+            .agg(F.sort_array(F.collect_list("filled")).alias("runs"))
         )
-        filled = F.transform(
-            F.sequence(F.lit(0), F.lit(len(features) // _RUN)),
-            lambda run: F.coalesce(F.col("runs")[run], array_literal([None] * _RUN, "double")),
-        )
-        raw = F.slice(F.flatten(filled), 1, len(features))
-        return cls(runs.select(*keys, raw.alias("raw")), tuple(keys), features)
+        skipped = f"(this.run - ifnull(get(runs, i - 1).run, -1) - 1) * {_RUN}"
+        cells = f"transform(runs, (this, i) -> array_repeat(double(NULL), {skipped}) || this.cells)"
+        count = len(features)
+        raw = f"slice(flatten({cells}) || array_repeat(double(NULL), {count}), 1, {count}) AS raw"
+        return cls(runs.selectExpr(*keys, raw), tuple(keys), features)
 
     def where(self, condition: Column) -> FeatureMatrix:
         """Keep the rows whose keys meet a condition."""

@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from townscope.functions.columns import first_that_applies
 from townscope.functions.text import group_of, parse_code
 from townscope.operators import decode
+from townscope.operators.names import collated
 from townscope.operators.relational import (
     first_per_key,
     flag_matches,
@@ -27,7 +28,7 @@ from townscope.sources.folders import materialize
 from townscope.sources.service import SurveyService
 from townscope.tables import (
     AREA,
-    COUNTIES,
+    AREA_TABLES,
     DATASETS,
     ESTIMATES,
     GROUPS,
@@ -35,15 +36,12 @@ from townscope.tables import (
     PLACES,
     RELEASE,
     SCOPE,
-    STATES,
     VARIABLES,
     YEARS,
     Reader,
     Table,
 )
 
-AREA_TABLES = {"states": STATES, "counties": COUNTIES, "places": PLACES}
-
 
 def route_requests(log: DataFrame, route: str, *columns: str) -> DataFrame:
     """Return the distinct requests of one route, with their id and the columns that it reads."""
@@ -60,15 +58,17 @@ def stored_or_fetched(
     question: Sequence[str],
     stored: DataFrame,
     fetch: Callable[[DataFrame], DataFrame],
+    collation: str | None = None,
 ) -> DataFrame:
     """Return the rows that answer each distinct question, with `outcome` saying from where.
 
     `stored` and the result of `fetch` hold the `question` columns, where a null `area_name` is a
-    value like any other. `fetch` is given only the questions that have no stored row.
+    value like any other, and names compare by `collation`. `fetch` is given only the questions that
+    have no stored row.
     """
 
     def matching(questions: DataFrame, rows: DataFrame, how: str = "inner") -> DataFrame:
-        return join_on(questions, rows, question, how, optional=["area_name"])
+        return join_on(questions, rows, question, how, ["area_name"], collation=collation)
 
     questions = requests.select(*question).distinct()
     misses = matching(questions, stored, "anti")
@@ -103,11 +103,13 @@ class Lookups:
     """The lookup routes over the tables that `read` supplies. Each takes the request log.
 
     `created` may list datasets (`new_id`) that exist only after the request that created them.
+    Names of states, counties and places compare exactly, unless a `collation` is given.
     """
 
     read: Reader
     service: SurveyService
     created: DataFrame | None = None
+    collation: str | None = None
 
     def datasets(self, log: DataFrame) -> DataFrame:
         """Find, for requests of any route, the stored datasets with the code or id they name."""
@@ -180,7 +182,7 @@ class Lookups:
     def resolve_states(self, log: DataFrame, route: str) -> DataFrame:
         """Return county or place requests with their state's code, or with an `error`.
 
-        Digits are taken as the code. Other text is an exact name, and the lowest code wins.
+        Digits are taken as the code. Other text is a name, and the lowest code wins.
         """
         question = [*RELEASE, "state_text"]
         requests = self._requests(log, route, *question, "area_name")
@@ -204,10 +206,12 @@ class Lookups:
 
         def fetch(misses: DataFrame) -> DataFrame:
             offers = _under_name_filters(decode.area_entries(self._fetch(kind, misses), kind), name)
-            return first_per_key(offers, [*question, code], decode.ENTRY_KEY)
+            alike = offers.withColumn("area_name", collated("area_name", self.collation))
+            return first_per_key(alike, [*question, code], decode.ENTRY_KEY)
 
         stored = _under_name_filters(self._stored(AREA_TABLES[kind]), name)
-        matches = stored_or_fetched(requests.where("error IS NULL"), question, stored, fetch)
+        valid = requests.where("error IS NULL")
+        matches = stored_or_fetched(valid, question, stored, fetch, self.collation)
         return matches.select(*question, "outcome", code, name)
 
     def estimates(self, accepted: DataFrame) -> DataFrame:
@@ -224,7 +228,7 @@ class Lookups:
         )
         key = [*PLACES.key, "variable_id"]
         place_rows = self.read(ESTIMATES).where("county_fips IS NULL").select(*key, "estimate")
-        held = rows_for_keys(place_rows, asked.select(*key)).distinct()
+        held = rows_for_keys(place_rows, asked.select(*key).dropna()).distinct()
         any_held = F.count("estimate").over(Window.partitionBy("request_id")) > 0
         source = F.when(any_held, "stored").otherwise("fetched")
         probed = materialize(asked.join(held, key, "left").withColumn("source", source))

@@ -7,9 +7,12 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from townscope.functions.columns import matches, quoted
+from townscope.functions.columns import matches, quoted, text_literal
 from townscope.sources.folders import materialize
 
+# A key column with more distinct values than this is left out of a runtime filter.
+_FILTER_VALUES = 500
+
 
 def union_all(frames: Iterable[DataFrame]) -> DataFrame:
     """Stack frames by column name. A column that a frame lacks is null there."""
@@ -22,6 +25,12 @@ def spread(scan: DataFrame) -> DataFrame:
     return scan.repartition(cores) if 2 * scan.rdd.getNumPartitions() <= cores else scan
 
 
+def fits_broadcast(rows: DataFrame) -> bool:
+    """Tell whether the planner's size for some stored rows is within the session's threshold."""
+    size = rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()
+    return int(str(size)) <= rows.sparkSession._jconf.autoBroadcastJoinThreshold()
+
+
 @contextmanager
 def cached(rows: DataFrame) -> Iterator[DataFrame]:
     """Keep rows in the executors' cache for the length of a `with` block."""
@@ -49,9 +58,11 @@ def join_on(
     how: str = "inner",
     optional: Sequence[str] = (),
     unique: bool = False,
+    collation: str | None = None,
 ) -> DataFrame:
     """Join on shared columns, where null matches null in the `optional` ones.
 
+    With a `collation`, those are text and compare by it; the result has the left side's spelling.
     The right side of a semi or anti join is first reduced to its distinct keys, unless they are
     `unique` already. Spark can split a hot key on the left of such a join, but not on the right.
     """
@@ -61,8 +72,10 @@ def join_on(
         # Structs compare their null fields as equal and, unlike `<=>`, keep the partitioning. The
         # hash in front lets a sort order nearly all rows by that one number.
         types = dict(left.dtypes)
-        alike = ", ".join(f"try_cast({quoted(name)} AS {types[name]})" for name in on)
-        helpers = {"_hash": F.expr(f"xxhash64({alike})"), "_nullable": F.struct(*nullable)}
+        exact = keys if collation else on
+        alike = "".join(f", try_cast({quoted(name)} AS {types[name]})" for name in exact)
+        fields = (F.collate(name, collation).alias(name) if collation else name for name in nullable)
+        helpers = {"_hash": F.expr(f"xxhash64(0{alike})"), "_nullable": F.struct(*fields)}
         left, right = left.withColumns(helpers), right.withColumns(helpers).drop(*nullable)
         keys = [*helpers, *keys]
     if how in ("semi", "anti") and not unique:
@@ -70,13 +83,32 @@ def join_on(
     return left.join(right, keys, how).drop("_hash", "_nullable")
 
 
+def runtime_filter(keys: DataFrame) -> Column:
+    """Return a condition that all rows with one of some keys meet, and that a Parquet scan can use.
+
+    It lists the values of each key column that has few. A scan then skips folders by their names,
+    and row groups by their statistics and Bloom filters, which no join lets it do.
+    """
+    texts = F.array(*(F.col(quoted(name)).cast("string") for name in keys.columns))
+    values = keys.select(F.posexplode(texts).alias("column", "value")).dropna().distinct()
+    found = top_per_key(values, ["column"], ["value"], _FILTER_VALUES + 1).collect()
+    tests = ["true"]
+    for column, (name, kind) in enumerate(keys.dtypes):
+        listed = [f"CAST({text_literal(row.value)} AS {kind})" for row in found if row.column == column]
+        if len(listed) <= _FILTER_VALUES:
+            tests.append(f"{quoted(name)} IN ({', '.join(listed)})" if listed else "false")
+    return F.expr(" AND ".join(tests))
+
+
 def rows_for_keys(table: DataFrame, keys: DataFrame) -> DataFrame:
     """Return the rows of a large table that have one of some keys.
 
     The distinct keys are written out first. The planner then knows their true size, and broadcasts
-    them if they are few, instead of shuffling the table before it finds that out.
+    them if they are few, instead of shuffling the table before it finds that out. Their
+    `runtime_filter` narrows the scan.
     """
-    return table.join(materialize(keys.distinct()), keys.columns, "semi")
+    wanted = materialize(keys.distinct())
+    return table.where(runtime_filter(wanted)).join(wanted, keys.columns, "semi")
 
 
 def without_copies(rows: DataFrame, key: Sequence[str]) -> DataFrame:

@@ -3,14 +3,17 @@
 Each takes *facts*: distinct place rows with their state's name and, where two variables are paired,
 their place's name. By default all releases mix, negative codes count as numbers, and pairs match by
 name, so namesakes and years multiply. `narrow_facts` and `on=BY_CODE` give the stricter reading.
+With a `collation`, names pair if it holds them equal, and are shown in one spelling.
 """
 
+import re
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from townscope.functions.numbers import ratio_or_zero
+from townscope.operators.names import with_one_spelling
 from townscope.operators.relational import one_per_key, top_per_key
 from townscope.operators.tiles import TILE, split_into_tiles
 from townscope.tables import ESTIMATES, PLACE, PLACE_ROW, SCOPE
@@ -31,6 +34,10 @@ def _figures(facts: DataFrame, variable: str, name: str, keep: Sequence[str]) ->
     return facts.where(_is(variable)).select(*dict.fromkeys(keep), F.col("estimate").alias(name))
 
 
+def _to_pair(facts: DataFrame, first: str, second: str, collation: str | None) -> DataFrame:
+    return with_one_spelling(facts.where(_is(first) | _is(second)), BY_NAME, collation)
+
+
 def narrow_facts(
     facts: DataFrame, year_id: int | None = None, drop_negative: bool = False
 ) -> DataFrame:
@@ -59,7 +66,10 @@ def population_by_state(facts: DataFrame) -> DataFrame:
 
 def degree_share_by_state(facts: DataFrame, pattern: str = DEGREE_PATTERN) -> DataFrame:
     """Rank states by the share of people counted in the variables that match a SQL pattern."""
-    is_degree, is_population = F.col("variable_id").like(pattern), _is(POPULATION)
+    # Only the pattern's literal beginning can be pushed into a scan.
+    variable, beginning = F.col("variable_id"), re.split(r"[_%\\]", pattern)[0]
+    is_degree = variable.startswith(beginning) & variable.like(pattern)
+    is_population = _is(POPULATION)
 
     def total(counted: Column) -> Column:
         return F.sum(F.when(counted, F.col("estimate")).otherwise(0.0))
@@ -77,7 +87,11 @@ def degree_share_by_state(facts: DataFrame, pattern: str = DEGREE_PATTERN) -> Da
 
 
 def rent_and_home_value(
-    facts: DataFrame, count: int = 25, highest: bool = False, on: Sequence[str] = BY_NAME
+    facts: DataFrame,
+    count: int = 25,
+    highest: bool = False,
+    on: Sequence[str] = BY_NAME,
+    collation: str | None = None,
 ) -> DataFrame:
     """Return the first pairs of median rent and home value, lowest first unless `highest`.
 
@@ -88,6 +102,7 @@ def rent_and_home_value(
     direction, best = (F.desc, F.max) if highest else (F.asc, F.min)
     order = [direction(rent), direction(home), "place_name", "state_name"]
 
+    facts = _to_pair(facts, MEDIAN_RENT, MEDIAN_HOME_VALUE, collation)
     homes = _figures(facts, MEDIAN_HOME_VALUE, home, on)
     best_homes = one_per_key(homes, on, best(home).alias(home))
     rents = _figures(facts, MEDIAN_RENT, rent, on)
@@ -97,12 +112,17 @@ def rent_and_home_value(
 
 
 def high_school_share_by_place(
-    facts: DataFrame, on: Sequence[str] = BY_NAME, with_names: bool = False, tile_rows: int = 1024
+    facts: DataFrame,
+    on: Sequence[str] = BY_NAME,
+    with_names: bool = False,
+    tile_rows: int = 1024,
+    collation: str | None = None,
 ) -> DataFrame:
     """Return each pair of population and high-school graduates with its ratio, highest first.
 
     A name with more than `tile_rows` facts has its pairs produced by many tasks.
     """
+    facts = _to_pair(facts, POPULATION, HIGH_SCHOOL_GRADUATES, collation)
     keep = [*on, *ESTIMATES.key]
     populations, graduates = split_into_tiles(
         _figures(facts, POPULATION, "total_population", keep),
@@ -130,7 +150,9 @@ def high_school_share_by_place(
     )
 
 
-def high_school_share_by_state(facts: DataFrame, on: Sequence[str] = BY_NAME) -> DataFrame:
+def high_school_share_by_state(
+    facts: DataFrame, on: Sequence[str] = BY_NAME, collation: str | None = None
+) -> DataFrame:
     """Rank states by high-school graduates per resident over all their pairs, lowest first.
 
     No pair is built: a fact counts once for each fact of the other variable under its name.
@@ -141,7 +163,7 @@ def high_school_share_by_state(facts: DataFrame, on: Sequence[str] = BY_NAME) ->
         return F.sum(F.when(_is(variable), estimate)) * F.nullifzero(F.count_if(_is(partner)))
 
     names = (
-        facts.where(F.col("variable_id").isin(POPULATION, HIGH_SCHOOL_GRADUATES))
+        _to_pair(facts, POPULATION, HIGH_SCHOOL_GRADUATES, collation)
         .where(" AND ".join(f"{name} IS NOT NULL" for name in on))
         .groupBy(*on)
         .agg(

@@ -6,7 +6,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from townscope.operators.constraints import DATASET, GROUP, VARIABLE, YEAR, having_parents
-from townscope.operators.relational import union_all
+from townscope.operators.relational import fits_broadcast, union_all
+from townscope.sources.buckets import with_bucket_columns
 from townscope.tables import (
     COUNTIES,
     DATASETS,
@@ -79,12 +80,18 @@ FACTS = replace(
         "margin_of_error": DOUBLE,
         "load_no": INT,
     },
-    sort_by=("variable_id", "state_fips"),
+    cluster_by=(),
+    sort_by=(),
+    bloom_by=(),
+    # Hashes are never null, so a plain join on them finds all facts that can have the same key.
+    bucket_by={
+        "area_hash": "xxhash64(state_fips, county_fips, place_fips)",
+        "variable_hash": "hash(variable_id)",
+    },
     has_copies=False,
 )
 
-# Not partitioned: its files follow the facts' release folders and order, so their statistics prune
-# as well, and the wide rows need no sort on the way out.
+# Reports ask for a few variables over all releases, so the table is not divided by release.
 DENORMALIZED = Table(
     "full_estimate",
     {
@@ -108,54 +115,71 @@ DENORMALIZED = Table(
     },
     key=ESTIMATES.key,
     optional=(*ESTIMATES.optional, "county_name", "place_name"),
+    sort_by=("variable_id", "state_fips"),
 )
 
-# The column that each of the dimensions that every fact needs adds to the denormalized table.
-_REQUIRED_LABELS = {
+# The column that each dimension adds to the denormalized table, the shorter ones first.
+_LABELS = {
+    "county": "county_name",
+    "place": "place_name",
     "dataset": "dataset_code",
     "year": "year",
+    "state": "state_name",
     "group": "group_description",
     "variable": "variable_description",
-    "state": "state_name",
 }
 
 
+def _labelled(rows: DataFrame, labels: DataFrame, broadcast: bool) -> DataFrame:
+    """Add the last column of `labels`, whose other columns are their key."""
+    *key, label = labels.columns
+    how = "left" if label in DENORMALIZED.optional else "inner"
+    if broadcast or how == "inner":
+        return rows.join(F.broadcast(labels) if broadcast else labels, key, how)
+    # Rows without the area's code go round the shuffle, where they would share a few null keys.
+    coded = F.col(key[0]).isNotNull()
+    return union_all([rows.where(coded).join(labels, key, how), rows.where(~coded)])
+
+
 def denormalize(facts: DataFrame, read: Reader) -> DataFrame:
-    """Label facts from the dimension tables that `read` supplies.
+    """Label facts from the dimension tables that `read` supplies, in ranges of variable and state.
 
     A fact whose dataset, year, group, variable or state is unknown is left out. An unknown county
     or place only lacks its name.
-    """
 
-    def labelled(rows: DataFrame, name: str, label: str, how: str) -> DataFrame:
+    The rows are cut into ranges after every join that shuffles them, so their order holds at any
+    size. Dimensions that are measured as small are joined afterwards, in place, so that their long
+    labels are never shuffled. Area codes subdivide the range of a hot variable and state.
+    """
+    small, rows = [], facts
+    for name, label in _LABELS.items():
         dimension = DIMENSIONS[name]
         table = dimension.table
         labels = read(table).selectExpr(*table.key, f"{dimension.label} AS {label}")
-        return rows.join(labels, list(table.key), how)
-
-    # Counties and places may outgrow a broadcast, so they are joined while rows are still narrow.
-    # Most facts have no county; they skip that join, in which they would all share a null key.
-    in_county = labelled(facts.where("county_fips IS NOT NULL"), "county", "county_name", "left")
-    rows = union_all([in_county, facts.where("county_fips IS NULL")])
-    rows = labelled(rows, "place", "place_name", "left")
-    for name, label in _REQUIRED_LABELS.items():
-        rows = labelled(rows, name, label, "inner")
-    return rows.select(*DENORMALIZED.columns)
+        if fits_broadcast(labels):
+            small.append(labels)
+        else:
+            rows = _labelled(rows, labels, broadcast=False)
+    rows = rows.repartitionByRange(*DENORMALIZED.sort_by, "place_fips", "county_fips")
+    for labels in small:
+        rows = _labelled(rows, labels, broadcast=True)
+    return rows.select(*DENORMALIZED.columns).sortWithinPartitions(*DENORMALIZED.sort_by)
 
 
 def absent_facts(staged: DataFrame, facts: DataFrame) -> DataFrame:
     """Return, once each, the staged estimates whose area, scope, group and variable no fact has.
 
-    One grouping stands in for a distinct and an anti join: one shuffle and no sort.
+    `facts` has the bucket columns. If it is a bucketed scan, only the staged rows are shuffled.
     """
-    key = [*ESTIMATES.key, "group_id"]
-    return (
-        union_all([staged, facts.select(*key, F.lit(True).alias("loaded"))])
-        .groupBy(*key)
-        .agg(*(F.max(name).alias(name) for name in ("estimate", "margin_of_error", "loaded")))
-        .where("loaded IS NULL")
-        .drop("loaded")
-    )
+    names = [*ESTIMATES.key, "group_id"]
+    figures = (F.max(name).alias(name) for name in ("estimate", "margin_of_error"))
+    offered = with_bucket_columns(staged.groupBy(*names).agg(*figures), FACTS)
+    hashes = (F.col(name).alias(f"held_{name}") for name in FACTS.bucket_by)
+    held = facts.select(*hashes, F.struct(*names).alias("held_key"))
+    same_bucket = [F.col(name) == F.col(f"held_{name}") for name in FACTS.bucket_by]
+    # Spark uses buckets only if they cover every equality of a join, so this one is a range.
+    same_key = F.struct(*names).between(F.col("held_key"), F.col("held_key"))
+    return offered.join(held.hint("merge"), [*same_bucket, same_key], "anti").drop(*FACTS.bucket_by)
 
 
 def list_members(read: Reader) -> DataFrame:

@@ -6,6 +6,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from townscope.operators.names import collated
 from townscope.operators.relational import select_where
 from townscope.sources.store import Store
 from townscope.tables import (
@@ -21,7 +22,7 @@ from townscope.tables import (
 )
 
 
-def _find(store: Store, table: Table, **filters: object) -> DataFrame:
+def find_rows(store: Store, table: Table, **filters: object) -> DataFrame:
     """Select by equalities, where None means no filter."""
     given = {name: value for name, value in filters.items() if value is not None}
     return select_where(store.read(table), given, distinct=table.has_copies)
@@ -34,24 +35,30 @@ def find_datasets(store: Store, id_or_code: str) -> DataFrame:
 
 def find_years(store: Store, dataset_id: str, year: int | None = None) -> DataFrame:
     """Return a dataset's years, or one of them."""
-    return _find(store, YEARS, dataset_id=dataset_id, year=year)
+    return find_rows(store, YEARS, dataset_id=dataset_id, year=year)
 
 
 @dataclass(frozen=True)
 class Release:
-    """One release of a store. In every lookup, an argument left as None does not filter."""
+    """One release of a store. In every lookup, an argument left as None does not filter.
+
+    Names compare exactly, unless a `collation` is given.
+    """
 
     store: Store
     dataset_id: str
     year_id: int
+    collation: str | None = None
 
     @classmethod
-    def open(cls, store: Store, dataset_id: str, year: int) -> "Release":
+    def open(
+        cls, store: Store, dataset_id: str, year: int, collation: str | None = None
+    ) -> "Release":
         """Find a registered release."""
         row = find_years(store, dataset_id, year).first()
         if row is None:
             raise LookupError(f"{dataset_id} {year} is not registered")
-        return cls(store, dataset_id, row.id)
+        return cls(store, dataset_id, row.id, collation)
 
     def groups(self, group_id: str | None = None) -> DataFrame:
         """Return the release's groups, or one of them."""
@@ -63,19 +70,21 @@ class Release:
 
     def states(self, state: int | None = None, name: str | None = None) -> DataFrame:
         """Return states by code and by name."""
-        return self._find(STATES, state_fips=state, state_name=name)
+        return self._named(self._find(STATES, state_fips=state), "state_name", name)
 
     def counties(
         self, state: int | None = None, county: int | None = None, name: str | None = None
     ) -> DataFrame:
         """Return counties by state, by code and by name."""
-        return self._find(COUNTIES, state_fips=state, county_fips=county, county_name=name)
+        found = self._find(COUNTIES, state_fips=state, county_fips=county)
+        return self._named(found, "county_name", name)
 
     def places(
         self, state: int | None = None, place: int | None = None, name: str | None = None
     ) -> DataFrame:
         """Return places by state, by code and by name."""
-        return self._find(PLACES, state_fips=state, place_fips=place, place_name=name)
+        found = self._find(PLACES, state_fips=state, place_fips=place)
+        return self._named(found, "place_name", name)
 
     def estimates(
         self,
@@ -90,5 +99,8 @@ class Release:
         wanted = None if variables is None else list(variables)
         return self._find(ESTIMATES, **area, variable_id=wanted, group_id=group_id)
 
+    def _named(self, areas: DataFrame, column: str, name: str | None) -> DataFrame:
+        return areas if name is None else areas.where(collated(column, self.collation) == name)
+
     def _find(self, table: Table, **filters: object) -> DataFrame:
-        return _find(self.store, table, dataset_id=self.dataset_id, year_id=self.year_id, **filters)
+        return find_rows(self.store, table, dataset_id=self.dataset_id, year_id=self.year_id, **filters)

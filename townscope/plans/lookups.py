@@ -51,19 +51,25 @@ def answer_area_requests(
     return lookups.summarize_matches(requests, matches, kind)
 
 
-def run_lookups(store: Store, log: DataFrame, service: SurveyService, output: Store) -> DataFrame:
+def run_lookups(
+    store: Store,
+    log: DataFrame,
+    service: SurveyService,
+    output: Store,
+    collation: str | None = None,
+) -> DataFrame:
     """Answer every request as if in the order of their ids; return its `outcome` and `n_items`.
 
     A created dataset is known to all later requests. The store is only read. `output` gets the
     dataset table with the created rows, a table `<route>_answers` for each route, and the
     `refused_requests`. County and place answers name their question, whose rows are kept once in
-    `matching_counties` and `matching_places`.
+    `matching_counties` and `matching_places`. Names compare exactly, or by a `collation`.
     """
     creations = lookups.route_requests(log, "datasets", "code", "frequency")
     datasets = store.read(DATASETS)
     decided = output.replace("datasets_answers", dataset_outcomes(creations, datasets))
     created = decided.where("outcome = 'created'")
-    routes = lookups.Lookups(store.read, service, created)
+    routes = lookups.Lookups(store.read, service, created, collation)
 
     def create() -> DataFrame:
         output.replace(DATASETS, union_all([datasets, created.withColumnRenamed("new_id", "id")]))

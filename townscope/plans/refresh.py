@@ -10,11 +10,11 @@ from townscope.operators.ledger import next_stage
 from townscope.plans.ingest import DEFAULT_DATASETS, DEFAULT_YEARS, Ingest
 from townscope.plans.reports import run_reports
 from townscope.plans.study import PLACE_TIERS, run_study
-from townscope.plans.warehouse import rebuild_warehouse
+from townscope.plans.warehouse import rebuild_warehouse, write_wide_matrix
 from townscope.sources.local import local_frame
 from townscope.sources.service import SurveyService
 from townscope.sources.store import Store
-from townscope.tables import BASE_TABLES, PLACE_MATRIX, RELEASE, TEXT, VARIABLES, Table
+from townscope.tables import BASE_TABLES, RELEASE, TEXT, VARIABLES, Table
 
 logger = logging.getLogger(__name__)
 
@@ -52,7 +52,7 @@ def refresh(
     stages = {
         "warehouse": lambda: rebuild_warehouse(store, warehouse),
         "reports": lambda: run_reports(warehouse, reports),
-        "study": lambda: run_study(warehouse.read(PLACE_MATRIX), store.read(VARIABLES), study),
+        "study": lambda: run_study(write_wide_matrix(warehouse), store.read(VARIABLES), study),
     }
     state, progress = _state_of(store), job.read_or_empty(PROGRESS)
     finished = {row.stage for row in progress.where(progress.built_from == state).collect()}

@@ -3,7 +3,6 @@
 from functools import partial
 
 from pyspark.sql import Column, DataFrame
-from pyspark.sql import functions as F
 
 from townscope.operators import reports
 from townscope.operators.relational import union_all
@@ -12,7 +11,6 @@ from townscope.plans.parallel import together
 from townscope.sources.folders import materialize
 from townscope.sources.store import Store
 from townscope.tables import ESTIMATES
-from townscope.variables import HIGH_SCHOOL_GRADUATES, MEDIAN_HOME_VALUE, MEDIAN_RENT, POPULATION
 
 # The columns with which each report appears in the summary of all.
 _SUMMARIES = {
@@ -30,29 +28,38 @@ def extract_variables(facts: DataFrame, wanted: Column) -> DataFrame:
     return materialize(facts.where(wanted).select(*ESTIMATES.key, *reports.BY_NAME, "estimate"))
 
 
-def write_reports(facts: DataFrame, output: Store) -> dict[str, DataFrame]:
-    """Write each report on some named place facts as its own table, and return them by name."""
-    variable = F.col("variable_id")
-    used = variable.isin(POPULATION, HIGH_SCHOOL_GRADUATES, MEDIAN_RENT, MEDIAN_HOME_VALUE)
-    extract = extract_variables(facts, used | variable.like(reports.DEGREE_PATTERN))
+def write_reports(
+    facts: DataFrame, output: Store, collation: str | None = None
+) -> dict[str, DataFrame]:
+    """Write each report on some named place facts as its own table, and return them by name.
+
+    Each report scans for its own variables, which is cheap if the facts are stored in their order.
+    """
     results = {
-        "places": reports.places_per_state(facts),
-        "population": reports.population_by_state(extract),
-        "degrees": reports.degree_share_by_state(extract),
-        "housing": reports.rent_and_home_value(extract),
-        "school_places": reports.high_school_share_by_place(extract),
-        "school_states": reports.high_school_share_by_state(extract),
+        "places": partial(reports.places_per_state, facts),
+        "population": partial(reports.population_by_state, facts),
+        "degrees": partial(reports.degree_share_by_state, facts),
+        "housing": partial(reports.rent_and_home_value, facts, collation=collation),
+        "school_places": partial(reports.high_school_share_by_place, facts, collation=collation),
+        "school_states": partial(reports.high_school_share_by_state, facts, collation=collation),
     }
-    writes = (partial(output.replace, name, rows) for name, rows in results.items())
-    return dict(zip(results, together(output.spark, writes)))
+
+    def write(name: str) -> DataFrame:
+        return output.replace(name, results[name]())
+
+    return dict(zip(results, together(output.spark, (partial(write, name) for name in results))))
 
 
 def run_reports(
-    warehouse: Store, output: Store, year_id: int | None = None, drop_negative: bool = False
+    warehouse: Store,
+    output: Store,
+    year_id: int | None = None,
+    drop_negative: bool = False,
+    collation: str | None = None,
 ) -> dict[str, DataFrame]:
     """Write all reports from one version of a warehouse's denormalized table."""
     facts = reports.narrow_facts(warehouse.read(DENORMALIZED), year_id, drop_negative)
-    return write_reports(facts, output)
+    return write_reports(facts, output, collation)
 
 
 def summarize(results: dict[str, DataFrame]) -> DataFrame:

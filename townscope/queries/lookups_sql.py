@@ -206,3 +206,43 @@ DATASET_ANSWERS = """
     LEFT JOIN survey_datasets ON asked IN (id, code)
     WHERE asked IS NOT NULL
 """
+
+FIGURES_OF_ASKED_PLACES = """
+    SELECT state_fips, place_fips, n_requests, dataset_id, year_id, county_fips, group_id,
+           variable_id, estimate, margin_of_error
+    FROM (
+        SELECT state_fips, place_fips, count(DISTINCT request_id) AS n_requests FROM lookup_requests
+        WHERE route = 'estimates' AND state_fips IS NOT NULL AND place_fips IS NOT NULL GROUP BY ALL
+    )
+    LEFT JOIN (SELECT DISTINCT * FROM estimates) USING (state_fips, place_fips)
+"""
+
+ALIKE_AREAS = """
+    WITH areas(route, dataset_id, year_id, state_fips, fips, name) AS (
+        SELECT 'states', dataset_id, year_id, state_fips, state_fips, state_name FROM geo_states
+        UNION ALL
+        SELECT 'counties', dataset_id, year_id, state_fips, county_fips, county_name
+        FROM geo_counties
+        UNION ALL
+        SELECT 'places', dataset_id, year_id, state_fips, place_fips, place_name FROM geo_places
+    ),
+    in_states AS (
+        FROM areas
+        NATURAL JOIN (SELECT id AS year_id, dataset_id, year FROM survey_years)
+        LEFT JOIN geo_states USING (dataset_id, year_id, state_fips)
+    ),
+    requests AS (
+        SELECT DISTINCT request_id, route, dataset_id, year, state_text, area_name
+        FROM lookup_requests WHERE route IN ('states', 'counties', 'places') AND area_name NOT NULL
+    ),
+    matches AS (
+        SELECT request_id, state_fips, fips, name, name = area_name AS is_exact
+        FROM requests JOIN in_states USING (route, dataset_id, year)
+        WHERE lower(rtrim(name, ' ')) = lower(rtrim(area_name, ' ')) AND CASE
+            WHEN route = 'states' THEN true
+            WHEN regexp_full_match(state_text, '[0-9]{1,18}')
+            THEN try_cast(state_text AS BIGINT) = state_fips
+            ELSE lower(rtrim(state_text, ' ')) = lower(rtrim(state_name, ' ')) END
+    )
+    FROM (SELECT request_id, route FROM requests) LEFT JOIN matches USING (request_id)
+"""

@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from townscope.operators import comparisons, reports
+from townscope.operators.names import IGNORING_CASE
 from townscope.operators.star import place_facts
 from townscope.plans import reports as report_job
 from townscope.plans.reports import extract_variables
@@ -65,6 +66,19 @@ def hs_share_by_state(spark: SparkSession, data_dir: str) -> DataFrame:
     return reports.high_school_share_by_state(_named_facts(spark, data_dir))
 
 
+def hs_share_by_alike_names(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Rank the states by that share too, pairing names whatever their case and trailing spaces."""
+    facts = _named_facts(spark, data_dir)
+    paired = extract_variables(facts, F.col("variable_id").isin(POPULATION, HIGH_SCHOOL_GRADUATES))
+    return reports.high_school_share_by_state(paired, collation=IGNORING_CASE)
+
+
+def current_figures(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Write and return each area's most recent usable figure for every variable."""
+    current = comparisons.current_figures(*map(Store(spark, data_dir).read, (ESTIMATES, YEARS)))
+    return Store.scratch(spark).replace(comparisons.CURRENT_FIGURES, current)
+
+
 def costliest_counties(spark: SparkSession, data_dir: str) -> DataFrame:
     """List each release's 25 counties with the highest median rent and home value."""
     return comparisons.costliest_counties(*map(Store(spark, data_dir).read, (ESTIMATES, COUNTIES)))

@@ -218,3 +218,27 @@ EXACT_VARIABLE_COVERAGE = """
            count(DISTINCT (state_fips, place_fips)) FILTER (estimate >= 0) AS usable_places
     FROM estimates WHERE place_fips IS NOT NULL GROUP BY ALL
 """
+
+HIGH_SCHOOL_SHARES_BY_ALIKE_NAMES = f"""
+    WITH {NAMED_FACTS},
+    folded AS (
+        SELECT *, lower(rtrim(place_name, ' ')) AS place,
+               min(state_name) OVER (PARTITION BY lower(rtrim(state_name, ' '))) AS state
+        FROM facts WHERE variable_id IN ('B01003_001E', 'B15003_017E')
+    )
+    SELECT state AS state_name, sum(hs.estimate) AS hs_attainment_total,
+           sum(people.estimate) AS population_total,
+           hs_attainment_total / nullif(population_total, 0) AS hs_attainment_proportion
+    FROM folded people JOIN folded hs USING (state, place)
+    WHERE people.variable_id = 'B01003_001E' AND hs.variable_id = 'B15003_017E' GROUP BY state
+"""
+
+CURRENT_FIGURES = """
+    SELECT state_fips, county_fips, place_fips, variable_id, dataset_id, year, estimate,
+           margin_of_error
+    FROM estimates NATURAL JOIN (SELECT id AS year_id, dataset_id, year FROM survey_years)
+    WHERE dataset_id IN ('acs1', 'acs5') AND estimate >= 0
+    QUALIFY row_number() OVER (
+        PARTITION BY state_fips, county_fips, place_fips, variable_id
+        ORDER BY year DESC, dataset_id DESC) = 1
+"""

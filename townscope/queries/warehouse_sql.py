@@ -1,5 +1,6 @@
 """What the warehouse queries return, stated in DuckDB's SQL. Fact ids have no fixed order."""
 
+from townscope.queries.ingest_sql import TRACED_FIGURES_OF_OFFERED_RELEASES
 from townscope.queries.inputs_sql import NAMED_FACTS
 
 _FINISHED = """
@@ -43,3 +44,11 @@ PIVOTED_CELLS = f"""
     SELECT place_fips, state_fips, variable_id, column_no, max(estimate) AS estimate
     FROM grid NATURAL LEFT JOIN facts GROUP BY ALL
 """
+
+FILLED_CELLS_OF_THE_FULL_LOAD = f"""
+    SELECT state_fips, place_fips, variable_id,
+           dense_rank() OVER (ORDER BY variable_id)::INT AS column_no,
+           max(estimate) AS estimate, count(*) AS n_facts, count(margin_of_error) AS n_margins
+    FROM ({TRACED_FIGURES_OF_OFFERED_RELEASES})
+    WHERE estimate IS NOT NULL GROUP BY state_fips, place_fips, variable_id
+"""

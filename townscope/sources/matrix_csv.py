@@ -8,6 +8,9 @@ from pyspark.sql.types import StructField, StructType
 from townscope.sources import folders
 from townscope.tables import DOUBLE, LONG, PLACE_MATRIX
 
+# The parser sets aside room for this many fields. Its default is less than a full load's variables.
+_CSV = {"header": True, "maxColumns": 1 << 20}
+
 
 def write_matrix_csv(matrix: DataFrame, path: str) -> None:
     """Write a wide matrix to a new folder. Null is an empty field; NaN and infinities are named."""
@@ -43,8 +46,8 @@ def read_matrix_csv(
     """
     path, codes = current_export(spark, path) or path, PLACE_MATRIX.key
     if features is None:
-        features = spark.read.csv(path, header=True).columns[len(codes) :]
+        features = spark.read.csv(path, **_CSV).columns[len(codes) :]
     schema = StructType([StructField(name, LONG) for name in codes])
     for name in features:
         schema.add(name, DOUBLE)
-    return spark.read.csv(path, schema, header=True, enforceSchema=False, mode="FAILFAST")
+    return spark.read.csv(path, schema, enforceSchema=False, mode="FAILFAST", **_CSV)

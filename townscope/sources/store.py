@@ -20,6 +20,7 @@ from pyspark.sql.types import StructType
 
 from townscope.functions.columns import matches_any
 from townscope.sources import folders
+from townscope.sources.layout import write_files
 from townscope.sources.local import local_frame
 from townscope.tables import TEXT, Table
 
@@ -171,9 +172,7 @@ class Store:
 
         by_folder = _folder_columns(table)
         rows = conform(rows, table).withColumns(by_folder)
-        if table.sort_by:
-            rows = rows.sortWithinPartitions(*by_folder, *table.sort_by)
-        rows.write.partitionBy(*by_folder).parquet(version)
+        write_files(rows, table, list(by_folder), version)
         written = _declared(self.spark.read.schema(rows.schema).parquet(version), table)
         changes_nothing = mode == _APPEND and self.has(table) and written.isEmpty()
         if not changes_nothing:

@@ -38,8 +38,12 @@ class Table:
     """A table's name, columns and key. Columns are required unless listed as `optional`.
 
     A table without declared columns takes the schema of whatever is written to it. In a table that
-    `has_copies`, a row may come more than once. Files are written in the order of `sort_by`, so
-    that filters on those columns can skip most of each.
+    `has_copies`, a row may come more than once.
+
+    The other fields lay out the files of a write. Rows that agree in `cluster_by` share a file.
+    Files are in the order of `sort_by` and have Bloom filters for `bloom_by`, so that filters on
+    those columns can skip most of them. Alternatively, `bucket_by` names SQL expressions by which
+    the rows are dealt into so many `buckets`.
     """
 
     name: str
@@ -47,7 +51,11 @@ class Table:
     key: tuple[str, ...] = ()
     optional: tuple[str, ...] = ()
     partition_by: tuple[str, ...] = ()
+    cluster_by: tuple[str, ...] = ()
     sort_by: tuple[str, ...] = ()
+    bloom_by: tuple[str, ...] = ()
+    bucket_by: Mapping[str, str] = field(default_factory=dict)
+    buckets: int | None = None
     has_copies: bool = False
 
     @property
@@ -90,6 +98,7 @@ PLACES = Table(
     {"place_fips": LONG, "place_name": TEXT, "state_fips": LONG, **SCOPE_COLUMNS},
     key=("place_fips", "state_fips", *SCOPE),
 )
+AREA_TABLES = {"states": STATES, "counties": COUNTIES, "places": PLACES}
 ESTIMATES = Table(
     "estimates",
     {
@@ -105,6 +114,9 @@ ESTIMATES = Table(
     key=("place_fips", "state_fips", "county_fips", "variable_id", *SCOPE),
     optional=(*OPTIONAL_CODES, "margin_of_error"),
     partition_by=("year_id",),
+    cluster_by=AREA,
+    sort_by=PLACE,
+    bloom_by=("place_fips",),
     has_copies=True,
 )
 # The same table with the response that each figure came from, where an ingest recorded it.
