@@ -4,7 +4,6 @@ import pytest
 from pyspark.sql import DataFrameWriter
 
 from tests.compare import assert_scalable, plan_of
-from tests.test_recovery import lose_executor_state
 
 
 @pytest.fixture
@@ -18,15 +17,3 @@ def jvm_only(monkeypatch):
         write(writer, path)
 
     monkeypatch.setattr(DataFrameWriter, "parquet", check_and_write)
-
-
-@pytest.fixture
-def lost_executors(spark, monkeypatch):
-    """Lose everything that the executors hold after each written step."""
-    write = DataFrameWriter.parquet
-
-    def write_and_lose(writer: DataFrameWriter, path: str) -> None:
-        write(writer, path)
-        lose_executor_state(spark)
-
-    monkeypatch.setattr(DataFrameWriter, "parquet", write_and_lose)
