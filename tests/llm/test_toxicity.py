@@ -2,12 +2,22 @@
 
 import math
 import random
+import re
 
+import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
+from tests.compare import assert_rows
 from tests.llm.corpora import assert_extras_survive, corpus, prose, records
-from townscope.llm.toxicity import THRESHOLD, fit_toxicity, score_toxicity
+from townscope.llm.toxicity import (
+    THRESHOLD,
+    ToxicityModel,
+    _Sentences,
+    fit_toxicity,
+    score_toxicity,
+)
 from townscope.sources.local import local_frame
 
 INSULTS = ("grumph", "Zorkface", "ZORKHEAD", "zorkling")
@@ -53,7 +63,34 @@ def test_a_score_is_the_noisy_or_of_its_sentences(spark, model):
     assert [len(row["offending"]) for row in rows] == [0, 0, 0, 4, 1]
     for row in rows:
         harmless = math.prod(1 - span["score"] for span in row["offending"])
-        assert row["score"] == pytest.approx(1 - harmless)
+        leak = model.leak if row["offending"] else 0
+        assert row["score"] == pytest.approx(1 - (1 - leak) * harmless)
+
+
+def test_scores_equal_a_plain_reading_of_the_model(spark):
+    weights = {"bah": 9.0, "pff": 5.0, "meh": 2.0}
+    _, hashes = _Sentences(pa.array([" ".join(weights)])).features()
+    order = hashes.argsort()
+    model = ToxicityModel(hashes[order], np.array([*weights.values()])[order], leak=0.03)
+
+    def plain_score(text: str) -> float:
+        sentences = [words for part in re.split("[.!?\n]", text) if (words := part.lower().split())]
+        distinct = {frozenset(weights.keys() & words) for words in sentences}
+        odds = [math.exp(-8 + sum(map(weights.get, cues))) for cues in distinct]
+        return 1 - 0.97 * math.prod((1 + math.exp(-8)) / (1 + each) for each in odds) if odds else 0.0
+
+    rng, pieces = random.Random(9), [*weights, "BAH", "fine", "day", "fine", ".", "!", "\n"]
+    texts = [" ".join(rng.choices(pieces, k=rng.randrange(12))) for _ in range(200)] * 2
+    scored = score_toxicity(corpus(spark, [(None, text) for text in texts]), model)
+    assert_rows(scored.select("text", "score"), [(text, plain_score(text)) for text in texts])
+
+
+def test_every_feature_that_passes_the_screening_is_kept(spark):
+    slurs = ". ".join(f"{n:03x}q" for n in range(4096))
+    docs = [(n, f"{'' if n % 3 else slurs} day {n}") for n in range(60)]
+    labels = local_frame(spark, [(n, int(n % 3 == 0)) for n in range(60)], LABELS)
+    assert len(fit_toxicity(corpus(spark, docs), labels).features) == 4096
+    assert len(fit_toxicity(corpus(spark, docs), labels, max_bytes=30_000).features) == 0
 
 
 @pytest.mark.parametrize("labels, toxic", [([], False), ([(1, 0)], False), ([(1, 1)], True)])

@@ -1,10 +1,13 @@
 """Toxicity by multiple-instance learning.
 
 A document is a bag of sentences, and is toxic if any of them is. A logistic model scores each
-sentence from its words and their stems, and noisy-or combines the scores: the document's score is
-1 - prod(1 - sentence score). Only documents are labelled, so the fit itself finds out which
-sentences are to blame, and the fitted model can point at them. Noisy-or takes sentences to be
-independent, which repeats are not: sentences with the same cues count once.
+sentence from its words and their stems, and a leaky noisy-or combines the scores: the document's
+score is 1 - (1 - leak) * prod(1 - sentence score). Only documents are labelled, so the fit itself
+finds out which sentences are to blame, and the fitted model can point at them.
+
+Length alone makes nothing toxic. A sentence without cues scores 0, and what no sentence explains
+goes to the leak, which counts once. Noisy-or takes sentences to be independent, which repeats are
+not: sentences with the same cues count once too.
 """
 
 from collections.abc import Iterable, Iterator, Sequence
@@ -38,6 +41,8 @@ _FOLDED = np.array([ord(c.lower()[0]) * c.isalnum() for c in map(chr, range(2**1
 # The G statistic that chance exceeds for one feature in a thousand.
 _MIN_EVIDENCE = 10.8
 _FILTER_SLOTS = 2**18
+# The log-odds from which a sentence's cues start.
+_BIAS = -8.0
 _FIT_STEPS = 400
 _FIT_RATE = 1.0
 _SHORTEST_LEVER = 0.1
@@ -97,11 +102,16 @@ class _Sentences:
 
 @dataclass(frozen=True)
 class ToxicityModel:
-    """The log-odds that a sentence is toxic: a bias plus the weights of the features it has."""
+    """What each feature adds to the log-odds of a sentence, and the score of a text with none."""
 
     features: np.ndarray
     weights: np.ndarray
-    bias: float
+    leak: float
+
+
+def _hazards(evidence: np.ndarray) -> np.ndarray:
+    """Return -ln(1 - score) for sentences whose cues weigh so much. Without any, it is 0."""
+    return np.logaddexp(0, _BIAS + evidence) - np.logaddexp(0, _BIAS)
 
 
 def _count_features(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -117,8 +127,8 @@ def _count_features(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatc
         yield pa.record_batch([features, *counts], ["feature", "docs", "toxic"])
 
 
-def _screen_features(examples: DataFrame, limit: int) -> tuple[np.ndarray, np.ndarray]:
-    """Return, sorted, the features that lean most to toxic documents, and how many have each."""
+def _screen_features(examples: DataFrame) -> tuple[np.ndarray, np.ndarray]:
+    """Return, sorted, all features that clearly lean to toxic documents, and how many have each."""
     share = F.lit(examples.agg(F.avg(F.col("toxic").cast("int"))).first()[0] or 0.0)
     counts = examples.mapInArrow(_count_features, "feature long, docs long, toxic long")
     docs, toxic = F.col("docs"), F.col("toxic")
@@ -128,18 +138,13 @@ def _screen_features(examples: DataFrame, limit: int) -> tuple[np.ndarray, np.nd
         return F.when(seen > 0, 2 * seen * F.log(seen / expected)).otherwise(0.0)
 
     evidence = surprise(toxic, docs * share) + surprise(docs - toxic, docs * (1 - share))
-    best = (
-        totals.where((toxic > docs * F.sqrt(share)) & (evidence >= _MIN_EVIDENCE))
-        .orderBy(evidence.desc(), "feature")
-        .limit(limit)
-        .toArrow()
-        .sort_by("feature")
-    )
-    return best["feature"].to_numpy(), best["toxic"].to_numpy()
+    leaning = totals.where((toxic > docs * F.sqrt(share)) & (evidence >= _MIN_EVIDENCE))
+    found = leaning.toArrow().sort_by("feature")
+    return found["feature"].to_numpy(), found["toxic"].to_numpy()
 
 
 def _collect_bags(examples: DataFrame, features: np.ndarray) -> pa.Table:
-    """Reduce each example to its number of sentences and the screened features that they have."""
+    """Reduce each example to the screened features of its sentences."""
 
     def reduce(texts: pa.Array) -> list:
         parsed = _Sentences(texts)
@@ -148,9 +153,9 @@ def _collect_bags(examples: DataFrame, features: np.ndarray) -> pa.Table:
         sentences, cues = sentences[fresh], cues[fresh]
         within = sentences - parsed.offsets[parsed.texts[sentences]]
         offsets = np.searchsorted(sentences, parsed.offsets)
-        return [np.diff(parsed.offsets), lists(offsets, structs(sentence=within, feature=cues))]
+        return [lists(offsets, structs(sentence=within, feature=cues))]
 
-    added = "sentences long, cues array<struct<sentence: long, feature: long>>"
+    added = "cues array<struct<sentence: long, feature: long>>"
     bags = add_columns(examples, "text", added, reduce, keep=["doc_id", "toxic"])
     return bags.toArrow().sort_by("doc_id")
 
@@ -158,9 +163,9 @@ def _collect_bags(examples: DataFrame, features: np.ndarray) -> pa.Table:
 def _fit_noisy_or(
     bags: pa.Table, penalties: np.ndarray, toxic_weight: float
 ) -> tuple[np.ndarray, float]:
-    """Maximize the penalized likelihood of the bags' labels. Return the weights and the bias.
+    """Maximize the penalized likelihood of the bags' labels. Return the weights and the leak.
 
-    A sentence with log-odds z adds softplus(z) to its bag's hazard, and the bag is toxic with
+    A bag's hazard is that of the leak plus those of its sentences, and the bag is toxic with
     probability 1 - exp(-hazard). No weight is negative, so padding cannot hide an insult.
     """
     toxic, nested = bags["toxic"].to_numpy(), bags["cues"].combine_chunks()
@@ -169,42 +174,41 @@ def _fit_noisy_or(
     offsets = run_offsets(cue_bags, within)
     cue_sentences, _ = expand(np.diff(offsets))
     owners = cue_bags[offsets[:-1]]
-    plain = bags["sentences"].to_numpy() - np.bincount(owners, minlength=len(toxic))
 
     # Adam moves all parameters at one pace, so cheap weights are given the longer levers.
     levers = np.sqrt(penalties.min(initial=np.inf) / penalties).clip(_SHORTEST_LEVER)
-    pulls, bias = np.zeros(len(penalties)), np.array([-6.0])
-    optimizer = Adam([pulls, bias])
+    pulls, leak_odds = np.zeros(len(penalties)), np.array([-4.0])
+    optimizer = Adam([pulls, leak_odds])
     for step in range(_FIT_STEPS):
         weights = levers * pulls
-        logits = bias + np.bincount(cue_sentences, weights[cue_features])
-        hazards = plain * np.logaddexp(0, bias)
-        hazards += np.bincount(owners, np.logaddexp(0, logits), len(toxic))
+        evidence = np.bincount(cue_sentences, weights[cue_features])
+        hazards = np.logaddexp(0, leak_odds) + np.bincount(owners, _hazards(evidence), len(toxic))
         by_hazard = np.where(toxic, -toxic_weight / np.expm1(hazards.clip(1e-12, 50)), 1.0)
-        by_logit = by_hazard[owners] * sigmoid(logits)
+        by_logit = by_hazard[owners] * sigmoid(_BIAS + evidence)
         by_weight = np.bincount(cue_features, by_logit[cue_sentences], len(weights))
-        by_bias = by_logit.sum() + (by_hazard * plain).sum() * sigmoid(bias)
+        by_leak = by_hazard.sum() * sigmoid(leak_odds)
         by_pull = levers * (by_weight + penalties * weights)
-        optimizer.step([by_pull, by_bias], _FIT_RATE * (1 - step / _FIT_STEPS))
+        optimizer.step([by_pull, by_leak], _FIT_RATE * (1 - step / _FIT_STEPS))
         np.maximum(pulls, 0, out=pulls)
-    return levers * pulls, float(bias[0])
+    return levers * pulls, float(sigmoid(leak_odds)[0])
 
 
 def fit_toxicity(
     docs: DataFrame,
     labels: DataFrame,
     max_examples: int = 20_000,
-    max_features: int = 4_000,
+    max_bytes: int = 1 << 30,
     penalty: float = 0.005,
     toxic_weight: float = 3.0,
 ) -> ToxicityModel:
     """Fit a model on the documents that `labels` (doc_id, toxic 0 or 1) covers.
 
-    At most `max_examples` labelled ids are used, chosen by hash. Spark screens their words and
-    stems down to `max_features`, and only the occurrences of those are collected. `penalty` is the
-    price of squared weight, which is highest for features that few toxic examples have. A toxic
-    example counts `toxic_weight` times. Null labels are ignored, and an id that is labelled both
-    ways is toxic. Without toxic examples, every score is near 0.
+    At most `max_examples` labelled ids are used, chosen by hash, and fewer if their whole texts
+    would exceed about `max_bytes`. Spark screens their words and stems, and only the occurrences of
+    those that pass are collected. `penalty` is the price of squared weight, which is highest for
+    features that few toxic examples have. A toxic example counts `toxic_weight` times. Null labels
+    are ignored, repeated rows count once, and an id that is labelled both ways is toxic. Without
+    toxic examples, as in an empty table, every score is 0.
     """
     verdicts = labels.groupBy("doc_id").agg((F.max(F.col("toxic").cast("int")) > 0).alias("toxic"))
     chosen = bounded_sample(verdicts.dropna(), max_examples)
@@ -212,11 +216,14 @@ def fit_toxicity(
         examples = keep(
             docs.select("doc_id", "text").join(F.broadcast(chosen), "doc_id").distinct()
         )
-        features, support = _screen_features(examples, max_features)
+        count, size = examples.agg(F.count("*"), F.sum(F.octet_length("text"))).first()
+        if (size or 0) > max_bytes:
+            examples = keep(bounded_sample(examples, max(count * max_bytes // size, 1)))
+        features, support = _screen_features(examples)
         bags = _collect_bags(examples, features)
     toxic = np.count_nonzero(bags["toxic"].to_numpy())
     if not toxic:
-        return ToxicityModel(features, np.zeros(len(features)), -30.0)
+        return ToxicityModel(features, np.zeros(len(features)), 0.0)
     penalties = penalty * (toxic / support) ** 2 / support
     return ToxicityModel(features, *_fit_noisy_or(bags, penalties, toxic_weight))
 
@@ -230,19 +237,21 @@ def score_toxicity(
     """Add each whole text's `score` from 0 to 1 and its `offending` sentences, without a shuffle.
 
     A sentence offends if its own score reaches `sentence_threshold`. It is given by its start, its
-    exclusive end (both in code points) and that score. A text without words scores 0.
+    exclusive end (both in code points) and that score. A null text, or one without words, scores 0.
+    Repeated rows get equal results, an empty table stays empty, and columns that already have one
+    of the two names are replaced.
     """
 
     def score(texts: pa.Array) -> list:
         parsed = _Sentences(texts)
         sentences, cues = parsed.cues(model.features)
-        logits = model.bias + np.bincount(sentences, model.weights[cues], len(parsed.texts))
-        counted = np.where(parsed.echoes(sentences, cues), 0, np.logaddexp(0, logits))
-        hazards = np.bincount(parsed.texts, counted, len(texts))
-        chances = sigmoid(logits)
+        hazards = _hazards(np.bincount(sentences, model.weights[cues], len(parsed.texts)))
+        counted = np.where(parsed.echoes(sentences, cues), 0, hazards)
+        harmless = np.exp(-np.bincount(parsed.texts, counted, len(texts)))
+        leaks, chances = model.leak * (np.diff(parsed.offsets) > 0), -np.expm1(-hazards)
         bad = np.flatnonzero(chances >= sentence_threshold)
         spans = structs(start=parsed.starts[bad], end=parsed.ends[bad], score=chances[bad])
-        return [1 - np.exp(-hazards), lists(np.searchsorted(bad, parsed.offsets), spans)]
+        return [1 - (1 - leaks) * harmless, lists(np.searchsorted(bad, parsed.offsets), spans)]
 
     added = "score double, offending array<struct<start: long, end: long, score: double>>"
     return add_columns(docs, "text", added, score, keep)
