@@ -97,3 +97,32 @@ def test_a_search_that_is_cut_short_says_so(spark):
     docs, seeds, _ = chain(spark, [60, 60, 60])
     with pytest.warns(RuntimeWarning, match="not settled"):
         find_personal_data(docs, seeds, Bootstrap(max_passes=1))
+
+
+def test_patterns_are_made_of_whole_tokens(spark):
+    texts = [f"see {kind}{'x' * 80} {kind}_{n}000" for kind in "ab" for n in range(12)]
+    seeds = local_frame(spark, [(f"a_{n}000",) for n in range(11)], "value string")
+    rows = records(find_personal_data(corpus(spark, enumerate(texts)), seeds))
+    assert discoveries(rows) == {f"a_{n}000" for n in range(12)}
+
+
+def test_trust_equals_a_plain_iteration_on_a_random_graph(spark):
+    rng = random.Random(5)
+    holds = {name: {f"id_{10 * at + rng.randrange(45)}x" for _ in range(70)} for at, name in enumerate("abcdef")}
+    holds["g"] = {f"id_{n}x" for n in range(80, 160)}
+    seeds = {f"id_{n}x": 1.0 for n in range(25)}
+    trust = dict(seeds)
+    for _ in range(100):
+        for held in holds.values():
+            total = sum(trust.get(each, 0) for each in held)
+            confidence = total / (total + 0.25 * (len(held) - total) + 2)
+            if confidence >= 0.7:
+                trust |= {each: max(trust.get(each, 0), 0.95 * confidence) for each in held}
+
+    texts = [f"list {name} {each}" for name, held in holds.items() for each in sorted(held)]
+    given = local_frame(spark, [(each,) for each in seeds], "value string")
+    rows = records(find_personal_data(corpus(spark, enumerate(texts)), given, Bootstrap(tolerance=1e-3)))
+    found = {row["text"].split()[-1]: span["confidence"] for row in rows for span in row["pii_spans"]}
+    mentioned = set().union(*holds.values())
+    assert len(seeds) < len(found) < len(mentioned)
+    assert found == pytest.approx({each: trust[each] for each in mentioned & trust.keys()}, abs=1e-3)

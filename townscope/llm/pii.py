@@ -23,7 +23,6 @@ from townscope.sources.folders import Keep, materialize
 
 DISCOVERED = "identifier"
 
-_CONTEXT_CHARS = 48
 _OCTET = "0*(25[0-5]|2[0-4][0-9]|1?[0-9]?[0-9])"
 
 
@@ -95,8 +94,12 @@ class Bootstrap:
     tolerance: float = 1e-6
 
 
+def _leading_tokens(text: Column, count: int) -> Column:
+    return F.regexp_extract(text, r"\A" + r"\s*+\S*+" * count, 0)
+
+
 def _matches(text: Column, shape: _Shape, rank: int) -> Column:
-    """Return the leftmost non-overlapping matches with their positions and the text around them."""
+    """Return the leftmost non-overlapping matches with their positions and whole tokens around."""
 
     def locate(cut: Column) -> Column:
         values, gaps = cut["values"], cut["gaps"]
@@ -109,8 +112,8 @@ def _matches(text: Column, shape: _Shape, rank: int) -> Column:
                 end.alias("end"),
                 shape.check(values[i]).alias("valid"),
                 values[i].alias("value"),
-                F.right(gaps[i], F.lit(_CONTEXT_CHARS)).alias("before"),
-                F.left(gaps[i + 1], F.lit(_CONTEXT_CHARS)).alias("after"),
+                F.reverse(_leading_tokens(F.reverse(gaps[i]), 2)).alias("before"),
+                _leading_tokens(gaps[i + 1], 1).alias("after"),
             ),
         )
 
@@ -146,8 +149,8 @@ def _patterns(before: Column, after: Column) -> Column:
         return F.nullif(F.regexp_extract(F.lower(context), expression, 0), F.lit(""))
 
     slot = F.lit("_")
-    left = F.concat(grab(before, r"\S+\s+\S+\s*\z"), slot)
-    around = F.concat(grab(before, r"\S+\s*\z"), slot, grab(after, r"\A\s*\S+"))
+    left = F.concat(grab(before, r"(?<!\S)\S++\s++\S++\s*+\z"), slot)
+    around = F.concat(grab(before, r"(?<!\S)\S++\s*+\z"), slot, grab(after, r"\A\s*+\S+"))
     return F.array_compact(F.array(*(F.regexp_replace(p, r"\s+", " ") for p in (left, around))))
 
 
@@ -213,7 +216,8 @@ def find_personal_data(
 
     Spans of the `KINDS` have confidence 1 and may overlap each other. `DISCOVERED` spans overlap
     none. They are ordered by start and then kind. `seeds` may hold further known identifiers in a
-    column `value`. A null or clean text has no spans.
+    column `value`. A null or clean text has no spans. Repeated rows lend a pattern no more weight,
+    and each gets its spans. An empty table stays empty, and an earlier `pii_spans` is replaced.
     """
     kinds = F.array(*map(F.lit, (*KINDS, DISCOVERED)))
 
