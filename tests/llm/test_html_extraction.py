@@ -23,6 +23,24 @@ BUSY = (
     "<aside><p>{junk}</p></aside><footer><p>{junk}</footer>"
 )
 
+MISLEADING = {
+    "wrapper": '<div class="content-sidebar-wrap"><article>{body}</article><aside>{junk}</aside></div>',
+    "state class": '<nav>{menu}</nav><article class="post comments-open">{body}</article>',
+    "form": f"<body><form>{PLAIN}</form></body>",
+    "camel case": '<main>{body}<div id="commentList"><p>{junk}</p></div></main>',
+    "teasers": "<main><article>{body}</article></main><aside><article><p>{junk}</article></aside>",
+    "blog": (
+        '<div id="page" class="off-canvas-menu"><div id="masthead">{junk}</div>'
+        '<div class="entry-content">{body}</div><div class="entry-footer">{junk}</div>'
+        '<ol class="comment-list"><li><div class="comment-content"><p>{junk}</div></ol></div>'
+    ),
+    "roles": (
+        '<div role="navigation">{menu}</div><div role="main">{body}<div id="gpt-ad-7">{junk}</div>'
+        '</div><div role="contentinfo"><p>{junk}</p></div>'
+    ),
+    "table": '<form><table><tr><td class="menu">{menu}<td id="content">{body}</table></form>',
+}
+
 
 # Some of this markup is deliberately broken.
 @pytest.mark.parametrize(
@@ -32,12 +50,13 @@ BUSY = (
         ("<title>t</title><script>x='</p>'</script><style>p{}</style><!-- <p>c -->a", ["a"]),
         ("<p title='a>b'>&lt;i&gt; &amp;amp; &#233;&#x1F600; 1 < 2", ["<i> &amp; é😀 1 < 2"]),
         ("</div>a<ul><li>b<li>c<ul><li>d</ul>e</ul>f<hr>g", list("abcdefg")),
-        ("<p>a<span class='ad'>b</span>c<script>never closed", ["a", "b", "c"]),
+        ("<p>a<span class='ad'>b</span>c<script>never closed", ["abc"]),
+        ("<p title='a hidden b'>a <button>b</button><i hidden>c</i>d<p style='display: none'>e", ["a d"]),
         ("<div><b>" * 20_000 + "deep" + "<a " * 20_000, ["deep"]),
         ("<svg id=a />b<svg><text>c</text></svg>&#" + "9" * 5000 + ";", ["b\ufffd"]),
         ("", []),
     ],
-    ids=range(8),
+    ids=range(9),
 )
 def test_blocks(html, texts):
     assert [block.text for block in split_blocks(html)] == texts
@@ -60,6 +79,24 @@ def test_gradients_match_finite_differences():
             assert (loss() - before) / 1e-7 == pytest.approx(gradient[index], abs=1e-4)
 
 
+def test_logits_equal_a_plain_forward_pass():
+    rng = np.random.default_rng(2)
+    network, inputs = BiLstm.random(3, 2, rng), 5 * rng.standard_normal((9, 3))
+
+    def run(rows: np.ndarray, side: int) -> list[float]:
+        hidden, cell, outputs = np.zeros(2), np.zeros(2), []
+        for row in rows:
+            proposal, *gates = np.split(row @ network.entry[side] + hidden @ network.recurrent[side], 4)
+            admit, retain, show = (1 / (1 + np.exp(-gate)) for gate in gates)
+            cell = admit * np.tanh(proposal) + retain * cell
+            hidden = show * np.tanh(cell)
+            outputs.append(hidden @ network.readout[side])
+        return outputs
+
+    expected = [np.add(run(rows, 0), run(rows[::-1], 1)[::-1]) for rows in np.split(inputs, [2, 8])]
+    assert network.logits(inputs, np.array([0, 2, 8, 9])) == pytest.approx(np.concatenate(expected))
+
+
 def test_a_block_sees_both_ends_of_its_page_and_no_other_page():
     rng = np.random.default_rng(1)
     network, inputs, offsets = BiLstm.random(3, 4, rng), np.ones((7, 3)), np.array([0, 5, 7])
@@ -84,7 +121,11 @@ def labeller(spark):
     return fit_labeller(local_frame(spark, pages, "html string, text string"))
 
 
-@pytest.mark.parametrize("template", [PLAIN, UNMARKED, BUSY], ids=["plain", "unmarked", "busy"])
+@pytest.mark.parametrize(
+    "template",
+    [PLAIN, UNMARKED, BUSY, *MISLEADING.values()],
+    ids=["plain", "unmarked", "busy", *MISLEADING],
+)
 def test_articles_are_extracted_from_unseen_pages(spark, labeller, template):
     rng = random.Random(11)
     pages = [page(rng, template, count) for count in (*range(1, 30), 5000)]
@@ -101,6 +142,14 @@ def test_lists_tables_and_links_inside_an_article_stay(spark, labeller):
     assert_rows(found, [("\n\n".join("abcdef"),)])
 
 
+def test_topics_and_links_that_sound_like_clutter_stay(spark, labeller):
+    body = '<h1>a</h1><p>b <a class="related-link">c</a> d</p>'
+    body += '<section id="social-impact"><h2>e</h2><p>f</p></section><h2 id="cookies">g</h2><p>h'
+    html = PLAIN.format(menu="<a>home</a>", junk="buy now", body=body)
+    pages = local_frame(spark, [(html, 1, 2)], "html string, pages int, `_0` int")
+    assert_rows(extract_main_text(pages, labeller), [(html, 1, 2, "\n\n".join(["a", "b c d", *"efgh"]))])
+
+
 def test_pages_without_content_have_an_empty_text(spark, labeller):
     htmls = [None, None, "", "<script>x</script>", "<nav><a>home</a></nav>"]
     pages = local_frame(spark, [(html, "stale") for html in htmls], "html string, text string")

@@ -1,35 +1,24 @@
 """Cut HTML into its leaf blocks of text, in one pass that tolerates broken markup."""
 
 import re
-import zlib
 from collections import Counter
-from collections.abc import Iterable
+from dataclasses import dataclass
 from html import unescape
 from typing import NamedTuple
 
-# Elements that start a new block of text.
+from townscope.llm.html_marks import KINDS, marks_of
+
+# Elements that start a new block of text. No other element ever divides one.
 BLOCK_TAGS = """
     div p h1 h2 h3 h4 h5 h6 li td th pre blockquote figcaption dd dt caption address article aside
-    body button center details dialog dl fieldset figure footer form header hgroup hr html legend
-    main menu nav ol option section select summary table tbody tfoot thead tr ul
-""".split()
-# Tags, and words in class, id and role attributes, with which authors mark the parts of a page.
-CONTENT_MARKS = "article main content post entry story".split()
-CLUTTER_MARKS = """
-    nav aside footer header form menu dialog button select hidden navigation navbar breadcrumb
-    breadcrumbs pagination banner masthead topbar contentinfo copyright sidebar complementary widget
-    related share social ad ads advert adverts advertisement promo sponsor sponsored cookie cookies
-    consent notice alert popup modal newsletter subscribe login search comment comments reply
-    replies
+    body center details dialog dl fieldset figure footer form header hgroup hr html legend main menu
+    nav ol section summary table tbody tfoot thead tr ul
 """.split()
-
-_NAMED_MARKS = list(dict.fromkeys([*CONTENT_MARKS, *CLUTTER_MARKS, *BLOCK_TAGS]))
-_MARK_SLOTS = {name: slot for slot, name in enumerate(_NAMED_MARKS)}
 _TAG_NUMBERS = {name: number for number, name in enumerate(BLOCK_TAGS)}
-PATH_BITS = 128
 
+_CONTROL_TAGS = {"button", "select"}
 _VOID_TAGS = set("area base br col embed hr img input link meta source track wbr".split())
-_SELF_ENDING_TAGS = {"li", "dd", "dt", "td", "th", "tr", "option"}
+_SELF_ENDING_TAGS = {"li", "dd", "dt", "td", "th", "tr"}
 # Comments, elements whose content is never shown as text, tags, and declarations.
 _MARKUP = re.compile(
     r"""<(?:!--.*?(?:-->|\Z)
@@ -39,94 +28,112 @@ _MARKUP = re.compile(
     |[!?][^>]*+>?)""",
     re.DOTALL | re.IGNORECASE | re.VERBOSE | re.ASCII,
 )
-_NAMING = re.compile(r"""\s(?:class|id|role)\s*=\s*("[^"]*"|'[^']*'|\S+)""")
-_HIDING = re.compile(r"\shidden(?:\s*$|=|\s+[\w-]+=)|display\s*:\s*none")
-# A class such as `has-sidebar` or `tag-social` tells about an element, and not what it is.
-_WORD = re.compile(r"(?:has|with|no|tag|category)-\S+|([a-z]+)")
+_QUOTED = re.compile("|".join(f"{quote}[^{quote}]*{quote}" for quote in "'\""))
+_HIDDEN = re.compile(r"\shidden(?![^\s=/])", re.IGNORECASE)
+_UNDISPLAYED = re.compile(r"display\s*:\s*none", re.IGNORECASE)
 # Python refuses to parse a number of thousands of digits.
 _OVERLONG_REFERENCE = re.compile("&#[0-9]{100,};?")
 
 
-def marks(names: Iterable[str]) -> int:
-    """Return tags and attribute words as bits. Unlisted ones share the remaining bits by hash."""
-    bits, named = 0, len(_NAMED_MARKS)
-    for name in names:
-        bits |= 1 << _MARK_SLOTS.get(name, named + zlib.crc32(name.encode()) % (PATH_BITS - named))
-    return bits
+@dataclass(eq=False)
+class Part:
+    """A marked element: its `marks_of`, how many such enclose it, and what it holds."""
 
+    marks: dict[int, int]
+    level: int
+    chars: int = 0
+    headlines: int = 0
 
-CONTENT, CLUTTER = marks(CONTENT_MARKS), marks(CLUTTER_MARKS)
-_ARTICLE, _HEADER = marks(["article"]), marks(["header"])
-_TAG_MARKS = {tag: marks([tag]) for tag in BLOCK_TAGS}
+
+# A tag path, reduced to the nearest enclosing part of each kind.
+Path = tuple[Part | None, ...]
 
 
 class Block(NamedTuple):
-    """A leaf of text, with the `marks` of its tag path and its innermost block tag's number."""
+    """A leaf of text, with its path and the number of its innermost block tag."""
 
     text: str
-    path: int
+    path: Path
     tag: int
     depth: int
     link_chars: int
 
 
-def _attribute_marks(attributes: str) -> int:
-    attributes = attributes.lower()
-    words = filter(None, _WORD.findall(" ".join(_NAMING.findall(attributes))))
-    return marks([*words, "hidden"] if _HIDING.search(attributes) else words)
+class _Element(NamedTuple):
+    name: str
+    path: Path
+    level: int
+    tag: int
+    shown: bool
+    part: Part | None
+
+
+def _is_hidden(tag: str, attributes: str) -> bool:
+    """Tell whether an element's text is no part of what the page shows as text."""
+    if not attributes or tag in ("html", "body"):
+        return tag in _CONTROL_TAGS
+    hidden = _UNDISPLAYED.search(attributes) or _HIDDEN.search(_QUOTED.sub("", attributes))
+    return bool(hidden) or tag in _CONTROL_TAGS
 
 
 class _Reader:
-    """The open containers of a page and the text that has gathered in the innermost."""
+    """The open elements of a page and the text that has gathered in the innermost block."""
 
     def __init__(self):
         self.blocks: list[Block] = []
-        self._stack = [("", 0, 0, True)]
+        self._stack = [_Element("", (None,) * len(KINDS), 0, 0, True, None)]
         self._open: Counter[str] = Counter()
-        self._parts: list[str] = []
-        self._link_chars = 0
+        self._pieces: list[str] = []
+        # The innermost element that holds all of the gathered text, and its depth.
+        self._holder: tuple[int, _Element] | None = None
+        self._link_chars = self._chars = self._headlines = 0
 
     def add(self, text: str) -> None:
-        self._parts.append(unescape(text))
-        if self._open["a"]:
-            self._link_chars += len(text)
+        if text and self._stack[-1].shown:
+            self._pieces.append(unescape(text))
+            self._link_chars += len(text) if self._open["a"] else 0
+            if not text.isspace():
+                self._chars += len(text)
+                if not self._holder or len(self._stack) < self._holder[0]:
+                    self._holder = len(self._stack), self._stack[-1]
 
     def flush(self) -> None:
-        if self._parts:
-            if text := " ".join("".join(self._parts).split()):
-                _, path, tag, _ = self._stack[-1]
-                self.blocks.append(Block(text, path, tag, len(self._stack), self._link_chars))
-            self._parts, self._link_chars = [], 0
-
-    def close(self, tag: str) -> None:
-        closed = None
-        while self._open[tag] and closed != tag:
-            closed, _, _, is_block = self._stack[-1]
-            if is_block:
-                self.flush()
-            self._stack.pop()
+        if self._holder and (text := " ".join("".join(self._pieces).split())):
+            depth, element = self._holder
+            self.blocks.append(Block(text, element.path, element.tag, depth, self._link_chars))
+        self._pieces, self._holder, self._link_chars = [], None, 0
+
+    def close(self, tag: str | None) -> None:
+        """Close the innermost element of a name and all within it, or without a name all."""
+        closed = ""
+        while len(self._stack) > 1 and (tag is None or self._open[tag]) and closed != tag:
+            closed, *_, part = self._stack.pop()
             self._open[closed] -= 1
+            if closed in _TAG_NUMBERS:
+                self.flush()
+            if part:
+                part.chars += self._chars
+                part.headlines += self._headlines
 
     def open(self, tag: str, attributes: str) -> None:
-        # The classes of a whole page describe its layout, not one of its parts.
-        own = _attribute_marks(attributes) if attributes and tag not in ("html", "body") else 0
-        is_block = tag in _TAG_NUMBERS or bool(own & CLUTTER and tag not in _VOID_TAGS)
-        if is_block:
-            self.flush()
         if tag in _TAG_NUMBERS:
+            self.flush()
             self.close("p")
-            own |= _TAG_MARKS[tag]
-        if tag in _SELF_ENDING_TAGS and self._stack[-1][2] == _TAG_NUMBERS[tag]:
+        if tag in _SELF_ENDING_TAGS and self._stack[-1].tag == _TAG_NUMBERS[tag]:
             self.close(tag)
         if tag == "br":
             self.add(" ")
-        if tag not in _VOID_TAGS:
-            _, path, outer_tag, _ = self._stack[-1]
-            # An article's header is its headline, and wrappers say nothing about a main element.
-            own &= ~_HEADER if path & _ARTICLE else -1
-            path &= ~CLUTTER if tag == "main" else -1
-            self._stack.append((tag, path | own, _TAG_NUMBERS.get(tag, outer_tag), is_block))
-            self._open[tag] += 1
+        if tag in _VOID_TAGS:
+            return
+        _, path, level, outer_tag, shown, _ = self._stack[-1]
+        part = None
+        if marks := marks_of(tag, attributes):
+            part = Part(marks, level := level + 1, -self._chars, -self._headlines)
+            path = tuple(part if kind in marks else outer for kind, outer in enumerate(path))
+        shown = shown and not _is_hidden(tag, attributes)
+        self._stack.append(_Element(tag, path, level, _TAG_NUMBERS.get(tag, outer_tag), shown, part))
+        self._open[tag] += 1
+        self._headlines += tag == "h1"
 
 
 def split_blocks(html: str) -> list[Block]:
@@ -139,7 +146,7 @@ def split_blocks(html: str) -> list[Block]:
             reader.close(tag.lower())
         elif tag:
             reader.open(tag.lower(), attributes)
-        if text:
-            reader.add(text)
+        reader.add(text)
+    reader.close(None)
     reader.flush()
     return reader.blocks

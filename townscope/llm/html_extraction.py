@@ -3,13 +3,15 @@
 A page is a sequence of leaf blocks. Each block is described by its tag path and its hashed words,
 and a bidirectional LSTM labels it as content or clutter in the light of the whole page.
 
-The network is trained without hand-made labels. Authors often mark the parts of a page (`article`,
-`nav`, `class="comments"`), and these marks serve as targets. Training pages are varied at random:
-clutter is moved into the content, marks are swapped for others of their kind, and some pages lose
-their marks altogether, so that the network also learns to read pages that have none.
+The network is trained without hand-made labels. Where a page's marks leave no doubt, they tell its
+content from its clutter. Those texts are then also set in many random layouts, whose marks may
+mislead or be missing, so that the network learns when a mark is to be believed.
 """
 
-from collections.abc import Sequence
+import math
+import random
+import zlib
+from collections.abc import Iterator, Sequence
 from itertools import chain, compress, pairwise
 
 import numpy as np
@@ -18,44 +20,53 @@ from pyspark.sql import DataFrame
 
 from townscope.llm.adam import Adam
 from townscope.llm.batches import add_columns, expand, flat_bytes, offsets_of, tokens
-from townscope.llm.corpus import bounded_sample
+from townscope.llm.corpus import bounded_sample, steps
 from townscope.llm.hashing import PrefixHashes
-from townscope.llm.html_blocks import (
-    BLOCK_TAGS,
-    CLUTTER,
-    CLUTTER_MARKS,
-    CONTENT,
-    CONTENT_MARKS,
-    PATH_BITS,
-    Block,
-    marks,
-    split_blocks,
-)
+from townscope.llm.html_blocks import BLOCK_TAGS, Block, Path, split_blocks
+from townscope.llm.html_layouts import random_layout
+from townscope.llm.html_marks import CONTENT_KINDS, KINDS, OUTRIGHT, WAYS
 from townscope.llm.lstm import BiLstm
 
+_PER_KIND = len(WAYS) + 4
 _WORD_BUCKETS = 32
-_MEASURES = 4
-_WIDTH = PATH_BITS + len(BLOCK_TAGS) + _WORD_BUCKETS + _MEASURES
-_CONTENT_COLUMNS = [bit for bit in range(PATH_BITS) if CONTENT >> bit & 1]
-_CLUTTER_COLUMNS = [bit for bit in range(PATH_BITS) if CLUTTER >> bit & 1]
-_DIV_COLUMN = marks(["div"]).bit_length() - 1
-_NEUTRAL = slice((CONTENT | CLUTTER).bit_length(), PATH_BITS)
-_TAGS = slice(PATH_BITS, PATH_BITS + len(BLOCK_TAGS))
-_TEXT = slice(_TAGS.stop, _WIDTH)
-# As the innermost tag, one that marks a part of the page counts as a plain `div`.
-_LEAF_COLUMNS = np.array(
-    [0 if tag in CONTENT_MARKS + CLUTTER_MARKS else n for n, tag in enumerate(BLOCK_TAGS)]
-)
+_MEASURES = 5
+# As the innermost tag, one that only groups other blocks counts as a plain `div`.
+_LEAF_TAGS = BLOCK_TAGS.index("caption") + 1
+_WIDTH = len(KINDS) * _PER_KIND + _LEAF_TAGS + _WORD_BUCKETS + _MEASURES
+_CONTENT, _CLUTTER = slice(len(CONTENT_KINDS)), slice(len(CONTENT_KINDS), None)
 
 _PROSE_CHARS = 80
-_BATCH_PAGES = 24
-_UNMARKED_SHARE = 0.35
+_BATCH_PAGES = 32
 
 
-def _describe(blocks: Sequence[Block]) -> np.ndarray:
+def _describe_path(path: Path, page_chars: int) -> np.ndarray:
+    """Describe the nearest part of each kind.
+
+    That is how it is marked, how near it is among the marked ones, whether a mark of content is as
+    near or nearer, its share of the page's text, and whether it holds a headline.
+    """
+    rows = np.zeros((len(KINDS), _PER_KIND), np.float32)
+    levels = [part.level if part else 0 for part in path]
+    innermost, content = max(levels), max(levels[_CONTENT])
+    for kind, part in enumerate(path):
+        if part:
+            nearness, share = 1 / (1 + innermost - part.level), min(part.chars / page_chars, 1)
+            rows[kind, part.marks[kind]] = 1
+            rows[kind, len(WAYS) :] = nearness, content >= part.level, share, part.headlines > 0
+    return rows.ravel()
+
+
+def _describe(pages: Sequence[Sequence[Block]]) -> np.ndarray:
     """Return a row per block: its path, innermost tag, hashed words, length, links and depth."""
-    texts, paths, tags, depths, link_chars = zip(*blocks) if blocks else [()] * 5
-    packed = b"".join(path.to_bytes(PATH_BITS // 8, "little") for path in paths)
+    blocks, paths, marked = list(chain(*pages)), [], []
+    if not blocks:
+        return np.zeros((0, _WIDTH), np.float32)
+    for page in pages:
+        chars = sum(len(block.text) for block in page)
+        known = {path: _describe_path(path, chars) for path in {block.path for block in page}}
+        paths += [known[block.path] for block in page]
+        marked += [any(any(path[_CONTENT]) for path in known)] * len(page)
+    texts, _, tags, depths, link_chars = zip(*blocks)
     data, offsets = flat_bytes(pa.array(texts, pa.large_string()))
     starts, ends = tokens(data != 0x20, offsets)
     lengths = np.diff(np.searchsorted(starts, offsets))
@@ -63,108 +74,94 @@ def _describe(blocks: Sequence[Block]) -> np.ndarray:
     owners, _ = expand(lengths)
     counts = np.bincount(owners * _WORD_BUCKETS + buckets, minlength=len(texts) * _WORD_BUCKETS)
     linked = np.minimum(np.array(link_chars) / [len(text) for text in texts], 1)
+    measures = [np.tanh(lengths / 30), linked, np.tanh(np.array(depths) / 10), marked, lengths > 0]
     columns = [
-        np.unpackbits(np.frombuffer(packed, np.uint8), bitorder="little").reshape(-1, PATH_BITS),
-        np.eye(len(BLOCK_TAGS), dtype=bool)[_LEAF_COLUMNS[list(tags)]],
+        np.stack(paths),
+        np.eye(_LEAF_TAGS)[[tag if tag < _LEAF_TAGS else 0 for tag in tags]],
         counts.reshape(-1, _WORD_BUCKETS) / lengths[:, None],
-        np.stack([np.tanh(lengths / 30), linked, np.tanh(np.array(depths) / 10), lengths > 0], 1),
+        np.stack(measures, axis=1),
     ]
     return np.hstack(columns, dtype=np.float32)
 
 
-def _targets(blocks: Sequence[Block]) -> np.ndarray:
-    """Return 1 for content, 0 for clutter and NaN where neither marks nor text make it plain."""
-    marked = any(block.path & CONTENT and not block.path & CLUTTER for block in blocks)
+def _targets(blocks: Sequence[Block]) -> list[float]:
+    """Return 1 for content, 0 for clutter, and NaN where marks disagree or nothing makes it plain."""
+    marked = any(any(block.path[_CONTENT]) and not any(block.path[_CLUTTER]) for block in blocks)
+    half = sum(len(block.text) for block in blocks) / 2
 
     def target(block: Block) -> float:
-        if block.path & CLUTTER:
+        suspects = [part for part in block.path[_CLUTTER] if part]
+        if any(block.path[_CONTENT]):
+            return math.nan if suspects else 1
+        plain = any(OUTRIGHT in part.marks.values() and part.chars < half for part in suspects)
+        if marked or plain or 2 * block.link_chars > len(block.text):
             return 0
-        if marked:
-            return bool(block.path & CONTENT)
-        if 2 * block.link_chars > len(block.text):
-            return 0
-        return 1 if len(block.text) >= _PROSE_CHARS else np.nan
-
-    return np.array([target(block) for block in blocks], np.float32)
-
-
-def _sample_pages(pages: DataFrame, max_pages: int, max_blocks: int) -> list[np.ndarray]:
-    """Return, for each sampled page, the described blocks with their targets as a last column."""
-
-    def prepare(htmls: pa.Array) -> list:
-        examples = []
-        for blocks in map(split_blocks, htmls.to_pylist()):
-            rows = np.column_stack([_describe(blocks), _targets(blocks)])
-            chosen = np.linspace(0, len(rows) - 1, min(len(rows), max_blocks)).round().astype(int)
-            examples.append(rows[chosen].tobytes())
-        return [examples]
-
-    sample = bounded_sample(pages.select("html").dropna(), max_pages)
-    examples = add_columns(sample, "html", "rows binary", prepare, keep=[]).toArrow()["rows"]
-    found = sorted(filter(None, examples.to_pylist()))
-    return [np.frombuffer(rows, np.float32).reshape(-1, _WIDTH + 1) for rows in found]
-
-
-def _restyle(page: np.ndarray, rows: np.ndarray, rng: np.random.Generator) -> None:
-    """Give some blocks the words of others, and random tags that mark nothing."""
-    page[rows, _TEXT] = page[rng.integers(len(page), size=len(rows)), _TEXT]
-    page[rows, _TAGS] = np.eye(len(BLOCK_TAGS))[rng.choice(_LEAF_COLUMNS, len(rows))]
-    page[rows, _NEUTRAL] = rng.random(page[rows, _NEUTRAL].shape) < rng.choice([0.03, 0.1])
-
-
-def _vary(page: np.ndarray, rng: np.random.Generator) -> np.ndarray:
-    """Return a page, or a part of it, as another author might have marked it up."""
-
-    def some(share: float) -> np.ndarray:
-        return rng.random(len(page)) < share
-
-    page, content = page.copy(), page[:, -1] == 1
-    if rng.random() < _UNMARKED_SHARE or not page[:, _CONTENT_COLUMNS].any():
-        page[:, _CONTENT_COLUMNS], page[:, _DIV_COLUMN] = 0, rng.random() < 0.7
-        page[np.ix_(some(rng.choice([0.5, 1, 1])), _CLUTTER_COLUMNS)] = 0
-        if rng.random() < 0.7:
-            return page
-        _restyle(page, np.flatnonzero(content), rng)
-        return page[content][:1]
-
-    # Any stretch may be clutter, and what lies outside marked content needs no mark of its own.
-    page[np.ix_(~page[:, _CONTENT_COLUMNS].any(axis=1) & some(0.3), _CLUTTER_COLUMNS)] = 0
-    start = rng.integers(len(page))
-    page[start : start + rng.integers(6), [_CLUTTER_COLUMNS[0], -1]] = 1, 0
-    strays = np.flatnonzero(content & some(0.2))[1:]
-    page[np.ix_(strays, [*_CONTENT_COLUMNS, -1])] = 0
-    _restyle(page, np.flatnonzero(some(0.3)), rng)
-    for columns, shares in ((_CONTENT_COLUMNS, (1, 0.4, 0.2)), (_CLUTTER_COLUMNS, (1,))):
-        renamed = page[:, columns].any(axis=1) & some(0.8)
-        page[np.ix_(renamed, columns)] = 0
-        for rows in (np.flatnonzero(renamed & some(share)) for share in shares):
-            page[rows, rng.choice(columns, len(rows))] = 1
-    return page[some(rng.choice([0.5, 1, 1]))]
+        return 1 if len(block.text) >= _PROSE_CHARS and not suspects else math.nan
+
+    return [target(block) for block in blocks]
+
+
+def _examples(html: str, layouts: int, max_blocks: int, max_words: int) -> Iterator[bytes]:
+    """Yield a page as it is and in other layouts: described blocks, with targets as last column."""
+    blocks, rng = split_blocks(html), random.Random(zlib.crc32(html.encode()))
+    pages, targets = [blocks], [_targets(blocks)]
+    clutter, content = (
+        [" ".join(b.text.split()[:max_words]) for b, t in zip(blocks, targets[0]) if t == wanted]
+        for wanted in (0, 1)
+    )
+    for _ in range(layouts if content else 0):
+        page, known = random_layout(content, clutter, rng)
+        pages.append(split_blocks(page))
+        targets.append(known)
+    rows = np.column_stack([_describe(pages), list(chain(*targets))]).astype(np.float16)
+    for start, end in pairwise(offsets_of([len(page) for page in pages])):
+        chosen = np.linspace(start, end - 1, min(end - start, max_blocks)).round().astype(int)
+        yield rows[chosen].tobytes()
+
+
+def _train(packed: Sequence[bytes], units: int, updates: int, seed: int) -> BiLstm:
+    pages = [np.frombuffer(rows, np.float16).reshape(-1, _WIDTH + 1) for rows in packed if rows]
+    pages.sort(key=len)
+    rng = np.random.default_rng(seed)
+    network = BiLstm.random(_WIDTH, units, rng)
+    optimizer = Adam(network.parameters)
+    for update in range(updates if pages else 0):
+        # A batch takes as many steps as its longest page, so pages of like length go together.
+        spots = (rng.random() + 0.3 * rng.random(_BATCH_PAGES)) % 1
+        batch = [pages[int(spot * len(pages))] for spot in spots]
+        rows, offsets = np.vstack(batch, dtype=np.float32), offsets_of([len(page) for page in batch])
+        gradients = network.gradients(rows[:, :-1], offsets, rows[:, -1])
+        optimizer.step(gradients, 0.04 * (1 - update / updates))
+    return network
 
 
 def fit_labeller(
     pages: DataFrame,
-    max_pages: int = 1_000,
+    max_pages: int = 500,
     max_blocks: int = 48,
-    units: int = 16,
-    updates: int = 400,
+    max_words: int = 120,
+    layouts: int = 5_000,
+    units: int = 24,
+    updates: int = 700,
     seed: int = 0,
 ) -> BiLstm:
     """Train a block labeller on the `html` of pages.
 
-    The training sample has at most `max_pages` pages, chosen by hash, with at most `max_blocks`
-    evenly spaced blocks of each. Without any block, the network stays untrained.
+    The training sample has at most `max_pages` distinct pages, chosen by hash, and about `layouts`
+    more that reuse up to `max_words` of each of their blocks. Of each, at most `max_blocks` evenly
+    spaced blocks are learned from. Without any block, the network stays untrained.
     """
-    rng = np.random.default_rng(seed)
-    examples = _sample_pages(pages, max_pages, max_blocks)
-    network = BiLstm.random(_WIDTH, units, rng)
-    optimizer = Adam(network.parameters)
-    for update in range(updates if examples else 0):
-        batch = [_vary(examples[at], rng) for at in rng.integers(len(examples), size=_BATCH_PAGES)]
-        rows, offsets = np.vstack(batch), offsets_of([len(page) for page in batch])
-        gradients = network.gradients(rows[:, :-1], offsets, rows[:, -1])
-        optimizer.step(gradients, 0.05 * (1 - update / updates))
-    return network
+    spark = pages.sparkSession
+    with steps(spark, "labeller") as keep:
+        sample = keep(bounded_sample(pages.select("html").dropna(), max_pages))
+        each = math.ceil(layouts / max(sample.count(), 1))
+
+        def prepare(htmls: pa.Array) -> list:
+            return [[list(_examples(html, each, max_blocks, max_words)) for html in htmls.to_pylist()]]
+
+        dealt = sample.repartition(spark.sparkContext.defaultParallelism)
+        examples = add_columns(dealt, "html", "pages array<binary>", prepare, keep=[]).toArrow()
+    return _train(sorted(chain(*examples["pages"].to_pylist())), units, updates, seed)
 
 
 def extract_main_text(
@@ -173,13 +170,14 @@ def extract_main_text(
     """Add each page's main `text`: its content blocks in order, joined by an empty line.
 
     Every block of the whole `html` is labelled, and nothing is shuffled. A null page, or one
-    without content, has an empty text.
+    without content, has an empty text. Rows are judged one by one, so repeated rows get equal
+    texts and an empty table stays empty. A column that is already called `text` is replaced.
     """
 
     def extract(htmls: pa.Array) -> list:
         parsed = [split_blocks(html or "") for html in htmls.to_pylist()]
         offsets = offsets_of([len(blocks) for blocks in parsed])
-        wanted = (labeller.logits(_describe(list(chain(*parsed))), offsets) > 0).tolist()
+        wanted = (labeller.logits(_describe(parsed), offsets) > 0).tolist()
         texts = [
             "\n\n".join(block.text for block in compress(blocks, wanted[start:end]))
             for blocks, (start, end) in zip(parsed, pairwise(offsets))
