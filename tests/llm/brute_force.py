@@ -4,6 +4,7 @@ import math
 import re
 from collections import Counter, defaultdict
 from collections.abc import Iterable
+from functools import cache
 from itertools import combinations, groupby
 from os.path import commonprefix
 
@@ -221,3 +222,47 @@ def nearest(vectors: dict[int, list], query_ids: Iterable[int], count: int = 10)
         ranked = enumerate(sorted(others)[:count], start=1)
         result += [(query, rank, vec_id, distance) for rank, (distance, vec_id) in ranked]
     return result
+
+
+@cache
+def _steps(url: str) -> tuple[str, ...]:
+    host, path = re.search("://([^/?#]*)([^?#]*)", url).groups()
+    return host.lower(), *re.sub("[0-9]+", "*", path).split("/")[1:]
+
+
+def _leaders(tallies: dict[str, tuple[int, int]]) -> dict[str, str]:
+    """Give each branch, by its labelled and its bad addresses, the one that it is merged under."""
+    bands = defaultdict(list)
+    for branch, (labelled, bad) in tallies.items():
+        bands[math.floor(bad / labelled / 0.1)].append((labelled, bad, branch))
+    offered = sorted(map(max, bands.values()), reverse=True)
+
+    def resembles(n: int, k: int, m: int, j: int) -> bool:
+        pooled = (k + j) / (n + m)
+        return abs(k / n - j / m) <= 2.58 * math.sqrt(pooled * (1 - pooled) * (1 / n + 1 / m))
+
+    return {
+        branch: next((name for *other, name in offered if resembles(*own, *other)), branch)
+        for branch, own in tallies.items()
+    }
+
+
+def purity(known: list[tuple], url: str) -> float:
+    """Follow one address down the tree of (url, bad) rows, growing only the nodes on its way."""
+    host, *segments = _steps(url)
+    rows = [(_steps(each)[1:], bad) for each, bad in known if _steps(each)[0] == host]
+    for segment in segments:
+        if len(rows) < 5 or all(bad is None for _, bad in rows):
+            break
+        support, branches = Counter(path[0] for path, _ in rows if path), defaultdict(list)
+        for path, bad in filter(lambda row: row[0], rows):
+            branches[path[0] if support[path[0]] >= 5 else "*"].append((path[1:], bad))
+        taken = segment if segment in branches else "*"
+        if taken not in branches:
+            break
+        labels = {name: [b for _, b in each if b is not None] for name, each in branches.items()}
+        leaders = _leaders({name: (len(each), sum(each)) for name, each in labels.items() if each})
+        merged = [name for name in branches if leaders.get(name, name) == leaders.get(taken, taken)]
+        rows = [row for name in merged for row in branches[name]]
+    labels = [bad for _, bad in rows if bad is not None]
+    return (sum(labels) + 1) / (len(labels) + 2)

@@ -48,6 +48,14 @@ def test_toxicity_on_held_out_labels(spark, medium_dir):
     assert caught / (caught + judged.count((1, 0))) > 0.95
 
 
+def test_harmless_length_is_not_toxic_but_one_insult_in_it_is(spark, medium_dir):
+    calm = " ".join(f"The river {n} is calm." for n in range(50_000))
+    # The insult is made up for the test.
+    texts = [f"{calm} {calm}", f"{calm} You stupid idiot, you worthless clown. {calm}"]
+    kept = corpus_pipeline.drop_toxic(spark, corpus(spark, enumerate(texts)), medium_dir)
+    assert_rows(kept.select("doc_id"), [(0,)])
+
+
 def test_main_texts_are_the_articles(spark, tiny_dir):
     expected = []
     for page_id, url, page in sample(tiny_dir, "pages", "page_id", "url", "html"):
@@ -61,9 +69,19 @@ def test_every_address_gets_a_verdict(spark, tiny_dir):
     verdicts = {rule.host + rule.path: rule.verdict for rule in queries.URL_RULES}
     rows = records(queries.url_verdicts(spark, tiny_dir))
     assert sorted((row["page_id"],) for row in rows) == sorted(sample(tiny_dir, "pages", "page_id"))
+    graded = sample(tiny_dir, "labels", "doc_id", "quality", "toxic")
+    rejected = {doc_id: not quality or bool(toxic) for doc_id, quality, toxic in graded}
+
+    def label(row: dict) -> bool | None:
+        by_review = rejected.get(int(re.findall("[0-9]+", row["path"])[-1]))
+        return verdicts[row["rule"]] == "block" if row["rule"] else by_review
+
+    urls = dict(sample(tiny_dir, "pages", "page_id", "url"))
+    known = [(urls[row["page_id"]], label(row)) for row in rows]
     for row in rows:
-        learned = "block" if row["purity"] >= 0.8 else "allow"
-        assert row["verdict"] == verdicts.get(row["rule"], learned)
+        purity = brute_force.purity(known, urls[row["page_id"]])
+        assert row["purity"] == pytest.approx(purity)
+        assert row["verdict"] == verdicts.get(row["rule"], "block" if purity >= 0.8 else "allow")
 
 
 def test_personal_data(spark, tiny_dir, docs):
@@ -169,6 +187,7 @@ def test_each_stage_drops_what_was_planted_for_it(spark, small_dir):
 
     [(item,), *_] = sample(small_dir, "benchmark", "text")
     clean = [(1, story("a")), (2, story("b")), (2, story("b")), (3, None), (4, ""), (None, "x")]
+    clean.append((6, " ".join(f"The river {n} is calm." for n in range(6000))))
     # The insults are made up for the test.
     planted = {
         "toxicity": (10, f"{story('c')}. You stupid idiot, you worthless clown."),

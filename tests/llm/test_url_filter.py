@@ -1,10 +1,14 @@
 """Address rules and path templates. The addresses are made up for the test."""
 
+import random
+
+import pytest
 from pyspark.sql import functions as F
 
 from tests.compare import assert_rows
+from tests.llm import brute_force
 from townscope.llm.queries import URL_RULES
-from townscope.llm.url_filter import TreeSettings, apply_rules, judge_urls, learn_templates
+from townscope.llm.url_filter import Rule, apply_rules, judge_urls, learn_templates
 from townscope.sources.local import local_frame
 
 
@@ -37,14 +41,14 @@ def test_templates_generalise_merge_and_reject(spark):
         shop("/ads/never-labelled"): ("/{go,...}/*", 19 / 20, "block"),
         shop("/en/9f86d081-884c.html"): ("/{fr,...}/*.html", 3 / 40, "allow"),
         shop("/help/77"): ("/help/*", 0.5, "allow"),
-        "https://blog.test/ads/y": ("/*/*", 2 / 3, "allow"),
-        "https://deep.test" + "/a" * 5000: ("/*/*/*", 0.5, "allow"),
+        "https://blog.test/ads/y": ("/ads", 2 / 3, "allow"),
+        "https://deep.test" + "/a" * 5000: ("/a" * 5000, 0.5, "allow"),
         None: ("", 0.5, "allow"),
     }
     known = local_frame(
         spark, labelled + [(url, None) for url in unlabelled], "url string, bad boolean"
     )
-    templates = learn_templates(known, TreeSettings(max_depth=3))
+    templates = learn_templates(known)
 
     cases = [*unlabelled.items(), *[("https://new.test/a", (None, None, "allow"))] * 2]
     urls = local_frame(spark, [(url,) for url, _ in cases], "url string")
@@ -53,3 +57,36 @@ def test_templates_generalise_merge_and_reject(spark):
         judge_urls(clashing, templates).select("url", "template", "purity", "verdict", "shape"),
         [(url, *outcome, 7) for url, outcome in cases],
     )
+
+
+def test_of_equally_long_rules_a_block_wins(spark):
+    rules = [Rule("allow", "a.com", "/"), Rule("block", "com", "/de")]
+    ruled = apply_rules(local_frame(spark, [("http://a.com/de/",)], "url string"), rules)
+    assert_rows(ruled.select("rule", "verdict"), [("com/de", "block")])
+
+
+@pytest.mark.parametrize("depth", [0, 300])
+def test_unseen_addresses_under_a_rejected_template_are_blocked_at_any_depth(spark, depth):
+    site = "https://site.test" + "/deep" * depth
+    rows = [(f"{site}/{part}/{'x' * n}", part == "ads") for part in ("ads", "news") for n in range(39)]
+    tree = learn_templates(local_frame(spark, rows, "url string, bad boolean"))
+    paths = {"/ads/fresh": "block", "/ads/fresh/er": "block", "/news/fresh": "allow", "/": "allow"}
+    urls = local_frame(spark, [(site + path,) for path in paths], "url string")
+    expected = [(site + path, verdict) for path, verdict in paths.items()]
+    assert_rows(judge_urls(urls, tree).select("url", "verdict"), expected)
+
+
+def test_purities_equal_those_of_a_plain_tree(spark, lost_executors):
+    rng = random.Random(12)
+    parts = ["ads", "ads", "news", "news", "img", "", "17", "2024"]
+
+    def address() -> str:
+        path = [rng.choice([*parts, "".join(rng.choices("xyz", k=5))]) for _ in range(rng.randrange(5))]
+        return rng.choice(["http://a.test", "http://b.test/v/1"] * 30 + ["http://c.test"]) + "/".join(["", *path])
+
+    seen = [address() for _ in range(1500)]
+    rows = [(url, rng.choice([None, rng.random() < (0.9 if "ads" in url else 0.1)])) for url in seen]
+    urls = [*seen[:100], *(address() for _ in range(200)), "http://b.test/v/w/ads", "http://b.test/u"]
+    tree = learn_templates(local_frame(spark, rows, "url string, bad boolean"))
+    judged = judge_urls(local_frame(spark, [(url,) for url in urls], "url string"), tree)
+    assert_rows(judged.select("url", "purity"), [(url, brute_force.purity(rows, url)) for url in urls])

@@ -3,10 +3,12 @@
 Numbers and hexadecimal ids in a path become `*`, which gives its *shape*. A host's shapes form a
 tree, one level per segment. Level by level, rare branches are pooled into a wildcard, and branches
 whose labels do not differ significantly are merged, so that each template rests on as much evidence
-as the labels allow. A template is rejected if its smoothed share of bad labels is high.
+as the labels allow. An address walks down the tree as far as it can, by the wildcard where its own
+segment has no branch. It is rejected if the smoothed share of bad labels there is high.
 """
 
-from collections.abc import Sequence
+import operator
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
@@ -15,7 +17,7 @@ from pyspark.sql import functions as F
 from townscope.functions.columns import unique_names
 from townscope.llm.corpus import steps
 from townscope.llm.expressions import ascii_lower
-from townscope.operators.relational import one_per_key
+from townscope.operators.relational import one_per_key, union_all
 from townscope.sources.folders import Keep, materialize
 
 ALLOW, BLOCK = "allow", "block"
@@ -23,6 +25,7 @@ ALLOW, BLOCK = "allow", "block"
 _ADDRESS = r"://([^/?#]*)([^?#]*)"
 _VARIABLE_PART = r"(?<![\w-])(?=[a-fA-F-]*+[0-9])[0-9a-fA-F-]{8,}+(?!\w)|[0-9]+"
 _NODE = ["host", "template"]
+_WILDCARD = "/*"
 _COUNTS = ("urls", "labelled", "bad")
 # A node offers its branches one leader to merge with for each such step in the share of bad labels.
 _LEADER_STEP = 0.1
@@ -42,18 +45,29 @@ class TreeSettings:
     """How templates are formed.
 
     A segment with fewer than `min_support` addresses is variable. Branches stay apart if their
-    shares of bad labels differ by more than `max_z` standard errors. Level `max_depth` takes the
-    rest of a longer path as one segment. Purity is smoothed with `prior_weight` made-up labels, of
-    which the share `prior` is bad.
+    shares of bad labels differ by more than `max_z` standard errors. A node grows at any
+    depth, as long as it has that support and a label. Purity is smoothed with `prior_weight`
+    made-up labels, of which the share `prior` is bad.
     """
 
     min_support: int = 5
     max_z: float = 2.58
-    max_depth: int = 6
     prior: float = 0.5
     prior_weight: float = 2.0
 
 
+@dataclass(frozen=True)
+class PathTree:
+    """The trees of all hosts, as two tables. A host's root has the empty template.
+
+    A row of `nodes` has `host`, `template`, `purity` and the `trunk`: the segments that all its
+    addresses go on with. After those come its `edges`, each with a `branch` and its `child`.
+    """
+
+    nodes: DataFrame
+    edges: DataFrame
+
+
 def host_of(url: Column) -> Column:
     """Return what follows the first `://` up to `/`, `?` or `#`, with A to Z lower-cased."""
     return ascii_lower(F.coalesce(F.regexp_extract(url, _ADDRESS, 1), F.lit("")))
@@ -68,6 +82,11 @@ def _shape_of(path: Column) -> Column:
     return F.regexp_replace(path, _VARIABLE_PART, "*")
 
 
+def _at_root(shapes: DataFrame) -> DataFrame:
+    segments = F.regexp_extract_all("shape", F.lit("/[^/]*+"), 0)
+    return shapes.withColumns({"segments": segments, "template": F.lit("")})
+
+
 def _sums() -> list[Column]:
     return [F.sum(name).alias(name) for name in _COUNTS]
 
@@ -95,41 +114,85 @@ def _merge_similar(branches: DataFrame, max_z: float) -> DataFrame:
     return sized.select(*_NODE, "branch", name.alias("name"))
 
 
-def _grow(shapes: DataFrame, level: int, settings: TreeSettings, keep: Keep) -> DataFrame:
-    """Extend each shape's `template` by its generalised segment of one level."""
+def _agreeing(left: Column, right: Column, agree: Callable[[Column, Column], Column]) -> Column:
+    """Return the leading segments of `left` that agree with those of `right`."""
+    tests = F.zip_with(left, right, lambda a, b: a.isNotNull() & b.isNotNull() & agree(a, b))
+    return F.slice(left, 1, F.array_position(F.array_append(tests, False), False).cast("int") - 1)
+
+
+def _nodes(shapes: DataFrame, settings: TreeSettings) -> DataFrame:
+    """Sum up the nodes that some shapes have reached, and tell whether each `forks`."""
+    first, last, weight = F.min("segments"), F.max("segments"), settings.prior_weight
+    purity = (F.sum("bad") + settings.prior * weight) / (F.sum("labelled") + weight)
+    forks = (first != last) & (F.sum("urls") >= settings.min_support) & (F.sum("labelled") > 0)
+    extremes = first.alias("first"), last.alias("last")
+    nodes = shapes.groupBy(*_NODE).agg(purity.alias("purity"), forks.alias("forks"), *extremes)
+    trunk = _agreeing(F.col("first"), F.col("last"), operator.eq).alias("trunk")
+    return nodes.select(*_NODE, "purity", "forks", trunk)
+
+
+def _past_trunk(rows: DataFrame) -> DataFrame:
+    """Take the `segment` after the `trunk` off each row's `segments`."""
+    rest = F.slice("segments", F.size("trunk") + 2, F.size("segments"))
+    return rows.withColumns({"segment": F.get("segments", F.size("trunk")), "segments": rest})
+
+
+def _grow(
+    shapes: DataFrame, forking: DataFrame, settings: TreeSettings, keep: Keep
+) -> tuple[DataFrame, DataFrame]:
+    """Return the edges out of some nodes, and their shapes one level down."""
     key = [*_NODE, "segment"]
-    going_on = shapes.withColumn("segment", F.get("segments", level)).dropna(subset="segment")
+    going_on = _past_trunk(shapes.join(forking, _NODE)).dropna(subset="segment")
     supported = going_on.join(one_per_key(going_on, key, F.sum("urls").alias("support")), key)
-    branch = F.when(F.col("support") >= settings.min_support, F.col("segment")).otherwise("/*")
-    branched = keep(supported.withColumn("branch", branch))
+    branch = F.when(F.col("support") >= settings.min_support, F.col("segment")).otherwise(_WILDCARD)
+    branched = keep(supported.select(*shapes.columns, branch.alias("branch")))
 
     names = _merge_similar(keep(branched.groupBy(*_NODE, "branch").agg(*_sums())), settings.max_z)
-    named = branched.join(names, [*_NODE, "branch"])
-    extended = named.withColumn("template", F.concat("template", "name")).select(*shapes.columns)
-    return keep(extended.union(shapes.where(F.size("segments") <= level)))
+    child = F.concat("template", F.array_join("trunk", ""), "name").alias("child")
+    edges = keep(names.join(forking, _NODE).select(*_NODE, "branch", child))
+    moved = branched.join(edges, [*_NODE, "branch"]).withColumn("template", F.col("child"))
+    return edges, moved.select(*shapes.columns)
 
 
-def learn_templates(urls: DataFrame, settings: TreeSettings = TreeSettings()) -> DataFrame:
-    """Return the `template` and `purity` of every `host` and `shape` among all rows of `urls`.
+def learn_templates(urls: DataFrame, settings: TreeSettings = TreeSettings()) -> PathTree:
+    """Grow the tree of every host from all rows of `urls`.
 
     `urls` has a `url` and a boolean `bad`, which is null where there is no label. Every row counts,
-    repeated or not. Rows are summed by shape first, so a host of any size is never gathered.
+    repeated or not, and an empty table gives no trees. Rows are summed by shape first, so a host of
+    any size is never gathered. Each fork on the longest way down takes a pass; a trunk takes none.
     """
     url, bad = F.col("url"), F.col("bad")
     counted = urls.groupBy(host_of(url).alias("host"), _shape_of(path_of(url)).alias("shape")).agg(
         F.count("*").alias("urls"), F.count(bad).alias("labelled"), F.count_if(bad).alias("bad")
     )
-    parts = F.slice(F.split("shape", "/", settings.max_depth + 1), 2, settings.max_depth)
-    segments = F.transform(parts, lambda part: F.concat(F.lit("/"), part))
     with steps(urls.sparkSession, "templates") as keep:
-        shapes = keep(counted.withColumns({"segments": segments, "template": F.lit("")}))
-        for level in range(shapes.agg(F.max(F.size("segments"))).first()[0] or 0):
-            shapes = _grow(shapes, level, settings, keep)
-        weight = settings.prior_weight
-        purity = (F.sum("bad") + settings.prior * weight) / (F.sum("labelled") + weight)
-        purities = one_per_key(shapes, _NODE, purity.alias("purity"))
-        scored = shapes.join(purities, _NODE)
-        return materialize(scored.select("host", "shape", "template", "purity"))
+        shapes = keep(_at_root(counted).drop("shape"))
+        nodes = [keep(_nodes(shapes, settings))]
+        edges = [shapes.selectExpr(*_NODE, "'' AS branch", "'' AS child").limit(0)]
+        while not (forking := nodes[-1].where("forks").select(*_NODE, "trunk")).isEmpty():
+            level, shapes = _grow(shapes, forking, settings, keep)
+            edges.append(level)
+            nodes.append(keep(_nodes(shapes, settings)))
+        return PathTree(materialize(union_all(nodes).drop("forks")), materialize(union_all(edges)))
+
+
+def _walk(shapes: DataFrame, tree: PathTree) -> DataFrame:
+    """Return the `template` and `purity` at which each `host` and `shape` leaves its tree."""
+    exact = tree.edges.selectExpr(*_NODE, "branch AS segment", "child AS exact")
+    wildcards = tree.edges.where(F.col("branch") == _WILDCARD).selectExpr(*_NODE, "child AS other")
+    followed = _agreeing(F.col("trunk"), F.col("segments"), lambda a, b: a.isin(b, _WILDCARD))
+    goes_on = (F.size("followed") == F.size("trunk")) & F.col("segment").isNotNull()
+    onward = F.when(goes_on, F.coalesce("exact", "other")).alias("onward")
+    reached = F.concat("template", F.array_join("followed", "")).alias("template")
+    with steps(shapes.sparkSession, "walk") as keep:
+        walkers, levels = _at_root(shapes), []
+        while not levels or not walkers.isEmpty():
+            here = _past_trunk(walkers.join(tree.nodes, _NODE).withColumn("followed", followed))
+            ways = here.join(exact, [*_NODE, "segment"], "left").join(wildcards, _NODE, "left")
+            levels.append(keep(ways.select("host", "shape", "segments", reached, "purity", onward)))
+            moving = levels[-1].where("onward IS NOT NULL")
+            walkers = moving.selectExpr("host", "shape", "segments", "onward AS template")
+        return materialize(union_all(levels).where("onward IS NULL").drop("segments", "onward"))
 
 
 def _best_rule(rules: Sequence[Rule], host: Column, path: Column) -> Column:
@@ -153,14 +216,17 @@ def apply_rules(rows: DataFrame, rules: Sequence[Rule]) -> DataFrame:
 
 
 def judge_urls(
-    rows: DataFrame, templates: DataFrame, rules: Sequence[Rule] = (), min_purity: float = 0.8
+    rows: DataFrame, tree: PathTree, rules: Sequence[Rule] = (), min_purity: float = 0.8
 ) -> DataFrame:
     """Add what `apply_rules` does, the `template` and its `purity`, and fill in every `verdict`.
 
-    Without a rule, an address is blocked if its template's purity reaches `min_purity`. One whose
-    host and shape `learn_templates` never saw has no template and is allowed.
+    Without a rule, an address is blocked if its template's purity reaches `min_purity`, whether or
+    not `learn_templates` saw it. One whose host has no tree has no template and is allowed. Repeated
+    rows get equal verdicts, an empty table stays empty, and columns of these names are replaced.
     """
     ruled = apply_rules(rows, rules)
+    shapes = ruled.select("host", _shape_of(F.col("path")).alias("shape")).distinct()
+    templates = _walk(shapes, tree)
     name = unique_names([*ruled.columns, "_learned"])[-1]
     learned = F.col(name)
     same = (F.col("host") == learned["host"]) & (_shape_of(F.col("path")) == learned["shape"])
