@@ -7,8 +7,8 @@ anchors. Consecutive suffixes with the same anchor travel together as one *segme
 
 1. Anchors are counted by hash. Those that only one text has cannot be part of a repeat.
 2. The other segments are shuffled by anchor, and each task sorts its buckets' suffixes.
-3. A crowded anchor is dealt over several buckets. The suffixes that come first in theirs are sorted
-   once more, in buckets by their own hash.
+3. A crowded anchor is dealt over several buckets. Of the suffixes that come first in theirs,
+   the earliest is found by a pre-aggregated minimum, so no task ever gathers them.
 
 Whole texts that are copies are sorted as one: the first stands for them all.
 """
@@ -21,7 +21,7 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from townscope.llm.batches import expand, flat_bytes, pieces, run_offsets
+from townscope.llm.batches import expand, flat_bytes, pieces, run_offsets, whole_groups
 from townscope.llm.corpus import DOCUMENT, attach, steps, versioned
 from townscope.llm.expressions import bind, merge_spans, or_empty, span
 from townscope.llm.hashing import BASE, PrefixHashes
@@ -30,7 +30,6 @@ from townscope.operators.relational import one_per_key
 from townscope.sources.folders import Keep, materialize
 
 _MAX_SEGMENT_SUFFIXES = 64
-_SORT_ROWS = 5_000
 
 
 def _bytes() -> Column:
@@ -104,20 +103,6 @@ def _shared_segments(texts: DataFrame, min_bytes: int, bucket_rows: int, keep: K
         return keep(segments.where(F.length("bytes") >= min_bytes).drop("length"))
 
 
-def _whole_buckets(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Regroup rows that are sorted by `bucket`, so that no bucket spans two batches."""
-    pending: list[pa.RecordBatch] = []
-    for batch in filter(len, batches):
-        pending.append(batch)
-        if sum(map(len, pending)) >= _SORT_ROWS:
-            last = run_offsets(batch["bucket"].to_numpy())[-2]
-            if last:
-                yield pa.concat_batches([*pending[:-1], batch.slice(0, last)])
-                pending = [batch.slice(last)]
-    if pending:
-        yield pa.concat_batches(pending)
-
-
 def _seen_earlier(rows: pa.RecordBatch, min_bytes: int) -> np.ndarray:
     """Tell for each suffix of each segment if an earlier document in the bucket has it."""
     # Equal segments are sorted as one, and a bucket of just one segment needs no sorting.
@@ -167,7 +152,7 @@ def _sort_buckets(segments: DataFrame, min_bytes: int) -> DataFrame:
     """Return spans to remove, and with their `bytes` the suffixes that lead a crowded bucket."""
 
     def sort(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for rows in _whole_buckets(batches):
+        for rows in whole_groups(batches, "bucket"):
             yield pa.concat_batches(list(_judge(rows, min_bytes)))
 
     dealt = segments.repartition("bucket").sortWithinPartitions("bucket")
@@ -191,10 +176,10 @@ def repeated_spans(docs: DataFrame, min_bytes: int = 50, bucket_rows: int = 1_00
     with steps(docs.sparkSession, "suffixes") as keep:
         segments = _shared_segments(texts, min_bytes, bucket_rows, keep)
         judged = keep(_sort_buckets(segments, min_bytes))
-        finalists = judged.where("bytes IS NOT NULL").withColumns(
-            {"bucket": F.xxhash64("bytes"), "crowded": F.lit(False)}
-        )
-        removed = judged.where("bytes IS NULL").union(_sort_buckets(finalists, min_bytes))
+        finalists = judged.where("bytes IS NOT NULL")
+        winners = one_per_key(finalists, ["bytes"], F.min("doc_id").alias("first_id"))
+        beaten = finalists.join(winners, "bytes").where("doc_id > first_id").drop("first_id")
+        removed = judged.where("bytes IS NULL").unionByName(beaten)
         covered = removed.select(*DOCUMENT, span(F.col("start"), F.col("end")).alias("span"))
         spans = covered.union(_copies(texts)).groupBy(*DOCUMENT)
         return materialize(spans.agg(merge_spans(F.collect_set("span")).alias("removed_spans")))
