@@ -2,9 +2,12 @@
 
 import math
 import random
-from collections import Counter
+import struct
+from collections import Counter, defaultdict
+from functools import reduce
 
 import pytest
+import xxhash
 from pyspark.sql import functions as F
 
 from tests.compare import assert_rows, rows_of
@@ -90,3 +93,26 @@ def test_texts_outside_the_lexicon_are_compared_by_all_their_terms(spark):
     restyled, edited, extended, stranger = likeness_to_first(spark, lexicon, probes)
     assert restyled == 1 > min(edited, extended) > 0.8 > 0.2 > stranger
     assert likeness_to_first(spark, lexicon, ["?!", "?!", "...", ""]) == [1, 0, 0]
+
+
+def test_fingerprints_and_likeness_equal_plain_i_match(spark):
+    def chained(*pieces: bytes) -> int:
+        digest = reduce(lambda seed, piece: xxhash.xxh64_intdigest(piece, seed), pieces, 42)
+        return digest - (digest >> 63 << 64)
+
+    def hashes(terms: set[str]) -> set[str]:
+        subsets = defaultdict(list)
+        for code in sorted(chained(bytes(4), term.encode()) for term in terms):
+            subsets[min(int(-math.log(code / 2**64 + 0.5) * 8), 63)].append(struct.pack("<q", code))
+        return {f"{chained(*codes) % 2**64:016X}" for codes in subsets.values()}
+
+    rng, known = random.Random(13), set(VOCABULARY[:1500])
+    original = prose(rng, 400)
+    texts = [original, reworded(rng, original, 5), prose(rng, 400), "none of these are known"]
+    expected = [hashes(set(text.split()) & known or set(text.split())) for text in texts]
+    prints = fingerprint_texts(corpus(spark, enumerate(texts)), lexicon_of(spark, known))
+    first = F.lit(",".join(expected[0]))
+    for doc_id, mark, near in rows_of(prints.select("*", likeness(F.col("fingerprint"), first))):
+        own = expected[doc_id]
+        assert set(mark.split(",")) == own
+        assert near == len(own & expected[0]) / max(len(own), len(expected[0]))
