@@ -66,6 +66,7 @@ def test_frequent_keys_survive_any_order_of_merges(streams, threshold, rng):
 )
 def test_frequent_phrases_are_counted_exactly(spark, monkeypatch, lost_executors, settings):
     monkeypatch.setattr(phrases, "_KEYS_PER_MERGE", 50)
+    monkeypatch.setattr(phrases, "_HELD_TALLIES", 50)
     expected = [
         (lang, " ".join(phrase), n)
         for lang, counts in brute_force.phrase_counts(texts()).items()

@@ -33,8 +33,13 @@ _STOPS, _BLANKS = b".,;:!?\n\v\f\r", b" \t"
 _IS_STOP = np.isin(np.arange(256), list(_STOPS))
 _IN_WORD = ~np.isin(np.arange(256), list(_STOPS + _BLANKS))
 
+_TALLY = ["lang", "phrase", "count"]
 _KEYS_PER_MERGE = 1 << 19
 _BITS_PER_KEY = 4
+# Nearly every stretch of text has the same frequent phrases, so a counting task takes much text
+# and adds up its own tallies, holding this many at most.
+_COUNTING_TASK_BYTES = 256 << 20
+_HELD_TALLIES = 1 << 20
 
 
 def _hashes(strings: pa.Array) -> np.ndarray:
@@ -169,7 +174,26 @@ def _count_survivors(
 def _tally(languages: pa.Array, phrases: pa.Array, numbers: np.ndarray) -> pa.RecordBatch:
     counts = np.bincount(numbers, minlength=len(phrases))
     columns = [languages, phrases.cast(languages.type), counts]
-    return pa.record_batch(columns, ["lang", "phrase", "count"])
+    return pa.record_batch(columns, _TALLY)
+
+
+def _added_up(tallies: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Add up the tallies of each phrase, and hand them on once they no longer shrink by half."""
+
+    def totals(held: list[pa.RecordBatch]) -> list[pa.RecordBatch]:
+        phrases = pa.Table.from_batches(held).group_by(["lang", "phrase"], use_threads=False)
+        return phrases.aggregate([("count", "sum")]).rename_columns(_TALLY).to_batches()
+
+    held: list[pa.RecordBatch] = []
+    for tally in filter(len, tallies):
+        held.append(tally)
+        if sum(map(len, held)) >= _HELD_TALLIES:
+            held = totals(held)
+            if 2 * sum(map(len, held)) >= _HELD_TALLIES:
+                yield from held
+                held = []
+    if held:
+        yield from totals(held)
 
 
 def frequent_phrases(
@@ -203,9 +227,12 @@ def frequent_phrases(
         summarize = partial(_summarize, min_count=min_count)
         survivors = keep(ordered.mapInArrow(summarize, "code long, bits long"))
         bloom = spark.sparkContext.broadcast(_bloom_filter(survivors, filter_bytes))
+        tasks = max(math.ceil(size / _COUNTING_TASK_BYTES), spark.sparkContext.defaultParallelism)
         try:
-            count = partial(_count_survivors, max_words=max_words, parts=parts, survivors=bloom)
-            tallies = texts.mapInArrow(count, "lang string, phrase string, count long")
+            tallies = texts.coalesce(tasks).mapInArrow(
+                lambda batches: _added_up(_count_survivors(batches, max_words, parts, bloom)),
+                "lang string, phrase string, count long",
+            )
             totals = tallies.groupBy("lang", "phrase").agg(F.sum("count").alias("count"))
             return materialize(totals.where(F.col("count") >= min_count))
         finally:
