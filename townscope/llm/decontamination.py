@@ -79,16 +79,23 @@ def _windows(benchmark: DataFrame, window: int) -> DataFrame:
 
 
 def _suspect_spans(
-    texts: DataFrame, windows: DataFrame, guarantee: int, gram: int, broadcast_rows: int
+    texts: DataFrame, windows: DataFrame, guarantees: set[int], gram: int, broadcast_rows: int
 ) -> DataFrame:
-    """Join fingerprints, and return the `span` where each hit would put a benchmark window."""
-    anchor = winnow(F.slice("words", 1, guarantee), guarantee, gram)
-    anchors = (
-        windows.where(F.col("guarantee") == guarantee)
-        .select(F.size("words").alias("length"), F.inline(anchor).alias("offset", "fingerprint"))
-        .distinct()
-    )
-    chosen = texts.select(*DOCUMENT, F.inline(winnow(_words(), guarantee, gram)))
+    """Join fingerprints, and return the `span` where each hit would put a benchmark window.
+
+    A text is read and cut into words once, however many guarantees it is winnowed for.
+    """
+
+    def anchors_of(guarantee: int) -> DataFrame:
+        anchor = winnow(F.slice("words", 1, guarantee), guarantee, gram)
+        columns = F.size("words").alias("length"), F.inline(anchor).alias("offset", "fingerprint")
+        return windows.where(F.col("guarantee") == guarantee).select(*columns)
+
+    def all_choices(words: Column) -> Column:
+        return F.concat(*(winnow(words, guarantee, gram) for guarantee in guarantees))
+
+    anchors = union_all(map(anchors_of, guarantees)).distinct()
+    chosen = texts.select(*DOCUMENT, F.inline(bind(_words(), all_choices)))
     hits = chosen.join(broadcast_if_small(anchors, broadcast_rows), "fingerprint")
     start = F.col("position") - F.col("offset")
     extended = span(start, start + F.col("length")).alias("span")
@@ -118,9 +125,7 @@ def find_contamination(
     with steps(docs.sparkSession, "winnowing") as keep:
         windows = keep(_windows(benchmark, window))
         guarantees = {window, *(row[0] for row in windows.select("guarantee").distinct().collect())}
-        hits = union_all(
-            _suspect_spans(texts, windows, each, gram, broadcast_rows) for each in guarantees
-        )
+        hits = _suspect_spans(texts, windows, guarantees, gram, broadcast_rows)
         suspects = keep(hits.groupBy(*DOCUMENT).agg(F.collect_set("span").alias("spans")))
         suspected = join_on(among(texts, suspects), suspects, DOCUMENT, optional=["doc_id"])
         quoted = suspected.select(*DOCUMENT, F.inline(bind(_words(), quote)))
@@ -140,6 +145,9 @@ def mark_contamination(docs: DataFrame, benchmark: DataFrame, **options: int) ->
     word positions inside any occurrence of a window, with exclusive ends. Both arrays are empty for
     a clean document. An item without an id hits words but is not listed. `options` are those of
     `find_contamination`: `gram` and `broadcast_rows` change the cost and never the result.
+
+    A null text has no words. Repeated documents each get their result, and a repeated item counts
+    once. An empty table stays empty, and columns that already have the two names are replaced.
     """
     return attach(
         docs,
