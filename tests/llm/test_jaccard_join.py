@@ -37,11 +37,12 @@ def families(seed: int) -> list[tuple]:
 @pytest.mark.parametrize("width, percent, tile_shingles", [(4, 85, 2_000), (5, 80, 800_000)])
 def test_components_are_those_of_all_links(spark, width, percent, tile_shingles):
     docs = families(width)
+    join = JaccardJoin(width, percent / 100, tile_shingles, tile_documents=tile_shingles // 200)
     labels = brute_force.components(
         list(dict(docs)), brute_force.jaccard_links(docs, width, percent)
     )
     assert_rows(
-        JaccardJoin(width, percent / 100, tile_shingles).components(corpus(spark, docs)),
+        join.components(corpus(spark, docs)),
         [(i, len(brute_force.shingles(text, width)), labels[i]) for i, text in docs],
     )
 
@@ -50,7 +51,7 @@ def test_pairs_hold_every_link_between_classes(spark):
     docs = families(7)
     links = brute_force.jaccard_links(docs, 3, 70)
     classes = brute_force.components(list(dict(docs)), [pair for pair in links if links[pair] == 1])
-    found, membership = JaccardJoin(3, 0.7, tile_shingles=6_000).pairs(corpus(spark, docs))
+    found, membership = JaccardJoin(3, 0.7, 6_000, tile_documents=30).pairs(corpus(spark, docs))
     assert_rows(membership.select("doc_id", "class_id"), classes.items())
     assert_rows(
         found, [(a, b, s) for (a, b), s in links.items() if (classes[a], classes[b]) == (a, b)]

@@ -27,8 +27,6 @@ from townscope.operators.relational import one_per_key
 from townscope.sources.folders import Keep, materialize
 
 _DIGEST = ["digest_high", "digest_low"]
-# In a tile, a document counts as at least this many shingles, which bounds the comparisons too.
-_MIN_WEIGHT = 200
 
 
 @dataclass(frozen=True)
@@ -37,13 +35,15 @@ class JaccardJoin:
 
     Words are separated by ASCII white space, and A to Z match their lower case. A document of fewer
     words has one shingle. One without words or without an id links with nothing. Rows that share an
-    id are one node, linked through any of their texts. `tile_shingles` bounds the memory of a task
-    and does not change results.
+    id are one node, linked through any of their texts. Other columns are ignored, and an empty
+    table gives no rows. `tile_shingles` bounds the memory of a task and `tile_documents` its
+    comparisons; neither changes results.
     """
 
     width: int = 5
     threshold: float = 0.8
     tile_shingles: int = 800_000
+    tile_documents: int = 256
 
     def __post_init__(self) -> None:
         if self.width < 1 or not 0 < self.threshold <= 1:
@@ -123,7 +123,8 @@ class JaccardJoin:
         with steps(docs.sparkSession, "sketches") as keep_briefly:
             sketched = keep_briefly(self._sketch(docs))
             classes = keep(_classes(sketched))
-            holders = keep_briefly(_rare_shared_keys(sketched, classes, keep_briefly))
+            min_weight = max(self.tile_shingles // self.tile_documents, 1)
+            holders = keep_briefly(_rare_shared_keys(sketched, classes, min_weight, keep_briefly))
             extent = F.min("doc_id").alias("group"), F.max("doc_id").alias("last")
             groups = one_per_key(holders, ["key"], *extent).where(F.col("group") != F.col("last"))
             members = holders.join(groups, "key").select("group", "doc_id", "weight")
@@ -156,7 +157,9 @@ def _classes(sketched: DataFrame) -> DataFrame:
     return sketched.join(firsts, _DIGEST).select("doc_id", "n_shingles", class_id)
 
 
-def _rare_shared_keys(sketched: DataFrame, classes: DataFrame, keep: Keep) -> DataFrame:
+def _rare_shared_keys(
+    sketched: DataFrame, classes: DataFrame, min_weight: int, keep: Keep
+) -> DataFrame:
     """Return the keys that each class shares with another and cannot spare, and its `weight`."""
     sketches = sketched.select("doc_id", "digest_low", F.inline("sketches"))
     keys = sketches.withColumn("key", F.explode("keys")).drop("keys")
@@ -166,7 +169,7 @@ def _rare_shared_keys(sketched: DataFrame, classes: DataFrame, keep: Keep) -> Da
     shared = keep(counted.where("shared").drop("shared"))
     held = keep(keys.drop("digest_low").join(shared, "key"))
 
-    weight = F.greatest(F.max("n_shingles"), F.lit(_MIN_WEIGHT)).alias("weight")
+    weight = F.greatest(F.max("n_shingles"), F.lit(min_weight)).alias("weight")
     representatives = classes.where("doc_id = class_id").groupBy("doc_id").agg(weight)
     by_rarity = F.sort_array(F.collect_set(F.struct("holders", "key")))["key"].alias("keys")
     ranked = held.join(representatives, "doc_id").groupBy("doc_id", "weight", "band", "spare")
