@@ -183,7 +183,8 @@ def phrase_counts(texts: list[tuple], max_words: int = 5) -> dict[str, Counter]:
     counts = defaultdict(Counter)
     for lang, text in texts:
         for piece in re.split(r"[.,;:!?\x0A-\x0D]", ascii_lower(text)):
-            words, found = re.findall(r"[^\x20\x09]+", piece), counts["und" if lang is None else lang]
+            words = re.findall(r"[^\x20\x09]+", piece)
+            found = counts["und" if lang is None else lang]
             found[()] += len(words)
             for size in range(1, max_words + 1):
                 found.update(zip(*(words[shift:] for shift in range(size))))

@@ -28,7 +28,8 @@ def texts() -> list[tuple]:
     def text(count: int) -> str:
         return "".join(word + rng.choice(GAPS) for word in rng.choices(WORDS, weights, k=count))
 
-    rows = [(rng.choice(["en", "en", "", "und", None]), text(rng.randrange(60))) for _ in range(300)]
+    languages = rng.choices(["en", "en", "", "und", None], k=300)
+    rows = [(lang, text(rng.randrange(60))) for lang in languages]
     rows += [("en", "all rights are reserved by the owner")] * 150
     rows += [("xx", f"{TWINS[0]} z")] * 5 + [("xx", f"{TWINS[1]} z")] * 3
     return [*rows, ("en", text(60_000)), ("de", None), ("de", ""), ("fr", "?"), ("it", "a a a a a")]
@@ -61,7 +62,11 @@ def test_frequent_keys_survive_any_order_of_merges(streams, threshold, rng):
 
 @pytest.mark.parametrize(
     "settings",
-    [{"min_count": 4}, {"min_count": 4, "filter_bytes": 8}, {"min_count": 300, "part_bytes": 30_000}],
+    [
+        {"min_count": 4},
+        {"min_count": 4, "filter_bytes": 8},
+        {"min_count": 300, "part_bytes": 30_000},
+    ],
     ids=["plain", "full filter", "many partitions"],
 )
 def test_frequent_phrases_are_counted_exactly(spark, monkeypatch, lost_executors, settings):

@@ -24,7 +24,7 @@ BUSY = (
 )
 
 MISLEADING = {
-    "wrapper": '<div class="content-sidebar-wrap"><article>{body}</article><aside>{junk}</aside></div>',
+    "wrapper": '<div class="content-sidebar-wrap"><article>{body}</article><aside>{junk}</aside>',
     "state class": '<nav>{menu}</nav><article class="post comments-open">{body}</article>',
     "form": f"<body><form>{PLAIN}</form></body>",
     "camel case": '<main>{body}<div id="commentList"><p>{junk}</p></div></main>',
@@ -51,12 +51,13 @@ MISLEADING = {
         ("<p title='a>b'>&lt;i&gt; &amp;amp; &#233;&#x1F600; 1 < 2", ["<i> &amp; é😀 1 < 2"]),
         ("</div>a<ul><li>b<li>c<ul><li>d</ul>e</ul>f<hr>g", list("abcdefg")),
         ("<p>a<span class='ad'>b</span>c<script>never closed", ["abc"]),
-        ("<p title='a hidden b'>a <button>b</button><i hidden>c</i>d<p style='display: none'>e", ["a d"]),
+        ("<p title='a hidden b'>a <button>b</button><i hidden>c</i>d", ["a d"]),
+        ("<p style='display: none'>a<p>b", ["b"]),
         ("<div><b>" * 20_000 + "deep" + "<a " * 20_000, ["deep"]),
         ("<svg id=a />b<svg><text>c</text></svg>&#" + "9" * 5000 + ";", ["b\ufffd"]),
         ("", []),
     ],
-    ids=range(9),
+    ids=range(10),
 )
 def test_blocks(html, texts):
     assert [block.text for block in split_blocks(html)] == texts
@@ -86,7 +87,8 @@ def test_logits_equal_a_plain_forward_pass():
     def run(rows: np.ndarray, side: int) -> list[float]:
         hidden, cell, outputs = np.zeros(2), np.zeros(2), []
         for row in rows:
-            proposal, *gates = np.split(row @ network.entry[side] + hidden @ network.recurrent[side], 4)
+            drive = row @ network.entry[side] + hidden @ network.recurrent[side]
+            proposal, *gates = np.split(drive, 4)
             admit, retain, show = (1 / (1 + np.exp(-gate)) for gate in gates)
             cell = admit * np.tanh(proposal) + retain * cell
             hidden = show * np.tanh(cell)
@@ -147,7 +149,15 @@ def test_topics_and_links_that_sound_like_clutter_stay(spark, labeller):
     body += '<section id="social-impact"><h2>e</h2><p>f</p></section><h2 id="cookies">g</h2><p>h'
     html = PLAIN.format(menu="<a>home</a>", junk="buy now", body=body)
     pages = local_frame(spark, [(html, 1, 2)], "html string, pages int, `_0` int")
-    assert_rows(extract_main_text(pages, labeller), [(html, 1, 2, "\n\n".join(["a", "b c d", *"efgh"]))])
+    text = "\n\n".join(["a", "b c d", *"efgh"])
+    assert_rows(extract_main_text(pages, labeller), [(html, 1, 2, text)])
+
+
+def test_prose_without_any_markup_is_content(spark, labeller):
+    long = prose(random.Random(14), 70)
+    cases = [("just some text",) * 2, (f"<div>{long}</div><div>{long}</div>", f"{long}\n\n{long}")]
+    pages = local_frame(spark, [case[:1] for case in cases], "html string")
+    assert_rows(extract_main_text(pages, labeller), cases)
 
 
 def test_pages_without_content_have_an_empty_text(spark, labeller):

@@ -108,7 +108,10 @@ def test_patterns_are_made_of_whole_tokens(spark):
 
 def test_trust_equals_a_plain_iteration_on_a_random_graph(spark):
     rng = random.Random(5)
-    holds = {name: {f"id_{10 * at + rng.randrange(45)}x" for _ in range(70)} for at, name in enumerate("abcdef")}
+    holds = {
+        name: {f"id_{10 * at + rng.randrange(45)}x" for _ in range(70)}
+        for at, name in enumerate("abcdef")
+    }
     holds["g"] = {f"id_{n}x" for n in range(80, 160)}
     seeds = {f"id_{n}x": 1.0 for n in range(25)}
     trust = dict(seeds)
@@ -121,8 +124,10 @@ def test_trust_equals_a_plain_iteration_on_a_random_graph(spark):
 
     texts = [f"list {name} {each}" for name, held in holds.items() for each in sorted(held)]
     given = local_frame(spark, [(each,) for each in seeds], "value string")
-    rows = records(find_personal_data(corpus(spark, enumerate(texts)), given, Bootstrap(tolerance=1e-3)))
-    found = {row["text"].split()[-1]: span["confidence"] for row in rows for span in row["pii_spans"]}
+    docs = corpus(spark, enumerate(texts))
+    rows = records(find_personal_data(docs, given, Bootstrap(tolerance=1e-3)))
+    found = {row["text"].split()[-1]: s["confidence"] for row in rows for s in row["pii_spans"]}
     mentioned = set().union(*holds.values())
     assert len(seeds) < len(found) < len(mentioned)
-    assert found == pytest.approx({each: trust[each] for each in mentioned & trust.keys()}, abs=1e-3)
+    expected = {each: trust[each] for each in mentioned & trust.keys()}
+    assert found == pytest.approx(expected, abs=1e-3)

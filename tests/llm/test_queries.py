@@ -137,6 +137,13 @@ def test_deduplicated_lines(spark, tiny_dir, docs):
     assert_rows(cleaned, brute_force.dedup_lines(docs).items())
 
 
+def test_equal_texts_and_hardly_any_others_share_a_fingerprint(spark, tiny_dir, docs):
+    prints = dict(rows_of(queries.document_fingerprints(spark, tiny_dir)))
+    texts = {text for _, text in docs}
+    assert len({(text, prints[doc_id]) for doc_id, text in docs}) == len(texts)
+    assert len(set(prints.values())) > 0.95 * len(texts)
+
+
 def test_spelling_variants(spark, tiny_dir, docs):
     uses = (word for _, text in docs for word in brute_force.letter_runs(text))
     assert_rows(queries.spelling_variants(spark, tiny_dir), brute_force.spelling_variants(uses))
@@ -161,6 +168,7 @@ def test_nearest_embeddings_reach_their_recall(spark, medium_dir):
     [
         queries.toxicity_scores,
         queries.deduplicated_lines,
+        queries.document_fingerprints,
         queries.url_verdicts,
         queries.main_texts,
         queries.personal_data,

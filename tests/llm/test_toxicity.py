@@ -77,7 +77,8 @@ def test_scores_equal_a_plain_reading_of_the_model(spark):
         sentences = [words for part in re.split("[.!?\n]", text) if (words := part.lower().split())]
         distinct = {frozenset(weights.keys() & words) for words in sentences}
         odds = [math.exp(-8 + sum(map(weights.get, cues))) for cues in distinct]
-        return 1 - 0.97 * math.prod((1 + math.exp(-8)) / (1 + each) for each in odds) if odds else 0.0
+        harmless = math.prod((1 + math.exp(-8)) / (1 + each) for each in odds)
+        return 1 - 0.97 * harmless if sentences else 0.0
 
     rng, pieces = random.Random(9), [*weights, "BAH", "fine", "day", "fine", ".", "!", "\n"]
     texts = [" ".join(rng.choices(pieces, k=rng.randrange(12))) for _ in range(200)] * 2

@@ -1,6 +1,7 @@
 """Address rules and path templates. The addresses are made up for the test."""
 
 import random
+from itertools import product
 
 import pytest
 from pyspark.sql import functions as F
@@ -68,7 +69,8 @@ def test_of_equally_long_rules_a_block_wins(spark):
 @pytest.mark.parametrize("depth", [0, 300])
 def test_unseen_addresses_under_a_rejected_template_are_blocked_at_any_depth(spark, depth):
     site = "https://site.test" + "/deep" * depth
-    rows = [(f"{site}/{part}/{'x' * n}", part == "ads") for part in ("ads", "news") for n in range(39)]
+    pages = product(("ads", "news"), range(39))
+    rows = [(f"{site}/{part}/{'x' * n}", part == "ads") for part, n in pages]
     tree = learn_templates(local_frame(spark, rows, "url string, bad boolean"))
     paths = {"/ads/fresh": "block", "/ads/fresh/er": "block", "/news/fresh": "allow", "/": "allow"}
     urls = local_frame(spark, [(site + path,) for path in paths], "url string")
@@ -81,12 +83,18 @@ def test_purities_equal_those_of_a_plain_tree(spark, lost_executors):
     parts = ["ads", "ads", "news", "news", "img", "", "17", "2024"]
 
     def address() -> str:
-        path = [rng.choice([*parts, "".join(rng.choices("xyz", k=5))]) for _ in range(rng.randrange(5))]
-        return rng.choice(["http://a.test", "http://b.test/v/1"] * 30 + ["http://c.test"]) + "/".join(["", *path])
+        rare = ("".join(rng.choices("xyz", k=5)) for _ in range(rng.randrange(5)))
+        site = rng.choice(["http://a.test", "http://b.test/v/1"] * 30 + ["http://c.test"])
+        return "/".join([site, *(rng.choice([*parts, each]) for each in rare)])
+
+    def label(url: str) -> bool | None:
+        return rng.choice([None, rng.random() < (0.9 if "ads" in url else 0.1)])
 
     seen = [address() for _ in range(1500)]
-    rows = [(url, rng.choice([None, rng.random() < (0.9 if "ads" in url else 0.1)])) for url in seen]
-    urls = [*seen[:100], *(address() for _ in range(200)), "http://b.test/v/w/ads", "http://b.test/u"]
+    rows = [(url, label(url)) for url in seen]
+    urls = [*seen[:100], *(address() for _ in range(200))]
+    urls += ["http://b.test/v/w/ads", "http://b.test/u"]
     tree = learn_templates(local_frame(spark, rows, "url string, bad boolean"))
     judged = judge_urls(local_frame(spark, [(url,) for url in urls], "url string"), tree)
-    assert_rows(judged.select("url", "purity"), [(url, brute_force.purity(rows, url)) for url in urls])
+    expected = [(url, brute_force.purity(rows, url)) for url in urls]
+    assert_rows(judged.select("url", "purity"), expected)

@@ -50,8 +50,8 @@ def test_clustered_data_needs_few_probes_for_its_recall(spark, lost_executors):
 
 def test_with_all_probes_the_search_is_exact_on_odd_rows(spark):
     rng = np.random.default_rng(1)
-    # Points on a coarse grid tie often, far from the origin a matrix product cannot tell them apart,
-    # and a third of all rows are copies of one vector.
+    # Points on a coarse grid tie often, far from the origin a matrix product cannot tell them
+    # apart, and a third of all rows are copies of one vector.
     vectors = dict(enumerate((1e9 + rng.integers(4, size=(200, 3))).tolist()))
     vectors |= {200 + n: vectors[7] for n in range(100)} | {-5: [1e30, 0.0, -1e-30]}
     unusable = [None, [], [0.0, -0.0, 0.0], [1.0, None, 1.0], [1.0, 2.0]]

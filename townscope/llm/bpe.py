@@ -164,6 +164,8 @@ def encode_texts(
     The ids are an array or, if `packed`, little-endian 32-bit integers in a binary value, as
     training shards hold them. There are no special tokens, and a null text has no ids. `verify`
     decodes the ids again and adds `round_trip`, which tells whether that gave the text.
+    Repeated rows get equal ids, an empty table stays empty, and columns that already have one of
+    these names are replaced.
     """
     encoder, decoder = TreeEncoder(ranks, pattern), TreeDecoder(ranks)
 
@@ -185,7 +187,8 @@ def decode_tokens(
 ) -> DataFrame:
     """Add the bytes that each row's `token_ids`, packed or not, stand for as `decoded`.
 
-    A null list decodes as empty. A list with a null or unknown id decodes as null.
+    A null list decodes as empty. A list with a null or unknown id decodes as null. Rows are
+    decoded one by one, repeated or not, and an earlier `decoded` is replaced.
     """
     decoder = TreeDecoder(ranks)
     return add_columns(rows, "token_ids", "decoded binary", lambda ids: [decoder.decode(ids)], keep)

@@ -22,8 +22,8 @@ def _unabsorbed(candidates: DataFrame, percent: int) -> DataFrame:
 
     Counts only fall as a phrase grows, so it is enough to look at those of one more word.
     """
-    shorter = "array(substring_index(phrase, ' ', size - 1), substring_index(phrase, ' ', 1 - size))"
-    parts = candidates.where("size > 2").selectExpr("lang", f"explode({shorter}) AS phrase", "a")
+    shorter = (F.expr(f"substring_index(phrase, ' ', {k})") for k in ("size - 1", "1 - size"))
+    parts = candidates.where("size > 2").withColumn("phrase", F.explode(F.array(*shorter)))
     longer = one_per_key(parts, _PHRASE, F.max("a").alias("longer"))
     absorbed = 100 * F.col("longer") >= percent * F.col("a")
     return candidates.join(longer, _PHRASE, "left").where(~absorbed.eqNullSafe(True)).drop("longer")
@@ -52,9 +52,9 @@ def rank_phrases(counts: DataFrame, top: int = 2_000, absorb_percent: int = 100)
     The columns are `lang`, `rank`, `phrase`, `a`, `l`, `r`, `n` and `score`. A phrase of two words
     or more that occurs `a` times among `n` words is cut into parts that occur `l` and `r` times. It
     scores floor(1000 * a * n / (l * r)), in exact arithmetic, at its weakest cut. It is left out if
-    it lies inside a longer phrase with `absorb_percent` of its count. Ranks count from 1, by falling
-    score, then falling `a`, then the phrase's bytes. A language of any size is ranked in heats of
-    bounded size.
+    it lies inside a longer phrase with `absorb_percent` of its count. Ranks count from 1, by
+    falling score, then falling `a`, then the phrase's bytes. A language of any size is ranked in
+    heats of bounded size.
     """
     sized = counts.selectExpr(*_PHRASE, "count AS a", "size(split(phrase, ' ')) AS size")
     ranked = _weakest_cuts(_unabsorbed(sized.where("size > 1"), absorb_percent), counts)

@@ -131,7 +131,8 @@ class _Reader:
             part = Part(marks, level := level + 1, -self._chars, -self._headlines)
             path = tuple(part if kind in marks else outer for kind, outer in enumerate(path))
         shown = shown and not _is_hidden(tag, attributes)
-        self._stack.append(_Element(tag, path, level, _TAG_NUMBERS.get(tag, outer_tag), shown, part))
+        block_tag = _TAG_NUMBERS.get(tag, outer_tag)
+        self._stack.append(_Element(tag, path, level, block_tag, shown, part))
         self._open[tag] += 1
         self._headlines += tag == "h1"
 

@@ -85,7 +85,7 @@ def _describe(pages: Sequence[Sequence[Block]]) -> np.ndarray:
 
 
 def _targets(blocks: Sequence[Block]) -> list[float]:
-    """Return 1 for content, 0 for clutter, and NaN where marks disagree or nothing makes it plain."""
+    """Return 1 for content, 0 for clutter, and NaN where marks disagree or nothing is plain."""
     marked = any(any(block.path[_CONTENT]) and not any(block.path[_CLUTTER]) for block in blocks)
     half = sum(len(block.text) for block in blocks) / 2
 
@@ -129,7 +129,7 @@ def _train(packed: Sequence[bytes], units: int, updates: int, seed: int) -> BiLs
         # A batch takes as many steps as its longest page, so pages of like length go together.
         spots = (rng.random() + 0.3 * rng.random(_BATCH_PAGES)) % 1
         batch = [pages[int(spot * len(pages))] for spot in spots]
-        rows, offsets = np.vstack(batch, dtype=np.float32), offsets_of([len(page) for page in batch])
+        rows, offsets = np.vstack(batch, dtype=np.float32), offsets_of(list(map(len, batch)))
         gradients = network.gradients(rows[:, :-1], offsets, rows[:, -1])
         optimizer.step(gradients, 0.04 * (1 - update / updates))
     return network
@@ -157,7 +157,8 @@ def fit_labeller(
         each = math.ceil(layouts / max(sample.count(), 1))
 
         def prepare(htmls: pa.Array) -> list:
-            return [[list(_examples(html, each, max_blocks, max_words)) for html in htmls.to_pylist()]]
+            found = (_examples(html, each, max_blocks, max_words) for html in htmls.to_pylist())
+            return [list(map(list, found))]
 
         dealt = sample.repartition(spark.sparkContext.defaultParallelism)
         examples = add_columns(dealt, "html", "pages array<binary>", prepare, keep=[]).toArrow()

@@ -6,11 +6,13 @@ also have misleading wrappers, clutter inside the article, articles inside clutt
 
 import random
 from collections.abc import Sequence
+from functools import partial
 from html import escape
 
 from townscope.llm.html_marks import CLUTTER_KINDS, KINDS, LAYOUT_WORDS
 
 _BODY_TAGS = "p p p p p p h2 h3 h4 li td th pre blockquote figcaption dd dt caption div".split()
+# Clutter that stays clutter within an article, and kinds whose words can also be a section's topic.
 _INSIDE_KINDS = [kind for kind in CLUTTER_KINDS if kind != "header"]
 _TOPIC_KINDS = [kind for kind in CLUTTER_KINDS if kind not in ("advert", "comments")]
 
@@ -49,10 +51,9 @@ class _Author:
         if tags and (not words or self.chance(0.5)):
             tag = self.rng.choice(tags)
             return f"<{tag}>{inner}</{tag}>"
-        is_clutter = kind in CLUTTER_KINDS
         kinds = (kind, "story") if kind in _INSIDE_KINDS and self.chance(0.15) else (kind,)
         name = self.name(*kinds, topical=self.chance(0.25))
-        attribute = "id" if self.chance(0.3) and not (is_clutter and kind in _TOPIC_KINDS) else "class"
+        attribute = "id" if self.chance(0.3) and kind not in _TOPIC_KINDS else "class"
         return f'<div {attribute}="{name}">{inner}</div>'
 
     def links(self) -> str:
@@ -75,13 +76,14 @@ class _Author:
         return self.marked(kind, self.several(item, 1, 6 if kind == "comments" else 2))
 
     def margin(self, any_text: bool) -> str:
-        """Write clutter round the article. Unmarked prose is clutter only beside a marked article."""
+        """Write clutter round the article. Plain prose is clutter only beside a marked article."""
         if self.chance(0.7 if any_text else 0.35):
             return self.aside(list(CLUTTER_KINDS))
         if self.chance(0.4):
             return f"<div>{self.links()}</div>"
         if any_text and self.chance(0.6):
-            kind, text = self.rng.choice(_INSIDE_KINDS), self.leaf(self.rng.choice(_BODY_TAGS), False)
+            kind = self.rng.choice(_INSIDE_KINDS)
+            text = self.leaf(self.rng.choice(_BODY_TAGS), False)
             return f'<div id="{self.name(kind, topical=True) * self.chance(0.4)}">{text}</div>'
         return self.leaf("div", False, self.rng.randint(1, 16))
 
@@ -118,9 +120,11 @@ class _Author:
             return f"<form>{inner}</form>"
         kind = self.rng.choice(["sidebar", "sidebar", "advert", *_TOPIC_KINDS])
         if self.chance(0.5):
-            return f'<div class="{self.name(self.rng.choice(["story", "main"]), kind)}">{inner}</div>'
+            name = self.name(self.rng.choice(["story", "main"]), kind)
+            return f'<div class="{name}">{inner}</div>'
         name = self.name(kind, topical=kind != "sidebar" or self.chance(0.5))
-        return f'<div {self.rng.choice(["class", "id"])}="{name}">{inner}</div>'
+        attribute = self.rng.choice(["class", "id"])
+        return f'<div {attribute}="{name}">{inner}</div>'
 
     def core(self, marked: bool) -> str:
         """Write the article, and what authors put beside it within the main part of a page."""
@@ -131,7 +135,8 @@ class _Author:
         body = self.marked("story", body) if self.chance(0.2) else body
         if kind == "article" and self.chance(0.3):
             state = self.name(self.rng.choice(["comments", *CLUTTER_KINDS]), topical=True)
-            body = f'<article class="{self.name("story") * self.chance(0.6)} {state}">{body}</article>'
+            own = self.name("story") * self.chance(0.6)
+            body = f'<article class="{own} {state}">{body}</article>'
         else:
             body = self.marked(kind, body)
         whole = before + body + self.several(lambda: self.aside(_INSIDE_KINDS), 0, 2)
@@ -144,14 +149,15 @@ class _Author:
             tag = self.rng.choice(["div", self.rng.choice(_BODY_TAGS)])
             return self.leaf(tag, True, self.rng.choice([None, 1, 3, 8]))
         marked = self.chance(0.72)
-        top = self.several(lambda: self.margin(marked), 0, 3)
-        middle = self.wrapped(self.core(marked) + self.several(lambda: self.margin(marked), 0, 1), 0.25)
-        return self.wrapped(top + middle + self.several(lambda: self.margin(marked), 0, 2), 0.15)
+        margins = partial(self.several, partial(self.margin, marked), 0)
+        top = margins(3)
+        middle = self.wrapped(self.core(marked) + margins(1), 0.25)
+        return self.wrapped(top + middle + margins(2), 0.15)
 
 
 def random_layout(
     content: Sequence[str], clutter: Sequence[str], rng: random.Random
 ) -> tuple[str, list[bool]]:
-    """Return a page made of some non-blank texts, and for each of its blocks whether it is content."""
+    """Return a page made of some non-blank texts, and for each block whether it is content."""
     author = _Author(content, clutter, rng)
     return f"<html><body>{author.page()}" if rng.random() < 0.7 else author.page(), author.targets

@@ -207,7 +207,8 @@ def dedup_lines(docs: DataFrame, max_edits: int = 1, min_chars: int = 1) -> Data
     Lines end at a line feed, and edits count code points. Earlier means in a document with a
     smaller id or further up in the same one, whether or not that line itself stays. Blank lines and
     those shorter than `min_chars` stay and match nothing; so do rows without an id. A null text
-    stays null. Different texts under one id are ordered by their hash.
+    stays null. Different texts under one id are ordered by their hash, and repeated rows share one
+    fate. An empty table stays empty, and an earlier `n_lines_removed` is replaced.
     """
 
     def rewrite(found: Column) -> dict[str, Column]:

@@ -12,6 +12,7 @@ from townscope.llm import bpe, pii, toxicity
 from townscope.llm.collocations import mine_collocations
 from townscope.llm.decontamination import count_words, mark_contamination
 from townscope.llm.expressions import total_length
+from townscope.llm.fingerprints import fingerprint_texts, select_lexicon
 from townscope.llm.html_extraction import extract_main_text, fit_labeller
 from townscope.llm.jaccard_join import JaccardJoin
 from townscope.llm.line_dedup import dedup_lines
@@ -58,6 +59,12 @@ def deduplicated_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     return cleaned.select("doc_id", "text", "n_lines_removed")
 
 
+def document_fingerprints(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Fingerprint every document by the lexicon of all documents."""
+    docs = read_table(spark, data_dir, "documents")
+    return fingerprint_texts(docs, select_lexicon(docs))
+
+
 def url_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Allow or block every page's address by `URL_RULES`, or else by its path template.
 

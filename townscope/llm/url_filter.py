@@ -221,8 +221,9 @@ def judge_urls(
     """Add what `apply_rules` does, the `template` and its `purity`, and fill in every `verdict`.
 
     Without a rule, an address is blocked if its template's purity reaches `min_purity`, whether or
-    not `learn_templates` saw it. One whose host has no tree has no template and is allowed. Repeated
-    rows get equal verdicts, an empty table stays empty, and columns of these names are replaced.
+    not `learn_templates` saw it. One whose host has no tree has no template and is allowed.
+    Repeated rows get equal verdicts, an empty table stays empty, and columns that already have one
+    of these names are replaced.
     """
     ruled = apply_rules(rows, rules)
     shapes = ruled.select("host", _shape_of(F.col("path")).alias("shape")).distinct()

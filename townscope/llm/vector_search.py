@@ -139,10 +139,10 @@ class VectorIndex:
         usable = _usable(queries).where(F.size("embedding") == len(router.centre))
         distinct = usable.groupBy("vec_id").agg(F.max("embedding").alias("embedding"))
         with steps(queries.sparkSession, "search") as keep:
-            routed = keep(distinct.withColumn("part", map_vectors(route, "array<int>", "embedding")))
-            visits = routed.withColumn("part", F.explode("part"))
-            resident_rows = min(tile_rows, 2 * math.ceil(sizes.mean()) + 1)
-            sides = split_into_tiles(visits, self.rows, ["part"], ["vec_id"], tile_rows, resident_rows)
+            parts = map_vectors(route, "array<int>", "embedding")
+            visits = keep(distinct.withColumn("part", parts)).withColumn("part", F.explode("part"))
+            limits = tile_rows, min(tile_rows, 2 * math.ceil(sizes.mean()) + 1)
+            sides = split_into_tiles(visits, self.rows, ["part"], ["vec_id"], *limits)
             visitors, residents = (side.groupBy("part", *TILE) for side in sides)
             ranked = _ranked(visitors.cogroup(residents).applyInArrow(rerank, _MATCHES), count)
             return materialize(ranked.selectExpr("query_id", "position AS rank", "vec_id", "score"))
@@ -173,7 +173,8 @@ def build_index(
         held_out = min(max_trials, len(sample) // 3)
         trials, fitting = sample[:held_out].sort_by("vec_id"), sample.slice(held_out, max_sample)
         points = _vectors(fitting) if len(fitting) else np.zeros((1, width))
-        router = Router.fit(points, min(parts, math.ceil(len(points) / _MIN_SAMPLE_PER_PART)), count)
+        affordable = math.ceil(len(points) / _MIN_SAMPLE_PER_PART)
+        router = Router.fit(points, min(parts, affordable), count)
 
         def file(some: np.ndarray) -> pa.Array:
             return pa.array(router.logits(some).argmax(axis=1), pa.int32())
