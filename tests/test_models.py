@@ -16,6 +16,7 @@ from townscope.models.tiers import TIERS, income_seeded_tiers
 from townscope.operators.features import FeatureMatrix
 from townscope.queries import models, models_sql, streams_sql
 from townscope.queries.inputs import z_scores
+from townscope.sources import folders
 from townscope.sources.local import local_frame
 
 SIX_POINTS = [(0, 0, 5), (0, 1, 5), (4, 0, 5), (4, 1, 5), (10, 0, 5), (10, 1, 5)]
@@ -171,7 +172,7 @@ def test_silhouettes_over_many_blocks_and_steps_survive_lost_executors(spark, lo
 def test_distances_need_no_folder_that_a_task_could_open_itself(spark, tmp_path, monkeypatch):
     mounts = spark.sparkContext._jsc.hadoopConfiguration()
     mounts.set("fs.viewfs.mounttable.cluster.link./shared", tmp_path.as_uri())
-    monkeypatch.setattr("townscope.sources.folders.shared_folder", lambda _: "viewfs://cluster/shared")
+    monkeypatch.setattr(folders, "shared_folder", lambda _: "viewfs://cluster/shared")
     matrix = points(spark, SIX_POINTS)
     clusterings = measure(matrix.vectors(), [np.array(SIX_POINTS[::2], float)])
     assert exact_silhouettes(matrix, clusterings) == pytest.approx([0.780684], abs=1e-6)

@@ -19,7 +19,7 @@ from townscope.models.subspace import leading_axes
 from townscope.queries import models
 
 PANEL = """
-    SELECT state_fips, place_fips, estimate, concat_ws(' ', variable_id, dataset_id, year) variable_id
+    SELECT * REPLACE (concat_ws(' ', variable_id, dataset_id, year) AS variable_id)
     FROM estimates NATURAL JOIN (SELECT id AS year_id, dataset_id, year FROM survey_years)
     WHERE place_fips IS NOT NULL AND estimate >= 0
 """
@@ -56,16 +56,18 @@ def test_tiles_of_many_partitions_are_merged_and_ranked_by_spark(spark, monkeypa
     found = moments.correlations(matrix, tile_features=3)
     assert_scalable(found)
     assert_rows(found, [(a, b, r.get((a, b))) for a in table for b in table])
-    order = sorted((pair for pair in r if len(set(pair)) > 1), key=lambda p: (-round(abs(r[p]), 9), p))
+    order = sorted(((a, b) for a, b in r if a != b), key=lambda p: (-round(abs(r[p]), 9), p))
     expected = [(rank, *pair, abs(r[pair])) for rank, pair in enumerate(order, start=1)]
     assert_rows(moments.ranked_correlations(matrix, tile_features=3), expected)
 
 
 def test_scores_take_one_scan_to_fit_and_one_to_project(spark, tiny_dir, monkeypatch):
+    def noting_plans(action):
+        return lambda rows: plans.append(plan_of(rows)) or action(rows)
+
     frame, plans = type(spark.range(1)), []
     for name in ("collect", "toArrow", "count"):
-        action = getattr(frame, name)
-        monkeypatch.setattr(frame, name, lambda rows, run=action: plans.append(plan_of(rows)) or run(rows))
+        monkeypatch.setattr(frame, name, noting_plans(getattr(frame, name)))
     models.pca_scores(spark, tiny_dir).collect()
     assert "".join(plans).count("FileScan") == 2
 

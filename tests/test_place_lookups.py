@@ -38,14 +38,15 @@ def test_a_written_store_is_searched_by_statistics_and_bloom_filters(spark, stor
     assert 0 < rows_scanned(found, ESTIMATES.name) <= 0.04 * FIGURES
     assert_rows(found.select("estimate"), [(float(n),) for n in range(51_237, FIGURES, 2500)])
 
-    keys = local_frame(spark, [(2, 1237), (2, 1237), (3, 1237), (None, 5)], "state_fips long, place_fips long")
+    asked = [(2, 1237), (2, 1237), (3, 1237), (None, 5)]
+    keys = local_frame(spark, asked, "state_fips long, place_fips long")
     joined = rows_for_keys(store.read(ESTIMATES), keys)
     assert 0 < rows_scanned(joined, ESTIMATES.name) <= 0.08 * FIGURES
     assert joined.count() == 40
 
     files = list(map(str, Path(store.root).rglob("*.parquet")))
     chunks = "FROM parquet_metadata(?) WHERE path_in_schema = 'place_fips'"
-    assert duckdb.execute(f"SELECT bool_and(bloom_filter_offset NOT NULL) {chunks}", [files]).fetchone()[0]
+    assert not duckdb.execute(f"{chunks} AND bloom_filter_offset IS NULL", [files]).fetchall()
 
 
 def test_a_runtime_filter_loses_no_row_of_odd_or_many_keys(spark):
@@ -70,7 +71,7 @@ def test_the_index_finds_a_place_and_what_is_appended_later(spark, store, estima
     assert_rows(index.find(2, 1237, "acs5", 1, "G", "G_0").select("estimate"), [(51_237.0,)])
 
     asking = [(1, 2), (1, 2), (2, 2), (3, 3), (4, None)]
-    log = [lookup(number, "estimates", state_fips=state, place_fips=1237) for number, state in asking]
+    log = [lookup(n, "estimates", state_fips=state, place_fips=1237) for n, state in asking]
     answers = index.for_requests(frame(spark, LOOKUP_REQUESTS, log))
     summary = answers.groupBy("state_fips", "n_requests", "group_id").count()
     assert_rows(summary, [(2, 2, "G", 40), (2, 2, "H", 1), (3, 1, None, 1)])

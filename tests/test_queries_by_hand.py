@@ -12,11 +12,13 @@ from tests.compare import assert_rows
 from townscope.operators.features import FeatureMatrix
 from townscope.operators.profiles import pair_histograms
 from townscope.plans import loads
-from townscope.queries import features, ingest, models, reports
+from townscope.queries import features, ingest, lookups, models, reports, streams
 from townscope.queries.inputs import response_log, wide_matrix
 from townscope.tables import (
     COUNTIES,
+    DATASETS,
     ESTIMATES,
+    GROUPS,
     LEDGER,
     PLACE,
     PLACES,
@@ -34,6 +36,8 @@ IN_STATE = {**IN_SCOPE, "state_fips": 1}
 NOW, THEN, RELEASE = ("acs5", 5), ("acs5", 4), ("acs5", 2019)
 
 TABLES = {
+    DATASETS: [{"id": f"acs{n}", "code": "acs", "frequency": n} for n in "15"],
+    GROUPS: [{"id": name, "description": "d", **IN_SCOPE} for name in ("B01003", "A")],
     YEARS: [{"id": 4 + n, "dataset_id": "acs5", "year": 2014 + 5 * n} for n in (0, 1)],
     LEDGER: [dict(zip(LEDGER.columns, ("acs5", 2014, True, True, True, True)))],
     VARIABLES: [
@@ -82,6 +86,12 @@ MATRIX = {
     "b": [-inf, 4.0, nan, 4.0],
     "c": [5.0, 5.0, 5.0, 5.0],
 }
+Z_SCORES = {
+    (1, 1): (-1.0, -1.0, 0.0),
+    (1, 2): (-1.0, 1.0, 0.0),
+    (2, 3): (1.0, -1.0, 0.0),
+    (3, 4): (1.0, 1.0, 0.0),
+}
 
 EXPECTED = {
     ingest.fetch_with_retries: [
@@ -101,6 +111,24 @@ EXPECTED = {
         for name in (POPULATION, GRADUATES)
         for query in [f"{name}&for=place:*&in=state:01"]
     ],
+    ingest.build_estimate_requests: [
+        (*RELEASE, level, 1, int(code), name[:6], 1, 1, f"https://survey.example/data/2019/{query}")
+        for name in (POPULATION, GRADUATES)
+        for level, code in [("county", "007"), *(("place", f"0000{n}") for n in "123")]
+        for query in [f"acs/acs5?get={name}&for={level}:{code}&in=state:01"]
+    ],
+    lookups.catalog_listing: [
+        ("dataset", "acs1", "acs", None, None, (), 0),
+        ("dataset", "acs5", "acs", None, None, ("2014", "2019"), 2),
+        ("year", "acs5", "acs", 2014, None, (), 0),
+        ("year", "acs5", "acs", 2019, None, ("A", "B01003"), 2),
+        ("group", "acs5", "acs", 2019, "A", (), 0),
+        ("group", "acs5", "acs", 2019, "B01003", (POPULATION,), 1),
+    ],
+    streams.stream_state_totals: [
+        (*NOW, 1, "Alpha", 2, 400.0, 0.0, 0.0),
+        (*THEN, 1, "ALPHA", 2, 80.0, 0.0, 0.0),
+    ],
     reports.costliest_counties: [
         (*NOW, 1, 1, 8, None, 800.0, 80.0),
         (*NOW, 2, 1, 7, "North", 800.0, 70.0),
@@ -149,6 +177,17 @@ EXPECTED = {
         (1, 1, "B", -inf, True),
         (1, 1, "C", 5.0, False),
     ],
+    features.state_profile: [
+        (1, "A", 2, -1.0, 0.0, *[-1.0] * 5),
+        (1, "B", 2, 0.0, sqrt(2), -1.0, -0.5, 0.0, 0.5, 1.0),
+        (1, "C", 2, *[0.0] * 7),
+        *(
+            (state, feature, 1, z, None, *[z] * 5)
+            for state, place in ((2, 3), (3, 4))
+            for feature, z in zip("ABC", Z_SCORES[state, place])
+        ),
+    ],
+    models.top_correlations: [(1, "A", "B", 0.0), (2, "B", "A", 0.0)],
     models.correlation_matrix: [
         (a, b, None if "C" in (a, b) else float(a == b)) for a in "ABC" for b in "ABC"
     ],
@@ -195,6 +234,46 @@ def test_a_state_is_known_by_its_farthest_feature(spark, folder):
     )
 
 
+def test_features_get_their_sets_and_their_latest_labels(spark, tmp_path):
+    names = ["place_fips", "state_fips", RENT.lower(), GRADUATES.lower(), "c"]
+    pq.write_table(pa.table(MATRIX).rename_columns(names), tmp_path / "place_matrix.parquet")
+    labels = {4: "Old", 5: "Estimate!!Rent:Median "}
+    variables = [{**IN_SCOPE, "id": RENT, "description": labels[n], "year_id": n} for n in labels]
+    deliver(tmp_path, VARIABLES, variables)
+    described, themed = [], []
+    for place, (rent, graduates, _) in Z_SCORES.items():
+        described.append((*place, RENT, rent, labels[5], "Rent - Median"))
+        described += [(*place, GRADUATES, graduates, None, None), (*place, "C", 0.0, None, None)]
+        themed += [("housing", *place, RENT, rent), ("education", *place, GRADUATES, graduates)]
+    assert_rows(features.melt_and_describe(spark, str(tmp_path)), described)
+    assert_rows(features.select_feature_sets(spark, str(tmp_path)), themed)
+
+
+def test_the_latest_usable_figure_is_current_and_five_years_beat_one(spark, tmp_path):
+    releases = {1: ("acs5", 2014), 2: ("acs1", 2019), 3: ("acs5", 2019), 4: ("rls5", 2024)}
+    offers = {
+        1: [(1, 10, 1.0), (2, 20, 2.0), (3, 30, None), (3, 30, None)],
+        2: [(1, 10, 1.0), (2, 20, 2.0), (3, SENTINEL, 3.0)],
+        None: [(1, 0, 1.0), (4, 40, 4.0)],
+        3: [(3, -1, None)],
+    }
+    rows = [
+        estimate(place, RENT, value, margin_of_error=margin, dataset_id=releases[n][0], year_id=n)
+        for place, figures_of_place in offers.items()
+        for n, value, margin in figures_of_place
+    ]
+    deliver(tmp_path, ESTIMATES, [*rows, estimate(3, RENT, 1, year_id=2)])
+    deliver(tmp_path, YEARS, [dict(zip(YEARS.columns, (n, *releases[n]))) for n in releases])
+    assert_rows(
+        reports.current_figures(spark, str(tmp_path)),
+        [
+            (1, None, 1, RENT, "acs5", 2019, 30.0, None),
+            (1, None, 2, RENT, "acs1", 2019, 20.0, 2.0),
+            (1, None, None, RENT, "acs5", 2014, 0.0, 1.0),
+        ],
+    )
+
+
 def test_joint_histograms(spark, folder):
     matrix = FeatureMatrix.from_wide(wide_matrix(spark, folder), PLACE).clean()
     cells = [("A", "A", 0, 0, 2), ("A", "A", 19, 19, 2), ("A", "C", 0, 0, 2), ("A", "C", 19, 0, 2)]

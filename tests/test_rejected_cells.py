@@ -1,4 +1,4 @@
-"""Skipping the plain data rows loses no rejected cell. The broken cells are made up for the test."""
+"""Skipping plain data rows loses no rejected cell. The broken cells are made up for the test."""
 
 import pytest
 

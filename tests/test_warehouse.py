@@ -69,7 +69,7 @@ def test_thirty_thousand_variables_pivot_and_any_can_be_read_back(spark, store):
 
     chosen = warehouse.read_matrix(store).wide(["V29999", "unknown", "V00003"])
     assert chosen.columns == ["place_fips", "state_fips", "V29999", "unknown", "V00003"]
-    expected = [(0, 1, None, None, 30_003.0), (1, 1, None, None, None), (2, 1, 59_999.0, None, None)]
+    expected = [(0, 1, None, None, 30003.0), (1, 1, None, None, None), (2, 1, 59999.0, None, None)]
     assert rows_scanned(chosen, MATRIX_BLOCKS.name) < 0.1 * len(cells)
     assert_rows(chosen, expected)
     filled = matrix.dense().cells().dropna().select("place_fips", "index", "value")

@@ -16,7 +16,7 @@ def quoted(name: str) -> str:
 
 
 def text_literal(text: str) -> str:
-    """Quote a string for use in SQL text. A dollar sign is escaped so that nothing is substituted."""
+    """Quote a string for use in SQL text. Dollar signs are escaped so nothing is substituted."""
     return "'" + text.replace("\\", "\\\\").replace("'", "\\'").replace("$", "\\u0024") + "'"
 
 

@@ -6,10 +6,12 @@ axes are found by subspace iteration instead. Both ways give the same components
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from dataclasses import dataclass
 
 import numpy as np
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from townscope.functions.vectors import as_lists, map_vectors
 from townscope.models.moments import RANK_DECIMALS, TILE_FEATURES, measure
@@ -28,7 +30,7 @@ def _or_null(value: float) -> float | None:
 
 @dataclass(frozen=True)
 class Components:
-    """The features' `scaling`, unit `axes` as rows, and the share of variance that each explains."""
+    """The features' `scaling`, unit `axes` as rows, and each one's share of the variance."""
 
     features: tuple[str, ...]
     scaling: Scaling
@@ -36,13 +38,17 @@ class Components:
     variance_ratios: np.ndarray
 
     def scores(self, matrix: FeatureMatrix) -> DataFrame:
-        """Scale the rows of a matrix with these features, and return their keys and scores."""
-        return self.project(matrix.standardize(self.scaling).vectors()).drop("vector")
-
-    def project(self, points: DataFrame) -> DataFrame:
-        """Add the scores `pc1`, `pc2` and so on to rows with a `vector` of z-scores."""
+        """Prepare, scale and project the rows of a matrix in one step; return keys and scores."""
+        prepare = matrix.standardize(self.scaling).preparation()
+        rows = matrix.rows.select(*matrix.keys, F.col("raw").alias("vector"))
+        return self.project(rows, prepare).drop("vector")
+
+    def project(
+        self, points: DataFrame, prepare: Callable[[np.ndarray], np.ndarray] = np.asarray
+    ) -> DataFrame:
+        """Add the scores `pc1`, `pc2` and so on to rows whose prepared `vector` is z-scores."""
         axes = self.axes
-        scores = map_vectors(lambda vectors: as_lists(vectors @ axes.T), "array<double>")
+        scores = map_vectors(lambda vectors: as_lists(prepare(vectors) @ axes.T), "array<double>")
         columns = (f"scores[{index}] AS pc{index + 1}" for index in range(len(axes)))
         return points.withColumn("scores", scores).selectExpr(*points.columns, *columns)
 
@@ -78,14 +84,15 @@ class Components:
 def principal_components(
     matrix: FeatureMatrix, count: int = 10, tile_features: int = TILE_FEATURES
 ) -> Components:
-    """Scale a matrix and find its leading axes, each signed so that its largest loading is positive.
+    """Scale a matrix and find its leading axes, signed so that the largest loading is positive.
 
     No array of all pairs of features is built for more than `tile_features` of them.
     """
     if len(matrix.features) <= tile_features:
         moments = measure(matrix)
         variances, vectors = np.linalg.eigh(np.nan_to_num(moments.correlations()))
-        scaling, variances, axes = moments.scaling(), variances[::-1][:count], vectors.T[::-1][:count]
+        scaling, variances, axes = moments.scaling(), variances[::-1], vectors.T[::-1]
+        variances, axes = variances[:count], axes[:count]
     else:
         scaling = matrix.scaling()
         with matrix.standardize(scaling).cached() as z_scores:

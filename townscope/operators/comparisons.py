@@ -301,6 +301,7 @@ def current_figures(
     # One number for year and dataset keeps the choice in a hash aggregate.
     standing = F.array_position(ranked, F.col("dataset_id")) - 1
     recency = F.col("year").cast("long") * len(datasets) + standing
-    chosen = (F.max_by(name, recency).alias(name) for name in ("year", "estimate", "margin_of_error"))
+    own = "year", "estimate", "margin_of_error"
+    chosen = (F.max_by(name, recency).alias(name) for name in own)
     dataset = ranked[F.pmod(F.max(recency), len(datasets)).cast("int")].alias("dataset_id")
     return with_year(offered, years).groupBy(*AREA, "variable_id").agg(dataset, *chosen)

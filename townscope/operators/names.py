@@ -60,11 +60,11 @@ def match_area_names(log: DataFrame, read: Reader, collation: str = IGNORING_CAS
     requests = asked.select("request_id", "route", *RELEASE, "state_text", "area_name").distinct()
     within = F.when(F.col("route") == "states", 0).otherwise(parse_code(F.col("state_text")))
     scoped = with_year_id(requests, read(YEARS))
-    states = read(STATES).select(
-        *SCOPE, collated("state_name", collation).alias("alike"), F.col("state_fips").alias("within")
-    )
-    by_name = scoped.where(within.isNull()).withColumn("alike", collated("state_text", collation))
-    located = union_all([scoped.withColumn("within", within), by_name.join(states, [*SCOPE, "alike"])])
+    state_name = collated("state_name", collation).alias("alike")
+    states = read(STATES).select(*SCOPE, state_name, F.col("state_fips").alias("within"))
+    typed = scoped.where(within.isNull()).withColumn("alike", collated("state_text", collation))
+    by_name = typed.join(states, [*SCOPE, "alike"])
+    located = union_all([scoped.withColumn("within", within), by_name])
 
     stored = union_all(map(areas, AREA_TABLES)).withColumn("alike", collated("name", collation))
     matches = (

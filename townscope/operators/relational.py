@@ -74,7 +74,7 @@ def join_on(
         types = dict(left.dtypes)
         exact = keys if collation else on
         alike = "".join(f", try_cast({quoted(name)} AS {types[name]})" for name in exact)
-        fields = (F.collate(name, collation).alias(name) if collation else name for name in nullable)
+        fields = [F.collate(n, collation).alias(n) for n in nullable] if collation else nullable
         helpers = {"_hash": F.expr(f"xxhash64(0{alike})"), "_nullable": F.struct(*fields)}
         left, right = left.withColumns(helpers), right.withColumns(helpers).drop(*nullable)
         keys = [*helpers, *keys]
@@ -94,7 +94,8 @@ def runtime_filter(keys: DataFrame) -> Column:
     found = top_per_key(values, ["column"], ["value"], _FILTER_VALUES + 1).collect()
     tests = ["true"]
     for column, (name, kind) in enumerate(keys.dtypes):
-        listed = [f"CAST({text_literal(row.value)} AS {kind})" for row in found if row.column == column]
+        literals = (text_literal(row.value) for row in found if row.column == column)
+        listed = [f"CAST({literal} AS {kind})" for literal in literals]
         if len(listed) <= _FILTER_VALUES:
             tests.append(f"{quoted(name)} IN ({', '.join(listed)})" if listed else "false")
     return F.expr(" AND ".join(tests))

@@ -103,4 +103,5 @@ class Release:
         return areas if name is None else areas.where(collated(column, self.collation) == name)
 
     def _find(self, table: Table, **filters: object) -> DataFrame:
-        return find_rows(self.store, table, dataset_id=self.dataset_id, year_id=self.year_id, **filters)
+        scope = {"dataset_id": self.dataset_id, "year_id": self.year_id}
+        return find_rows(self.store, table, **scope, **filters)

@@ -31,7 +31,7 @@ def raw_features(spark: SparkSession, data_dir: str) -> FeatureMatrix:
 
 
 def rates(spark: SparkSession, data_dir: str) -> FeatureMatrix:
-    """Return the place matrix cleaned and per capita, for models that scale it in their own pass."""
+    """Return the place matrix cleaned and per capita, for models that scale it themselves."""
     return raw_features(spark, data_dir).clean().per_capita()
 
 

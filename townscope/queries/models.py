@@ -61,7 +61,7 @@ def top_loadings(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def panel_loadings(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Weigh every variable of every stored release in the places' first ten principal components."""
+    """Weigh every variable of every stored release in the first ten principal components."""
     return principal_components(release_panel(spark, data_dir)).loading_table(spark)
 
 

@@ -69,7 +69,8 @@ def bucketed_scan(stored: DataFrame, table: Table) -> Iterator[DataFrame]:
         yield plain
         return
     partitions = (
-        f"PARTITION (folder={number}{folder[2].replace('/', ', ')}) LOCATION {text_literal(folder[0])}"
+        f"PARTITION (folder={number}{folder[2].replace('/', ', ')}) "
+        f"LOCATION {text_literal(folder[0])}"
         for number, folder in enumerate(_folders(stored))
     )
     with _table_name(spark) as name:

@@ -28,7 +28,7 @@ def _parquet_options(spark: SparkSession, table: Table) -> dict[str, object]:
 
 
 def write_files(rows: DataFrame, table: Table, folders: Sequence[str], path: str) -> None:
-    """Write rows to a new path as their table declares, with a folder level for each of `folders`."""
+    """Write rows to a new path as their table declares, with a level for each of `folders`."""
     if table.bucket_by:
         write_buckets(rows, table, folders, path)
         return
