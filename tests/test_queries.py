@@ -70,6 +70,8 @@ STATEMENTS = {
     maintenance.run_parameterized_sql: maintenance_sql.HIGH_INCOME_PLACES,
     warehouse.full_load_to_warehouse: warehouse_sql.FILLED_CELLS_OF_THE_FULL_LOAD,
     warehouse.merge_dimensions: warehouse_sql.DIMENSION_MEMBERS,
+    warehouse.load_warehouse: warehouse_sql.DENORMALIZED_WITHOUT_IDS,
+    warehouse.stale_facts: warehouse_sql.OUTDATED_FACTS,
     warehouse.pivot_estimates: warehouse_sql.PIVOTED_CELLS,
     reports.run_reports: reports_sql.STACKED_REPORTS,
     reports.places_per_state: reports_sql.PLACES_PER_STATE,

@@ -3,6 +3,7 @@
 import re
 
 import pytest
+from pyspark.sql import DataFrameWriter
 
 from tests.builders import estimate, frame
 from tests.compare import assert_matches_sql, assert_rows, plan_of, rows_of, rows_scanned
@@ -55,6 +56,23 @@ def test_one_variable_is_read_alone_whatever_can_be_broadcast(
     assert_matches_sql(full.where(wanted).drop("fact_id"), statement, small_dir)
 
 
+@pytest.mark.parametrize("build", [warehouse.write_snapshot, warehouse.rebuild_warehouse])
+def test_facts_are_sorted_once_and_before_they_get_long_labels(
+    spark, tiny_dir, store, monkeypatch, build
+):
+    def stop_at_the_table(writer: DataFrameWriter, path: str) -> None:
+        if f"/{DENORMALIZED.name}/" in path:
+            raise InterruptedError(plan_of(writer._df))
+        write(writer, path)
+
+    write = DataFrameWriter.parquet
+    monkeypatch.setattr(DataFrameWriter, "parquet", stop_at_the_table)
+    with pytest.raises(InterruptedError) as stopped:
+        build(Store(spark, tiny_dir), store)
+    above, below = stopped.value.args[0].split("- Sort [")
+    assert above.count("BroadcastHashJoin") == 7 and "rangepartitioning(variable_id" in below
+
+
 def test_thirty_thousand_variables_pivot_and_any_can_be_read_back(spark, store):
     facts = spark.range(60_000).selectExpr(
         "1L AS state_fips",

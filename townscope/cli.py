@@ -13,7 +13,7 @@ from townscope.functions.urls import Endpoints
 from townscope.operators.comparisons import CURRENT_FIGURES, current_figures
 from townscope.operators.names import IGNORING_CASE
 from townscope.operators.requests import REQUESTS_PER_DAY
-from townscope.plans import maintenance, requests, study, warehouse
+from townscope.plans import increments, maintenance, requests, study, warehouse
 from townscope.plans.archive import ArchivedService
 from townscope.plans.full_load import BOTH_SURVEYS, full_load
 from townscope.plans.ingest import DEFAULT_DATASETS, DEFAULT_YEARS, Ingest
@@ -92,8 +92,13 @@ def _warehouse(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
     store, target = Store(spark, options.store), Store(spark, options.warehouse)
     if options.load_no is None:
         return warehouse.rebuild_warehouse(store, target)
-    warehouse.merge_dimensions(target, store.read, options.load_no)
-    return warehouse.merge_facts(target, store.read, options.load_no)
+    return increments.load_warehouse(target, store.read, options.load_no)
+
+
+def _stale(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
+    """Write the facts of a warehouse whose figures the store has revised since they were loaded."""
+    target, output = Store(spark, options.warehouse), Store(spark, options.output)
+    return increments.find_stale_facts(target, Store(spark, options.store).read(ESTIMATES), output)
 
 
 def _matrix(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
@@ -223,6 +228,7 @@ def _parser() -> argparse.ArgumentParser:
     add("insert", _insert, "store", "rows").add_argument("table", choices=_TABLES)
     rebuild = add("warehouse", _warehouse, "store", "warehouse")
     rebuild.add_argument("--load-no", type=int, help="add to the warehouse, as this load")
+    add("stale", _stale, "store", "warehouse", "output")
     add("matrix", _matrix, "warehouse").add_argument("--variables", nargs="+")
     everything = add("full-load", _full_load, "store", "warehouse", fetches=True)
     everything.add_argument("--datasets", nargs="+", default=BOTH_SURVEYS)

@@ -128,6 +128,7 @@ _LABELS = {
     "group": "group_description",
     "variable": "variable_description",
 }
+_FIGURES = ("estimate", "margin_of_error")
 
 
 def _labelled(rows: DataFrame, labels: DataFrame, broadcast: bool) -> DataFrame:
@@ -145,11 +146,11 @@ def denormalize(facts: DataFrame, read: Reader) -> DataFrame:
     """Label facts from the dimension tables that `read` supplies, in ranges of variable and state.
 
     A fact whose dataset, year, group, variable or state is unknown is left out. An unknown county
-    or place only lacks its name.
+    or place only lacks its name. Facts that come without ids get unique ones, with gaps.
 
     The rows are cut into ranges after every join that shuffles them, so their order holds at any
     size. Dimensions that are measured as small are joined afterwards, in place, so that their long
-    labels are never shuffled. Area codes subdivide the range of a hot variable and state.
+    labels are neither shuffled nor sorted. Area codes subdivide a hot variable and state's range.
     """
     small, rows = [], facts
     for name, label in _LABELS.items():
@@ -161,25 +162,51 @@ def denormalize(facts: DataFrame, read: Reader) -> DataFrame:
         else:
             rows = _labelled(rows, labels, broadcast=False)
     rows = rows.repartitionByRange(*DENORMALIZED.sort_by, "place_fips", "county_fips")
+    # Ids are given in the task that writes them, so a recomputed shuffle cannot repeat one. They
+    # depend on the order, so Spark keeps this sort of narrow rows and drops the last as redundant.
+    fact_id = F.coalesce("fact_id", F.monotonically_increasing_id())
+    rows = rows.sortWithinPartitions(*DENORMALIZED.sort_by).withColumn("fact_id", fact_id)
     for labels in small:
         rows = _labelled(rows, labels, broadcast=True)
     return rows.select(*DENORMALIZED.columns).sortWithinPartitions(*DENORMALIZED.sort_by)
 
 
-def absent_facts(staged: DataFrame, facts: DataFrame) -> DataFrame:
-    """Return, once each, the staged estimates whose area, scope, group and variable no fact has.
-
-    `facts` has the bucket columns. If it is a bucketed scan, only the staged rows are shuffled.
-    """
+def _against_facts(staged: DataFrame, facts: DataFrame, how: str) -> DataFrame:
+    """Join each distinct staged estimate with the `fact` of its area, scope, group and variable."""
     names = [*ESTIMATES.key, "group_id"]
-    figures = (F.max(name).alias(name) for name in ("estimate", "margin_of_error"))
+    figures = (F.max(name).alias(name) for name in _FIGURES)
     offered = with_bucket_columns(staged.groupBy(*names).agg(*figures), FACTS)
     hashes = (F.col(name).alias(f"held_{name}") for name in FACTS.bucket_by)
-    held = facts.select(*hashes, F.struct(*names).alias("held_key"))
+    fact = F.struct("fact_id", "load_no", *_FIGURES).alias("fact")
+    held = facts.select(*hashes, F.struct(*names).alias("held_key"), fact)
     same_bucket = [F.col(name) == F.col(f"held_{name}") for name in FACTS.bucket_by]
     # Spark uses buckets only if they cover every equality of a join, so this one is a range.
     same_key = F.struct(*names).between(F.col("held_key"), F.col("held_key"))
-    return offered.join(held.hint("merge"), [*same_bucket, same_key], "anti").drop(*FACTS.bucket_by)
+    return offered.join(held.hint("merge"), [*same_bucket, same_key], how).drop(*FACTS.bucket_by)
+
+
+def absent_facts(staged: DataFrame, facts: DataFrame) -> DataFrame:
+    """Return, once each, the staged estimates whose area, scope, group and variable no fact has.
+
+    `facts` has the bucket columns. If it is a bucketed scan, only the staged rows are shuffled.
+    """
+    return _against_facts(staged, facts, "anti")
+
+
+def revised_facts(staged: DataFrame, facts: DataFrame) -> DataFrame:
+    """Return the facts whose staged estimate or margin is another, with the old and the new one.
+
+    They are matched as by `absent_facts`. A margin that appears or vanishes counts as revised.
+    """
+    pairs = _against_facts(staged, facts, "inner")
+    unchanged = " AND ".join(f"{name} <=> fact.{name}" for name in _FIGURES)
+    return pairs.where(f"NOT ({unchanged})").selectExpr(
+        "fact.fact_id",
+        "fact.load_no",
+        *ESTIMATES.key,
+        *(f"fact.{name} AS old_{name}" for name in _FIGURES),
+        *(f"{name} AS new_{name}" for name in _FIGURES),
+    )
 
 
 def list_members(read: Reader) -> DataFrame:

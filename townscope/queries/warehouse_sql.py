@@ -2,6 +2,7 @@
 
 from townscope.queries.ingest_sql import TRACED_FIGURES_OF_OFFERED_RELEASES
 from townscope.queries.inputs_sql import NAMED_FACTS
+from townscope.queries.maintenance_sql import REVISED_ESTIMATES
 
 _FINISHED = """
     (SELECT id FROM survey_years NATURAL JOIN ingest_checkpoints WHERE estimates_ingested)
@@ -15,6 +16,12 @@ FACTS_WITHOUT_IDS = f"""
     FROM estimates
 """
 
+OUTDATED_FACTS = f"""
+    SELECT place_fips, state_fips, county_fips, variable_id, dataset_id, year_id,
+           old_estimate, new_estimate
+    FROM ({REVISED_ESTIMATES}) WHERE action = 'updated'
+"""
+
 DIMENSION_MEMBERS = f"""
     WITH members(dimension, dataset_id, year_id, state_fips, member, label) AS (
         SELECT 'dataset', id, NULL, NULL, id, code FROM survey_datasets
