@@ -10,11 +10,14 @@ from collections.abc import Callable
 from dataclasses import dataclass
 
 import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from townscope.functions.columns import array_literal
 from townscope.functions.vectors import as_lists, map_vectors
-from townscope.models.moments import RANK_DECIMALS, TILE_FEATURES, measure
+from townscope.models.distances import squared_norms
+from townscope.models.moments import RANK_DECIMALS, TILE_FEATURES, Moments, measure
 from townscope.models.subspace import leading_axes
 from townscope.operators.features import FeatureMatrix, Scaling
 from townscope.sources.local import local_frame
@@ -37,6 +40,22 @@ class Components:
     axes: np.ndarray
     variance_ratios: np.ndarray
 
+    @classmethod
+    def of_axes(
+        cls, features: tuple[str, ...], scaling: Scaling, variances: np.ndarray, axes: np.ndarray
+    ) -> Components:
+        """Sign each axis so that its largest loading is positive; turn variances into shares."""
+        signs = np.array([np.sign(axis[np.abs(axis).argmax()]) for axis in axes])
+        total = np.count_nonzero(scaling.deviations) or np.nan
+        return cls(features, scaling, axes * signs[:, None], variances.clip(0.0) / total)
+
+    @classmethod
+    def of_moments(cls, features: tuple[str, ...], moments: Moments, count: int) -> Components:
+        """Return the `count` leading components of the rows that some moments describe."""
+        variances, vectors = np.linalg.eigh(np.nan_to_num(moments.correlations()))
+        leading = variances[::-1][:count], vectors.T[::-1][:count]
+        return cls.of_axes(features, moments.scaling(), *leading)
+
     def scores(self, matrix: FeatureMatrix) -> DataFrame:
         """Prepare, scale and project the rows of a matrix in one step; return keys and scores."""
         prepare = matrix.standardize(self.scaling).preparation()
@@ -52,6 +71,36 @@ class Components:
         columns = (f"scores[{index}] AS pc{index + 1}" for index in range(len(axes)))
         return points.withColumn("scores", scores).selectExpr(*points.columns, *columns)
 
+    def misfits(self, matrix: FeatureMatrix) -> DataFrame:
+        """Return each row's keys and how unusual it is, along the components and across them.
+
+        `leverage` is Hotelling's T squared: the sum of the squared scores, each divided by its
+        component's variance, if that has any. `residual` is the distance from the row to its
+        projection. `feature` is the one that the components predict worst, of equals the first, and
+        `excess` is its z-score less the predicted one.
+        """
+        prepare, axes = matrix.standardize(self.scaling).preparation(), self.axes
+        variances = np.nan_to_num(self.variance_ratios) * np.count_nonzero(self.scaling.deviations)
+        weights = 1 / np.where(variances.round(RANK_DECIMALS) > 0, variances, np.inf)
+
+        def judge(raw: np.ndarray) -> pa.Array:
+            z_scores = prepare(raw)
+            scores = z_scores @ axes.T
+            errors = z_scores - scores @ axes
+            worst = np.abs(errors).round(RANK_DECIMALS).argmax(axis=1)
+            columns = {
+                "leverage": scores**2 @ weights,
+                "residual": np.sqrt(squared_norms(errors)),
+                "worst": worst.astype(np.int32),
+                "excess": errors[np.arange(len(errors)), worst],
+            }
+            return pa.record_batch(columns).to_struct_array()
+
+        kind = "struct<leverage: double, residual: double, worst: int, excess: double>"
+        judged = matrix.rows.select(*matrix.keys, map_vectors(judge, kind, "raw").alias("fit"))
+        feature = array_literal(self.features, "string")[F.col("fit.worst")].alias("feature")
+        return judged.select(*matrix.keys, "fit.leverage", "fit.residual", feature, "fit.excess")
+
     def variance_table(self, spark: SparkSession) -> DataFrame:
         """Return each component's share of the variance, and the running total."""
         running = np.minimum(np.cumsum(self.variance_ratios), 1.0)
@@ -89,14 +138,7 @@ def principal_components(
     No array of all pairs of features is built for more than `tile_features` of them.
     """
     if len(matrix.features) <= tile_features:
-        moments = measure(matrix)
-        variances, vectors = np.linalg.eigh(np.nan_to_num(moments.correlations()))
-        scaling, variances, axes = moments.scaling(), variances[::-1], vectors.T[::-1]
-        variances, axes = variances[:count], axes[:count]
-    else:
-        scaling = matrix.scaling()
-        with matrix.standardize(scaling).cached() as z_scores:
-            variances, axes = leading_axes(z_scores, count)
-    signs = np.array([np.sign(axis[np.abs(axis).argmax()]) for axis in axes])
-    total = np.count_nonzero(scaling.deviations) or np.nan
-    return Components(matrix.features, scaling, axes * signs[:, None], variances.clip(0.0) / total)
+        return Components.of_moments(matrix.features, measure(matrix), count)
+    scaling = matrix.scaling()
+    with matrix.standardize(scaling).cached() as z_scores:
+        return Components.of_axes(matrix.features, scaling, *leading_axes(z_scores, count))

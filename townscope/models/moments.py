@@ -62,6 +62,17 @@ class Moments:
         margins = np.stack([means, np.einsum("ij,ij->j", centred, centred), *extremes])
         return cls(len(values), margins, centred[:, :height].T @ centred)
 
+    @classmethod
+    def from_row(cls, row: dict) -> Moments:
+        """Restore what `as_row` packed."""
+        products = np.frombuffer(row["products"]).reshape(row["height"], -1)
+        return cls(row["count"], np.frombuffer(row["margins"]).reshape(4, -1), products)
+
+    def as_row(self) -> dict:
+        """Pack the moments into columns that Spark can shuffle."""
+        arrays = {"margins": self.margins.tobytes(), "products": self.products.tobytes()}
+        return {"count": self.count, "height": len(self.products), **arrays}
+
     def merged(self, other: Moments) -> Moments:
         """Return the moments of both sets of rows together."""
         (means, squares, lows, highs), theirs = self.margins, other.margins
@@ -94,21 +105,14 @@ class Moments:
 
 
 def _as_batch(address: Sequence[int], tile: Moments) -> pa.RecordBatch:
-    row = dict(zip(_ADDRESS, address), count=tile.count, height=len(tile.products))
-    arrays = {"margins": tile.margins.tobytes(), "products": tile.products.tobytes()}
-    return pa.RecordBatch.from_pylist([row | arrays])
+    return pa.RecordBatch.from_pylist([dict(zip(_ADDRESS, address)) | tile.as_row()])
 
 
 def _merged(batches: Iterable[pa.RecordBatch]) -> tuple[Sequence[int], Moments]:
     """Merge the partial results for one tile, and return them with the address of the first."""
-
-    def restored(row: dict) -> Moments:
-        products = np.frombuffer(row["products"]).reshape(row["height"], -1)
-        return Moments(row["count"], np.frombuffer(row["margins"]).reshape(4, -1), products)
-
     rows = chain.from_iterable(batch.to_pylist() for batch in batches)
     first = next(rows)
-    tile = reduce(Moments.merged, map(restored, rows), restored(first))
+    tile = reduce(Moments.merged, map(Moments.from_row, rows), Moments.from_row(first))
     return [first[name] for name in _ADDRESS], tile
 
 

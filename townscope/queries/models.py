@@ -7,6 +7,8 @@ from townscope.functions.text import place_key
 from townscope.models import moments, neighbours, sweeps, tiers
 from townscope.models.components import Components, principal_components
 from townscope.models.plane import PlaneModel
+from townscope.models.regional import components_by
+from townscope.models.silhouette import row_silhouettes
 from townscope.operators.features import FeatureMatrix
 from townscope.operators.star import listed_place_rows
 from townscope.plans.refresh import refresh
@@ -60,6 +62,18 @@ def top_loadings(spark: SparkSession, data_dir: str) -> DataFrame:
     return _components(spark, data_dir).top_loadings(spark)
 
 
+def place_misfits(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Show how badly ten components describe each place, and on which feature they err most."""
+    matrix = rates(spark, data_dir)
+    return principal_components(matrix).misfits(matrix)
+
+
+def state_components(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Weigh every feature in the first two principal components of each state's own places."""
+    found = components_by(rates(spark, data_dir), "state_fips")
+    return found.withColumnRenamed("n_rows", "n_places")
+
+
 def panel_loadings(spark: SparkSession, data_dir: str) -> DataFrame:
     """Weigh every variable of every stored release in the first ten principal components."""
     return principal_components(release_panel(spark, data_dir)).loading_table(spark)
@@ -113,6 +127,15 @@ def approx_silhouette(spark: SparkSession, data_dir: str) -> DataFrame:
         return sweeps.silhouette_sweep(matrix, exact=False)
 
 
+def place_silhouettes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Give each place's exact silhouette in its tier, and the other tier that it is nearest to."""
+    with z_scores(spark, data_dir).cached() as matrix:
+        rows = row_silhouettes(matrix, tiers.fit_tiers(matrix))
+    own, other = (tiers.tier_name(F.col(name)) for name in ("cluster", "next_cluster"))
+    figures = "own_distance", "next_distance", "silhouette"
+    return rows.select(*PLACE, own, other.alias("next_tier"), *figures)
+
+
 def income_seeded_tiers(spark: SparkSession, data_dir: str) -> DataFrame:
     """Give each place a tier by k-means from the thirds of median income, with no seed."""
     with z_scores(spark, data_dir).cached() as matrix:
