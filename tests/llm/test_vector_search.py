@@ -6,10 +6,12 @@ from dataclasses import replace
 import numpy as np
 import pytest
 
-from tests.compare import assert_rows, rows_of
+from tests.compare import assert_rows, rows_of, rows_scanned
 from tests.llm import brute_force
+from townscope.llm import vector_search
 from townscope.llm.graph_partition import balanced_parts, neighbour_graph
-from townscope.llm.vector_search import build_index
+from townscope.llm.vector_search import build_index, load_index
+from townscope.operators.tiles import split_into_tiles
 from townscope.sources.local import local_frame
 
 
@@ -48,6 +50,45 @@ def test_clustered_data_needs_few_probes_for_its_recall(spark, lost_executors):
         assert score == pytest.approx(math.dist(vectors[query], vectors[match]), rel=1e-14)
 
 
+@pytest.fixture(scope="module")
+def two_levels(spark):
+    """Vectors of which a third are copies of one, and an index whose regions are cut again."""
+    vectors = dict(enumerate(clustered(6000, 80).tolist()))
+    vectors |= {6000 + n: vectors[1] for n in range(3000)}
+    rows = table(spark, vectors.items())
+    return vectors, rows, build_index(rows, parts=4, max_sample=1000, part_rows=100)
+
+
+def test_a_second_level_keeps_parts_small_and_the_recall(two_levels, lost_executors):
+    vectors, rows, index = two_levels
+    assert len(index.router.branches) == 4 and 50 <= index.router.parts <= 75
+    assert index.sizes.sum() == len(vectors) and np.sort(index.sizes)[-2] < 250
+    assert index.probes <= 8
+
+    truth = brute_force.nearest(vectors, range(0, 6000, 50))
+    found = rows_of(index.search(rows.where("vec_id % 50 = 0 AND vec_id < 6000")))
+    assert sorted(row[:2] for row in found) == [row[:2] for row in truth]
+    assert len({row[::2] for row in found} & {row[::2] for row in truth}) >= 0.9 * len(truth)
+    exact = replace(index, probes=index.router.parts).search(rows.where("vec_id IN (2, 7000)"))
+    assert_rows(exact, brute_force.nearest(vectors, [2, 7000]))
+
+
+def test_a_saved_index_answers_alike_and_reads_only_visited_parts(
+    spark, two_levels, tmp_path, monkeypatch
+):
+    def note_rows(visits, residents, *arguments):
+        scanned.append(rows_scanned(residents, "index"))
+        return split_into_tiles(visits, residents, *arguments)
+
+    vectors, rows, index = two_levels
+    query, path, scanned = rows.where("vec_id = 50"), str(tmp_path / "index"), []
+    expected = rows_of(index.search(query))
+    index.save(path, group_rows=100)
+    monkeypatch.setattr(vector_search, "split_into_tiles", note_rows)
+    assert_rows(load_index(spark, path).search(query), expected)
+    assert len(expected) == 10 and 0 < scanned[0] < 0.15 * len(vectors)
+
+
 def test_with_all_probes_the_search_is_exact_on_odd_rows(spark):
     rng = np.random.default_rng(1)
     # Points on a coarse grid tie often, far from the origin a matrix product cannot tell them

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import io
 from dataclasses import dataclass
 
 import numpy as np
@@ -54,6 +55,18 @@ class Router:
             optimizer.step(gradients, _RATE * (1 - update / updates))
         return router
 
+    @classmethod
+    def from_bytes(cls, packed: bytes) -> Router:
+        """Restore what `to_bytes` packed."""
+        arrays = np.load(io.BytesIO(packed))
+        return cls(arrays["centre"], float(arrays["scale"]), arrays["entry"], arrays["readout"])
+
+    def to_bytes(self) -> bytes:
+        """Pack the weights as NumPy's plain arrays, which load without running any code."""
+        packed = io.BytesIO()
+        np.savez(packed, **vars(self))
+        return packed.getvalue()
+
     @property
     def parts(self) -> int:
         """The number of parts."""
@@ -63,10 +76,6 @@ class Router:
         """Return a row for each vector that is highest for its most probable parts."""
         return self._features(self._inputs(vectors)) @ self.readout
 
-    def itineraries(self, vectors: np.ndarray) -> np.ndarray:
-        """Return all parts for each vector, the most probable first."""
-        return np.argsort(-self.logits(vectors), axis=1, kind="stable")
-
     def _inputs(self, vectors: np.ndarray) -> np.ndarray:
         limit = _FARTHEST * self.scale
         scaled = np.clip(vectors - self.centre, -limit, limit) / self.scale

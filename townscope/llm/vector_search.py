@@ -2,7 +2,8 @@
 
 The neighbour graph of a bounded sample is cut into balanced parts, and a small classifier, the
 router, extends that cut to all of space. Every row is filed under its most probable part. A query
-visits its several most probable parts, whose rows are reranked by their exact distance.
+visits its several most probable parts, whose rows are reranked by their exact distance. In a large
+table the parts are cut again in the same way; see `router_tree`.
 
 How many parts it takes depends on the data, so it is measured: rows that the router has not seen
 are searched by brute force in the whole index, and queries visit as many parts as those needed.
@@ -14,24 +15,26 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from townscope.functions.vectors import as_lists, as_matrix, map_vectors, pack
 from townscope.llm.batches import expand, run_offsets
 from townscope.llm.corpus import bounded_sample, steps
 from townscope.llm.router import Router
+from townscope.llm.router_tree import RouterTree, affordable_router, grow_tree
 from townscope.models.distances import rounding_error, squared_distances, squared_norms
-from townscope.operators.relational import top_per_key
+from townscope.operators.relational import runtime_filter, top_per_key
 from townscope.operators.tiles import TILE, split_into_tiles
 from townscope.sources.folders import materialize
+from townscope.sources.local import local_frame
 
 Rows = pa.Table | pa.RecordBatch
 
 _MATCHES = "query_id long, vec_id long, part int, score double"
+_MODEL = "root binary, branches map<int, binary>, sizes array<long>, probes int, recall double"
 _DISTANCES_AT_ONCE = 1 << 21
 _PAIRS_AT_ONCE = 1 << 13
-_MIN_SAMPLE_PER_PART = 16
 
 
 def _usable(rows: DataFrame) -> DataFrame:
@@ -86,7 +89,9 @@ def _ranked(matches: DataFrame, count: int) -> DataFrame:
     return top_per_key(matches, ["query_id"], ["score", "vec_id"], count)
 
 
-def _recall_by_probes(rows: DataFrame, router: Router, trials: pa.Table, count: int) -> np.ndarray:
+def _recall_by_probes(
+    rows: DataFrame, router: RouterTree, trials: pa.Table, count: int
+) -> np.ndarray:
     """Return the share of the trial rows' true neighbours that 1, 2 and more probes would find."""
 
     def search_all(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -107,7 +112,7 @@ class VectorIndex:
     """Written `rows` with their `part`. With `probes` parts a query, the trials had `recall`."""
 
     rows: DataFrame
-    router: Router
+    router: RouterTree
     sizes: np.ndarray
     probes: int
     recall: float
@@ -120,11 +125,16 @@ class VectorIndex:
         Euclidean distance, and ranks count from 1, with ties going to the smaller id. A query goes
         on to further parts until they hold `count` other rows, so it gets fewer matches only if
         there are no more. A task compares at most about `tile_rows` rows with as many queries, and
-        a part that has grown far beyond the others is split as well.
+        a part that has grown far beyond the others is split as well. If the queries visit few
+        parts, the others are left out of the scan.
         """
         router, sizes, probes = self.router, self.sizes, self.probes
 
         def route(vectors: np.ndarray) -> pa.Array:
+            pieces = math.ceil(len(vectors) * router.parts / _DISTANCES_AT_ONCE)
+            return pa.concat_arrays([visit(some) for some in np.array_split(vectors, pieces)])
+
+        def visit(vectors: np.ndarray) -> pa.Array:
             parts = router.itineraries(vectors)
             rows_before = np.cumsum(sizes[parts], axis=1) - sizes[parts]
             wanted = (np.arange(router.parts) < probes) | (rows_before <= count)
@@ -136,17 +146,38 @@ class VectorIndex:
             found = _rerank(visitors, residents, count) if len(residents) else ()
             return pa.Table.from_batches(found, pa.schema(fields.items()))
 
-        usable = _usable(queries).where(F.size("embedding") == len(router.centre))
+        usable = _usable(queries).where(F.size("embedding") == router.width)
         distinct = usable.groupBy("vec_id").agg(F.max("embedding").alias("embedding"))
         with steps(queries.sparkSession, "search") as keep:
             parts = map_vectors(route, "array<int>", "embedding")
             visits = keep(distinct.withColumn("part", parts)).withColumn("part", F.explode("part"))
             limits = tile_rows, min(tile_rows, 2 * math.ceil(sizes.mean()) + 1)
-            sides = split_into_tiles(visits, self.rows, ["part"], ["vec_id"], *limits)
+            visited = self.rows.where(runtime_filter(visits.select("part")))
+            sides = split_into_tiles(visits, visited, ["part"], ["vec_id"], *limits)
             visitors, residents = (side.groupBy("part", *TILE) for side in sides)
             ranked = _ranked(visitors.cogroup(residents).applyInArrow(rerank, _MATCHES), count)
             return materialize(ranked.selectExpr("query_id", "position AS rank", "vec_id", "score"))
 
+    def save(self, path: str, group_rows: int = 16_384) -> None:
+        """Write the index to a new folder, in order of parts and in row groups of `group_rows`.
+
+        The routers are written last, so a folder that lacks some rows cannot be loaded.
+        """
+        ordered = self.rows.repartitionByRange("part", "vec_id").sortWithinPartitions("part")
+        ordered.write.option("parquet.block.row.count.limit", group_rows).parquet(f"{path}/rows")
+        branches = [(region, each.to_bytes()) for region, each in self.router.branches.items()]
+        model = self.router.root.to_bytes(), branches, self.sizes, self.probes, self.recall
+        local_frame(self.rows.sparkSession, [model], _MODEL).write.parquet(f"{path}/model")
+
+
+def load_index(spark: SparkSession, path: str) -> VectorIndex:
+    """Open an index that `VectorIndex.save` wrote, in this application or another."""
+    model = spark.read.schema(_MODEL).parquet(f"{path}/model").first()
+    branches = {region: Router.from_bytes(each) for region, each in model.branches.items()}
+    router = RouterTree(Router.from_bytes(model.root), branches)
+    rows = spark.read.parquet(f"{path}/rows")
+    return VectorIndex(rows, router, np.array(model.sizes), model.probes, model.recall)
+
 
 def build_index(
     vectors: DataFrame,
@@ -155,31 +186,32 @@ def build_index(
     count: int = 10,
     max_sample: int = 8_192,
     max_trials: int = 256,
+    part_rows: int = 16_384,
 ) -> VectorIndex:
     """Index every row with a `vec_id` and an `embedding`, for finding `recall` of `count` nearest.
 
     The router is fitted on at most `max_sample` rows, and the probes are measured on at most
-    `max_trials` others, all chosen by hash. A small sample is cut into fewer than `parts`.
+    `max_trials` others, all chosen by hash. A small sample is cut into fewer than `parts`. If
+    those would average more than `part_rows` rows, each is cut again, on a sample of its own, into
+    at most `max_sample` / 16. The defaults keep parts at that size up to half a billion rows.
 
     A row takes no part if its id is null, if its vector is null, empty or zero or has a null or
     non-finite component, or if its length is not the commonest (of equals, the shortest). A
     repeated row counts once, and other columns are ignored. An empty index finds nothing.
     """
     usable, length = _usable(vectors), F.size("embedding")
-    width = usable.agg(F.mode(length, deterministic=True)).first()[0] or 1
+    lengths = usable.groupBy(length.alias("width")).count().orderBy(F.desc("count"), "width")
+    width, total = lengths.first() or (1, 0)
     usable = usable.where(length == width)
-    with steps(vectors.sparkSession, "index"):
+    with steps(vectors.sparkSession, "index") as keep:
         sample = bounded_sample(usable, max_sample + max_trials).toArrow()
         held_out = min(max_trials, len(sample) // 3)
         trials, fitting = sample[:held_out].sort_by("vec_id"), sample.slice(held_out, max_sample)
         points = _vectors(fitting) if len(fitting) else np.zeros((1, width))
-        affordable = math.ceil(len(points) / _MIN_SAMPLE_PER_PART)
-        router = Router.fit(points, min(parts, affordable), count)
-
-        def file(some: np.ndarray) -> pa.Array:
-            return pa.array(router.logits(some).argmax(axis=1), pa.int32())
-
-        rows = materialize(usable.withColumn("part", map_vectors(file, "int", "embedding")))
+        root = affordable_router(points, parts, count)
+        untried = usable.where(~F.col("vec_id").isin(trials["vec_id"].to_pylist()))
+        router = grow_tree(root, untried, total, part_rows, max_sample, count, keep)
+        rows = materialize(usable.withColumn("part", router.home()))
         sizes = np.zeros(router.parts, np.int64)
         for part, size in rows.groupBy("part").agg(F.count_distinct("vec_id")).collect():
             sizes[part] = size
