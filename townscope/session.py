@@ -18,6 +18,8 @@ SETTINGS = {
     # long description of each plan every time it adapts.
     "spark.sql.codegen.cache.maxEntries": "4000",
     "spark.sql.ui.explainMode": "simple",
+    # Every sort and aggregation of every task starts by clearing a page, by default of up to 64 MB.
+    "spark.buffer.pageSize": "4m",
     # Recording the Python call site of each column expression slows planning severalfold.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
