@@ -1,13 +1,13 @@
 """Silhouettes and misfits of single places, and components by state, against brute force."""
 
 import numpy as np
-import pandas as pd
 import pytest
 
 from tests import brute_force
 from tests.brute_force import distances
 from tests.compare import assert_rows, assert_scalable
 from tests.test_models import indexed, points
+from townscope import cli
 from townscope.models.components import principal_components
 from townscope.models.kmeans import measure
 from townscope.models.regional import components_by
@@ -15,7 +15,9 @@ from townscope.models.silhouette import row_silhouettes
 from townscope.models.tiers import TIERS
 from townscope.operators.features import FeatureMatrix
 from townscope.queries import models
+from townscope.queries.inputs import wide_matrix
 from townscope.sources.local import local_frame
+from townscope.sources.matrix_csv import export_matrix_csv
 
 
 def standings(vectors: np.ndarray, labels: np.ndarray) -> list[tuple]:
@@ -118,3 +120,14 @@ def test_state_components_explain_their_share_of_each_state(spark, small_dir):
         for number, (share, _) in enumerate(plain_components(rows.to_numpy(), 2), start=1)
     ]
     assert_rows(result.drop("feature", "loading").distinct(), expected)
+
+
+def test_the_diagnose_command_covers_every_awkward_place(spark, odd_dir, store, monkeypatch):
+    monkeypatch.setattr(cli, "build_session", lambda: spark)
+    export = export_matrix_csv(wide_matrix(spark, odd_dir), f"{store.root}/export")
+    cli.main(["diagnose", "--matrix", export, "--output", store.root, "--silhouettes"])
+    misfits = indexed(store.read("place_misfits"))
+    expected = indexed(models.place_misfits(spark, odd_dir))
+    assert np.allclose(misfits[["leverage", "residual"]], expected[["leverage", "residual"]])
+    assert indexed(store.read("place_silhouettes")).index.equals(expected.index)
+    assert not store.read("state_components").isEmpty()

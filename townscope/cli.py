@@ -149,6 +149,12 @@ def _study(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
     return study.run_study(matrix, variables, Store(spark, options.output), options.sweeps)
 
 
+def _diagnose(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
+    """Write the places and states of a CSV matrix with how well the study's models fit them."""
+    matrix = read_matrix_csv(spark, options.matrix)
+    return study.run_diagnostics(matrix, Store(spark, options.output), options.silhouettes)
+
+
 def _refresh(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
     """Run ingest, warehouse, reports and study, from the first stage that is out of date."""
     releases = options.datasets, options.years
@@ -251,6 +257,8 @@ def _parser() -> argparse.ArgumentParser:
         )
     tier_study = add("study", _study, "matrix", "store", "output")
     tier_study.add_argument("--sweeps", action="store_true", help="also score other values of k")
+    diagnose = add("diagnose", _diagnose, "matrix", "output")
+    diagnose.add_argument("--silhouettes", action="store_true", help="also score each place's tier")
     add("audit", _audit, "store", "output")
     add("backfill", _backfill, "store", "output")
     add("merge", _merge, "store", "log").add_argument("what", choices=_MERGES)

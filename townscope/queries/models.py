@@ -8,7 +8,6 @@ from townscope.models import moments, neighbours, sweeps, tiers
 from townscope.models.components import Components, principal_components
 from townscope.models.plane import PlaneModel
 from townscope.models.regional import components_by
-from townscope.models.silhouette import row_silhouettes
 from townscope.operators.features import FeatureMatrix
 from townscope.operators.star import listed_place_rows
 from townscope.plans.refresh import refresh
@@ -130,10 +129,7 @@ def approx_silhouette(spark: SparkSession, data_dir: str) -> DataFrame:
 def place_silhouettes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Give each place's exact silhouette in its tier, and the other tier that it is nearest to."""
     with z_scores(spark, data_dir).cached() as matrix:
-        rows = row_silhouettes(matrix, tiers.fit_tiers(matrix))
-    own, other = (tiers.tier_name(F.col(name)) for name in ("cluster", "next_cluster"))
-    figures = "own_distance", "next_distance", "silhouette"
-    return rows.select(*PLACE, own, other.alias("next_tier"), *figures)
+        return tiers.tier_silhouettes(matrix, tiers.fit_tiers(matrix))
 
 
 def income_seeded_tiers(spark: SparkSession, data_dir: str) -> DataFrame:
