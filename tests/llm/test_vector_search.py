@@ -89,6 +89,19 @@ def test_a_saved_index_answers_alike_and_reads_only_visited_parts(
     assert len(expected) == 10 and 0 < scanned[0] < 0.15 * len(vectors)
 
 
+def test_rows_from_elsewhere_are_added_and_found_with_more_probes(spark, two_levels):
+    vectors, _, index = two_levels
+    new = dict(enumerate(clustered(1000, 10).tolist(), start=10_000))
+    rows = table(spark, [*new.items(), (10_000, new[10_000]), (-1, None), (-2, [1.0])])
+    larger = index.extended(rows)
+    assert larger.sizes.sum() == len(vectors) + len(new) and larger.probes > index.probes
+
+    truth = brute_force.nearest(vectors | new, range(10_000, 11_000, 20))
+    found = rows_of(larger.search(rows.where("vec_id % 20 = 0")))
+    assert len({row[::2] for row in found} & {row[::2] for row in truth}) >= 0.9 * len(truth)
+    assert index.extended(rows.where("vec_id < 0")) is index
+
+
 def test_with_all_probes_the_search_is_exact_on_odd_rows(spark):
     rng = np.random.default_rng(1)
     # Points on a coarse grid tie often, far from the origin a matrix product cannot tell them

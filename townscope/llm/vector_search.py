@@ -158,6 +158,24 @@ class VectorIndex:
             ranked = _ranked(visitors.cogroup(residents).applyInArrow(rerank, _MATCHES), count)
             return materialize(ranked.selectExpr("query_id", "position AS rank", "vec_id", "score"))
 
+    def extended(
+        self, vectors: DataFrame, recall: float = 0.97, count: int = 10, max_trials: int = 256
+    ) -> "VectorIndex":
+        """Return the index with more rows, which are sifted and filed as the first ones were.
+
+        No router is fitted and no old row is rewritten. New rows may lie where the routers know
+        little, so up to `max_trials` of them are searched for, and the probes rise if they must.
+        """
+        router = self.router
+        usable = _usable(vectors).where(F.size("embedding") == router.width)
+        with steps(vectors.sparkSession, "index"):
+            added = materialize(usable.withColumn("part", router.home()))
+            trials = bounded_sample(added, max_trials).toArrow().sort_by("vec_id")
+            if not len(trials):
+                return self
+            rows = self.rows.unionByName(added)
+            return _measured(rows, router, trials, recall, count, self.probes)
+
     def save(self, path: str, group_rows: int = 16_384) -> None:
         """Write the index to a new folder, in order of parts and in row groups of `group_rows`.
 
@@ -170,6 +188,18 @@ class VectorIndex:
         local_frame(self.rows.sparkSession, [model], _MODEL).write.parquet(f"{path}/model")
 
 
+def _measured(
+    rows: DataFrame, router: RouterTree, trials: pa.Table, recall: float, count: int, least: int = 1
+) -> VectorIndex:
+    """Count the parts of filed rows, and take the fewest probes from `least` that give `recall`."""
+    sizes = np.zeros(router.parts, np.int64)
+    for part, size in rows.groupBy("part").agg(F.count_distinct("vec_id")).collect():
+        sizes[part] = size
+    recalls = _recall_by_probes(rows, router, trials, count)
+    probes = int(np.clip(np.searchsorted(recalls, recall) + 1, least, router.parts))
+    return VectorIndex(rows, router, sizes, probes, float(recalls[probes - 1]))
+
+
 def load_index(spark: SparkSession, path: str) -> VectorIndex:
     """Open an index that `VectorIndex.save` wrote, in this application or another."""
     model = spark.read.schema(_MODEL).parquet(f"{path}/model").first()
@@ -212,9 +242,4 @@ def build_index(
         untried = usable.where(~F.col("vec_id").isin(trials["vec_id"].to_pylist()))
         router = grow_tree(root, untried, total, part_rows, max_sample, count, keep)
         rows = materialize(usable.withColumn("part", router.home()))
-        sizes = np.zeros(router.parts, np.int64)
-        for part, size in rows.groupBy("part").agg(F.count_distinct("vec_id")).collect():
-            sizes[part] = size
-        recalls = _recall_by_probes(rows, router, trials, count)
-    probes = min(int(np.searchsorted(recalls, recall)) + 1, router.parts)
-    return VectorIndex(rows, router, sizes, probes, float(recalls[probes - 1]))
+        return _measured(rows, router, trials, recall, count)
