@@ -6,13 +6,14 @@ import duckdb
 import pytest
 
 from tests.builders import deliver, estimate, frame, lookup
-from tests.compare import assert_rows, rows_scanned
+from tests.compare import assert_rows, rows_of, rows_scanned
 from townscope import cli
-from townscope.operators.relational import rows_for_keys
+from townscope.operators import relational
+from townscope.operators.relational import rows_for_keys, runtime_filter
 from townscope.plans.browse import Release
 from townscope.plans.place_index import PLACE_FIGURES, PlaceIndex
 from townscope.sources.local import local_frame
-from townscope.tables import ESTIMATES, LOOKUP_REQUESTS
+from townscope.tables import ESTIMATES, LOOKUP_REQUESTS, PLACE
 
 FIGURES = 100_000
 
@@ -58,6 +59,52 @@ def test_a_runtime_filter_loses_no_row_of_odd_or_many_keys(spark):
     assert_rows(rows_for_keys(table, asked.limit(0)), [])
 
 
+def figures_of_towns(spark, states: int, places: int, variables: int):
+    """Figures of towns whose codes repeat in every state."""
+    return spark.range(states * places * variables).selectExpr(
+        f"id div {places * variables} AS state_fips",
+        f"id div {variables} % {places} AS place_fips",
+        f"concat('G_', id % {variables}) AS variable_id",
+        "'G' AS group_id",
+        "double(id) AS estimate",
+        "'acs5' AS dataset_id",
+        "1L AS year_id",
+    )
+
+
+def test_a_place_is_not_sought_in_the_other_asked_states(spark, store, configure):
+    configure({"parquet.block.row.count.limit": "100"})
+    figures = PlaceIndex(store).rebuild(figures_of_towns(spark, 20, 200, 10))
+    asked = [(state, 10 * state + 3) for state in range(20)]
+    keys = local_frame(spark, asked, "state_fips long, place_fips long")
+    paired, apart = (rows_for_keys(figures, keys, compound) for compound in (PLACE, ()))
+    assert rows_scanned(apart, PLACE_FIGURES.name) >= 0.9 * 40_000
+    assert rows_scanned(paired, PLACE_FIGURES.name) <= 0.1 * 40_000
+    assert_rows(paired.groupBy(*PLACE).count(), [(*place, 10) for place in asked])
+
+
+def test_a_large_table_is_narrowed_by_thousands_of_places(spark, store, configure, monkeypatch):
+    configure({"parquet.block.row.count.limit": "2000"})
+    figures = PlaceIndex(store).rebuild(figures_of_towns(spark, 2, 50_000, 1))
+    keys = spark.range(6000).selectExpr("id % 2 AS state_fips", "id AS place_fips")
+    # The table then counts as one of very many row groups.
+    monkeypatch.setattr(relational, "_ROW_GROUP_BYTES", 1)
+    found = rows_for_keys(figures, keys, PLACE)
+    assert rows_scanned(found, PLACE_FIGURES.name) <= 0.2 * FIGURES
+    assert_rows(found.select(*PLACE), [(place % 2, place) for place in range(6000)])
+
+
+@pytest.mark.parametrize(
+    "outers, limit, passing", [(50, 1, 3000), (50, 2, 2000), (50, 500, 50), (400, 500, 800)]
+)
+def test_a_runtime_filter_widens_when_its_lists_are_too_long(spark, outers, limit, passing):
+    table = spark.range(3000).selectExpr("id div 3 AS outer", "string(id % 3) AS inner")
+    asked = [*((n, str(n % 2)) for n in range(outers)), (None, "2"), (5, None)]
+    keys = local_frame(spark, asked, "outer long, inner string")
+    narrowed = rows_of(table.where(runtime_filter(keys, keys.columns, limit)))
+    assert len(narrowed) == passing and set(narrowed) >= set(asked[:outers])
+
+
 def test_the_index_finds_a_place_and_what_is_appended_later(spark, store, estimates):
     index = PlaceIndex(store)
     index.rebuild(estimates.union(estimates))

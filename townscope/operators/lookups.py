@@ -33,6 +33,7 @@ from townscope.tables import (
     ESTIMATES,
     GROUPS,
     OPTIONAL_CODES,
+    PLACE,
     PLACES,
     RELEASE,
     SCOPE,
@@ -228,7 +229,7 @@ class Lookups:
         )
         key = [*PLACES.key, "variable_id"]
         place_rows = self.read(ESTIMATES).where("county_fips IS NULL").select(*key, "estimate")
-        held = rows_for_keys(place_rows, asked.select(*key).dropna()).distinct()
+        held = rows_for_keys(place_rows, asked.select(*key).dropna(), PLACE).distinct()
         any_held = F.count("estimate").over(Window.partitionBy("request_id")) > 0
         source = F.when(any_held, "stored").otherwise("fetched")
         probed = materialize(asked.join(held, key, "left").withColumn("source", source))

@@ -1,5 +1,6 @@
 """Relational building blocks: keyed joins, winners per key, and selection by equalities."""
 
+from collections import defaultdict
 from collections.abc import Iterable, Iterator, Mapping, Sequence
 from contextlib import contextmanager
 from functools import reduce
@@ -10,8 +11,12 @@ from pyspark.sql import functions as F
 from townscope.functions.columns import matches, quoted, text_literal
 from townscope.sources.folders import materialize
 
-# A key column with more distinct values than this is left out of a runtime filter.
-_FILTER_VALUES = 500
+# A runtime filter lists a column's values while they are fewer than the table has row groups, which
+# take roughly so many bytes each. It allows for no fewer values, and no more, than these.
+_ROW_GROUP_BYTES = 256 << 10
+_FILTER_VALUES, _MAX_FILTER_VALUES = 500, 20_000
+# Long lists are cheap to plan and to test, but many alternative lists are not.
+_MAX_FILTER_LISTS = 64
 
 
 def union_all(frames: Iterable[DataFrame]) -> DataFrame:
@@ -25,10 +30,13 @@ def spread(scan: DataFrame) -> DataFrame:
     return scan.repartition(cores) if 2 * scan.rdd.getNumPartitions() <= cores else scan
 
 
+def _planned_bytes(rows: DataFrame) -> int:
+    return int(str(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
+
+
 def fits_broadcast(rows: DataFrame) -> bool:
     """Tell whether the planner's size for some stored rows is within the session's threshold."""
-    size = rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()
-    return int(str(size)) <= rows.sparkSession._jconf.autoBroadcastJoinThreshold()
+    return _planned_bytes(rows) <= rows.sparkSession._jconf.autoBroadcastJoinThreshold()
 
 
 @contextmanager
@@ -83,25 +91,63 @@ def join_on(
     return left.join(right, keys, how).drop("_hash", "_nullable")
 
 
-def runtime_filter(keys: DataFrame) -> Column:
+def _few_values(
+    keys: DataFrame, groups: Sequence[Sequence[str]], limit: int
+) -> dict[int, list[list[str]]]:
+    """Return as text the distinct values of each group of columns that has at most `limit`."""
+    texts = (F.array(*(F.col(quoted(name)).cast("string") for name in each)) for each in groups)
+    values = keys.select(F.posexplode(F.array(*texts)).alias("number", "value")).distinct()
+    few = values.groupBy("number").count().where(F.col("count") <= limit)
+    found = defaultdict(list)
+    # `few` has a row for each group at most.
+    for number, value in sorted(values.join(F.broadcast(few), "number", "semi").collect()):
+        found[number].append(value)
+    return found
+
+
+def _any_of(tests: Sequence[str]) -> str:
+    """Join tests by OR in a balanced tree; a long chain would overflow the planner's stack."""
+    half = len(tests) // 2
+    return f"({_any_of(tests[:half])} OR {_any_of(tests[half:])})" if half else tests[0]
+
+
+def _one_of(columns: Sequence[tuple[str, str]], values: Sequence[Sequence[str]]) -> str:
+    """Return a test for some combinations of values, in the only forms that Parquet can use."""
+    (name, kind), *inner = columns
+    beneath = defaultdict(list)
+    for first, *rest in values:
+        beneath[f"CAST({text_literal(first)} AS {kind})"].append(rest)
+    if not inner:
+        return f"{quoted(name)} IN ({', '.join(beneath)})"
+    return _any_of([f"({quoted(name)} = {v} AND {_one_of(inner, beneath[v])})" for v in beneath])
+
+
+def filter_limit(table: DataFrame) -> int:
+    """Return how many values are worth listing in a `runtime_filter` for a stored table."""
+    return min(max(_planned_bytes(table) // _ROW_GROUP_BYTES, _FILTER_VALUES), _MAX_FILTER_VALUES)
+
+
+def runtime_filter(
+    keys: DataFrame, compound: Sequence[str] = (), limit: int = _FILTER_VALUES
+) -> Column:
     """Return a condition that all rows with one of some keys meet, and that a Parquet scan can use.
 
-    It lists the values of each key column that has few. A scan then skips folders by their names,
-    and row groups by their statistics and Bloom filters, which no join lets it do.
+    It lists the values of each key column that has at most `limit`. A scan then skips folders by
+    their names, and row groups by their statistics, dictionaries and Bloom filters, which no join
+    lets it do. The `compound` columns are listed as combinations too, so that a place is not also
+    sought in every other asked state. A key with a null matches nothing.
     """
-    texts = F.array(*(F.col(quoted(name)).cast("string") for name in keys.columns))
-    values = keys.select(F.posexplode(texts).alias("column", "value")).dropna().distinct()
-    found = top_per_key(values, ["column"], ["value"], _FILTER_VALUES + 1).collect()
-    tests = ["true"]
-    for column, (name, kind) in enumerate(keys.dtypes):
-        literals = (text_literal(row.value) for row in found if row.column == column)
-        listed = [f"CAST({literal} AS {kind})" for literal in literals]
-        if len(listed) <= _FILTER_VALUES:
-            tests.append(f"{quoted(name)} IN ({', '.join(listed)})" if listed else "false")
-    return F.expr(" AND ".join(tests))
-
-
-def rows_for_keys(table: DataFrame, keys: DataFrame) -> DataFrame:
+    whole, kinds = keys.dropna(), dict(keys.dtypes)
+    groups = [[name] for name in keys.columns] + ([compound] if compound else [])
+    tests = [
+        _one_of([(name, kinds[name]) for name in groups[number]], values)
+        for number, values in _few_values(whole, groups, limit).items()
+        if len({tuple(value[:-1]) for value in values}) <= _MAX_FILTER_LISTS
+    ]
+    return F.expr(" AND ".join(tests)) if tests else F.lit(not whole.isEmpty())
+
+
+def rows_for_keys(table: DataFrame, keys: DataFrame, compound: Sequence[str] = ()) -> DataFrame:
     """Return the rows of a large table that have one of some keys.
 
     The distinct keys are written out first. The planner then knows their true size, and broadcasts
@@ -109,7 +155,8 @@ def rows_for_keys(table: DataFrame, keys: DataFrame) -> DataFrame:
     `runtime_filter` narrows the scan.
     """
     wanted = materialize(keys.distinct())
-    return table.where(runtime_filter(wanted)).join(wanted, keys.columns, "semi")
+    narrowed = table.where(runtime_filter(wanted, compound, filter_limit(table)))
+    return narrowed.join(wanted, keys.columns, "semi")
 
 
 def without_copies(rows: DataFrame, key: Sequence[str]) -> DataFrame:

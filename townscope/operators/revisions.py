@@ -23,7 +23,7 @@ from townscope.operators.relational import (
 )
 from townscope.operators.releases import with_year_id
 from townscope.sources.folders import materialize
-from townscope.tables import AREA, ESTIMATES, OPTIONAL_CODES, PLACES, RELEASE, SCOPE, Reader
+from townscope.tables import AREA, ESTIMATES, OPTIONAL_CODES, PLACE, PLACES, RELEASE, SCOPE, Reader
 
 FIGURE = (*SCOPE, *AREA, "variable_id")
 
@@ -164,7 +164,7 @@ def batch_outcomes(batches: DataFrame, read: Reader) -> DataFrame:
         F.bool_and(F.expr(" AND ".join(each.table.name for each in parents))).alias("has_parents"),
     )
     # Only the estimates of the batches' own places can clash, and only those are shuffled.
-    nearby = rows_for_keys(read(ESTIMATES), batches.select(*PLACES.key))
+    nearby = rows_for_keys(read(ESTIMATES), batches.select(*PLACES.key), PLACE)
     stored_cells = join_on(cells, nearby, FIGURE, "semi", OPTIONAL_CODES)
     summaries = flag_matches(summaries, stored_cells.select("response_id").distinct(), "stored")
     refusal = first_that_applies(

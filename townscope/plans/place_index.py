@@ -40,7 +40,7 @@ class PlaceIndex:
     def append(self, estimates: DataFrame) -> DataFrame:
         """Add and return the place rows whose key is new. Only their own places are searched."""
         offered = materialize(_place_figures(estimates))
-        held = rows_for_keys(self.store.read_or_empty(PLACE_FIGURES), offered.select(*PLACE))
+        held = rows_for_keys(self.store.read_or_empty(PLACE_FIGURES), offered.select(*PLACE), PLACE)
         new = join_on(offered, held, ESTIMATES.key, "anti", ["county_fips"], unique=True)
         return self.store.append(PLACE_FIGURES, new.repartitionByRange(*PLACE, "variable_id"))
 
@@ -65,5 +65,5 @@ class PlaceIndex:
         """
         requests = route_requests(log, "estimates", *PLACE).dropna()
         asked = materialize(requests.groupBy(*PLACE).agg(F.count("*").alias("n_requests")))
-        figures = rows_for_keys(self.store.read(PLACE_FIGURES), asked.select(*PLACE))
+        figures = rows_for_keys(self.store.read(PLACE_FIGURES), asked.select(*PLACE), PLACE)
         return asked.join(figures, list(PLACE), "left")
