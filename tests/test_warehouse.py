@@ -144,6 +144,29 @@ def test_a_load_reads_only_its_releases_and_never_shuffles_the_stored_facts(
     assert not [table for table in spark.catalog.listTables() if not table.isTemporary]
 
 
+def test_a_small_load_reads_only_the_row_groups_of_its_areas(spark, store, configure, monkeypatch):
+    def note_rows(staged, facts):
+        scanned.append(rows_scanned(facts, FACTS.name))
+        plans.append(plan_of(absent_facts(staged, facts)))
+        return absent_facts(staged, facts)
+
+    configure({"parquet.block.row.count.limit": "200"})
+    variables, scanned, plans = [f"G_{line}" for line in range(20)], [], []
+    first = [estimate(place, name, 1) for place in range(3000) for name in variables]
+    first.append(estimate(None, "G_0", 1, county_fips=7))
+    warehouse.merge_facts(store, lambda _: frame(spark, ESTIMATES, first), load_no=1)
+    second = [estimate(place, name, 2) for place in (7, 3000) for name in ("G_0", "G_20")]
+    second += [estimate(None, "G_0", 2, county_fips=county) for county in (7, 8)]
+    monkeypatch.setattr(warehouse, "absent_facts", note_rows)
+    added = warehouse.merge_facts(store, lambda _: frame(spark, ESTIMATES, second), load_no=2)
+
+    new = [(7, None, "G_20"), (3000, None, "G_0"), (3000, None, "G_20"), (None, 8, "G_0")]
+    assert_rows(added.select("place_fips", "county_fips", "variable_id"), new)
+    assert 0 < scanned[0] <= 0.1 * len(first)
+    stored_side = re.split(r"\n +\+- Sort \[held_", plans[0])[1]
+    assert "Bucketed: true" in stored_side and "Exchange" not in stored_side
+
+
 def test_facts_without_buckets_are_bucketed_by_the_next_load(spark, store):
     old = {**estimate(1, POPULATION, 1), "fact_id": 7, "load_no": 1}
     frame(spark, FACTS, [old]).write.parquet(f"{store.root}/{FACTS.name}.parquet")

@@ -7,7 +7,7 @@ is done. The number of buckets is kept in a folder name. To any other reader thi
 
 import re
 import uuid
-from collections.abc import Iterator, Sequence
+from collections.abc import Iterator, Mapping, Sequence
 from contextlib import contextmanager
 from urllib.parse import unquote
 
@@ -40,14 +40,16 @@ def with_bucket_columns(rows: DataFrame, table: Table) -> DataFrame:
     return rows.withColumns({name: F.expr(sql) for name, sql in table.bucket_by.items()})
 
 
-def write_buckets(rows: DataFrame, table: Table, folders: Sequence[str], path: str) -> None:
+def write_buckets(
+    rows: DataFrame, table: Table, folders: Sequence[str], path: str, options: Mapping[str, object]
+) -> None:
     """Write one sorted file per folder and bucket. By default a shuffle partition is a bucket."""
     spark, columns = rows.sparkSession, list(table.bucket_by)
     count = table.buckets or int(spark.conf.get("spark.sql.shuffle.partitions"))
     writer = with_bucket_columns(rows, table).repartition(count, *columns).write
     with _table_name(spark) as name:
         writer.partitionBy(*folders).bucketBy(count, *columns).sortBy(*columns).saveAsTable(
-            name, "parquet", path=f"{path}/buckets={count}"
+            name, "parquet", path=f"{path}/buckets={count}", **options
         )
 
 

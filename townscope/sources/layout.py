@@ -17,7 +17,7 @@ _BLOOM_FILTER_VALUES = 4_096
 def _parquet_options(spark: SparkSession, table: Table) -> dict[str, object]:
     """Return the writer's options. The session's own limit on row groups takes precedence."""
     options = {}
-    if table.sort_by:
+    if table.sort_by or table.bucket_by:
         options[_ROW_GROUP_SETTING] = spark.conf.get(_ROW_GROUP_SETTING, str(ROW_GROUP_ROWS))
     for name in table.bloom_by:
         # Parquet leaves the filter out wherever a column fits a dictionary.
@@ -29,13 +29,13 @@ def _parquet_options(spark: SparkSession, table: Table) -> dict[str, object]:
 
 def write_files(rows: DataFrame, table: Table, folders: Sequence[str], path: str) -> None:
     """Write rows to a new path as their table declares, with a level for each of `folders`."""
+    options = _parquet_options(rows.sparkSession, table)
     if table.bucket_by:
-        write_buckets(rows, table, folders, path)
+        write_buckets(rows, table, folders, path, options)
         return
     if table.cluster_by:
         # Unlike a repartitioning, a rebalancing splits a hot key and merges small files.
         rows = rows.hint("rebalance", *table.cluster_by)
     if table.sort_by:
         rows = rows.sortWithinPartitions(*folders, *table.sort_by)
-    options = _parquet_options(rows.sparkSession, table)
     rows.write.options(**options).partitionBy(*folders).parquet(path)
