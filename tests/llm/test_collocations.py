@@ -8,7 +8,7 @@ import pytest
 from hypothesis import given
 from hypothesis import strategies as st
 
-from tests.compare import assert_rows
+from tests.compare import assert_rows, rows_of
 from tests.llm import brute_force
 from townscope.llm import frequent_phrases as phrases
 from townscope.llm.collocations import mine_collocations, rank_phrases
@@ -72,6 +72,7 @@ def test_frequent_keys_survive_any_order_of_merges(streams, threshold, rng):
 def test_frequent_phrases_are_counted_exactly(spark, monkeypatch, lost_executors, settings):
     monkeypatch.setattr(phrases, "_KEYS_PER_MERGE", 50)
     monkeypatch.setattr(phrases, "_HELD_TALLIES", 50)
+    monkeypatch.setattr(phrases, "_KEYS_PER_FILTER_BYTE", 10**6)
     expected = [
         (lang, " ".join(phrase), n)
         for lang, counts in brute_force.phrase_counts(texts()).items()
@@ -103,3 +104,28 @@ def test_scores_are_exact_beyond_64_bits(spark):
     counts = [("en", "", n), ("en", "a b", a), ("en", "a", left), ("en", "b", right)]
     ranked = rank_phrases(local_frame(spark, counts, "lang string, phrase string, count long"))
     assert_rows(ranked, [("en", 1, "a b", a, left, right, n, 999)])
+
+
+@pytest.mark.parametrize("min_count, part_bytes", [(4, 1 << 20), (300, 10_000)])
+def test_survivors_that_outgrow_the_filter_are_joined_and_rare_phrases_stay_behind(
+    spark, monkeypatch, configure, lost_executors, min_count, part_bytes
+):
+    def note_tallies(*arguments):
+        tallies = count_by_lots(*arguments)
+        tallied.update(row[:2] for row in rows_of(tallies) if row[1])
+        return tallies
+
+    count_by_lots, tallied = phrases._count_by_lots, set()
+    configure({"spark.sql.execution.arrow.maxRecordsPerBatch": "40"})
+    monkeypatch.setattr(phrases, "_count_by_lots", note_tallies)
+    monkeypatch.delattr(phrases, "_bloom_filter")
+    # Some lots have no word at all.
+    rows = [*texts(), *[("de", None)] * 200]
+    every = [
+        (lang, " ".join(phrase), n)
+        for lang, counts in brute_force.phrase_counts(rows).items()
+        for phrase, n in counts.items()
+    ]
+    found = phrases.frequent_phrases(documents(spark, rows), 5, min_count, part_bytes, 8)
+    assert_rows(found, [row for row in every if row[2] >= min_count])
+    assert 0 < len(tallied) < 0.25 * len(every)

@@ -6,17 +6,20 @@
    divided by the threshold, so every frequent n-gram survives. Keys that collide only gain.
 3. The survivors become a Bloom filter of bounded size. A second pass counts, by their text, the
    n-grams that pass it. A rare one that slips through costs a shuffled row and nothing else.
+
+A very large corpus has more survivors than one filter can tell apart. Nothing is broadcast then:
+each *lot* of texts asks the partitions which of its own keys survived, and gets a filter of those.
 """
 
 import math
-from collections.abc import Iterable, Iterator
+from collections.abc import Callable, Iterable, Iterator
 from functools import partial
-from itertools import groupby
+from itertools import groupby, pairwise
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark import Broadcast
+from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -24,7 +27,7 @@ from townscope.llm.batches import expand, flat_bytes, offsets_of, run_offsets, t
 from townscope.llm.corpus import steps
 from townscope.llm.hashing import PrefixHashes, mix
 from townscope.llm.misra_gries import Summary
-from townscope.sources.folders import materialize
+from townscope.sources.folders import Keep, materialize
 
 UNKNOWN_LANGUAGE = "und"
 
@@ -34,8 +37,12 @@ _IS_STOP = np.isin(np.arange(256), list(_STOPS))
 _IN_WORD = ~np.isin(np.arange(256), list(_STOPS + _BLANKS))
 
 _TALLY = ["lang", "phrase", "count"]
+_TALLY_SCHEMA = "lang string, phrase string, count long"
+_LOT_KEYS = "part int, keys binary, lot long"
 _KEYS_PER_MERGE = 1 << 19
 _BITS_PER_KEY = 4
+# A filter that is this full lets about one rare key in thirty pass.
+_KEYS_PER_FILTER_BYTE = 1
 # Nearly every stretch of text has the same frequent phrases, so a counting task takes much text
 # and adds up its own tallies, holding this many at most.
 _COUNTING_TASK_BYTES = 256 << 20
@@ -115,7 +122,7 @@ def _filter_entries(keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
 
 
 def _summarize(batches: Iterable[pa.RecordBatch], min_count: int) -> Iterator[pa.RecordBatch]:
-    """Yield the filter entries of each partition's survivors. Its masses come before its counts."""
+    """Yield the packed `keys` that survive in each `part`. Its masses come before its counts."""
     rows = (row for batch in batches for row in batch.to_pylist())
     for part, group in groupby(rows, lambda row: row["part"]):
         mass, pending, waiting = 0, [], 0
@@ -128,27 +135,43 @@ def _summarize(batches: Iterable[pa.RecordBatch], min_count: int) -> Iterator[pa
             if waiting >= max(capacity, _KEYS_PER_MERGE):
                 pending, waiting = [Summary.merge(pending, capacity)], 0
         survivors = Summary.merge(pending, capacity).reaching(min_count)
-        yield pa.record_batch(list(_filter_entries(survivors | part << 32)), ["code", "bits"])
+        packed = [survivors.astype(np.uint32).tobytes()]
+        yield pa.record_batch({"part": pa.array([part], pa.int32()), "keys": packed})
+
+
+def _unpacked(rows: pa.RecordBatch) -> np.ndarray:
+    """Return the whole keys of rows that each have a `part` and its packed `keys`."""
+    data, offsets = flat_bytes(rows["keys"])
+    parts = np.repeat(rows["part"].to_numpy().astype(np.uint64), np.diff(offsets) // 4)
+    return parts << 32 | data.view(np.uint32)
+
+
+def _empty_filter(most_words: int) -> np.ndarray:
+    return np.zeros(2 ** (max(most_words, 1).bit_length() - 1), np.int64)
+
+
+def _bloom_filter(survivors: DataFrame, most_words: int) -> np.ndarray:
+    """Return a filter of up to so many words of 64 bits. Spark sets the bits."""
 
+    def list_entries(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in filter(len, batches):
+            yield pa.record_batch(list(_filter_entries(_unpacked(batch))), ["code", "bits"])
 
-def _bloom_filter(survivors: DataFrame, max_bytes: int) -> np.ndarray:
-    """Return a word of 64 bits for every two survivors, or as many as fit. Spark sets the bits."""
-    size = 2 ** (max(min(survivors.count(), max_bytes // 8), 1).bit_length() - 1)
-    slot = F.col("code").bitwiseAND(size - 1).alias("slot")
-    filled = survivors.groupBy(slot).agg(F.bit_or("bits").alias("bits")).toArrow()
-    words = np.zeros(size, np.int64)
+    words = _empty_filter(most_words)
+    entries = survivors.mapInArrow(list_entries, "code long, bits long")
+    slot = F.col("code").bitwiseAND(len(words) - 1).alias("slot")
+    filled = entries.groupBy(slot).agg(F.bit_or("bits").alias("bits")).toArrow()
     words[filled["slot"].to_numpy()] = filled["bits"].to_numpy()
     return words
 
 
 def _count_survivors(
-    batches: Iterable[pa.RecordBatch], max_words: int, parts: int, survivors: Broadcast
+    batches: Iterable[pa.RecordBatch], max_words: int, parts: int, bloom: np.ndarray
 ) -> Iterator[pa.RecordBatch]:
     """Count each batch's n-grams that pass the filter, and its words under the empty phrase.
 
     An n-gram is numbered by its first n - 1 words' number and its last word's, never by a hash.
     """
-    bloom = survivors.value
     for words in map(_Words, filter(len, batches)):
         last, hashes, numbers = np.arange(len(words.seeds)), words.seeds, words.languages
         languages, width = words.language_names, max(len(words.vocabulary), 1)
@@ -196,6 +219,63 @@ def _added_up(tallies: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield from totals(held)
 
 
+def _in_lot(rows: pa.RecordBatch, lot: int) -> pa.RecordBatch:
+    return rows.append_column("lot", pa.array(np.full(len(rows), lot, np.int64)))
+
+
+def _number_lots(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Make each batch a lot, so lots are bounded in bytes however often a text repeats."""
+    for lot, batch in enumerate(batches, TaskContext.get().partitionId() << 32):
+        yield _in_lot(batch, lot)
+
+
+def _ask(batches: Iterable[pa.RecordBatch], deal: Callable) -> Iterator[pa.RecordBatch]:
+    """Yield the keys of each lot by partition, packed as `deal` packs them."""
+    for batch in filter(len, batches):
+        lots = batch["lot"].to_numpy()
+        for start, end in pairwise(run_offsets(lots)):
+            dealt, _ = deal([batch.slice(start, end - start)])
+            yield _in_lot(dealt.select(["part", "keys"]), lots[start])
+
+
+def _answer(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Keep the asked keys that survived. A partition's survivors come first, and have no lot."""
+    known = np.empty(0, np.uint32)
+    for batch in batches:
+        answers = []
+        for row in batch.to_pylist():
+            keys = np.frombuffer(row["keys"], np.uint32)
+            if row["lot"] is None:
+                known = keys
+            elif len(known):
+                found = keys[known.take(np.searchsorted(known, keys), mode="clip") == keys]
+                answers += [row | {"keys": found.tobytes()}] if len(found) else []
+        yield pa.RecordBatch.from_pylist(answers, batch.schema)
+
+
+def _count_by_lots(
+    texts: DataFrame, survivors: DataFrame, parts: int, deal: Callable, count: Callable, keep: Keep
+) -> DataFrame:
+    """Return the tallies of the second pass, where no task holds more than a lot's survivors.
+
+    The lots are written first, so a recomputed task cannot put a text under another's filter.
+    """
+
+    def count_lot(rows: pa.Table, answers: pa.Table) -> pa.Table:
+        bloom = _empty_filter(answers["keys"].nbytes // 4)
+        for batch in filter(len, answers.to_batches()):
+            codes, bits = _filter_entries(_unpacked(batch))
+            np.bitwise_or.at(bloom, codes & (len(bloom) - 1), bits)
+        return pa.Table.from_batches(count(rows.to_batches(), bloom))
+
+    lots = keep(texts.mapInArrow(_number_lots, "lang string, text string, lot long"))
+    asked = lots.mapInArrow(partial(_ask, deal=deal), _LOT_KEYS)
+    both = asked.unionByName(survivors, allowMissingColumns=True).repartitionById(parts, "part")
+    answered = keep(both.sortWithinPartitions("part", "lot").mapInArrow(_answer, _LOT_KEYS))
+    met = lots.groupBy("lot").cogroup(answered.groupBy("lot"))
+    return met.applyInArrow(count_lot, _TALLY_SCHEMA)
+
+
 def frequent_phrases(
     docs: DataFrame,
     max_words: int = 5,
@@ -210,8 +290,9 @@ def frequent_phrases(
     spaces; occurrences may overlap. The empty phrase counts all words of its language. A null
     `lang` is `UNKNOWN_LANGUAGE`, a null text is empty, and every row counts, repeated or not.
 
-    There is a hash partition for every `part_bytes` of text, which bounds a summary, and the filter
-    that is broadcast has at most `filter_bytes`. Neither changes the result.
+    There is a hash partition for every `part_bytes` of text, which bounds a summary. The survivors
+    are counted, and broadcast only if they fit a filter of `filter_bytes`; otherwise the texts and
+    their keys are each shuffled once more. Neither setting changes the result.
     """
     if min(max_words, min_count) < 1:
         raise ValueError("max_words and min_count must be positive")
@@ -220,20 +301,29 @@ def frequent_phrases(
     texts = docs.select(language.alias("lang"), "text")
     size = texts.agg(F.sum(F.octet_length("text"))).first()[0] or 0
     parts = max(math.ceil(size / part_bytes), int(spark.conf.get("spark.sql.shuffle.partitions")))
+    deal = partial(_deal_counts, max_words=max_words, min_count=min_count, parts=parts)
+
+    def count(batches: Iterable[pa.RecordBatch], bloom: np.ndarray) -> Iterator[pa.RecordBatch]:
+        return _added_up(_count_survivors(batches, max_words, parts, bloom))
+
+    def frequent(tallies: DataFrame) -> DataFrame:
+        totals = tallies.groupBy("lang", "phrase").agg(F.sum("count").alias("count"))
+        return materialize(totals.where(F.col("count") >= min_count))
+
     with steps(spark, "phrases") as keep:
-        deal = partial(_deal_counts, max_words=max_words, min_count=min_count, parts=parts)
         dealt = texts.mapInArrow(deal, "part int, mass long, keys binary, counts binary")
         ordered = dealt.repartitionById(parts, "part").sortWithinPartitions("part", F.desc("mass"))
         summarize = partial(_summarize, min_count=min_count)
-        survivors = keep(ordered.mapInArrow(summarize, "code long, bits long"))
-        bloom = spark.sparkContext.broadcast(_bloom_filter(survivors, filter_bytes))
-        tasks = max(math.ceil(size / _COUNTING_TASK_BYTES), spark.sparkContext.defaultParallelism)
+        survivors = keep(ordered.mapInArrow(summarize, "part int, keys binary"))
+        surviving = (survivors.agg(F.sum(F.length("keys"))).first()[0] or 0) // 4
+        if surviving > filter_bytes * _KEYS_PER_FILTER_BYTE:
+            return frequent(_count_by_lots(texts, survivors, parts, deal, count, keep))
+        context = spark.sparkContext
+        shared = context.broadcast(_bloom_filter(survivors, min(surviving, filter_bytes // 8)))
+        tasks = max(math.ceil(size / _COUNTING_TASK_BYTES), context.defaultParallelism)
         try:
-            tallies = texts.coalesce(tasks).mapInArrow(
-                lambda batches: _added_up(_count_survivors(batches, max_words, parts, bloom)),
-                "lang string, phrase string, count long",
-            )
-            totals = tallies.groupBy("lang", "phrase").agg(F.sum("count").alias("count"))
-            return materialize(totals.where(F.col("count") >= min_count))
+            merged = texts.coalesce(tasks)
+            tallies = merged.mapInArrow(lambda rows: count(rows, shared.value), _TALLY_SCHEMA)
+            return frequent(tallies)
         finally:
-            bloom.destroy()
+            shared.destroy()
