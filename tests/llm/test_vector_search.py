@@ -10,6 +10,7 @@ from tests.compare import assert_rows, rows_of, rows_scanned
 from tests.llm import brute_force
 from townscope.llm import vector_search
 from townscope.llm.graph_partition import balanced_parts, neighbour_graph
+from townscope.llm.probing import Trials, is_visited
 from townscope.llm.vector_search import build_index, load_index
 from townscope.operators.tiles import split_into_tiles
 from townscope.sources.local import local_frame
@@ -26,6 +27,32 @@ def table(spark, rows):
     return vectors.selectExpr("*", "'mine' AS part", "'mine' AS score", "'mine' AS query_id")
 
 
+def mean_visits(index, vectors: dict) -> float:
+    _, odds = index.router.itineraries(np.unique(list(vectors.values()), axis=0))
+    return is_visited(odds, index.probes, index.cutoff).sum(axis=1).mean()
+
+
+def test_only_a_query_on_a_border_visits_further_parts():
+    odds = np.log([[0.98, 0.01, 0.01], [0.9, 0.06, 0.04], [0.4, 0.35, 0.25]])
+    trials = Trials(odds, np.full((3, 3), 100), np.array([[10, 0, 0], [9, 1, 0], [4, 3, 3]]))
+    assert trials.fewest_probes(0.95) == 3
+    plan = trials.cheapest(0.95)
+    assert plan == (1, np.log(0.25))
+    assert (trials.recall(*plan), trials.rows_compared(*plan)) == (29 / 30, 500)
+    assert replace(trials, hits=0 * trials.hits).cheapest(0.95) == (3, math.inf)
+
+
+@pytest.mark.parametrize("recall", [0.0, 0.5, 0.97, 1.0])
+def test_misleading_probabilities_cost_neither_recall_nor_rows(recall):
+    rng, shape = np.random.default_rng(4), (50, 30)
+    odds = -np.sort(rng.integers(20, size=shape)).astype(np.float32)
+    trials = Trials(odds, rng.integers(100, size=shape), rng.poisson(0.3, shape))
+    plan, probes = trials.cheapest(recall), trials.fewest_probes(recall)
+    assert trials.recall(*plan) >= recall
+    assert probes == min(n for n in range(1, 31) if trials.recall(n, math.inf) >= recall)
+    assert trials.rows_compared(*plan) <= trials.rows_compared(probes, math.inf)
+
+
 @pytest.mark.parametrize("parts", [1, 7, 16])
 def test_parts_are_balanced_and_few_edges_cross(parts):
     points = clustered(1600, 16)
@@ -40,7 +67,7 @@ def test_clustered_data_needs_few_probes_for_its_recall(spark, lost_executors):
     rows = table(spark, vectors.items())
     index = build_index(rows, max_sample=1500)
     assert index.sizes.sum() == len(vectors)
-    assert index.probes <= 8 and index.recall >= 0.97
+    assert index.probes <= mean_visits(index, vectors) <= 8 and index.recall >= 0.97
 
     truth = brute_force.nearest(vectors, range(0, len(vectors), 50))
     found = rows_of(index.search(rows.where("vec_id % 50 = 0")))
@@ -63,7 +90,7 @@ def test_a_second_level_keeps_parts_small_and_the_recall(two_levels, lost_execut
     vectors, rows, index = two_levels
     assert len(index.router.branches) == 4 and 50 <= index.router.parts <= 75
     assert index.sizes.sum() == len(vectors) and np.sort(index.sizes)[-2] < 250
-    assert index.probes <= 8
+    assert index.probes <= mean_visits(index, vectors) <= 8
 
     truth = brute_force.nearest(vectors, range(0, 6000, 50))
     found = rows_of(index.search(rows.where("vec_id % 50 = 0 AND vec_id < 6000")))

@@ -31,6 +31,11 @@ def affordable_router(sample: np.ndarray, parts: int, degree: int) -> Router:
     return Router.fit(sample, min(parts, math.ceil(len(sample) / _MIN_SAMPLE_PER_PART)), degree)
 
 
+def _log_shares(router: Router, vectors: np.ndarray) -> np.ndarray:
+    logits = router.logits(vectors)
+    return logits - np.logaddexp.reduce(logits, axis=1, keepdims=True)
+
+
 @dataclass(frozen=True)
 class RouterTree:
     """A `root` router, and `branches` for the regions that are cut again. Others are one part."""
@@ -65,13 +70,13 @@ class RouterTree:
         """Return the same for each row's `embedding`."""
         return map_vectors(lambda some: pa.array(self.homes(some), pa.int32()), "int", "embedding")
 
-    def itineraries(self, vectors: np.ndarray) -> np.ndarray:
-        """Return all parts for each vector, the most probable first."""
-        odds = np.repeat(self.root.logits(vectors), np.diff(self._first_parts), axis=1)
+    def itineraries(self, vectors: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Return all parts for each vector, the most probable first, with log probabilities."""
+        odds = np.repeat(_log_shares(self.root, vectors), np.diff(self._first_parts), axis=1)
         for region, branch in self.branches.items():
-            logits, parts = branch.logits(vectors), slice(*self._first_parts[region : region + 2])
-            odds[:, parts] += logits - np.logaddexp.reduce(logits, axis=1, keepdims=True)
-        return np.argsort(-odds, axis=1, kind="stable")
+            odds[:, slice(*self._first_parts[region : region + 2])] += _log_shares(branch, vectors)
+        parts = np.argsort(-odds, axis=1, kind="stable")
+        return parts, np.take_along_axis(odds, parts, axis=1)
 
 
 def grow_tree(

@@ -6,7 +6,7 @@ visits its several most probable parts, whose rows are reranked by their exact d
 table the parts are cut again in the same way; see `router_tree`.
 
 How many parts it takes depends on the data, so it is measured: rows that the router has not seen
-are searched by brute force in the whole index, and queries visit as many parts as those needed.
+are searched by brute force in the whole index, and `probing` finds the cheapest rule for those.
 """
 
 import math
@@ -21,6 +21,7 @@ from pyspark.sql import functions as F
 from townscope.functions.vectors import as_lists, as_matrix, map_vectors, pack
 from townscope.llm.batches import expand, run_offsets
 from townscope.llm.corpus import bounded_sample, steps
+from townscope.llm.probing import Trials, is_visited
 from townscope.llm.router import Router
 from townscope.llm.router_tree import RouterTree, affordable_router, grow_tree
 from townscope.models.distances import rounding_error, squared_distances, squared_norms
@@ -32,7 +33,10 @@ from townscope.sources.local import local_frame
 Rows = pa.Table | pa.RecordBatch
 
 _MATCHES = "query_id long, vec_id long, part int, score double"
-_MODEL = "root binary, branches map<int, binary>, sizes array<long>, probes int, recall double"
+_MODEL = (
+    "root binary, branches map<int, binary>, sizes array<long>, "
+    "probes int, cutoff double, recall double"
+)
 _DISTANCES_AT_ONCE = 1 << 21
 _PAIRS_AT_ONCE = 1 << 13
 
@@ -89,32 +93,36 @@ def _ranked(matches: DataFrame, count: int) -> DataFrame:
     return top_per_key(matches, ["query_id"], ["score", "vec_id"], count)
 
 
-def _recall_by_probes(
-    rows: DataFrame, router: RouterTree, trials: pa.Table, count: int
-) -> np.ndarray:
-    """Return the share of the trial rows' true neighbours that 1, 2 and more probes would find."""
+def _try_out(
+    rows: DataFrame, router: RouterTree, sizes: np.ndarray, trials: pa.Table, count: int
+) -> Trials:
+    """Find by brute force in which of their parts the trial rows' true neighbours lie."""
 
     def search_all(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in filter(len, batches):
             yield from _rerank(trials, batch, count)
 
     truth = _ranked(rows.mapInArrow(search_all, _MATCHES), count).toArrow()
-    if not len(truth):
-        return (np.arange(router.parts) == router.parts - 1).astype(float)
-    turns = router.itineraries(_vectors(trials)).argsort(axis=1)
+    asked = _vectors(trials) if len(trials) else np.zeros((1, router.width))
+    parts, odds = router.itineraries(asked)
+    hits = np.zeros(parts.shape, np.int64)
     askers = np.searchsorted(trials["vec_id"].to_numpy(), truth["query_id"].to_numpy())
-    found = np.bincount(turns[askers, truth["part"].to_numpy()], minlength=router.parts)
-    return np.cumsum(found) / len(truth)
+    np.add.at(hits, (askers, truth["part"].to_numpy()), 1)
+    return Trials(odds, sizes[parts], np.take_along_axis(hits, parts, axis=1))
 
 
 @dataclass(frozen=True)
 class VectorIndex:
-    """Written `rows` with their `part`. With `probes` parts a query, the trials had `recall`."""
+    """Written `rows` with their `part`, and the rule by which the trials had `recall`.
+
+    A query visits its `probes` likeliest parts, and all whose log probability reaches `cutoff`.
+    """
 
     rows: DataFrame
     router: RouterTree
     sizes: np.ndarray
     probes: int
+    cutoff: float
     recall: float
 
     def search(self, queries: DataFrame, count: int = 10, tile_rows: int = 65_536) -> DataFrame:
@@ -128,16 +136,16 @@ class VectorIndex:
         a part that has grown far beyond the others is split as well. If the queries visit few
         parts, the others are left out of the scan.
         """
-        router, sizes, probes = self.router, self.sizes, self.probes
+        router, sizes, probes, cutoff = self.router, self.sizes, self.probes, self.cutoff
 
         def route(vectors: np.ndarray) -> pa.Array:
             pieces = math.ceil(len(vectors) * router.parts / _DISTANCES_AT_ONCE)
             return pa.concat_arrays([visit(some) for some in np.array_split(vectors, pieces)])
 
         def visit(vectors: np.ndarray) -> pa.Array:
-            parts = router.itineraries(vectors)
+            parts, odds = router.itineraries(vectors)
             rows_before = np.cumsum(sizes[parts], axis=1) - sizes[parts]
-            wanted = (np.arange(router.parts) < probes) | (rows_before <= count)
+            wanted = is_visited(odds, probes, cutoff) | (rows_before <= count)
             visited = wanted & (sizes[parts] > 0)
             return as_lists(parts[visited].astype(np.int32), visited.sum(axis=1))
 
@@ -174,7 +182,10 @@ class VectorIndex:
             if not len(trials):
                 return self
             rows = self.rows.unionByName(added)
-            return _measured(rows, router, trials, recall, count, self.probes)
+            sizes = _part_sizes(rows, router)
+            tried = _try_out(rows, router, sizes, trials, count)
+        probes, cutoff = max(self.probes, tried.fewest_probes(recall, self.cutoff)), self.cutoff
+        return VectorIndex(rows, router, sizes, probes, cutoff, tried.recall(probes, cutoff))
 
     def save(self, path: str, group_rows: int = 16_384) -> None:
         """Write the index to a new folder, in order of parts and in row groups of `group_rows`.
@@ -184,20 +195,16 @@ class VectorIndex:
         ordered = self.rows.repartitionByRange("part", "vec_id").sortWithinPartitions("part")
         ordered.write.option("parquet.block.row.count.limit", group_rows).parquet(f"{path}/rows")
         branches = [(region, each.to_bytes()) for region, each in self.router.branches.items()]
-        model = self.router.root.to_bytes(), branches, self.sizes, self.probes, self.recall
+        measured = self.sizes, self.probes, self.cutoff, self.recall
+        model = self.router.root.to_bytes(), branches, *measured
         local_frame(self.rows.sparkSession, [model], _MODEL).write.parquet(f"{path}/model")
 
 
-def _measured(
-    rows: DataFrame, router: RouterTree, trials: pa.Table, recall: float, count: int, least: int = 1
-) -> VectorIndex:
-    """Count the parts of filed rows, and take the fewest probes from `least` that give `recall`."""
+def _part_sizes(rows: DataFrame, router: RouterTree) -> np.ndarray:
     sizes = np.zeros(router.parts, np.int64)
     for part, size in rows.groupBy("part").agg(F.count_distinct("vec_id")).collect():
         sizes[part] = size
-    recalls = _recall_by_probes(rows, router, trials, count)
-    probes = int(np.clip(np.searchsorted(recalls, recall) + 1, least, router.parts))
-    return VectorIndex(rows, router, sizes, probes, float(recalls[probes - 1]))
+    return sizes
 
 
 def load_index(spark: SparkSession, path: str) -> VectorIndex:
@@ -206,7 +213,8 @@ def load_index(spark: SparkSession, path: str) -> VectorIndex:
     branches = {region: Router.from_bytes(each) for region, each in model.branches.items()}
     router = RouterTree(Router.from_bytes(model.root), branches)
     rows = spark.read.parquet(f"{path}/rows")
-    return VectorIndex(rows, router, np.array(model.sizes), model.probes, model.recall)
+    cutoff = math.inf if model.cutoff is None else model.cutoff
+    return VectorIndex(rows, router, np.array(model.sizes), model.probes, cutoff, model.recall)
 
 
 def build_index(
@@ -242,4 +250,7 @@ def build_index(
         untried = usable.where(~F.col("vec_id").isin(trials["vec_id"].to_pylist()))
         router = grow_tree(root, untried, total, part_rows, max_sample, count, keep)
         rows = materialize(usable.withColumn("part", router.home()))
-        return _measured(rows, router, trials, recall, count)
+        sizes = _part_sizes(rows, router)
+        tried = _try_out(rows, router, sizes, trials, count)
+    probes, cutoff = tried.cheapest(recall)
+    return VectorIndex(rows, router, sizes, probes, cutoff, tried.recall(probes, cutoff))
