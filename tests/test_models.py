@@ -11,7 +11,7 @@ from townscope.models.components import principal_components
 from townscope.models.kmeans import fit_kmeans, measure
 from townscope.models.moments import ranked_correlations
 from townscope.models.neighbours import approximate_neighbours, exact_neighbours
-from townscope.models.silhouette import block_pairs, exact_silhouettes, sampled_silhouettes
+from townscope.models.silhouette import block_pairs, block_pairs, exact_silhouettes, sampled_silhouettes
 from townscope.models.tiers import TIERS, income_seeded_tiers
 from townscope.operators.features import FeatureMatrix
 from townscope.queries import models, models_sql, streams_sql
@@ -169,6 +169,23 @@ def test_silhouettes_over_many_blocks_and_steps_survive_lost_executors(spark, lo
     assert found == pytest.approx([brute_force.silhouette(between, each) for each in labels])
 
 
+def test_identical_rows_are_measured_as_one_and_count_for_all(spark, monkeypatch):
+    def note_blocks(strips, blocks, turns):
+        dealt.append(blocks)
+        return block_pairs(strips, blocks, turns)
+
+    rng, dealt = np.random.default_rng(6), []
+    vectors = rng.lognormal(size=(200, 3))[np.r_[:200, rng.integers(5, size=800)]]
+    # One cluster holds only copies, which are not alone, and one a lone row.
+    vectors = np.vstack([vectors, [[-50.0, 0.0, 0.0], [-50.0, -0.0, 0.0], [0.0, -50.0, 0.0]]])
+    matrix, centres = points(spark, vectors), vectors[[0, 1, -2, -1]]
+    monkeypatch.setattr("townscope.models.silhouette.block_pairs", note_blocks)
+    found = exact_silhouettes(matrix, measure(matrix.vectors(), [centres]), block_rows=101)
+    labels = distances(vectors, centres).argmin(axis=1)
+    assert found == pytest.approx([brute_force.silhouette(distances(vectors, vectors), labels)])
+    assert dealt == [2]
+
+
 def test_distances_need_no_folder_that_a_task_could_open_itself(spark, tmp_path, monkeypatch):
     mounts = spark.sparkContext._jsc.hadoopConfiguration()
     mounts.set("fs.viewfs.mounttable.cluster.link./shared", tmp_path.as_uri())
