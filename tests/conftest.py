@@ -6,6 +6,7 @@ from pathlib import Path
 import pytest
 from pyspark.sql import DataFrameWriter
 
+from tests.compare import plan_of
 from tests.odd_data import write_odd_copy
 from tests.test_recovery import lose_executor_state
 from townscope.session import build_session
@@ -103,3 +104,27 @@ def lost_executors(spark, monkeypatch):
         lose_executor_state(spark)
 
     monkeypatch.setattr(DataFrameWriter, "parquet", write_and_lose)
+
+
+@pytest.fixture
+def small_tasks(monkeypatch):
+    """Let a hundred figures count as twenty tasks' worth."""
+    monkeypatch.setattr("townscope.session.TASK_ROWS", 5, raising=False)
+
+
+@pytest.fixture
+def write_plans(monkeypatch):
+    """Return a function that lists the plans of the writes so far whose path holds some text."""
+    plans, parquet, save_as_table = [], DataFrameWriter.parquet, DataFrameWriter.saveAsTable
+
+    def note_files(writer: DataFrameWriter, path: str) -> None:
+        plans.append((path, plan_of(writer._df)))
+        parquet(writer, path)
+
+    def note_table(writer: DataFrameWriter, *arguments, **options) -> None:
+        plans.append((options["path"], plan_of(writer._df)))
+        save_as_table(writer, *arguments, **options)
+
+    monkeypatch.setattr(DataFrameWriter, "parquet", note_files)
+    monkeypatch.setattr(DataFrameWriter, "saveAsTable", note_table)
+    return lambda text: [plan for path, plan in plans if text in path]

@@ -9,6 +9,7 @@ from townscope.functions.urls import Endpoints
 from townscope.operators import decode, requests
 from townscope.operators.relational import spread
 from townscope.operators.releases import with_year_id
+from townscope.session import sized_for
 from townscope.sources.folders import materialize
 from townscope.sources.service import SurveyService
 from townscope.sources.store import Store
@@ -67,11 +68,14 @@ def run_backfill(store: Store, service: SurveyService) -> DataFrame:
 
     Unlike an ingest, this also mends releases that the ledger has flagged as finished.
     """
-    missing = materialize(_missing_batches(store).withColumn("county_fips", F.expr("bigint(NULL)")))
+    batches = _missing_batches(store).withColumn("county_fips", F.expr("bigint(NULL)"))
+    # Lists of ids take next to no room in a file, so the planner would broadcast millions of them.
+    missing = materialize(batches).hint("merge")
     parsed = decode.parse_responses(service.answer("estimates", missing), "estimates")
     wanted = missing.select(*PLACE, *RELEASE, F.explode("variable_ids").alias("variable_id"))
     found = decode.decode_estimates(decode.data_rows(parsed)).join(wanted, wanted.columns, "semi")
-    return store.append(ESTIMATES, with_year_id(found, store.read(YEARS)))
+    with sized_for(store.spark, max(decode.cell_count(missing), decode.cell_count(parsed))):
+        return store.append(ESTIMATES, with_year_id(found, store.read(YEARS)))
 
 
 def fetch_place_estimates(store: Store, service: SurveyService) -> DataFrame:
