@@ -2,8 +2,13 @@
 
 import re
 
+import numpy as np
+import pytest
+
 from tests.builders import IN_SCOPE, deliver, estimate, figures, frame
 from tests.compare import assert_rows
+from tests.test_models import points
+from townscope.models import neighbours
 from townscope.plans.requests import run_backfill
 from townscope.sources.service import RecordedService
 from townscope.sources.store import Store
@@ -46,3 +51,14 @@ def test_a_backfill_never_broadcasts_what_is_missing(spark, store, small_tasks,
     [plan] = write_plans("/estimates/")
     assert set(re.findall(r"(\w+Join) .*LeftSemi", plan)) == {"SortMergeJoin"}
     assert spark.conf.getAll == settings
+
+
+def test_neighbour_tiles_grow_with_the_table_and_not_in_number(spark, monkeypatch):
+    def stop(visitors, residents, on, row_id, *sizes, **_):
+        raise InterruptedError(sizes)
+
+    monkeypatch.setattr(neighbours, "split_into_tiles", stop)
+    matrix = points(spark, np.random.default_rng(1).normal(size=(1200, 3)))
+    with pytest.raises(InterruptedError) as stopped:
+        neighbours.exact_neighbours(matrix, tile_rows=10)
+    assert stopped.value.args[0][1] == 100
