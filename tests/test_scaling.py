@@ -9,10 +9,11 @@ from tests.builders import IN_SCOPE, deliver, estimate, figures, frame
 from tests.compare import assert_rows
 from tests.test_models import points
 from townscope.models import neighbours
+from townscope.plans import increments, warehouse
 from townscope.plans.requests import run_backfill
 from townscope.sources.service import RecordedService
 from townscope.sources.store import Store
-from townscope.tables import BASE_TABLES, RESPONSES
+from townscope.tables import BASE_TABLES, ESTIMATES, RESPONSES
 from townscope.variables import POPULATION
 
 PLACE_CODES = range(100)
@@ -62,3 +63,18 @@ def test_neighbour_tiles_grow_with_the_table_and_not_in_number(spark, monkeypatc
     with pytest.raises(InterruptedError) as stopped:
         neighbours.exact_neighbours(matrix, tile_rows=10)
     assert stopped.value.args[0][1] == 100
+
+
+def shuffles(plan: str) -> list[tuple[str, int]]:
+    """Return the first key and the number of partitions of each shuffle in a plan."""
+    found = re.findall(r"Exchange \w+\((\w+).*, (\d+)\), [A-Z_]+,", plan)
+    return [(key, int(partitions)) for key, partitions in found]
+
+
+def test_stale_facts_are_found_with_one_shuffle(spark, store, write_plans):
+    warehouse.merge_facts(store, lambda _: frame(spark, ESTIMATES, populations()), load_no=1)
+    current = frame(spark, ESTIMATES, [*populations()[1:], estimate(0, POPULATION, 9)])
+    stale = increments.find_stale_facts(store, current, store)
+    assert_rows(stale.select("place_fips", "old_estimate", "new_estimate"), [(0, 0.0, 9.0)])
+    [plan] = write_plans("/stale_facts/")
+    assert shuffles(plan) == [("area_hash", 8)]
