@@ -8,7 +8,8 @@ import pytest
 from tests.builders import IN_SCOPE, deliver, estimate, figures, frame
 from tests.compare import assert_rows
 from tests.test_models import points
-from townscope.models import neighbours
+from townscope.models import neighbours, silhouette
+from townscope.models.kmeans import measure
 from townscope.plans import increments, warehouse
 from townscope.plans.requests import run_backfill
 from townscope.sources.service import RecordedService
@@ -78,3 +79,15 @@ def test_stale_facts_are_found_with_one_shuffle(spark, store, write_plans):
     assert_rows(stale.select("place_fips", "old_estimate", "new_estimate"), [(0, 0.0, 9.0)])
     [plan] = write_plans("/stale_facts/")
     assert shuffles(plan) == [("area_hash", 8)]
+
+
+@pytest.mark.parametrize(("block_rows", "blocks"), [(10, 12), (1, 25)])
+def test_silhouette_blocks_stay_few_until_they_are_full(spark, monkeypatch, block_rows, blocks):
+    def stop(strips, count, turns):
+        raise InterruptedError(count)
+
+    monkeypatch.setattr(silhouette, "block_pairs", stop)
+    vectors = np.random.default_rng(2).normal(size=(400, 2))
+    matrix = points(spark, vectors)
+    with pytest.raises(InterruptedError, match=f"^{blocks}$"):
+        silhouette.exact_silhouettes(matrix, measure(matrix.vectors(), [vectors[:2]]), block_rows)
