@@ -10,8 +10,10 @@ from tests.compare import assert_rows
 from tests.test_models import points
 from townscope.models import neighbours, silhouette
 from townscope.models.kmeans import measure
+from townscope.operators.star import FACTS
 from townscope.plans import increments, warehouse
 from townscope.plans.requests import run_backfill
+from townscope.sources.buckets import bucket_count
 from townscope.sources.service import RecordedService
 from townscope.sources.store import Store
 from townscope.tables import BASE_TABLES, ESTIMATES, RESPONSES
@@ -91,3 +93,17 @@ def test_silhouette_blocks_stay_few_until_they_are_full(spark, monkeypatch, bloc
     matrix = points(spark, vectors)
     with pytest.raises(InterruptedError, match=f"^{blocks}$"):
         silhouette.exact_silhouettes(matrix, measure(matrix.vectors(), [vectors[:2]]), block_rows)
+
+
+def test_buckets_follow_the_facts_and_a_load_is_shuffled_once(
+    spark, store, configure, small_tasks, write_plans
+):
+    configure({"spark.sql.autoBroadcastJoinThreshold": "-1"})
+    warehouse.merge_facts(store, lambda _: frame(spark, ESTIMATES, populations()[:1]), load_no=1)
+    warehouse.merge_facts(store, lambda _: frame(spark, ESTIMATES, populations() * 2), load_no=2)
+    facts = store.read(FACTS)
+    assert bucket_count(facts) == 40
+    assert_rows(facts.select("fact_id"), [(n + 1,) for n in PLACE_CODES])
+    assert_rows(facts.where("load_no = 1").select("fact_id", "place_fips"), [(1, 0)])
+    assert shuffles(write_plans("townscope-facts-")[-1]) == [("area_hash", 40)]
+    assert shuffles(write_plans(f"/{FACTS.name}/")[-1]) == []
