@@ -10,7 +10,7 @@ from tests.compare import assert_rows
 from tests.test_models import points
 from townscope.models import neighbours, silhouette
 from townscope.models.kmeans import measure
-from townscope.operators.star import FACTS
+from townscope.operators.star import DENORMALIZED, FACTS
 from townscope.plans import increments, warehouse
 from townscope.plans.requests import run_backfill
 from townscope.sources.buckets import bucket_count
@@ -107,3 +107,23 @@ def test_buckets_follow_the_facts_and_a_load_is_shuffled_once(
     assert_rows(facts.where("load_no = 1").select("fact_id", "place_fips"), [(1, 0)])
     assert shuffles(write_plans("townscope-facts-")[-1]) == [("area_hash", 40)]
     assert shuffles(write_plans(f"/{FACTS.name}/")[-1]) == []
+
+
+def test_many_names_go_to_the_facts_and_the_matrix_is_pivoted_in_place(
+    spark, store, monkeypatch, write_plans
+):
+    def all_but_names(labels) -> bool:
+        return labels.columns[-1] not in ("county_name", "place_name")
+
+    in_county = [estimate(place, POPULATION, 500, county_fips=3) for place in (None, 1)]
+    deliver_store(store, [*populations()[:2], *in_county])
+    monkeypatch.setattr("townscope.operators.star.fits_broadcast", all_but_names)
+    increments.load_warehouse(store, store.read, load_no=1)
+    names = [(None, "Town 0"), (None, "Town 1"), ("Vale", None), ("Vale", "Town 1")]
+    assert_rows(store.read(DENORMALIZED).select("county_name", "place_name"), names)
+    cells = warehouse.read_matrix(store).cells().select("place_fips", "estimate", "n_facts")
+    assert_rows(cells, [(0, 0.0, 1), (1, 500.0, 2)])
+    [labelling], [pivoting] = write_plans(f"/{DENORMALIZED.name}/"), write_plans("/matrix_blocks/")
+    # A plan lists the way down to the facts first.
+    assert shuffles(labelling.split("FileScan")[0]) == [("variable_id", 8)]
+    assert shuffles(pivoting.split("FileScan")[0]) == []
