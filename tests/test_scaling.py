@@ -1,12 +1,14 @@
 """Tasks stay small, and figures are moved seldom, however large the tables are."""
 
 import re
+from collections import Counter
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from tests.builders import IN_SCOPE, deliver, estimate, figures, frame
-from tests.compare import assert_rows
+from tests.compare import assert_rows, rows_of
 from tests.test_models import points
 from townscope.models import neighbours, silhouette
 from townscope.models.kmeans import measure
@@ -127,3 +129,9 @@ def test_many_names_go_to_the_facts_and_the_matrix_is_pivoted_in_place(
     # A plan lists the way down to the facts first.
     assert shuffles(labelling.split("FileScan")[0]) == [("variable_id", 8)]
     assert shuffles(pivoting.split("FileScan")[0]) == []
+
+
+def test_no_task_reads_more_than_two_silhouette_blocks(spark):
+    tiles = silhouette.block_pairs(spark.range(8).toDF("strip"), 8, range(8))
+    tasks = Counter(rows_of(tiles.select(F.spark_partition_id())))
+    assert len(tasks) == 36 and max(tasks.values()) == 2
