@@ -135,3 +135,11 @@ def test_no_task_reads_more_than_two_silhouette_blocks(spark):
     tiles = silhouette.block_pairs(spark.range(8).toDF("strip"), 8, range(8))
     tasks = Counter(rows_of(tiles.select(F.spark_partition_id())))
     assert len(tasks) == 36 and max(tasks.values()) == 2
+
+
+def test_a_rebuild_deals_the_facts_once(spark, store, small_tasks, write_plans):
+    deliver_store(store, populations())
+    full = warehouse.rebuild_warehouse(store, Store.scratch(spark))
+    assert_rows(full.select("fact_id"), [(n + 1,) for n in PLACE_CODES])
+    [staging], [facts] = write_plans("/staging_estimates/"), write_plans(f"/{FACTS.name}/")
+    assert shuffles(staging) == [("area_hash", 20)] and shuffles(facts) == []
