@@ -8,10 +8,11 @@ import pytest
 from pyspark.sql import functions as F
 
 from tests.builders import IN_SCOPE, deliver, estimate, figures, frame
-from tests.compare import assert_rows, rows_of
+from tests.compare import assert_rows, plan_of, rows_of
 from tests.test_models import points
 from townscope.models import neighbours, silhouette
 from townscope.models.kmeans import measure
+from townscope.operators.features import FeatureMatrix
 from townscope.operators.star import DENORMALIZED, FACTS
 from townscope.plans import increments, warehouse
 from townscope.plans.requests import run_backfill
@@ -143,3 +144,13 @@ def test_a_rebuild_deals_the_facts_once(spark, store, small_tasks, write_plans):
     assert_rows(full.select("fact_id"), [(n + 1,) for n in PLACE_CODES])
     [staging], [facts] = write_plans("/staging_estimates/"), write_plans(f"/{FACTS.name}/")
     assert shuffles(staging) == [("area_hash", 20)] and shuffles(facts) == []
+
+
+def test_no_release_is_gathered_on_its_way_into_tiles(spark, configure):
+    configure({"spark.sql.autoBroadcastJoinThreshold": "-1"})
+    rows = spark.range(8).selectExpr("id % 2 AS release", "id", "array(double(id * id)) AS raw")
+    matrix = FeatureMatrix(rows, ("release", "id"), ("A",))
+    found = neighbours.exact_neighbours(matrix, count=1, within=["release"])
+    visitors_way = plan_of(found).split("CoGroupsInArrow")[1].split("FileScan")[0]
+    assert visitors_way.count("Exchange") == 1
+    assert_rows(found.select("id", "other_id"), [(n, n + 2 if n < 2 else n - 2) for n in range(8)])
