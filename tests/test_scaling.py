@@ -154,3 +154,11 @@ def test_no_release_is_gathered_on_its_way_into_tiles(spark, configure):
     visitors_way = plan_of(found).split("CoGroupsInArrow")[1].split("FileScan")[0]
     assert visitors_way.count("Exchange") == 1
     assert_rows(found.select("id", "other_id"), [(n, n + 2 if n < 2 else n - 2) for n in range(8)])
+
+
+def test_a_snapshot_is_cut_by_its_number_of_figures(spark, store, small_tasks, write_plans):
+    deliver_store(store, populations()[:50] * 2)
+    full = warehouse.write_snapshot(store, store)
+    assert_rows(full.select("place_name"), [(f"Town {n}",) for n in range(50)])
+    [plan] = write_plans(f"/{DENORMALIZED.name}/")
+    assert shuffles(plan) == [("variable_id", 20), ("area_hash", 20)]
