@@ -15,11 +15,12 @@ from townscope.models.kmeans import measure
 from townscope.operators.features import FeatureMatrix
 from townscope.operators.star import DENORMALIZED, FACTS
 from townscope.plans import increments, warehouse
+from townscope.plans.ingest import Ingest, IngestRun
 from townscope.plans.requests import run_backfill
 from townscope.sources.buckets import bucket_count
 from townscope.sources.service import RecordedService
 from townscope.sources.store import Store
-from townscope.tables import BASE_TABLES, ESTIMATES, RESPONSES
+from townscope.tables import BASE_TABLES, ESTIMATES, LEDGER, RESPONSES
 from townscope.variables import POPULATION
 
 PLACE_CODES = range(100)
@@ -162,3 +163,17 @@ def test_a_snapshot_is_cut_by_its_number_of_figures(spark, store, small_tasks, w
     assert_rows(full.select("place_name"), [(f"Town {n}",) for n in range(50)])
     [plan] = write_plans(f"/{DENORMALIZED.name}/")
     assert shuffles(plan) == [("variable_id", 20), ("area_hash", 20)]
+
+
+def ingest_estimates_only(store: Store, stored: list[dict]) -> IngestRun:
+    stages = {f"{stage}_ingested": True for stage in ("groups", "variables", "geography")}
+    release = {"dataset_id": "acs5", "year": 2019, "estimates_ingested": False}
+    deliver_store(store, stored)
+    deliver(store.root, LEDGER, [release | stages])
+    return Ingest(store, RecordedService(frame(store.spark, RESPONSES, answers()))).resume()
+
+
+def test_an_ingest_is_cut_by_its_number_of_cells(store, small_tasks, write_plans):
+    assert ingest_estimates_only(store, []).added["estimates"].count() == 100
+    [plan] = write_plans("/estimates/")
+    assert ("area_hash", 20) in shuffles(plan)

@@ -9,6 +9,7 @@ answer. So the job can stop anywhere and be started again.
 import logging
 from collections.abc import Callable, Container, Iterable, Mapping, Sequence
 from concurrent.futures import Future
+from contextlib import nullcontext
 from dataclasses import dataclass
 from functools import partial
 from itertools import product
@@ -27,6 +28,7 @@ from townscope.plans.loads import UNANSWERED_REQUESTS, side_writes
 from townscope.plans.maintenance import fill_margins
 from townscope.plans.parallel import background, together
 from townscope.plans.writes import insert_absent
+from townscope.session import sized_for
 from townscope.sources.folders import materialize
 from townscope.sources.local import local_frame
 from townscope.sources.service import SurveyService, unanswered
@@ -245,7 +247,9 @@ class _Stage:
             rows = self._rows(kind, self._fetch(kind))
             if name == last:
                 recorded.append(in_turn(partial(self._record, list(self.parsed))))
-            added[name] = insert_absent(self.store, TABLES[name], rows, among=self.in_scope)
+            large = name == "estimates"
+            with sized_for(self.store.spark, self._figure_count(kind)) if large else nullcontext():
+                added[name] = insert_absent(self.store, TABLES[name], rows, among=self.in_scope)
         if self.name == "estimates" and self.ingest.margins:
             parsed = self._fetch("margins")
             recorded.append(in_turn(partial(self._record, ["margins"])))
@@ -253,6 +257,11 @@ class _Stage:
         in_turn(lambda: self._flag(set().union(*(future.result() for future in recorded))))
         return added
 
+    def _figure_count(self, kind: str) -> int:
+        """Return about how many fetched and stored figures meet in the estimate stage."""
+        fetched = decode.cell_count(self.parsed[kind], statewide=kind == "statewide")
+        return fetched + self._stored(TRACED_ESTIMATES).count()
+
     def _fetch(self, kind: str) -> DataFrame:
         self.requests[kind] = self._requests(kind)
         responses = self.ingest.service.answer(kind, self.requests[kind])
