@@ -177,3 +177,12 @@ def test_an_ingest_is_cut_by_its_number_of_cells(store, small_tasks, write_plans
     assert ingest_estimates_only(store, []).added["estimates"].count() == 100
     [plan] = write_plans("/estimates/")
     assert ("area_hash", 20) in shuffles(plan)
+
+
+def test_a_resumed_ingest_meets_and_counts_stored_keys_by_area(store, small_tasks, write_plans):
+    report = ingest_estimates_only(store, populations()[:25] * 2).report()
+    counts = report.where("table_name = 'estimates'").select("keys_before", "keys_added")
+    assert_rows(counts, [(25, 75)])
+    [plan] = write_plans("/estimates/")
+    assert set(shuffles(plan)[1:]) == {("area_hash", 30)}
+    assert ("area_hash", 10) in shuffles(write_plans("townscope-rows-")[-1])

@@ -21,7 +21,7 @@ from townscope.functions.bodies import is_good
 from townscope.functions.columns import matches_any
 from townscope.operators import constraints, decode, ledger
 from townscope.operators.calls import failed_calls
-from townscope.operators.relational import flag_matches, union_all
+from townscope.operators.relational import by_area, flag_matches, union_all
 from townscope.operators.releases import FREQUENCIES, new_years, scopes, with_year, with_year_id
 from townscope.operators.requests import estimate_requests, margin_requests, request_areas
 from townscope.plans.loads import UNANSWERED_REQUESTS, side_writes
@@ -134,13 +134,15 @@ class IngestRun:
         keys = [tagged(rows, kind, True) for kind, rows in self.added.items()]
         for kind, rows in self.before.items():
             table = TABLES[kind]
-            once = rows.select(*table.key).distinct() if table.has_copies else rows
+            once = by_area(rows.select(*table.key)).distinct() if table.has_copies else rows
             keys.append(tagged(once, kind, False))
         counts = (
             union_all(keys)
             .groupBy(*SCOPE, "table_name")
             .agg(F.expr("count_if(NOT is_new) keys_before"), F.expr("count_if(is_new) keys_added"))
         )
+        with sized_for(self.flags.sparkSession, self.before["estimates"].count()):
+            counts = materialize(counts)
         tables = ", ".join(
             f"'{kind}', {ledger.flag_of(stage)}"
             for stage, kinds in ledger.STAGE_KINDS.items()

@@ -7,10 +7,10 @@ from pyspark.sql import functions as F
 
 from townscope.functions.columns import matches
 from townscope.operators.constraints import check_schema, violations
-from townscope.operators.relational import join_on, require_columns
+from townscope.operators.relational import join_on, left_join_by_area, require_columns
 from townscope.sources.folders import materialize
 from townscope.sources.store import Store, conform
-from townscope.tables import Table
+from townscope.tables import AREA, Table
 
 
 def partitions_of(table: Table, rows: DataFrame) -> list[dict[str, object]]:
@@ -25,8 +25,14 @@ def insert_absent(
 
     `among` narrows the stored rows to search, where the caller knows that no others can match.
     """
-    if store.has(table):
-        stored = store.read(table).where(among)
+    if not store.has(table):
+        return store.append(table, rows)
+    stored = store.read(table).where(among)
+    if table.cluster_by == AREA:
+        # Spark would move an anti join below the shuffle by area.
+        held = stored.select(*table.key, F.lit(True).alias("held"))
+        rows = left_join_by_area(rows, held, table.key).where("held IS NULL")
+    else:
         rows = join_on(rows, stored, table.key, "anti", table.optional, unique=not table.has_copies)
     return store.append(table, rows)
 
