@@ -186,3 +186,13 @@ def test_a_resumed_ingest_meets_and_counts_stored_keys_by_area(store, small_task
     [plan] = write_plans("/estimates/")
     assert set(shuffles(plan)[1:]) == {("area_hash", 30)}
     assert ("area_hash", 10) in shuffles(write_plans("townscope-rows-")[-1])
+
+
+def test_the_approximate_search_grows_its_regions_too(spark, monkeypatch):
+    def stop(pivots, sizes, region_rows):
+        raise InterruptedError(region_rows)
+
+    monkeypatch.setattr(neighbours, "_regions", stop)
+    rows = spark.range(240_000).selectExpr("id", "array(sin(id)) AS raw")
+    with pytest.raises(InterruptedError, match="^20000$"):
+        neighbours.approximate_neighbours(FeatureMatrix(rows, ("id",), ("A",)))
