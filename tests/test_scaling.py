@@ -4,13 +4,14 @@ import re
 from collections import Counter
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
 from tests.builders import IN_SCOPE, deliver, estimate, figures, frame
 from tests.compare import assert_rows, plan_of, rows_of
 from tests.test_models import points
-from townscope.models import neighbours, silhouette
+from townscope.models import components, neighbours, silhouette
 from townscope.models.kmeans import measure
 from townscope.operators.features import FeatureMatrix
 from townscope.operators.star import DENORMALIZED, FACTS
@@ -196,3 +197,17 @@ def test_the_approximate_search_grows_its_regions_too(spark, monkeypatch):
     rows = spark.range(240_000).selectExpr("id", "array(sin(id)) AS raw")
     with pytest.raises(InterruptedError, match="^20000$"):
         neighbours.approximate_neighbours(FeatureMatrix(rows, ("id",), ("A",)))
+
+
+def test_wide_rows_reach_python_in_small_batches(spark, monkeypatch):
+    def sizes(batches):
+        return (pa.record_batch({"bytes": [batch.nbytes]}) for batch in batches)
+
+    def stop(z_scores, count):
+        raise InterruptedError(max(rows_of(z_scores.rows.mapInArrow(sizes, "bytes long")))[0])
+
+    monkeypatch.setattr(components, "leading_axes", stop)
+    rows = spark.range(0, 2000, 1, 1).selectExpr("id", "array_repeat(double(id), 600) AS raw")
+    with pytest.raises(InterruptedError) as stopped:
+        components.principal_components(FeatureMatrix(rows, ("id",), tuple(map(str, range(600)))))
+    assert stopped.value.args[0] < 5 << 20

@@ -20,6 +20,7 @@ from townscope.models.distances import squared_norms
 from townscope.models.moments import RANK_DECIMALS, TILE_FEATURES, Moments, measure
 from townscope.models.subspace import leading_axes
 from townscope.operators.features import FeatureMatrix, Scaling
+from townscope.session import small_batches
 from townscope.sources.local import local_frame
 
 
@@ -139,6 +140,6 @@ def principal_components(
     """
     if len(matrix.features) <= tile_features:
         return Components.of_moments(matrix.features, measure(matrix), count)
-    scaling = matrix.scaling()
-    with matrix.standardize(scaling).cached() as z_scores:
+    scaling, spark, width = matrix.scaling(), matrix.rows.sparkSession, len(matrix.features)
+    with small_batches(spark, width), matrix.standardize(scaling).cached() as z_scores:
         return Components.of_axes(matrix.features, scaling, *leading_axes(z_scores, count))
