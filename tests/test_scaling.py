@@ -211,3 +211,10 @@ def test_wide_rows_reach_python_in_small_batches(spark, monkeypatch):
     with pytest.raises(InterruptedError) as stopped:
         components.principal_components(FeatureMatrix(rows, ("id",), tuple(map(str, range(600)))))
     assert stopped.value.args[0] < 5 << 20
+
+
+def test_the_wide_matrix_is_cut_by_its_number_of_cells(spark, store, small_tasks, write_plans):
+    warehouse.write_matrix(store, frame(spark, ESTIMATES, populations()))
+    assert_rows(warehouse.write_wide_matrix(store), [(n, 1, float(n)) for n in PLACE_CODES])
+    [plan] = write_plans("/place_matrix/")
+    assert {partitions for _, partitions in shuffles(plan)} == {20}
