@@ -15,7 +15,7 @@ from townscope.models import components, neighbours, silhouette
 from townscope.models.kmeans import measure
 from townscope.operators.features import FeatureMatrix
 from townscope.operators.star import DENORMALIZED, FACTS
-from townscope.plans import increments, warehouse
+from townscope.plans import increments, maintenance, warehouse
 from townscope.plans.ingest import Ingest, IngestRun
 from townscope.plans.requests import run_backfill
 from townscope.sources.buckets import bucket_count
@@ -218,3 +218,11 @@ def test_the_wide_matrix_is_cut_by_its_number_of_cells(spark, store, small_tasks
     assert_rows(warehouse.write_wide_matrix(store), [(n, 1, float(n)) for n in PLACE_CODES])
     [plan] = write_plans("/place_matrix/")
     assert {partitions for _, partitions in shuffles(plan)} == {20}
+
+
+def test_revisions_meet_stored_figures_by_area(spark, store, small_tasks, write_plans):
+    deliver_store(store, populations())
+    changes = maintenance.merge_revisions(store, frame(spark, RESPONSES, answers()[:10]))
+    assert_rows(changes.select("place_fips"), [(n,) for n in range(10) if n != 7])
+    [plan] = write_plans("/estimates/")
+    assert shuffles(plan) == [("area_hash", 22)]

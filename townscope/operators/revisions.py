@@ -16,6 +16,7 @@ from townscope.operators.decode import (
 )
 from townscope.operators.relational import (
     flag_matches,
+    group_by_area,
     join_on,
     rows_for_keys,
     top_per_key,
@@ -64,16 +65,14 @@ def revise(estimates: DataFrame, parsed: DataFrame, years: DataFrame) -> DataFra
     own_group = group_of(F.col("variable_id"))
     regrouped = estimates.where(F.col("group_id") != own_group).select(*FIGURE, "group_id")
     fetched = join_on(fetched, materialize(regrouped.distinct()), FIGURE, "left", OPTIONAL_CODES)
-    merged = (
-        union_all([estimates, fetched.withColumn("group_id", F.coalesce("group_id", own_group))])
-        .groupBy(*FIGURE, "group_id")
-        .agg(
-            F.max("estimate").alias("old_estimate"),
-            F.coalesce(F.min_by("fetched", "precedence"), F.max("estimate")).alias("estimate"),
-            F.max("margin_of_error").alias("margin_of_error"),
-            F.max("response_id").alias("response_id"),
-            F.max("fetched_by").alias("fetched_by"),
-        )
+    merged = group_by_area(
+        union_all([estimates, fetched.withColumn("group_id", F.coalesce("group_id", own_group))]),
+        [*FIGURE, "group_id"],
+        F.max("estimate").alias("old_estimate"),
+        F.coalesce(F.min_by("fetched", "precedence"), F.max("estimate")).alias("estimate"),
+        F.max("margin_of_error").alias("margin_of_error"),
+        F.max("response_id").alias("response_id"),
+        F.max("fetched_by").alias("fetched_by"),
     )
     old = F.col("old_estimate")
     action = first_that_applies({"inserted": old.isNull(), "updated": old != F.col("estimate")})

@@ -12,12 +12,13 @@ from townscope.functions.text import estimate_id_of
 from townscope.functions.urls import Endpoints
 from townscope.operators import revisions
 from townscope.operators.constraints import all_violations, check_schema
-from townscope.operators.decode import parse_responses
+from townscope.operators.decode import cell_count, parse_responses
 from townscope.operators.relational import join_on, without_copies
 from townscope.operators.releases import with_year_id
 from townscope.operators.requests import margin_requests
 from townscope.plans.loads import UNANSWERED_REQUESTS, side_writes
 from townscope.plans.parallel import together
+from townscope.session import sized_for
 from townscope.sources.folders import materialize
 from townscope.sources.service import SurveyService, unanswered
 from townscope.sources.store import Store
@@ -59,8 +60,11 @@ def append_batches(store: Store, log: DataFrame) -> DataFrame:
 
 
 def _with_notes(**notes: DataType) -> Table:
-    """Return the estimate table with extra columns, which its writer gets back and readers skip."""
-    return replace(TRACED_ESTIMATES, columns={**TRACED_ESTIMATES.columns, **notes})
+    """Return the estimate table with extra columns, which its writer gets back and readers skip.
+
+    It is for merged rows, which lie by area already.
+    """
+    return replace(TRACED_ESTIMATES, columns={**TRACED_ESTIMATES.columns, **notes}, dealt=True)
 
 
 def merge_revisions(store: Store, log: DataFrame, logged_only: bool = False) -> DataFrame:
@@ -75,10 +79,11 @@ def merge_revisions(store: Store, log: DataFrame, logged_only: bool = False) ->
     if logged_only:
         answered = with_year_id(parsed.where("status = 200"), years)
         where = answered.agg(F.collect_set("year_id").alias("year_id")).first().asDict()
-        merged = revisions.revise(stored.where(matches(where)), parsed, years)
-        written = store.replace_where(table, merged, [where])
+        stored, write = stored.where(matches(where)), partial(store.replace_where, where=[where])
     else:
-        written = store.replace(table, revisions.revise(stored, parsed, years))
+        write = store.replace
+    with sized_for(store.spark, stored.count() + cell_count(parsed)):
+        written = write(table, revisions.revise(stored, parsed, years))
     return written.where("action IS NOT NULL").selectExpr(
         *revisions.FIGURE, "action", "old_estimate", "estimate AS new_estimate"
     )
