@@ -226,3 +226,11 @@ def test_revisions_meet_stored_figures_by_area(spark, store, small_tasks, write_
     assert_rows(changes.select("place_fips"), [(n,) for n in range(10) if n != 7])
     [plan] = write_plans("/estimates/")
     assert shuffles(plan) == [("area_hash", 22)]
+
+
+def test_an_audit_is_cut_by_its_number_of_figures(store, small_tasks, write_plans):
+    deliver_store(store, populations()[1:] + populations()[-1:])
+    found = maintenance.audit(store, store)
+    assert_rows(found, [("estimates", "duplicate_key", f"99|1||{POPULATION}|acs5|5", 2)])
+    [plan] = write_plans("/violations/")
+    assert {partitions for _, partitions in shuffles(plan)} == {20}

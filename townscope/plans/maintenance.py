@@ -41,8 +41,9 @@ def audit(store: Store, output: Store) -> DataFrame:
         delivered = store.delivered_schema(table)
         if delivered is not None:
             check_schema(table, delivered)
-    found = all_violations({table: store.read(table) for table in BASE_TABLES})
-    return output.replace("violations", found)
+    tables = {table: store.read(table) for table in BASE_TABLES}
+    with sized_for(store.spark, tables[ESTIMATES].count()):
+        return output.replace("violations", all_violations(tables))
 
 
 def append_batches(store: Store, log: DataFrame) -> DataFrame:
