@@ -15,7 +15,7 @@ from townscope.models import components, neighbours, silhouette
 from townscope.models.kmeans import measure
 from townscope.operators.features import FeatureMatrix
 from townscope.operators.star import DENORMALIZED, FACTS
-from townscope.plans import increments, maintenance, warehouse
+from townscope.plans import increments, loads, maintenance, warehouse
 from townscope.plans.ingest import Ingest, IngestRun
 from townscope.plans.requests import run_backfill
 from townscope.sources.buckets import bucket_count
@@ -234,3 +234,10 @@ def test_an_audit_is_cut_by_its_number_of_figures(store, small_tasks, write_plan
     assert_rows(found, [("estimates", "duplicate_key", f"99|1||{POPULATION}|acs5|5", 2)])
     [plan] = write_plans("/violations/")
     assert {partitions for _, partitions in shuffles(plan)} == {20}
+
+
+def test_a_load_of_estimates_is_cut_by_its_number_of_cells(spark, store, small_tasks, write_plans):
+    loaded = loads.load_estimates(store, frame(spark, RESPONSES, answers()))
+    assert_rows(loaded.select("place_fips", "estimate"), [(n, 7.0) for n in PLACE_CODES])
+    [plan] = write_plans("/release_estimates/")
+    assert shuffles(plan) == [("area_hash", 20)]

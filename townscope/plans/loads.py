@@ -18,6 +18,7 @@ from townscope.operators.calls import RetryPolicy, failed_calls, replay_calls
 from townscope.operators.relational import cached, union_all
 from townscope.plans.parallel import together
 from townscope.plans.writes import insert_absent, partitions_of
+from townscope.session import sized_for
 from townscope.sources.store import Store
 from townscope.tables import (
     AREA_COLUMNS,
@@ -144,7 +145,8 @@ def load_estimates(store: Store, log: DataFrame, statewide: bool = False) -> Dat
         if statewide
         else ("estimates", RELEASE_ESTIMATES, decode.data_rows)
     )
-    with cached(decode.parse_responses(log, kind)) as parsed:
+    parsed = decode.parse_responses(log, kind)
+    with sized_for(store.spark, decode.cell_count(parsed, statewide)), cached(parsed):
         releases = partitions_of(table, parsed.where("good"))
         figures = decode.decode_estimates(rows_of(parsed))
         write = partial(store.replace_where, table, figures, releases)
