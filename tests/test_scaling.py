@@ -18,6 +18,7 @@ from townscope.operators.star import DENORMALIZED, FACTS
 from townscope.plans import increments, loads, maintenance, warehouse
 from townscope.plans.ingest import Ingest, IngestRun
 from townscope.plans.requests import run_backfill
+from townscope.queries.streams import stream_estimate_ingest
 from townscope.sources.buckets import bucket_count
 from townscope.sources.service import RecordedService
 from townscope.sources.store import Store
@@ -241,3 +242,10 @@ def test_a_load_of_estimates_is_cut_by_its_number_of_cells(spark, store, small_t
     assert_rows(loaded.select("place_fips", "estimate"), [(n, 7.0) for n in PLACE_CODES])
     [plan] = write_plans("/release_estimates/")
     assert shuffles(plan) == [("area_hash", 20)]
+
+
+def test_a_streamed_increment_is_cut_by_its_number_of_cells(spark, store, small_tasks, write_plans):
+    deliver(store.root, RESPONSES, answers())
+    loaded = stream_estimate_ingest(spark, store.root)
+    assert_rows(loaded.select("place_fips", "estimate"), [(n, 7.0) for n in PLACE_CODES])
+    assert [("area_hash", 20)] in map(shuffles, write_plans("/current_estimates/"))
