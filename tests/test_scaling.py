@@ -8,7 +8,7 @@ import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
-from tests.builders import IN_SCOPE, deliver, estimate, figures, frame
+from tests.builders import IN_SCOPE, deliver, estimate, figures, frame, lookup
 from tests.compare import assert_rows, plan_of, rows_of
 from tests.test_models import points
 from townscope.models import components, neighbours, silhouette
@@ -17,12 +17,13 @@ from townscope.operators.features import FeatureMatrix
 from townscope.operators.star import DENORMALIZED, FACTS
 from townscope.plans import increments, loads, maintenance, warehouse
 from townscope.plans.ingest import Ingest, IngestRun
+from townscope.plans.place_index import PlaceIndex
 from townscope.plans.requests import run_backfill
 from townscope.queries.streams import stream_estimate_ingest
 from townscope.sources.buckets import bucket_count
 from townscope.sources.service import RecordedService
 from townscope.sources.store import Store
-from townscope.tables import BASE_TABLES, ESTIMATES, LEDGER, RESPONSES
+from townscope.tables import BASE_TABLES, ESTIMATES, LEDGER, LOOKUP_REQUESTS, RESPONSES
 from townscope.variables import POPULATION
 
 PLACE_CODES = range(100)
@@ -249,3 +250,12 @@ def test_a_streamed_increment_is_cut_by_its_number_of_cells(spark, store, small_
     loaded = stream_estimate_ingest(spark, store.root)
     assert_rows(loaded.select("place_fips", "estimate"), [(n, 7.0) for n in PLACE_CODES])
     assert [("area_hash", 20)] in map(shuffles, write_plans("/current_estimates/"))
+
+
+def test_the_place_index_is_cut_by_its_number_of_figures(spark, store, small_tasks, write_plans):
+    index, request = PlaceIndex(store), lookup(1, "estimates", state_fips=1, place_fips=42)
+    index.rebuild(frame(spark, ESTIMATES, populations()))
+    found = index.for_requests(frame(spark, LOOKUP_REQUESTS, [request]))
+    assert_rows(found.select("n_requests", "estimate"), [(1, 42.0)])
+    for plan in (*write_plans("/place_figures/"), write_plans("townscope-rows-")[-1]):
+        assert {partitions for _, partitions in shuffles(plan)} == {20}

@@ -11,11 +11,12 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from townscope.operators.lookups import route_requests
-from townscope.operators.relational import join_on, rows_for_keys
+from townscope.operators.relational import by_area, join_on, rows_for_keys
 from townscope.plans.browse import find_rows
+from townscope.session import sized_for
 from townscope.sources.folders import materialize
 from townscope.sources.store import Store, conform
-from townscope.tables import ESTIMATES, PLACE, PLACE_ROW
+from townscope.tables import AREA_HASH, ESTIMATES, PLACE, PLACE_ROW
 
 PLACE_FIGURES = replace(
     ESTIMATES, name="place_figures", partition_by=(), cluster_by=(), has_copies=False
@@ -23,7 +24,7 @@ PLACE_FIGURES = replace(
 
 
 def _place_figures(estimates: DataFrame) -> DataFrame:
-    return conform(estimates, PLACE_FIGURES).where(PLACE_ROW).distinct()
+    return by_area(conform(estimates, PLACE_FIGURES).where(PLACE_ROW)).distinct().drop(AREA_HASH)
 
 
 @dataclass(frozen=True)
@@ -35,7 +36,8 @@ class PlaceIndex:
     def rebuild(self, estimates: DataFrame) -> DataFrame:
         """Make the place rows of some estimates the whole copy, and return them."""
         ranges = _place_figures(estimates).repartitionByRange(*PLACE, "variable_id")
-        return self.store.replace(PLACE_FIGURES, ranges)
+        with sized_for(self.store.spark, estimates.count()):
+            return self.store.replace(PLACE_FIGURES, ranges)
 
     def append(self, estimates: DataFrame) -> DataFrame:
         """Add and return the place rows whose key is new. Only their own places are searched."""
@@ -65,5 +67,7 @@ class PlaceIndex:
         """
         requests = route_requests(log, "estimates", *PLACE).dropna()
         asked = materialize(requests.groupBy(*PLACE).agg(F.count("*").alias("n_requests")))
-        figures = rows_for_keys(self.store.read(PLACE_FIGURES), asked.select(*PLACE), PLACE)
-        return asked.join(figures, list(PLACE), "left")
+        stored = self.store.read(PLACE_FIGURES)
+        figures = rows_for_keys(stored, asked.select(*PLACE), PLACE)
+        with sized_for(self.store.spark, stored.count()):
+            return materialize(asked.join(figures.hint("merge"), list(PLACE), "left"))
