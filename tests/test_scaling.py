@@ -259,3 +259,13 @@ def test_the_place_index_is_cut_by_its_number_of_figures(spark, store, small_tas
     assert_rows(found.select("n_requests", "estimate"), [(1, 42.0)])
     for plan in (*write_plans("/place_figures/"), write_plans("townscope-rows-")[-1]):
         assert {partitions for _, partitions in shuffles(plan)} == {20}
+
+
+def test_margins_meet_their_figures_by_area(spark, store, small_tasks, write_plans):
+    deliver_store(store, populations())
+    log = frame(spark, RESPONSES, [figures(1, 42, ["B01003_001M"], ["3"], kind="margins")])
+    outcomes = maintenance.fetch_margins(store, RecordedService(log))
+    assert_rows(outcomes.groupBy("outcome").count(), [("filled", 1), ("unanswered", 99)])
+    assert_rows(store.read(ESTIMATES).select("place_fips", "margin_of_error").dropna(), [(42, 3.0)])
+    [plan] = write_plans("/estimates/")
+    assert shuffles(plan) == [("area_hash", 20), ("area_hash", 20)]

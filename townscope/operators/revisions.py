@@ -18,6 +18,7 @@ from townscope.operators.relational import (
     flag_matches,
     group_by_area,
     join_on,
+    left_join_by_area,
     rows_for_keys,
     top_per_key,
     union_all,
@@ -98,7 +99,7 @@ def margin_outcomes(requests: DataFrame, parsed: DataFrame) -> DataFrame:
         otherwise="unanswered",
     )
     asked = requests.withColumn("variable_id", F.explode("variable_ids"))
-    return join_on(asked, answers, FIGURE_KEY, "left", OPTIONAL_CODES).select(
+    return left_join_by_area(asked, answers, FIGURE_KEY).select(
         *RELEASE,
         *AREA,
         "group_id",
@@ -111,7 +112,7 @@ def margin_outcomes(requests: DataFrame, parsed: DataFrame) -> DataFrame:
 
 def apply_margins(estimates: DataFrame, margins: DataFrame) -> DataFrame:
     """Set `margin_of_error` on the estimates that have a new `margin`, and keep all other rows."""
-    joined = join_on(estimates, margins, FIGURE, "left", OPTIONAL_CODES)
+    joined = left_join_by_area(estimates, margins, FIGURE)
     return joined.withColumn("margin_of_error", F.coalesce("margin", "margin_of_error"))
 
 

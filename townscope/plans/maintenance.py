@@ -97,8 +97,10 @@ def set_margins(store: Store, margins: DataFrame) -> DataFrame:
     """
     touched = margins.agg(*(F.collect_set(name).alias(name) for name in ("year_id", "variable_id")))
     where = touched.first().asDict()
-    updated = revisions.apply_margins(store.read(TRACED_ESTIMATES).where(matches(where)), margins)
-    written = store.replace_where(_with_notes(margin=DOUBLE), updated, [where])
+    stored = store.read(TRACED_ESTIMATES).where(matches(where))
+    with sized_for(store.spark, stored.count()):
+        updated = revisions.apply_margins(stored, margins)
+        written = store.replace_where(_with_notes(margin=DOUBLE), updated, [where])
     return written.where("margin IS NOT NULL")
 
 
@@ -117,7 +119,8 @@ def merge_margins(store: Store, log: DataFrame) -> DataFrame:
 
 def fill_margins(store: Store, requests: DataFrame, parsed: DataFrame) -> DataFrame:
     """Set the requested margins that responses hold, and no others; return each one's outcome."""
-    outcomes = materialize(revisions.margin_outcomes(requests, parsed))
+    with sized_for(store.spark, cell_count(requests)):
+        outcomes = materialize(revisions.margin_outcomes(requests, parsed))
     filled = with_year_id(outcomes.where("outcome = 'filled'"), store.read(YEARS))
     keyed = filled.withColumn("variable_id", estimate_id_of(F.col("margin_id")))
     set_margins(store, keyed.selectExpr(*revisions.FIGURE, "margin_of_error AS margin"))
